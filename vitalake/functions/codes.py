@@ -1,6 +1,7 @@
 """Coded values: sentinels for the unknown, and fixed recodings."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def recode(column: str, mapping: Mapping[int | str, str], default: str | None =
     return F.expr(f"CASE {identifier(column)} {cases} ELSE {literal(default)} END")
 
 
+def look_up(column: str, labels: Mapping[int, str | None]) -> Column:
+    """The label of the column's integer code in a short list; null if it has none."""
+    entries = literals(chain.from_iterable(labels.items()))
+    listed = f"cast(map({entries}) AS map<bigint, string>)"
+    return F.expr(f"try_element_at({listed}, {identifier(column)})")
+
+
 def first_that_applies(conditions: Mapping[str, str], default: str | None = None) -> Column:
     """The name of the first SQL condition that holds; `default` if none does."""
     cases = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in conditions.items())

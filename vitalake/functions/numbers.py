@@ -17,11 +17,14 @@ def has_integer_shape(column: str) -> Column:
 
 
 def read_integer(column: str, data_type: str = "int") -> Column:
-    """The integer that the text spells; null for other text and for numbers that don't fit."""
-    text = identifier(column)
-    return F.expr(
-        f"try_cast(if({text} RLIKE {literal(INTEGER_SHAPE)}, {text}, NULL) AS {data_type})"
-    )
+    """The integer that the text spells; null for other text and for numbers that don't fit.
+
+    Most codes are a single digit, which is told without the cost of a regular expression.
+    """
+    text = f"string({identifier(column)})"
+    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    is_integer = f"{is_digit} OR {text} RLIKE {literal(INTEGER_SHAPE)}"
+    return F.expr(f"try_cast(if({is_integer}, {text}, NULL) AS {data_type})")
 
 
 def rate_per_100k(events: str, people: str) -> Column:

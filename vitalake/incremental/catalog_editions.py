@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.codes import first_that_applies
 from vitalake.plans.catalog_files import CATALOGS, accepted_entries, parse_catalogs
-from vitalake.sources.catalogs import read_catalog_entries, validate_entries
+from vitalake.sources.catalogs import read_catalog_entries, require_unique_codes
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import replace_partitions
 from vitalake.storage.workspace import checkpointed, new_folder
@@ -40,6 +40,6 @@ def catalog_refresh(
     edition = accepted_entries(parse_catalogs(read_table(spark, tables_dir, "catalog_files")))
     merged = checkpointed(merge_editions(read_catalog_entries(spark, tables_dir), edition))
     entries = merged.select("catalogo", "code", "label")
-    validate_entries(entries)
+    require_unique_codes(entries)
     replace_partitions(entries, f"{output_dir}/{CATALOGS}", "catalogo")
     return merged

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.codes import first_that_applies
 from vitalake.incremental.stays import CONTENT, STAY, identified, with_origin
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import join_side, restrict_to
 from vitalake.operators.reshape import summarize
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
@@ -21,20 +21,21 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
     """The stays that differ between successive snapshots of a source, and in which columns.
 
     Each record is sent to the one or two comparisons that its snapshot takes part in, so sources
-    with a single snapshot are never shuffled, and the others once.
+    with a single snapshot are skipped in the scan, and the others are shuffled once.
     """
     snapshot = ["source_name", "snapshot_date"]
     previous = "lag(snapshot_date) OVER (PARTITION BY source_name ORDER BY snapshot_date)"
-    comparisons = (
+    comparisons = join_side(
         records.select(*snapshot)
         .distinct()
         .selectExpr("source_name", f"{previous} AS old_date", "snapshot_date AS new_date")
         .where("old_date IS NOT NULL")
         .withColumn("snapshot_date", F.explode(F.array("old_date", "new_date")))
     )
+    compared = restrict_to(records, "source_name", comparisons).join(comparisons, snapshot)
     winner = f"max(struct(first_load, line_no, {CONTENT} AS content))"
     paired = summarize(
-        identified(records.join(join_side(comparisons), snapshot)),
+        identified(compared),
         [*STAY, "old_date", "new_date"],
         before=f"{winner} FILTER (WHERE snapshot_date = old_date)",
         after=f"{winner} FILTER (WHERE snapshot_date = new_date)",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.domain import STRATUM
 from vitalake.operators.lookup import broadcast_if_small, restrict_to
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import COUNTS, DETAIL, DETAIL_COLUMNS, clean_stays, label_stays
@@ -15,7 +16,6 @@ from vitalake.storage.workspace import checkpointed, new_folder
 SOURCES = "sources"
 
 _SNAPSHOT = ["source_name", "snapshot_date"]
-_STRATUM = ["entidad", "anio", "sexo", "rango_edad"]
 _SNAPSHOT_FIELDS = "source_name string, snapshot_date date"
 _SCHEMAS = {
     DETAIL: ", ".join([_SNAPSHOT_FIELDS, *map(" ".join, DETAIL_COLUMNS.items())]),
@@ -66,7 +66,7 @@ class DischargeSources:
     def read(self, dataset: str) -> DataFrame:
         """The rows in force of either dataset, with the `action` last taken on their source."""
         ledger = self._ledger.read(SOURCES).withColumnRenamed("snapshot_date", "in_force")
-        rows = self._stored(dataset).join(broadcast_if_small(ledger), "source_name")
+        rows = self._stored(dataset).join(ledger, "source_name")
         return rows.where("action = 'kept' OR snapshot_date >= in_force").drop("in_force")
 
     def _clean(self, records: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def discharge_source_refresh(
     sources = DischargeSources(spark, output_dir, load_catalogs(spark, tables_dir))
     sources.load(read_table(spark, tables_dir, "discharges"))
     sources.refresh(read_table(spark, tables_dir, "discharge_reloads"))
-    return sources.read(COUNTS).select(*_SNAPSHOT, "action", *_STRATUM, "total_egresos")
+    return sources.read(COUNTS).select(*_SNAPSHOT, "action", *STRATUM, "total_egresos")
 
 
 def _newest(records: DataFrame) -> DataFrame:
@@ -97,4 +97,4 @@ def _newest(records: DataFrame) -> DataFrame:
 
 
 def _count(detail: DataFrame) -> DataFrame:
-    return summarize(detail, _SNAPSHOT + _STRATUM, total_egresos="count(*)")
+    return summarize(detail, [*_SNAPSHOT, *STRATUM], total_egresos="count(*)")

@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.domain import FIRST_YEAR, LAST_YEAR
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.operators.series import fill_calendar, histogram_percentiles
 from vitalake.plans.discharges import read_stays
-from vitalake.sources.catalogs import CAUSES, load_catalogs
+from vitalake.sources.catalogs import CAUSES, load_catalog
 
 _LENGTH_FITS_DATES = "dias_esta = datediff(egreso, ingre)"
 
 
 def length_of_stay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report bed days and exact typical and long stays by year, cause group and age band."""
-    causes = load_catalogs(spark, tables_dir, CAUSES)[CAUSES]
+    causes = load_catalog(spark, tables_dir, CAUSES)
     stays = read_stays(spark, tables_dir).where("dias_esta >= 0")
-    grouped = add_label(stays, causes, "afecprin", "grupo", label="grupo")
+    grouped = causes.classify(stays, "afecprin", "grupo")
     group = ["anio", "grupo", "rango_edad"]
     return histogram_percentiles(
         summarize(grouped, [*group, "dias_esta"], cases="count(*)"),

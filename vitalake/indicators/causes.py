@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from vitalake.domain import ANY_CAUSE
 from vitalake.functions.codes import cause_category
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import read_stays
 from vitalake.plans.mortality import banded_in_period, read_deaths
-from vitalake.sources.catalogs import CAUSES, load_catalogs
+from vitalake.sources.catalogs import CAUSES, load_catalog
 
 
 def leading_causes(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFrame:
@@ -32,17 +31,17 @@ def leading_causes(spark: SparkSession, tables_dir: str, places: int = 10) -> Da
         .withColumn("place", F.expr(f"rank() OVER ({ranking} ORDER BY record_count DESC)"))
         .where(f"place <= {places}")
     )
-    causes = load_catalogs(spark, tables_dir, CAUSES)[CAUSES]
-    named = add_label(leading, causes, "category", "nombre")
+    causes = load_catalog(spark, tables_dir, CAUSES)
+    named = causes.label(leading, "category", "nombre")
     return named.select(*key, "nombre", "record_count", "place", "share")
 
 
 def cause_chapter_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the share of all deaths that each chapter of causes takes, by year, sex and age band."""
     deaths = banded_in_period(read_deaths(spark, tables_dir, ANY_CAUSE))
-    causes = load_catalogs(spark, tables_dir, CAUSES)[CAUSES]
+    causes = load_catalog(spark, tables_dir, CAUSES)
     chapters = summarize(
-        add_label(deaths, causes, "causa_def", "capitulo", label="capitulo"),
+        causes.classify(deaths, "causa_def", "capitulo"),
         ["anio_ocur", "sexo", "rango_edad", "capitulo"],
         deaths="count(*)",
     )

@@ -13,11 +13,10 @@ from vitalake.indicators.strata import (
     mortality_strata,
     population_strata,
 )
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.plans.mortality import banded_in_period, read_deaths
 from vitalake.plans.population import entity_bands
-from vitalake.sources.catalogs import CAUSES, load_catalogs
+from vitalake.sources.catalogs import CAUSES, load_catalog
 from vitalake.sources.tables import read_table
 
 EARLY_DEATH_BEFORE = 75
@@ -30,9 +29,9 @@ def years_of_life_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
     early = read_deaths(spark, tables_dir).where(
         f"{in_period('anio_ocur')} AND edad < {EARLY_DEATH_BEFORE}"
     )
-    causes = load_catalogs(spark, tables_dir, CAUSES)[CAUSES]
+    causes = load_catalog(spark, tables_dir, CAUSES)
     lost = summarize(
-        add_label(early, causes, "causa_def", "grupo", label="grupo"),
+        causes.classify(early, "causa_def", "grupo"),
         ["ent_resid", "anio_ocur", "grupo"],
         early_deaths="count(*)",
         years_lost=f"sum({EARLY_DEATH_BEFORE} - edad)",

@@ -6,12 +6,11 @@ from vitalake.functions.ages import AGE_BANDS
 from vitalake.functions.codes import recode
 from vitalake.functions.sqltext import literal
 from vitalake.indicators.strata import DEATH_NAMES, STRATUM
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.operators.suppression import protected_rollup
 from vitalake.plans.discharges import label_stays, read_stays
 from vitalake.plans.mortality import banded_in_period, read_deaths
-from vitalake.sources.catalogs import ENTITIES, load_catalogs
+from vitalake.sources.catalogs import ENTITIES, load_catalog, load_catalogs
 from vitalake.storage.datasets import publish_to
 from vitalake.storage.workspace import checkpointed, new_folder
 
@@ -40,7 +39,7 @@ def age_band_wide_export(
     output_dir = output_dir or new_folder(spark, "export")
     catalogs = load_catalogs(spark, tables_dir, ENTITIES, "sexo")
     deaths = banded_in_period(read_deaths(spark, tables_dir)).withColumnsRenamed(DEATH_NAMES)
-    stays = label_stays(read_stays(spark, tables_dir), catalogs, "sexo")
+    stays = label_stays(read_stays(spark, tables_dir), catalogs, ["sexo"])
     records = deaths.selectExpr("'deaths' AS dataset", *STRATUM).unionByName(
         stays.selectExpr("'discharges' AS dataset", *STRATUM)
     )
@@ -50,7 +49,7 @@ def age_band_wide_export(
     }
     counts = summarize(records, records.columns, cases="count(*)")
     wide = summarize(counts, ["dataset", "entidad", "anio", "sexo"], **bands, total="sum(cases)")
-    named = add_label(wide, catalogs[ENTITIES], "entidad", "nombre_entidad")
+    named = catalogs[ENTITIES].label(wide, "entidad", "nombre_entidad")
     table = checkpointed(
         named.select("dataset", "entidad", "nombre_entidad", "anio", "sexo", *bands, "total")
     )
@@ -84,8 +83,8 @@ def protected_public_tables(
     levels = list(_PUBLIC_LEVELS)
     cells = summarize(banded_in_period(read_deaths(spark, tables_dir)), levels, deaths="count(*)")
     table = protected_rollup(cells, levels, "deaths", threshold)
-    entities = load_catalogs(spark, tables_dir, ENTITIES)[ENTITIES]
-    public = add_label(table, entities, "ent_resid", "nombre_entidad").select(
+    entities = load_catalog(spark, tables_dir, ENTITIES)
+    public = entities.label(table, "ent_resid", "nombre_entidad").select(
         recode("depth", dict(enumerate(_PUBLIC_LEVELS.values(), 1))).alias("level"),
         *levels,
         "nombre_entidad",

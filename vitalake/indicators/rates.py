@@ -14,7 +14,6 @@ from vitalake.indicators.strata import (
     mortality_strata,
     population_strata,
 )
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize, union_by_name
 from vitalake.plans.population import entity_totals
 from vitalake.sources.catalogs import ENTITIES, load_catalogs
@@ -50,7 +49,7 @@ def burden_by_stratum(
         total_egresos="coalesce(sum(discharges), 0)",
         poblacion_total="sum(people)",
     )
-    named = add_label(strata, catalogs[ENTITIES], "entidad", "nombre_entidad")
+    named = catalogs[ENTITIES].label(strata, "entidad", "nombre_entidad")
     burden = named.select("entidad", "nombre_entidad", *strata.columns[1:]).withColumns(
         {
             "death_rate": rate_per_100k("total_muertes", "poblacion_total"),

@@ -1,4 +1,4 @@
-"""All batch jobs. Each takes a session and the folder of input tables, and returns its result."""
+"""All jobs. Each takes a session and the folder of input tables, and returns its result."""
 
 from vitalake.incremental.catalog_editions import catalog_refresh
 from vitalake.incremental.late_deaths import mortality_late_merge
@@ -75,6 +75,10 @@ from vitalake.quality.discharges import (
 )
 from vitalake.quality.population import population_checks
 from vitalake.quality.quarantine import discharge_quarantine, mortality_quarantine
+from vitalake.streaming.corrections import stream_current_discharge_counts
+from vitalake.streaming.deaths import stream_monthly_death_rates
+from vitalake.streaming.discharges import stream_discharge_detail, stream_weekly_admissions
+from vitalake.streaming.downloads import stream_archive_landing
 
 JOB_GROUPS = {
     "Building the layers": (
@@ -119,6 +123,13 @@ JOB_GROUPS = {
         catalog_refresh,
         mortality_late_merge,
     ),
+    "Streams": (
+        stream_archive_landing,
+        stream_discharge_detail,
+        stream_current_discharge_counts,
+        stream_weekly_admissions,
+        stream_monthly_death_rates,
+    ),
     "Indicators": (
         burden_by_stratum,
         crude_rates_rollup,
@@ -146,6 +157,7 @@ JOB_GROUPS = {
     ),
     "Models": (
         death_discharge_linkage,
+        probabilistic_death_linkage,
         unknown_deaths_redistribution,
         population_raking,
         municipal_smoothed_risk,
@@ -154,7 +166,6 @@ JOB_GROUPS = {
         death_projection,
         ill_defined_cause_model,
         hospital_case_mix_clusters,
-        probabilistic_death_linkage,
     ),
 }
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.sqltext import literal
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
-from vitalake.sources.catalogs import CAUSES, load_catalogs
+from vitalake.sources.catalogs import CAUSES, load_catalog
 from vitalake.sources.tables import read_table
 from vitalake.storage.workspace import checkpointed
 
@@ -44,9 +43,9 @@ def hospital_case_mix_clusters(spark: SparkSession, tables_dir: str, groups: int
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hospital with enough stays, and their share in each of the catalog's chapters."""
-    causes = load_catalogs(spark, tables_dir, CAUSES)[CAUSES]
+    causes = load_catalog(spark, tables_dir, CAUSES)
     records = read_table(spark, tables_dir, "discharges")
-    stays = add_label(records, causes, "afecprin", "capitulo", label="capitulo")
+    stays = causes.classify(records, "afecprin", "capitulo")
     pair = ["unidad", "capitulo"]
     counts = checkpointed(summarize(stays.dropna(subset=pair), pair, stays="count(*)"))
     chapters = sorted(counts.agg(F.collect_set("capitulo")).first()[0])

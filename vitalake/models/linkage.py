@@ -24,7 +24,7 @@ _EXACT_STATUS = {"unlinked": "candidates IS NULL", "linked": "candidates = 1 AND
 def fatal_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The circulatory stays that ended in death, stored for repeated use."""
     fatal = read_stays(spark, tables_dir).where(f"motegre = {DIED_IN_HOSPITAL}")
-    stays = label_stays(fatal, load_catalogs(spark, tables_dir, "sexo"), "sexo")
+    stays = label_stays(fatal, load_catalogs(spark, tables_dir, "sexo"), ["sexo"])
     return stored(stays.select("source_name", "line_no", "afecprin", *PERSON), "fatal-stays")
 
 

@@ -39,12 +39,17 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
-def broadcast_if_small(side: DataFrame, measured_bytes: int | None = None) -> DataFrame:
-    """Mark a stored side for broadcast if its size, measured here unless given, allows it."""
+def fits_broadcast(side: DataFrame, measured_bytes: int | None = None) -> bool:
+    """Whether a stored side's size, measured here unless given, is within the broadcast limit."""
     if measured_bytes is None:
         measured_bytes = measure_bytes(side)
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(side) if measured_bytes <= limit else side
+    limit = side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured_bytes <= int(limit)
+
+
+def broadcast_if_small(side: DataFrame, measured_bytes: int | None = None) -> DataFrame:
+    """Mark a stored side for broadcast if it `fits_broadcast`."""
+    return F.broadcast(side) if fits_broadcast(side, measured_bytes) else side
 
 
 def join_side(side: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """All-text hospital records to the per-person table of circulatory stays and its counts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,11 @@ from vitalake.functions.numbers import read_integer
 from vitalake.functions.sqltext import literal
 from vitalake.operators.cleaning import read_integers
 from vitalake.operators.columns import require_columns, with_columns_once
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.sources.catalogs import CAUSES, ENTITIES, Catalogs, load_catalogs
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import Publish, publish_to
-from vitalake.storage.workspace import new_folder
+from vitalake.storage.workspace import new_folder, stored
 
 DETAIL = "discharge_detail"
 COUNTS = "discharge_counts"
@@ -85,6 +84,8 @@ DISCARD_RULES = {
     "entity_out_of_range": f"entidad NOT BETWEEN 1 AND {LAST_ENTITY}",
 }
 
+_DETAIL_ORDER = ("anio", "nombre_entidad", "mes_estadistico")
+_UNCODED = ("id", "anio", "ingre", "egreso", "dias_esta", "edad", "rango_edad")
 _OPTIONAL_INTEGERS = (
     "id",
     "dias_esta",
@@ -110,19 +111,27 @@ def read_essentials(records: DataFrame) -> DataFrame:
     )
 
 
+def type_stays(records: DataFrame) -> DataFrame:
+    """Every record typed, with its year, its age in years and band, and whether it `is_usable`."""
+    require_columns(records, REQUIRED_COLUMNS, "discharge records")
+    typed = read_integers(read_essentials(records), _OPTIONAL_INTEGERS)
+    return typed.withColumns(
+        {
+            "is_usable": F.expr(f"NOT ({' OR '.join(DISCARD_RULES.values())})"),
+            "anio": F.year("egreso"),
+            "edad": age_in_years("edad", "cveedad"),
+        }
+    ).withColumn("rango_edad", age_band("edad"))
+
+
 def clean_stays(records: DataFrame, cause_prefix: str = CIRCULATORY) -> DataFrame:
     """Residents' stays of one group of diagnoses, typed, with their year, age and age band.
 
-    Other columns pass through. Nothing is shuffled, so the records may also be a stream.
+    Other columns pass through. The diagnosis is tested in the scan, before anything is parsed.
+    Nothing is shuffled, so the records may also be a stream.
     """
-    require_columns(records, REQUIRED_COLUMNS, "discharge records")
-    in_scope = records.where(f"startswith(afecprin, {literal(cause_prefix)})")
-    usable = read_essentials(in_scope).where(f"NOT ({' OR '.join(DISCARD_RULES.values())})")
-    return (
-        read_integers(usable, _OPTIONAL_INTEGERS)
-        .withColumns({"anio": F.year("egreso"), "edad": age_in_years("edad", "cveedad")})
-        .withColumn("rango_edad", age_band("edad"))
-    )
+    in_scope = f"startswith(afecprin, {literal(cause_prefix)})"
+    return type_stays(records).where(f"{in_scope} AND is_usable").drop("is_usable")
 
 
 def read_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +139,11 @@ def read_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_stays(read_table(spark, tables_dir, "discharges"))
 
 
-def label_stays(stays: DataFrame, catalogs: Catalogs, *codes: str) -> DataFrame:
-    """Label the given coded columns (by default all); `sexo` itself becomes its published label."""
-    for code in codes or LOOKUPS:
+def label_stays(stays: DataFrame, catalogs: Catalogs, codes: Iterable[str] = LOOKUPS) -> DataFrame:
+    """Label the given coded columns; `sexo` itself becomes its published label."""
+    for code in codes:
         catalog, name = LOOKUPS[code]
-        stays = add_label(stays, catalogs[catalog], code, name)
+        stays = catalogs[catalog].label(stays, code, name)
         if code == "sexo":
             stays = stays.withColumn("sexo", recode(name, SEX_BY_LABEL, UNKNOWN_SEX))
     return stays
@@ -146,13 +155,25 @@ def write_discharge_detail(
     """Write the per-person table in order of year, entity name and calendar month.
 
     Any `origin` columns, which trace a row to its input, come first.
+
+    A global sort reads its input twice, first to choose the ranges. So the text is parsed once
+    into a compact table of codes, and labels that need no join are added only after the sort.
     """
-    stays = label_stays(clean_stays(records), catalogs)
+    stays = stored(clean_stays(records).select(*origin, *_UNCODED, *LOOKUPS), "typed-stays")
+    after_sort = [
+        code
+        for code, (catalog, name) in LOOKUPS.items()
+        if catalogs[catalog].short_list is not None and name not in _DETAIL_ORDER
+    ]
+    before_sort = [code for code in LOOKUPS if code not in after_sort]
     # The last sort key lets range partitioning cut a crowded month, even one of identical rows.
-    ordered = stays.withColumn("_split", F.spark_partition_id()).orderBy(
-        "anio", "nombre_entidad", "mes_estadistico", "_split"
+    ordered = (
+        label_stays(stays, catalogs, before_sort)
+        .withColumn("_split", F.spark_partition_id())
+        .orderBy(*_DETAIL_ORDER, "_split")
     )
-    return publish(ordered.select(*origin, *DETAIL_COLUMNS), DETAIL)
+    labelled = label_stays(ordered, catalogs, after_sort)
+    return publish(labelled.select(*origin, *DETAIL_COLUMNS), DETAIL)
 
 
 def write_discharges(

@@ -11,7 +11,6 @@ from vitalake.functions.dates import assemble_date
 from vitalake.functions.sqltext import literal
 from vitalake.operators.cleaning import null_sentinels
 from vitalake.operators.columns import require_columns
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize
 from vitalake.sources.catalogs import CAUSES, ENTITIES, Catalogs, load_catalogs
 from vitalake.sources.schemas import BIRTH_DATE_FIELDS, DEATH_DATE_FIELDS
@@ -93,7 +92,7 @@ def write_mortality_detail(
     """Write the per-person table, led by any `origin` columns that trace a row to its input."""
     deaths = clean_deaths(certificates)
     for code, (catalog, name) in LOOKUPS.items():
-        deaths = add_label(deaths, catalogs[catalog], code, name)
+        deaths = catalogs[catalog].label(deaths, code, name)
     return publish(deaths.select(*origin, *DETAIL_COLUMNS), DETAIL)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.domain import LAST_ENTITY
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.operators.columns import require_columns
-from vitalake.operators.lookup import add_label
 from vitalake.operators.reshape import summarize, wide_to_long
 from vitalake.sources.catalogs import ENTITIES, Catalogs, load_catalogs
 from vitalake.sources.schemas import POPULATION_BAND_COLUMNS
@@ -86,7 +85,7 @@ def _entity_sums(population: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def _with_entity_name(sums: DataFrame, catalogs: Catalogs) -> DataFrame:
     catalog, name = LOOKUPS["clave_ent"]
-    return add_label(sums, catalogs[catalog], "clave_ent", name)
+    return catalogs[catalog].label(sums, "clave_ent", name)
 
 
 def _write_totals(sums: DataFrame, publish: Publish) -> DataFrame:

@@ -132,5 +132,5 @@ def discharge_audit_sample(
         "source_name", "line_no", "entidad", "anio", "sexo", "afecprin"
     )
     sample = stratified_sample(stays, ["entidad", "anio"], ["source_name", "line_no"], one_in, seed)
-    labelled = label_stays(sample, load_catalogs(spark, tables_dir, "sexo"), "sexo")
+    labelled = label_stays(sample, load_catalogs(spark, tables_dir, "sexo"), ["sexo"])
     return labelled.select(sample.columns)

@@ -1,26 +1,35 @@
-"""The code catalogs, validated and measured before any job joins to them."""
+"""The code catalogs, validated and measured before any job looks codes up in them."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from vitalake.functions.codes import look_up
 from vitalake.functions.sqltext import literal, literals
-from vitalake.operators.lookup import broadcast_if_small, row_bytes
+from vitalake.operators.lookup import add_label, broadcast_if_small, row_bytes
 from vitalake.operators.reshape import summarize, union_by_name
-from vitalake.sources.tables import read_table
+from vitalake.sources.tables import table_path
 from vitalake.storage.files import list_names
 
 ENTITIES = "entidades"
 CAUSES = "causas"
 CATALOG_NAMES = (ENTITIES, CAUSES, "tipo_def", "sino", "sexo", "mot_egreso", "meses", "vez")
 
-# A catalog's name and its entries: a unique `code` and a `label`. Stored causes also have their
-# chapter (`capitulo`) and group (`grupo`).
-Catalogs = Mapping[str, DataFrame]
+# Catalogs with more entries than this between them are neither fetched nor marked for broadcast.
+MAX_FETCHED_ENTRIES = 100_000
+
+# A list of up to this size, some dozens of codes, is searched faster than it is joined.
+SHORT_LIST_BYTES = 8 * 1024
 
 _OWN_TABLES = {ENTITIES: "cat_entities", CAUSES: "cat_causes"}
 _SHARED_TABLE = "cat_codes"
+_SCHEMAS = {
+    "cat_entities": "edo bigint, descrip string",
+    "cat_causes": "clave string, nombre string, capitulo string, grupo string",
+    "cat_codes": "catalogo string, cve bigint, descrip string",
+}
 _ENTRY_COLUMNS = {
     "cat_entities": (f"'{ENTITIES}' AS catalogo", "string(edo) AS code", "descrip AS label"),
     "cat_causes": (
@@ -38,49 +47,104 @@ class CatalogError(ValueError):
     """A catalog is missing, or would multiply the records joined to it."""
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """A code list whose `entries` have a unique `code` and a `label`.
+
+    Stored causes also have their chapter (`capitulo`) and group (`grupo`). A short list of integer
+    codes is at hand as `short_list` too, and then needs no join.
+    """
+
+    entries: DataFrame
+    short_list: Mapping[int, str | None] | None = None
+
+    def label(self, rows: DataFrame, code: str, name: str) -> DataFrame:
+        """Add, as column `name`, the label of each row's typed `code`; null if it has none."""
+        if self.short_list is None:
+            return add_label(rows, self.entries, code, name)
+        return rows.withColumn(name, look_up(code, self.short_list))
+
+    def classify(self, rows: DataFrame, code: str, attribute: str) -> DataFrame:
+        """Add another column of each row's entry, such as the group of its cause."""
+        return add_label(rows, self.entries, code, attribute, label=attribute)
+
+
+Catalogs = Mapping[str, Catalog]
+
+
 def load_catalogs(spark: SparkSession, tables_dir: str, *names: str) -> Catalogs:
-    """The named catalogs (by default all) from the stored catalog tables, ready for lookups."""
+    """The named catalogs (by default all) from the stored catalog tables."""
     homes = {name: _OWN_TABLES.get(name, _SHARED_TABLE) for name in names or CATALOG_NAMES}
     tables = {table: _entries(spark, tables_dir, table) for table in sorted(set(homes.values()))}
     wanted = union_by_name(tables.values()).where(f"catalogo IN ({literals(homes)})")
-    total_bytes = validate_entries(wanted)
-    return {name: _lookup(tables[table], name, total_bytes) for name, table in homes.items()}
+    return _validated(wanted, {name: tables[table] for name, table in homes.items()})
+
+
+def load_catalog(spark: SparkSession, tables_dir: str, name: str) -> Catalog:
+    """One catalog from the stored catalog tables."""
+    return load_catalogs(spark, tables_dir, name)[name]
 
 
 def load_published_catalogs(spark: SparkSession, path: str) -> Catalogs:
-    """All catalogs from a dataset that loading or refreshing them wrote, ready for lookups."""
+    """All catalogs from a dataset that loading or refreshing them wrote."""
     folders = list_names(spark, path)
     missing = [name for name in CATALOG_NAMES if f"catalogo={name}" not in folders]
     if missing:
         raise CatalogError(f"No accepted edition of these catalogs: {', '.join(missing)}")
     entries = spark.read.schema("code string, label string, catalogo string").parquet(path)
-    total_bytes = validate_entries(entries)
-    return {name: _lookup(entries, name, total_bytes) for name in CATALOG_NAMES}
+    return _validated(entries, dict.fromkeys(CATALOG_NAMES, entries))
 
 
 def read_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored entry as `catalogo`, `code` (text) and `label`."""
-    tables = (_entries(spark, tables_dir, table) for table in _ENTRY_COLUMNS)
+    tables = (_entries(spark, tables_dir, table) for table in _SCHEMAS)
     return union_by_name(tables).select("catalogo", "code", "label")
 
 
-def validate_entries(entries: DataFrame) -> int:
-    """Fail if a catalog has a code twice; otherwise return the size of all entries in bytes."""
-    sized = entries.withColumn("size", row_bytes(entries))
-    per_code = summarize(sized, ["catalogo", "code"], uses="count(code)", size="sum(size)")
-    total_bytes, example = per_code.agg(
-        F.sum("size"), F.expr("min(struct(catalogo, code)) FILTER (WHERE uses > 1)")
-    ).first()
-    if example:
-        raise CatalogError(f"Catalog {example.catalogo} has code {example.code} more than once")
-    return total_bytes or 0
+def require_unique_codes(entries: DataFrame) -> None:
+    """Fail if a catalog has a code twice, however many entries there are."""
+    uses = summarize(entries, ["catalogo", "code"], uses="count(code)")
+    _reject_repeats(uses.where("uses > 1").drop("uses").take(1))
 
 
 def _entries(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_table(spark, tables_dir, table).selectExpr(*_ENTRY_COLUMNS[table])
+    stored = spark.read.schema(_SCHEMAS[table]).parquet(table_path(tables_dir, table))
+    return stored.selectExpr(*_ENTRY_COLUMNS[table])
+
+
+def _validated(entries: DataFrame, tables: Mapping[str, DataFrame]) -> Catalogs:
+    """Check and measure all `entries` in one bounded fetch; `tables` hold them by catalog."""
+    sized = entries.withColumn("size", row_bytes(entries)).selectExpr(
+        "catalogo", "code", "size", f"if(size <= {SHORT_LIST_BYTES}, label, NULL) AS label"
+    )
+    fetched = sized.take(MAX_FETCHED_ENTRIES + 1)
+    if len(fetched) > MAX_FETCHED_ENTRIES:
+        require_unique_codes(entries)
+        return {name: Catalog(_typed(table, name)) for name, table in tables.items()}
+
+    coded = [entry for entry in fetched if entry.code is not None]
+    uses = Counter((entry.catalogo, entry.code) for entry in coded)
+    _reject_repeats([key for key, count in uses.items() if count > 1])
+    return {
+        name: _small_catalog(table, name, [entry for entry in coded if entry.catalogo == name])
+        for name, table in tables.items()
+    }
+
+
+def _small_catalog(table: DataFrame, name: str, fetched: Sequence[Row]) -> Catalog:
+    size = sum(entry.size for entry in fetched)
+    entries = broadcast_if_small(_typed(table, name), size)
+    if name == CAUSES or size > SHORT_LIST_BYTES:
+        return Catalog(entries)
+    return Catalog(entries, {int(entry.code): entry.label for entry in fetched})
+
+
+def _typed(table: DataFrame, name: str) -> DataFrame:
+    code = "code" if name == CAUSES else "try_cast(code AS int) AS code"
+    return table.where(f"catalogo = {literal(name)}").selectExpr(code, "* EXCEPT (catalogo, code)")
 
 
-def _lookup(entries: DataFrame, name: str, total_bytes: int) -> DataFrame:
-    code = "code" if name == CAUSES else "try_cast(code AS int) AS code"
-    catalog = entries.where(f"catalogo = {literal(name)}")
-    return broadcast_if_small(catalog.selectExpr(code, "* EXCEPT (catalogo, code)"), total_bytes)
+def _reject_repeats(repeats: Sequence[tuple[str, str]]) -> None:
+    if repeats:
+        catalog, code = repeats[0]
+        raise CatalogError(f"Catalog {catalog} has code {code} more than once")

@@ -92,3 +92,10 @@ DOWNLOADS = StructType(
     + _fields(TimestampNTZType(), "fetched_at")
     + _fields(BinaryType(), "payload")
 )
+
+STREAMED_TABLES = {
+    "deaths": DEATHS,
+    "discharges": DISCHARGES,
+    "discharge_reloads": DISCHARGES,
+    "downloads": DOWNLOADS,
+}

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.operators.columns import normalize_names
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where the table of this name is stored."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table with the columns it really has, so that jobs can notice a missing one."""
-    return normalize_names(spark.read.parquet(f"{tables_dir}/{name}.parquet"))
+    return normalize_names(spark.read.parquet(table_path(tables_dir, name)))

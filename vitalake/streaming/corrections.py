@@ -1,27 +1,32 @@
 """Discharge counts that follow corrections, which may move a stay from one group to another.
 
 A streaming aggregate can only add, and a correction must also subtract. So every batch logs the
-stays whose current record it changes, with their group before and after, and the counts are moved
-by that log. Committing the counts under the batch's number is what makes a batch count, once.
+precedence and group of its records, compares each stay with what earlier batches logged, and moves
+the counts accordingly. Committing the counts under the batch's number makes it count, once.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalake.incremental.stays import PRECEDENCE, STAY, identified, with_origin
-from vitalake.operators.lookup import broadcast_if_small, restrict_to
-from vitalake.operators.reshape import summarize, union_by_name
-from vitalake.plans.discharges import clean_stays, label_stays
-from vitalake.sources.catalogs import Catalogs
+from vitalake.domain import CIRCULATORY, STRATUM
+from vitalake.incremental.stays import PRECEDENCE, STAY, with_origin
+from vitalake.operators.lookup import fits_broadcast, restrict_to
+from vitalake.operators.reshape import summarize
+from vitalake.plans.discharges import label_stays, type_stays
+from vitalake.sources.catalogs import Catalogs, load_catalogs
 from vitalake.storage.datasets import replace_dataset
 from vitalake.storage.versions import VersionedTables
+from vitalake.storage.workspace import new_folder
+from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import start
 
 CURRENT_COUNTS = "current_discharge_counts"
-MOVES = "stay_moves"
+STAY_LOG = "stay_log"
 
-_STRATUM = ("entidad", "anio", "sexo", "rango_edad")
+_STATE = f"struct({', '.join(PRECEDENCE)}, stratum)"
 
 
 def start_current_counts(
@@ -33,54 +38,62 @@ def start_current_counts(
 ) -> StreamingQuery:
     """Keep the counts of circulatory stays current, counting each by its latest record."""
     store = VersionedTables(records.sparkSession, output_dir)
-    log = f"{output_dir}/{MOVES}"
+    log = f"{output_dir}/{STAY_LOG}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = store.version()
         if applied is not None and applied >= batch_id:
             return
-        arrivals = identified(batch)
-        states = _states(arrivals, catalogs)
+        arrived = replace_dataset(batch, f"{log}/batch={batch_id}")
+        states = arrived.withColumn("is_earlier", F.lit(False))
         if applied is not None:
-            states = states.unionByName(_logged_states(arrivals, states, log, applied))
-        moves = replace_dataset(_moves(states), f"{log}/batch={batch_id}")
-        store.commit({CURRENT_COUNTS: _moved_counts(store.read(CURRENT_COUNTS), moves)}, batch_id)
+            earlier = _logged_before(arrived, log, batch_id)
+            states = states.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
+        store.commit({CURRENT_COUNTS: _moved_counts(store.read(CURRENT_COUNTS), states)}, batch_id)
 
     both = with_origin(records, first_load=True).unionByName(with_origin(reloads, first_load=False))
-    return start(both.writeStream.foreachBatch(apply), output_dir, interval)
-
-
-def _states(arrivals: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Each record's precedence and stratum as one comparable `state`.
-
-    Every record gives a state without a stratum. One that cleaning keeps gives a second with its
-    stratum, which sorts higher.
-    """
-    kept = label_stays(clean_stays(arrivals), catalogs, "sexo")
-    placed = kept.select(*STAY, *PRECEDENCE, F.struct(*_STRATUM).alias("stratum"))
-    return union_by_name([placed, arrivals.select(*STAY, *PRECEDENCE)]).selectExpr(
-        *STAY, f"struct({', '.join(PRECEDENCE)}, stratum) AS state", "false AS logged"
-    )
-
-
-def _logged_states(arrivals: DataFrame, states: DataFrame, log: str, applied: int) -> DataFrame:
-    """What committed batches logged about the stays that arrive now."""
-    logged = states.sparkSession.read.schema(states.drop("logged").schema).parquet(log)
-    nearby = restrict_to(logged.where(f"batch <= {applied}"), "source_name", arrivals)
-    touched = nearby.join(broadcast_if_small(arrivals.select(*STAY)), list(STAY), "semi")
-    return touched.selectExpr(*STAY, "state", "true AS logged")
-
-
-def _moves(states: DataFrame) -> DataFrame:
-    """The stays whose state changes, sorted so that later batches can skip other sources."""
-    stays = summarize(states, STAY, state="max(state)", before="max(state) FILTER (WHERE logged)")
-    return stays.where("state IS DISTINCT FROM before").sortWithinPartitions("source_name")
-
-
-def _moved_counts(counts: DataFrame | None, moves: DataFrame) -> DataFrame:
-    steps = moves.selectExpr("stack(2, state.stratum, 1L, before.stratum, -1L) AS (stratum, step)")
+    return start(_states(both, catalogs).writeStream.foreachBatch(apply), output_dir, interval)
+
+
+def stream_current_discharge_counts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored records and their reloads into counts that follow every correction."""
+    output_dir = output_dir or new_folder(spark, "stream")
+    counting = partial(start_current_counts, catalogs=load_catalogs(spark, tables_dir, "sexo"))
+    replay(spark, tables_dir, ["discharges", "discharge_reloads"], counting, output_dir)
+    return VersionedTables(spark, output_dir).read(CURRENT_COUNTS)
+
+
+def _states(records: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Each identified record's precedence, and its `stratum` unless cleaning would drop it."""
+    stays = label_stays(type_stays(records), catalogs, ["sexo"]).where("id IS NOT NULL")
+    is_counted = f"is_usable AND startswith(afecprin, '{CIRCULATORY}')"
+    stratum = f"if({is_counted}, struct({', '.join(STRATUM)}), NULL) AS stratum"
+    return stays.selectExpr(*STAY, *PRECEDENCE, stratum)
+
+
+def _logged_before(arrived: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """What earlier batches logged about these sources or, if few arrived, these very stays."""
+    logged = arrived.sparkSession.read.schema(arrived.schema).parquet(log)
+    earlier = restrict_to(logged.where(f"batch < {batch_id}").drop("batch"), "source_name", arrived)
+    stays = arrived.select(*STAY)
+    if fits_broadcast(stays):
+        return earlier.join(F.broadcast(stays), list(STAY), "semi")
+    return earlier
+
+
+def _moved_counts(counts: DataFrame | None, states: DataFrame) -> DataFrame:
+    """The counts, with every stay taken from the group it was in and put into its current one."""
+    moves = summarize(
+        states,
+        STAY,
+        now=f"max({_STATE}).stratum",
+        before=f"(max({_STATE}) FILTER (WHERE is_earlier)).stratum",
+    ).where("now IS DISTINCT FROM before")
+    steps = moves.selectExpr("stack(2, now, 1L, before, -1L) AS (stratum, step)")
     changes = steps.where("stratum IS NOT NULL").selectExpr("stratum.*", "step AS total_egresos")
     if counts is not None:
         changes = changes.unionByName(counts)
-    totals = summarize(changes, _STRATUM, total_egresos="sum(total_egresos)")
+    totals = summarize(changes, STRATUM, total_egresos="sum(total_egresos)")
     return totals.where("total_egresos > 0")

@@ -1,6 +1,8 @@
 """A stream of death certificates to monthly rates."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,16 +10,25 @@ from vitalake.functions.codes import UNKNOWN_YEAR
 from vitalake.functions.numbers import rate_per_100k
 from vitalake.operators.reshape import summarize
 from vitalake.plans.mortality import clean_deaths
-from vitalake.storage.workspace import stored
+from vitalake.sources.tables import read_table
+from vitalake.storage.versions import VersionedTables
+from vitalake.storage.workspace import new_folder, stored
+from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import keep_current
 
 MONTHLY_DEATH_RATES = "monthly_death_rates"
 
 
+def yearly_people(population: DataFrame) -> DataFrame:
+    """The `people` of each entity and year, stored so that no batch scans the projections again."""
+    yearly = summarize(population, ["clave_ent", "ano"], people="sum(pob_total)")
+    return stored(yearly.toDF("ent_resid", "anio_ocur", "people"), "yearly-population")
+
+
 def start_monthly_death_rates(
-    certificates: DataFrame, population: DataFrame, output_dir: str, interval: str | None = None
+    certificates: DataFrame, people: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep circulatory deaths and their rate per entity and month current.
+    """Keep circulatory deaths per entity and month current, with their rate in `yearly_people`.
 
     Certificates come years late, so every month stays open. The state has one row per entity and
     month, however many certificates there are.
@@ -29,11 +40,20 @@ def start_monthly_death_rates(
         deaths="count(*)",
         late_deaths=f"count_if(anio_regis > anio_ocur AND anio_regis != {UNKNOWN_YEAR})",
     )
-    yearly = summarize(population, ["clave_ent", "ano"], people="sum(pob_total)")
-    people = stored(yearly.toDF("ent_resid", "anio_ocur", "people"), "yearly-population")
 
     def with_rates(counts: DataFrame) -> DataFrame:
         joined = counts.join(people, ["ent_resid", "anio_ocur"], "left").drop("anio_ocur")
         return joined.withColumn("rate", rate_per_100k("deaths", "people"))
 
     return keep_current(months, output_dir, MONTHLY_DEATH_RATES, interval, with_rates)
+
+
+def stream_monthly_death_rates(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored certificates into monthly death rates, revising past months."""
+    output_dir = output_dir or new_folder(spark, "stream")
+    people = yearly_people(read_table(spark, tables_dir, "population"))
+    counting = partial(start_monthly_death_rates, people=people)
+    replay(spark, tables_dir, ["deaths"], counting, output_dir)
+    return VersionedTables(spark, output_dir).read(MONTHLY_DEATH_RATES)

@@ -1,14 +1,19 @@
 """Streams of hospital records: the per-person table, and weekly admissions."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.domain import DIED_IN_HOSPITAL
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import DETAIL, DETAIL_COLUMNS, clean_stays, label_stays
-from vitalake.sources.catalogs import Catalogs
+from vitalake.sources.catalogs import Catalogs, load_catalogs
 from vitalake.sources.schemas import DISCHARGE_FILE
+from vitalake.storage.versions import VersionedTables
+from vitalake.storage.workspace import new_folder
+from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import keep_current, start, state_on_disk
 
 WEEKLY_ADMISSIONS = "weekly_admissions"
@@ -46,3 +51,22 @@ def start_weekly_admissions(
     )
     with state_on_disk(records.sparkSession):
         return keep_current(weeks, output_dir, WEEKLY_ADMISSIONS, interval)
+
+
+def stream_discharge_detail(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored hospital records into the per-person table, each exactly once."""
+    output_dir = output_dir or new_folder(spark, "stream")
+    cleaning = partial(start_discharge_detail, catalogs=load_catalogs(spark, tables_dir))
+    replay(spark, tables_dir, ["discharges"], cleaning, output_dir)
+    return spark.read.parquet(f"{output_dir}/{DETAIL}")
+
+
+def stream_weekly_admissions(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored hospital records into weekly admissions, ignoring those sent again."""
+    output_dir = output_dir or new_folder(spark, "stream")
+    replay(spark, tables_dir, ["discharges"], start_weekly_admissions, output_dir)
+    return VersionedTables(spark, output_dir).read(WEEKLY_ADMISSIONS)

@@ -13,6 +13,8 @@ from vitalake.plans.landing import (
     rejected_downloads,
 )
 from vitalake.storage.datasets import replace_dataset
+from vitalake.storage.workspace import new_folder
+from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import start
 
 
@@ -43,6 +45,15 @@ def landed_files(spark: SparkSession, output_dir: str) -> DataFrame:
     return owners.select("file_name", "download_id", "content_bytes", "content_sha256")
 
 
+def stream_archive_landing(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the stored downloads into a bronze folder, and list the files it ends up with."""
+    output_dir = output_dir or new_folder(spark, "stream")
+    replay(spark, tables_dir, ["downloads"], start_landing, output_dir)
+    return landed_files(spark, output_dir)
+
+
 def _ever_landed(spark: SparkSession, output_dir: str) -> DataFrame:
     reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{output_dir}/{REPORT}")
     return reports.where("status = 'landed'")

@@ -9,13 +9,18 @@ from pyspark.sql.types import StructType
 
 from vitalake.storage.versions import VersionedTables
 
+CHECKPOINT = "_checkpoint"
 DEFAULT_FILES_PER_BATCH = 1000
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,10 +29,11 @@ def read_inbox(
     folder: str,
     schema: StructType,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """The Parquet files that arrive in a folder, as a stream of bounded batches."""
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**limits, **options).parquet(folder)
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
@@ -36,7 +42,7 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     With an interval such as '1 minute' it keeps running; without, it stops once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/{CHECKPOINT}")
 
 
 def keep_current(
@@ -46,7 +52,7 @@ def keep_current(
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Commit the whole of a small streaming aggregate, passed through `finish`, after each batch."""
+    """Commit all of a small streaming aggregate, passed through `finish`, after each batch."""
     store = VersionedTables(totals.sparkSession, output_dir)
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda rows, _: store.commit({name: finish(rows)})
