@@ -1,12 +1,14 @@
 """Coded ages and age bands."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalake.functions.sqltext import identifier, literal
+from vitalake.functions.sqltext import identifier, literal, literals
 
 BAND_YEARS = 5
 BAND_STARTS = tuple(range(0, 86, BAND_YEARS))
@@ -30,13 +32,18 @@ def band_labels(starts: Sequence[int]) -> tuple[str, ...]:
 AGE_BANDS = band_labels(BAND_STARTS)
 
 
-def age_band(age: str, starts: Sequence[int] = BAND_STARTS) -> Column:
-    """The label of the age's band; null for an age that is null or below the first band."""
-    oldest_first = reversed(list(zip(starts, band_labels(starts))))
-    cases = " ".join(
-        f"WHEN {identifier(age)} >= {start} THEN {literal(label)}" for start, label in oldest_first
-    )
-    return F.expr(f"CASE {cases} END")
+def age_band(age: str, starts: Sequence[int] = BAND_STARTS, unknown: str | None = None) -> Column:
+    """The label of the age's band; `unknown` for an age that is null or below the first band.
+
+    The label is picked from a list by position. A chain of comparisons would repeat the age's own
+    expression once per band wherever the optimizer inlines it.
+    """
+    labels, age = band_labels(starts), identifier(age)
+    first, last = starts[0], starts[-1]
+    step = math.gcd(*(start - first for start in starts)) or 1
+    by_step = (labels[bisect_right(starts, years) - 1] for years in range(first, last + 1, step))
+    label = f"get(array({literals(by_step)}), int((least({age}, {last}) - {first}) / {step}))"
+    return F.expr(f"if({age} >= {first}, {label}, {literal(unknown)})")
 
 
 def band_start(band: str) -> Column:
@@ -60,6 +67,21 @@ def decode_age(code: str, max_age: int = MAX_AGE) -> Column:
     )
 
 
+def decode_legacy_age(code: str) -> Column:
+    """Years of age by the rule behind earlier figures, which is kept only for comparison.
+
+    It takes the first digit for the unit however short the code, so 45 gives -3955, and it leaves
+    infants without an age.
+    """
+    code = identifier(code)
+    return F.expr(
+        f"""CASE
+            WHEN string({code}) LIKE '4%' THEN {code} - {YEARS_PREFIX}
+            WHEN {code} <= {MAX_AGE} THEN 0
+        END"""
+    )
+
+
 def age_in_years(age: str, unit: str, years_unit: int = YEARS_UNIT) -> Column:
     """The age when its unit is years; 0 under any other or an unknown unit."""
     return F.expr(f"if({identifier(unit)} = {years_unit}, {identifier(age)}, 0)")

@@ -47,6 +47,15 @@ def matching_format(column: str, formats: Sequence[str] = DATE_FORMATS) -> Colum
     return F.expr(f"CASE {cases} END")
 
 
+def read_matched_date(column: str, matched: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date of a text whose `matching_format` is in the column `matched`, without testing it."""
+    cases = " ".join(
+        f"WHEN {literal(date_format)} THEN {_year_first(column, date_format)}"
+        for date_format in formats
+    )
+    return F.expr(f"try_cast(CASE {identifier(matched)} {cases} END AS date)")
+
+
 def assemble_date(year: str, month: str, day: str) -> Column:
     """The date of three integer columns; null if no such date exists in years 1 to 9999."""
     year, month, day = identifier(year), identifier(month), identifier(day)
@@ -79,11 +88,20 @@ def _shape(date_format: str) -> str:
 
 def _attempt(column: str, formats: Sequence[str]) -> str:
     """SQL that reads the column under formats that differ only in what follows the date."""
-    text, date_part = identifier(column), _date_part(formats[0])
+    date_part = _date_part(formats[0])
     endings = "|".join(_shape(date_format.removeprefix(date_part)) for date_format in formats)
     shape = literal(rf"^{_shape(date_part)}(?:{endings})\z")
-    pieces = ("yyyy-MM-dd",) if "yyyy-MM-dd" in date_part else _DATE_FIELDS
-    cuts = ", ".join(
-        f"substring({text}, {date_part.index(piece) + 1}, {len(piece)})" for piece in pieces
-    )
-    return f"if({text} RLIKE {shape}, try_cast(concat_ws('-', {cuts}) AS date), NULL)"
+    date = f"try_cast({_year_first(column, date_part)} AS date)"
+    return f"if({identifier(column)} RLIKE {shape}, {date}, NULL)"
+
+
+def _year_first(column: str, date_format: str) -> str:
+    """SQL that rewrites text of the given format as yyyy-MM-dd."""
+
+    def cut(piece: str) -> str:
+        return f"substring({identifier(column)}, {date_format.index(piece) + 1}, {len(piece)})"
+
+    whole = "-".join(_DATE_FIELDS)
+    if whole in date_format:
+        return cut(whole)
+    return f"concat_ws('-', {', '.join(map(cut, _DATE_FIELDS))})"

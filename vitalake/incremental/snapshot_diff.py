@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.codes import first_that_applies
 from vitalake.incremental.stays import CONTENT, STAY, identified, with_origin
-from vitalake.operators.lookup import join_side, restrict_to
+from vitalake.operators.lookup import join_side, prune_scan
 from vitalake.operators.reshape import summarize
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
@@ -32,7 +32,7 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
         .where("old_date IS NOT NULL")
         .withColumn("snapshot_date", F.explode(F.array("old_date", "new_date")))
     )
-    compared = restrict_to(records, "source_name", comparisons).join(comparisons, snapshot)
+    compared = prune_scan(records, "source_name", comparisons).join(comparisons, snapshot)
     winner = f"max(struct(first_load, line_no, {CONTENT} AS content))"
     paired = summarize(
         identified(compared),

@@ -14,6 +14,7 @@ from vitalake.incremental.stays import (
 )
 from vitalake.operators.lookup import restrict_to
 from vitalake.operators.reshape import latest_per_key
+from vitalake.session import side_by_side
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import read_partitions, replace_dataset, replace_partitions
@@ -38,8 +39,12 @@ def load_stays(records: DataFrame, output_dir: str) -> None:
     records = with_origin(records, first_load=True)
     current = latest_per_key(identified(records), STAY, PRECEDENCE)
     stays = current.withColumn("change", F.lit("unchanged"))
-    replace_partitions(stays, f"{output_dir}/{STAYS}", "source_name", keep_others=False)
-    replace_dataset(unidentified(records), f"{output_dir}/{UNIDENTIFIED}")
+    table, quarantine = f"{output_dir}/{STAYS}", f"{output_dir}/{UNIDENTIFIED}"
+    side_by_side(
+        records.sparkSession,
+        lambda: replace_partitions(stays, table, "source_name", keep_others=False),
+        lambda: replace_dataset(unidentified(records), quarantine),
+    )
 
 
 def merge_stays(reloads: DataFrame, output_dir: str) -> None:
@@ -68,8 +73,11 @@ def merge_stays(reloads: DataFrame, output_dir: str) -> None:
             "if(change = 'updated', original, NULL) AS original",
         )
     )
-    replace_partitions(merged, f"{output_dir}/{STAYS}", "source_name")
-    _add_to_quarantine(unidentified(reloads), f"{output_dir}/{UNIDENTIFIED}")
+    side_by_side(
+        reloads.sparkSession,
+        lambda: replace_partitions(merged, f"{output_dir}/{STAYS}", "source_name"),
+        lambda: _add_to_quarantine(unidentified(reloads), f"{output_dir}/{UNIDENTIFIED}"),
+    )
 
 
 def current_stays(spark: SparkSession, output_dir: str) -> DataFrame:

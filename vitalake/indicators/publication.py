@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalake.domain import STRATUM
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.functions.codes import recode
 from vitalake.functions.sqltext import literal
-from vitalake.indicators.strata import DEATH_NAMES, STRATUM
+from vitalake.indicators.strata import DEATH_NAMES
 from vitalake.operators.reshape import summarize
 from vitalake.operators.suppression import protected_rollup
 from vitalake.plans.discharges import label_stays, read_stays

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.domain import LAST_YEAR
+from vitalake.domain import LAST_YEAR, STRATUM
 from vitalake.functions.numbers import RATE_BASE, rate_per_100k
 from vitalake.indicators.strata import (
-    STRATUM,
     at_risk,
     death_strata,
     discharge_strata,

@@ -1,5 +1,7 @@
 """Peer groups of hospitals with a similar mix of diagnoses."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.sqltext import literal
 from vitalake.operators.reshape import summarize
+from vitalake.session import side_by_side
 from vitalake.sources.catalogs import CAUSES, load_catalog
 from vitalake.sources.tables import read_table
 from vitalake.storage.workspace import checkpointed
@@ -29,8 +32,8 @@ def hospital_case_mix_clusters(spark: SparkSession, tables_dir: str, groups: int
     tasks = 1 + hospitals // _HOSPITALS_PER_TASK
     ordered = profiles.repartition(tasks, "unidad").sortWithinPartitions("unidad")
     points = checkpointed(ordered.withColumn("features", array_to_vector("profile")))
-    k_means = KMeans(k=groups, predictionCol="cluster", initSteps=3, tol=0.0, maxIter=100)
-    fits = (k_means.setSeed(seed).fit(points) for seed in SEEDS)
+    k_means = partial(KMeans, k=groups, predictionCol="cluster", initSteps=3, tol=0.0, maxIter=100)
+    fits = side_by_side(spark, *(partial(k_means(seed=seed).fit, points) for seed in SEEDS))
     members = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost)).transform(points)
 
     means = ", ".join(f"avg(profile[{index}])" for index in range(chapters))

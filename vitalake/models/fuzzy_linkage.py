@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.codes import first_that_applies
 from vitalake.functions.sqltext import literals
 from vitalake.models.linkage import PERSON, dated_certificates, fatal_stays, with_same_category
-from vitalake.operators.lookup import add_label, join_side
+from vitalake.operators.lookup import add_label, broadcast_if_small, join_side, row_bytes
 from vitalake.operators.reshape import latest_per_key, summarize
 from vitalake.storage.workspace import checkpointed, stored
 
@@ -67,9 +67,8 @@ _STAND_INS = {"munic": "string(entidad)", "edad": "0", "sexo": "''"}
 
 # Chance agreement on a date is judged from its month, as single days have few deaths.
 _DAYS_PER_MONTH = 365.25 / 12
-_VALUE_TAGS = {
-    field: f"concat('{field}=', string({value}))"
-    for field, value in (dict(zip(PERSON, PERSON)) | {"egreso": "trunc(egreso, 'month')"}).items()
+_CHANCE_VALUES = {field: f"string({field})" for field in PERSON} | {
+    "egreso": "string(year(egreso) * 100 + month(egreso))"
 }
 
 _STATUS = {"linked": "causa_def IS NOT NULL", "ambiguous": "any_probability > 0.5"}
@@ -165,12 +164,16 @@ def _probes(certificate_count: int) -> list[str]:
 
 def _with_shares(persons: DataFrame, certificates: DataFrame, certificate_count: int) -> DataFrame:
     """Add for each field the share of certificates with the person's value, as `<field>_share`."""
-    tags = certificates.selectExpr(f"explode(array({', '.join(_VALUE_TAGS.values())})) AS code")
-    frequencies = join_side(summarize(tags, ["code"], label="count(*)"))
-    for field, tag in _VALUE_TAGS.items():
-        persons = add_label(persons.withColumn("tag", F.expr(tag)), frequencies, "tag", "seen")
+    tagged = ", ".join(f"'{field}', {value}" for field, value in _CHANCE_VALUES.items())
+    values = certificates.selectExpr(f"stack({len(_CHANCE_VALUES)}, {tagged}) AS (field, code)")
+    frequencies = checkpointed(summarize(values, values.columns, label="count(*)"))
+    # Each field is measured on its own: there may be too many municipalities to broadcast.
+    sizes = dict(frequencies.groupBy("field").agg(F.sum(row_bytes(frequencies))).collect())
+    for field, value in _CHANCE_VALUES.items():
+        counts = broadcast_if_small(frequencies.where(f"field = '{field}'"), sizes.get(field, 0))
+        persons = add_label(persons.withColumn("value", F.expr(value)), counts, "value", "seen")
         share = f"(coalesce(seen, 0) + 1) / {certificate_count + 1} AS {field}_share"
-        persons = persons.selectExpr("* EXCEPT (tag, seen)", share)
+        persons = persons.selectExpr("* EXCEPT (value, seen)", share)
     return persons
 
 

@@ -41,3 +41,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     generated = F.inline(F.array(F.struct(*columns.values()))).alias(*holders)
     renamed = [f"{identifier(old)} AS {identifier(new)}" for old, new in zip(holders, columns)]
     return rows.select("*", generated).selectExpr(*others, *renamed)
+
+
+def select_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `with_columns_once`, but only the given columns are kept.
+
+    Spark then also generates them in a method of their own. That keeps the code for wide records
+    below the size beyond which the JVM only interprets it.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns.values())))).toDF(*columns)

@@ -1,17 +1,21 @@
-"""Joins from a large table to a side that has one row per key."""
+"""Joins from a large table to a side that has one row per key, and the size checks behind them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from vitalake.functions.numbers import read_integer
-from vitalake.functions.sqltext import identifier
+from vitalake.functions.sqltext import identifier, literals
 from vitalake.storage.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.vitalake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Up to this many values are written into a filter; more are joined.
+MAX_LISTED_VALUES = 1000
+
 _BYTES_PER_FIELD = 16
-_MAX_LISTED_VALUES = 1000
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def add_label(
@@ -31,7 +35,12 @@ def add_label(
 
 def row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of the memory that each row takes in a join's hash table."""
-    return F.expr(f"octet_length(string(struct(*))) + {_BYTES_PER_FIELD * len(rows.columns)}")
+    lengths = (
+        f"coalesce(octet_length(string({identifier(field.name)})), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    )
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *lengths]))
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -61,14 +70,35 @@ def join_side(side: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpointed(side))
 
 
-def restrict_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` has a value that occurs in the same column of `wanted`.
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match the stored `keys`, for a caller that ignores any others.
 
-    A short list of values becomes a filter, which skips whole partitions and row groups of a
-    stored table. A long one is joined.
+    The others are dropped only if a broadcast can do it. Shuffling for it would save nothing, and
+    would bring a hot key's rows together before they are aggregated.
     """
-    values = wanted.select(column).distinct()
-    listed = [row[0] for row in values.take(_MAX_LISTED_VALUES + 1)]
-    if len(listed) <= _MAX_LISTED_VALUES:
-        return rows.where(F.col(column).isin(listed))
-    return rows.join(join_side(values), column, "semi")
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
+
+
+def prune_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose text `column` has a value that occurs in that column of `wanted`.
+
+    A short list of values becomes a filter, which skips whole files, partitions and row groups.
+    With a long one the rows are returned as they are.
+    """
+    is_listed = _listed_filter(column, wanted)
+    return rows if is_listed is None else rows.where(is_listed)
+
+
+def restrict_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Like `prune_scan`, but exactly those rows: a long list of values is joined."""
+    is_listed = _listed_filter(column, wanted)
+    if is_listed is None:
+        return rows.join(join_side(wanted.select(column).distinct()), column, "semi")
+    return rows.where(is_listed)
+
+
+def _listed_filter(column: str, wanted: DataFrame) -> str | None:
+    values = [row[0] for row in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) > MAX_LISTED_VALUES:
+        return None
+    return f"{identifier(column)} IN ({literals(values)})" if values else "false"

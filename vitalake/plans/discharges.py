@@ -17,7 +17,7 @@ from vitalake.operators.reshape import summarize
 from vitalake.sources.catalogs import CAUSES, ENTITIES, Catalogs, load_catalogs
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import Publish, publish_to
-from vitalake.storage.workspace import new_folder, stored
+from vitalake.storage.workspace import new_folder, stored_meanwhile
 
 DETAIL = "discharge_detail"
 COUNTS = "discharge_counts"
@@ -72,6 +72,7 @@ LOOKUPS = {
     "vez": ("vez", "vez_egreso"),
     "afecprin": (CAUSES, "descripcion_causa"),
 }
+CATALOGS = tuple(catalog for catalog, _ in LOOKUPS.values())
 
 SEX_BY_LABEL = {"HOMBRE": MEN, "MUJER": WOMEN}
 
@@ -149,6 +150,12 @@ def label_stays(stays: DataFrame, catalogs: Catalogs, codes: Iterable[str] = LOO
     return stays
 
 
+def count_stays(detail: DataFrame) -> DataFrame:
+    """Labelled stays counted by entity, year of discharge, sex and age band."""
+    stratum = [*COUNT_NAMES.values(), "sexo", "rango_edad"]
+    return summarize(detail.withColumnsRenamed(COUNT_NAMES), stratum, total_egresos="count(*)")
+
+
 def write_discharge_detail(
     records: DataFrame, catalogs: Catalogs, publish: Publish, origin: Sequence[str] = ()
 ) -> DataFrame:
@@ -159,21 +166,19 @@ def write_discharge_detail(
     A global sort reads its input twice, first to choose the ranges. So the text is parsed once
     into a compact table of codes, and labels that need no join are added only after the sort.
     """
-    stays = stored(clean_stays(records).select(*origin, *_UNCODED, *LOOKUPS), "typed-stays")
     after_sort = [
         code
         for code, (catalog, name) in LOOKUPS.items()
         if catalogs[catalog].short_list is not None and name not in _DETAIL_ORDER
     ]
     before_sort = [code for code in LOOKUPS if code not in after_sort]
-    # The last sort key lets range partitioning cut a crowded month, even one of identical rows.
-    ordered = (
-        label_stays(stays, catalogs, before_sort)
-        .withColumn("_split", F.spark_partition_id())
-        .orderBy(*_DETAIL_ORDER, "_split")
-    )
-    labelled = label_stays(ordered, catalogs, after_sort)
-    return publish(labelled.select(*origin, *DETAIL_COLUMNS), DETAIL)
+    with stored_meanwhile(clean_stays(records).select(*origin, *_UNCODED, *LOOKUPS)) as stays:
+        # A row's place in its stored file lets the ranges cut through a crowded month, even one of
+        # identical rows. Unlike a random number it is the same when a lost task is run again.
+        placed = stays.selectExpr("*", "_metadata.row_index AS _place")
+        ordered = label_stays(placed, catalogs, before_sort).orderBy(*_DETAIL_ORDER, "_place")
+        labelled = label_stays(ordered, catalogs, after_sort)
+        return publish(labelled.select(*origin, *DETAIL_COLUMNS), DETAIL)
 
 
 def write_discharges(
@@ -181,12 +186,7 @@ def write_discharges(
 ) -> dict[str, DataFrame]:
     """Write the per-person table and the counts taken from it; returns both by name."""
     detail = write_discharge_detail(records, catalogs, publish, origin)
-    counts = summarize(
-        detail.withColumnsRenamed(COUNT_NAMES),
-        [*COUNT_NAMES.values(), "sexo", "rango_edad"],
-        total_egresos="count(*)",
-    )
-    return {DETAIL: detail, COUNTS: publish(counts, COUNTS)}
+    return {DETAIL: detail, COUNTS: publish(count_stays(detail), COUNTS)}
 
 
 def discharge_detail(
@@ -195,7 +195,7 @@ def discharge_detail(
     """Publish one typed, labelled row per circulatory hospital stay."""
     return write_discharge_detail(
         read_table(spark, tables_dir, "discharges"),
-        load_catalogs(spark, tables_dir),
+        load_catalogs(spark, tables_dir, *CATALOGS),
         publish_to(output_dir or new_folder(spark, "discharges")),
     )
 
@@ -206,6 +206,6 @@ def discharge_counts(
     """Publish circulatory stays with their counts by entity, year, sex and age band."""
     return write_discharges(
         read_table(spark, tables_dir, "discharges"),
-        load_catalogs(spark, tables_dir),
+        load_catalogs(spark, tables_dir, *CATALOGS),
         publish_to(output_dir or new_folder(spark, "discharges")),
     )[COUNTS]

@@ -1,37 +1,50 @@
 """The three jobs run from raw bronze files, and both layers run end to end."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vitalake.domain import CIRCULATORY
 from vitalake.functions.codes import first_that_applies
-from vitalake.operators.lookup import broadcast_if_small
+from vitalake.functions.sqltext import literals
+from vitalake.operators.lookup import broadcast_if_small, prune_scan
 from vitalake.operators.reshape import union_by_name
 from vitalake.plans import discharges, mortality, population
 from vitalake.plans.landing import BRONZE, land_downloads
-from vitalake.plans.silver import DATASETS, JOBS, build_silver
+from vitalake.plans.silver import DATASETS, JOBS, Written, build_silver
 from vitalake.sources import schemas
 from vitalake.sources.bronze import (
     DISCHARGES,
     KIND_RULES,
     MORTALITY,
+    OTHER,
     POPULATION,
     detect_layouts,
     read_records,
     with_separator,
     with_snapshots,
 )
-from vitalake.sources.catalogs import CAUSES, ENTITIES, Catalogs, load_catalogs
-from vitalake.sources.folders import read_lines
+from vitalake.sources.catalogs import Catalogs, load_catalogs
+from vitalake.sources.folders import headers_first, scan_lines, scanned_files
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import Publish, publish_to
 from vitalake.storage.workspace import checkpointed, new_folder
 
+logger = logging.getLogger(__name__)
+
+SILVER = "silver"
 REJECTED_FILES = "rejected_files"
 
-_FILE_SCHEMAS = {
-    MORTALITY: schemas.DEATHS,
-    POPULATION: schemas.POPULATION,
-    DISCHARGES: schemas.DISCHARGE_FILE,
+# The declared columns that each job reads from its files.
+_JOB_SCHEMAS = {
+    kind: StructType([schema[name] for name in required])
+    for kind, schema, required in (
+        (MORTALITY, schemas.DEATHS, mortality.REQUIRED_COLUMNS),
+        (POPULATION, schemas.POPULATION, population.REQUIRED_COLUMNS),
+        (DISCHARGES, schemas.DISCHARGE_FILE, discharges.REQUIRED_COLUMNS),
+    )
 }
 
 # The entity column of each dataset that is broken down by age band.
@@ -43,44 +56,61 @@ _BANDED_DATASETS = {
 
 
 def choose_files(
-    lines: DataFrame, kinds: list[str], publish: Publish, newest_only: bool = True
+    lines: DataFrame, kinds: Sequence[str], publish: Publish, newest_only: bool = True
 ) -> DataFrame:
     """The layouts of the files of these kinds; those with unusable headers are also published.
 
     The newest snapshot is chosen by name alone, so an older one never stands in for a bad one.
     """
-    of_kinds = lines.where(" OR ".join(KIND_RULES[kind] for kind in kinds))
-    layouts = detect_layouts(of_kinds)
+    layouts = detect_layouts(lines.where(" OR ".join(KIND_RULES[kind] for kind in kinds)))
     if newest_only:
         layouts = with_snapshots(layouts).where("is_newest")
     else:
         layouts = layouts.withColumn("kind", first_that_applies(KIND_RULES))
-    files = checkpointed(layouts.where(F.col("kind").isin(kinds)))
+    files = checkpointed(layouts.where(f"kind IN ({literals(kinds)})"))
     rejected = files.where("status != 'ok'").selectExpr("file_name", "kind", "status AS reason")
     publish(rejected, f"{REJECTED_FILES}_{kinds[0]}" if len(kinds) == 1 else REJECTED_FILES)
     return files
 
 
-def file_records(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
-    """The records in the usable `files` of one kind, with that kind's declared columns.
+def usable_layouts(files: DataFrame, kind: str) -> DataFrame:
+    """Those of the chosen `files` of one kind that can be read, ready to join to their lines.
 
     Only hospital files vary in their separator; the others are always read as comma-separated.
     """
-    usable = files.where(f"kind = '{kind}' AND status = 'ok'")
-    if kind != DISCHARGES:
-        usable = with_separator(usable, F.lit(","))
+    usable = broadcast_if_small(files.where(f"kind = '{kind}' AND status = 'ok'"))
+    return usable if kind == DISCHARGES else with_separator(usable, ",")
+
+
+def job_records(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
+    """The input of one job from the chosen `files`: `file_name` and the columns that it requires.
+
+    A line without the letter of the circulatory chapter is no circulatory death or stay, whatever
+    its layout. That rules out most lines before the cost of splitting them.
+    """
     of_kind = lines.where(KIND_RULES[kind])
-    return read_records(of_kind, broadcast_if_small(usable), _FILE_SCHEMAS[kind])
+    if kind != POPULATION:
+        of_kind = of_kind.where(f"contains(raw_line, binary('{CIRCULATORY}'))")
+    return read_records(of_kind, usable_layouts(files, kind), _JOB_SCHEMAS[kind])
 
 
 def build_from_folder(
     spark: SparkSession, bronze_dir: str, catalogs: Catalogs, output_dir: str, resume: bool = False
-) -> dict[str, tuple[int, DataFrame]]:
-    """Write all six datasets from a folder of bronze files; see `build_silver`."""
-    lines = read_lines(spark, bronze_dir)
-    files = choose_files(lines, list(JOBS), publish_to(output_dir))
+) -> dict[str, Written]:
+    """Write all six datasets from a folder of bronze files; see `build_silver`.
+
+    The newest files are read where they lie, once for their layouts and once for their records.
+    """
+    scan = scan_lines(spark, bronze_dir)
+    listed = with_snapshots(scanned_files(scan))
+    newest = checkpointed(listed.where(f"is_newest AND kind != '{OTHER}'"))
+    for kind in JOBS.keys() - {row.kind for row in newest.select("kind").distinct().collect()}:
+        logger.warning("%s has no %s file, so those datasets will be empty", bronze_dir, kind)
+
+    lines = prune_scan(scan, "file_name", newest)
+    files = choose_files(headers_first(lines, newest), list(JOBS), publish_to(output_dir))
     return build_silver(
-        spark, lambda kind: file_records(lines, files, kind), catalogs, output_dir, resume=resume
+        spark, lambda kind: job_records(lines, files, kind), catalogs, output_dir, resume=resume
     )
 
 
@@ -89,9 +119,9 @@ def mortality_from_files(
 ) -> DataFrame:
     """Publish circulatory deaths and their counts from each source's newest raw file."""
     publish = publish_to(output_dir or new_folder(spark, "mortality"))
+    catalogs = load_catalogs(spark, tables_dir, *mortality.CATALOGS)
     lines = read_table(spark, tables_dir, "bronze_lines")
-    records = file_records(lines, choose_files(lines, [MORTALITY], publish), MORTALITY)
-    catalogs = load_catalogs(spark, tables_dir, ENTITIES, CAUSES, "tipo_def")
+    records = job_records(lines, choose_files(lines, [MORTALITY], publish), MORTALITY)
     return mortality.write_mortality(records, catalogs, publish, ["file_name"])[mortality.DETAIL]
 
 
@@ -100,9 +130,9 @@ def population_from_files(
 ) -> DataFrame:
     """Publish population totals and age bands from each source's newest raw file."""
     publish = publish_to(output_dir or new_folder(spark, "population"))
+    catalogs = load_catalogs(spark, tables_dir, *population.CATALOGS)
     lines = read_table(spark, tables_dir, "bronze_lines")
-    records = file_records(lines, choose_files(lines, [POPULATION], publish), POPULATION)
-    catalogs = load_catalogs(spark, tables_dir, ENTITIES)
+    records = job_records(lines, choose_files(lines, [POPULATION], publish), POPULATION)
     return population.write_population(records, catalogs, publish)[population.BY_AGE_BAND]
 
 
@@ -114,12 +144,12 @@ def discharges_from_files(
     Without any discharge file it fails, leaving the published stays and counts as they were.
     """
     publish = publish_to(output_dir or new_folder(spark, "discharges"))
+    catalogs = load_catalogs(spark, tables_dir, *discharges.CATALOGS)
     lines = read_table(spark, tables_dir, "bronze_lines")
     files = choose_files(lines, [DISCHARGES], publish)
     if files.isEmpty():
         raise FileNotFoundError(f"No bronze file in {tables_dir} has 'egreso' in its name")
-    records = file_records(lines, files, DISCHARGES)
-    catalogs = load_catalogs(spark, tables_dir)
+    records = job_records(lines, files, DISCHARGES)
     return discharges.write_discharges(records, catalogs, publish, ["file_name"])[discharges.DETAIL]
 
 
@@ -128,9 +158,9 @@ def discharge_files_union(
 ) -> DataFrame:
     """Read all discharge files, old snapshots too, into one text table matched by column name."""
     publish = publish_to(output_dir or new_folder(spark, "discharge-files"))
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = read_table(spark, tables_dir, "bronze_lines").where(KIND_RULES[DISCHARGES])
     files = choose_files(lines, [DISCHARGES], publish, newest_only=False)
-    return file_records(lines, files, DISCHARGES)
+    return read_records(lines, usable_layouts(files, DISCHARGES), schemas.DISCHARGE_FILE)
 
 
 def downloads_to_silver(
@@ -140,7 +170,7 @@ def downloads_to_silver(
     output_dir = output_dir or new_folder(spark, "lake")
     catalogs = load_catalogs(spark, tables_dir)
     land_downloads(read_table(spark, tables_dir, "downloads"), output_dir)
-    built = build_from_folder(spark, f"{output_dir}/{BRONZE}", catalogs, f"{output_dir}/silver")
+    built = build_from_folder(spark, f"{output_dir}/{BRONZE}", catalogs, f"{output_dir}/{SILVER}")
     return union_by_name(
         rows.selectExpr(
             f"'{name}' AS dataset",

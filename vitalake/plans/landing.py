@@ -58,15 +58,17 @@ def landing(
         "payload",
     )
     with staging_folder(spark, bronze_dir) as staging:
-        stage = partial(_stage, absolute_uri(spark, staging))
+        stage = partial(_stage, *_open_folder(spark, staging))
         staged = checkpointed(flat_map_rows(named, stage, f"{REPORT_SCHEMA}, staged_path string"))
 
         rivals = staged.where("staged_path IS NOT NULL")
         if landed_before is not None:
             rivals = rivals.unionByName(landed_before, allowMissingColumns=True)
         winners = last_fetched(rivals).where("staged_path IS NOT NULL")
-        moves = winners.select("staged_path", "file_name")
-        promote = partial(_promote, absolute_uri(spark, bronze_dir))
+        # On an object store a rename is a copy, so as many tasks move the files as wrote them.
+        tasks = max(staged.rdd.getNumPartitions(), 1)
+        moves = winners.select("staged_path", "file_name").repartition(tasks, "file_name")
+        promote = partial(_promote, *_open_folder(spark, bronze_dir))
         moved = flat_map_rows(moves, promote, "staged_path string, outcome string")
 
         usable = staged.where("staged_path IS NOT NULL").join(moved, "staged_path", "left")
@@ -102,14 +104,15 @@ def archive_landing(
     return land_downloads(downloads, output_dir or new_folder(spark, "landing")).drop("fetched_at")
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a Hadoop URI; the two name the S3 scheme differently."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _open_folder(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a Hadoop path, for use in tasks; the two name the S3 scheme differently."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", absolute_uri(spark, path)))
 
 
-def _stage(staging_uri: str, payload: bytes | None, is_archive: bool, **row) -> Iterator[dict]:
+def _stage(
+    file_system: fs.FileSystem, folder: str, payload: bytes | None, is_archive: bool, **row
+) -> Iterator[dict]:
     """Unpack one download. Every attempt writes a file of its own, so retries can't collide."""
-    file_system, folder = _open_folder(staging_uri)
     path, digest, size = f"{folder}/{uuid.uuid4().hex}", hashlib.sha256(), 0
     try:
         member, chunks = open_content(payload, is_archive)
@@ -125,9 +128,10 @@ def _stage(staging_uri: str, payload: bytes | None, is_archive: bool, **row) ->
         yield row | content | {"staged_path": path}
 
 
-def _promote(bronze_uri: str, staged_path: str, file_name: str) -> Iterator[dict]:
+def _promote(
+    file_system: fs.FileSystem, folder: str, staged_path: str, file_name: str
+) -> Iterator[dict]:
     """Rename one staged file into place, unless an earlier attempt of this task did."""
-    file_system, folder = _open_folder(bronze_uri)
     target = f"{folder}/{name_on_disk(file_name)}"
     try:
         file_system.move(staged_path, target)

@@ -45,6 +45,7 @@ LOOKUPS = {
     "causa_def": (CAUSES, "descripcion_causa"),
     "tipo_defun": ("tipo_def", "descripcion_tipo_def"),
 }
+CATALOGS = tuple(catalog for catalog, _ in LOOKUPS.values())
 
 SEX_BY_CODE = {1: MEN, 2: WOMEN}
 
@@ -86,13 +87,24 @@ def banded_in_period(deaths: DataFrame, period: tuple[int, int] = PERIOD) -> Dat
     return in_period.withColumn("rango_edad", age_band("edad"))
 
 
+def label_deaths(deaths: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Add the names of entity, cause and kind of death; null where a code is unlisted."""
+    for code, (catalog, name) in LOOKUPS.items():
+        deaths = catalogs[catalog].label(deaths, code, name)
+    return deaths
+
+
+def count_deaths(detail: DataFrame, period: tuple[int, int] = PERIOD) -> DataFrame:
+    """The period's labelled deaths counted by entity, year, sex and age band."""
+    stratum = ["ent_resid", "nombre_entidades_residencia", "anio_ocur", "sexo", "rango_edad"]
+    return summarize(banded_in_period(detail, period), stratum, total_muertes="count(*)")
+
+
 def write_mortality_detail(
     certificates: DataFrame, catalogs: Catalogs, publish: Publish, origin: Sequence[str] = ()
 ) -> DataFrame:
     """Write the per-person table, led by any `origin` columns that trace a row to its input."""
-    deaths = clean_deaths(certificates)
-    for code, (catalog, name) in LOOKUPS.items():
-        deaths = catalogs[catalog].label(deaths, code, name)
+    deaths = label_deaths(clean_deaths(certificates), catalogs)
     return publish(deaths.select(*origin, *DETAIL_COLUMNS), DETAIL)
 
 
@@ -101,9 +113,7 @@ def write_mortality(
 ) -> dict[str, DataFrame]:
     """Write the per-person table and the counts taken from it; returns both by name."""
     detail = write_mortality_detail(certificates, catalogs, publish, origin)
-    stratum = ["ent_resid", "nombre_entidades_residencia", "anio_ocur", "sexo", "rango_edad"]
-    counts = summarize(banded_in_period(detail), stratum, total_muertes="count(*)")
-    return {DETAIL: detail, COUNTS: publish(counts, COUNTS)}
+    return {DETAIL: detail, COUNTS: publish(count_deaths(detail), COUNTS)}
 
 
 def mortality_detail(
@@ -112,7 +122,7 @@ def mortality_detail(
     """Publish one clean, labelled row per circulatory death."""
     return write_mortality_detail(
         read_table(spark, tables_dir, "deaths"),
-        load_catalogs(spark, tables_dir, ENTITIES, CAUSES, "tipo_def"),
+        load_catalogs(spark, tables_dir, *CATALOGS),
         publish_to(output_dir or new_folder(spark, "mortality")),
     )
 
@@ -123,6 +133,6 @@ def mortality_counts(
     """Publish circulatory deaths with their counts by entity, year, sex and age band."""
     return write_mortality(
         read_table(spark, tables_dir, "deaths"),
-        load_catalogs(spark, tables_dir, ENTITIES, CAUSES, "tipo_def"),
+        load_catalogs(spark, tables_dir, *CATALOGS),
         publish_to(output_dir or new_folder(spark, "mortality")),
     )[COUNTS]

@@ -18,9 +18,11 @@ BY_AGE_BAND = "population_by_age_band"
 GROUP = ("clave_ent", "ano", "sexo")
 NAMED_GROUP = ("clave_ent", "nombre_entidades", "ano", "sexo")
 COLUMN_OF_BAND = dict(zip(AGE_BANDS, POPULATION_BAND_COLUMNS, strict=True))
+REQUIRED_COLUMNS = (*GROUP, "pob_total", *POPULATION_BAND_COLUMNS)
 
 # Each coded column, with its catalog and the column that receives its label.
 LOOKUPS = {"clave_ent": (ENTITIES, "nombre_entidades")}
+CATALOGS = (ENTITIES,)
 
 _TOTAL = {"pob_total": "pob_total"}
 
@@ -62,8 +64,9 @@ def population_totals(
 ) -> DataFrame:
     """Publish the projected population of each entity, year and sex."""
     totals = entity_totals(read_table(spark, tables_dir, "population"))
-    named = _with_entity_name(totals, load_catalogs(spark, tables_dir, ENTITIES))
-    return _write_totals(named, publish_to(output_dir or new_folder(spark, "population")))
+    named = _with_entity_name(totals, load_catalogs(spark, tables_dir, *CATALOGS))
+    publish = publish_to(output_dir or new_folder(spark, "population"))
+    return _write_totals(named, publish)
 
 
 def population_by_age_band(
@@ -72,7 +75,7 @@ def population_by_age_band(
     """Publish the projected population of each entity, year, sex and age band."""
     return write_population(
         read_table(spark, tables_dir, "population"),
-        load_catalogs(spark, tables_dir, ENTITIES),
+        load_catalogs(spark, tables_dir, *CATALOGS),
         publish_to(output_dir or new_folder(spark, "population")),
     )[BY_AGE_BAND]
 

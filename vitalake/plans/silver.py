@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.operators.reshape import summarize, union_by_name
 from vitalake.plans import discharges, mortality, population
+from vitalake.session import side_by_side
 from vitalake.sources.bronze import DISCHARGES, MORTALITY, POPULATION
 from vitalake.sources.catalogs import Catalogs, load_catalogs
 from vitalake.sources.tables import read_table
@@ -36,6 +36,13 @@ class Dataset(NamedTuple):
     amount: str
 
 
+class Written(NamedTuple):
+    """A dataset as it is stored, with the number of the run that wrote it."""
+
+    run: int
+    rows: DataFrame
+
+
 JOBS = {
     MORTALITY: Job("deaths", mortality.write_mortality),
     POPULATION: Job("population", population.write_population),
@@ -68,7 +75,7 @@ def build_silver(
     *,
     resume: bool = False,
     stop_after: str | None = None,
-) -> dict[str, tuple[int, DataFrame]]:
+) -> dict[str, Written]:
     """Run all jobs on `read_input(job)`; returns each dataset with the run that wrote it.
 
     Jobs start in the order of `JOBS` and run side by side. With `resume`, those that an earlier
@@ -94,23 +101,21 @@ def build_silver(
         for job in pending:
             run(job)
     else:
-        with ThreadPoolExecutor(len(JOBS)) as threads:
-            for job in pending:
-                threads.submit(inheritable_thread_target(spark)(run), job)
+        side_by_side(spark, *(partial(run, job) for job in pending))
     if failures:
         raise BuildFailed(f"Failed jobs: {', '.join(sorted(failures))}", list(failures.values()))
 
     kept = {
-        name: (finished[dataset.job], spark.read.parquet(f"{output_dir}/{name}"))
+        name: Written(finished[dataset.job], spark.read.parquet(f"{output_dir}/{name}"))
         for name, dataset in DATASETS.items()
         if dataset.job in finished
     }
-    return kept | {name: (journal.run, rows) for name, rows in written.items()}
+    return kept | {name: Written(journal.run, rows) for name, rows in written.items()}
 
 
 def build_from_tables(
     spark: SparkSession, tables_dir: str, output_dir: str, **options
-) -> dict[str, tuple[int, DataFrame]]:
+) -> dict[str, Written]:
     """`build_silver` on the stored input tables and catalogs."""
     return build_silver(
         spark,
@@ -121,7 +126,7 @@ def build_from_tables(
     )
 
 
-def control_totals(built: Mapping[str, tuple[int, DataFrame]]) -> DataFrame:
+def control_totals(built: Mapping[str, Written]) -> DataFrame:
     """The row count and total of each written dataset and year."""
     amounts = union_by_name(
         rows.selectExpr(

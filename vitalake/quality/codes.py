@@ -5,10 +5,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.numbers import read_integer
+from vitalake.functions.sqltext import literals
 from vitalake.operators.reshape import summarize, union_by_name
 from vitalake.plans import discharges, mortality, population
 from vitalake.sources.catalogs import CAUSES, read_catalog_entries
 from vitalake.sources.tables import read_table
+from vitalake.storage.workspace import checkpointed
 
 # Each input table, with the step that decides which rows are kept and the lookups that follow.
 _LOOKED_UP = {
@@ -27,11 +29,12 @@ def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         _codes_in_use(read_table(spark, tables_dir, table), table, keep, lookups)
         for table, (keep, lookups) in _LOOKED_UP.items()
     )
-    counted = summarize(codes, codes.columns, row_count="count(*)")
-    keyed = counted.withColumn("number", read_integer("raw_code")).selectExpr(
+    keyed = codes.withColumn("number", read_integer("raw_code")).selectExpr(
         "*", f"if(catalogo = '{CAUSES}', raw_code, string(number)) AS code"
     )
-    unmatched = keyed.join(read_catalog_entries(spark, tables_dir), ["catalogo", "code"], "anti")
+    # Without the checkpoint Spark would move this join below the counting, onto every record.
+    entries = read_catalog_entries(spark, tables_dir)
+    unmatched = checkpointed(keyed).join(entries, ["catalogo", "code"], "anti")
     return unmatched.select("table_name", "column_name", "raw_code", "row_count")
 
 
@@ -41,10 +44,15 @@ def _codes_in_use(
     keep: Callable[[DataFrame], DataFrame],
     lookups: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """A row for each coded value of each kept record, as it stands in the input."""
-    kept = keep(records.selectExpr("*", *(f"string({code}) AS raw_{code}" for code in lookups)))
-    cells = ", ".join(f"'{code}', '{catalog}', raw_{code}" for code, (catalog, _) in lookups.items())
-    return kept.selectExpr(
+    """Each code that kept records hold, as it stands in the input, with its `row_count`."""
+    raw_codes = ", ".join(f"string({code})" for code in lookups)
+    kept = keep(records.selectExpr("*", f"array({raw_codes}) AS raw_codes"))
+    values = kept.selectExpr("posexplode(raw_codes) AS (lookup, raw_code)")
+    catalogs = (catalog for catalog, _ in lookups.values())
+    return summarize(values, values.columns, row_count="count(*)").selectExpr(
         f"'{table}' AS table_name",
-        f"stack({len(lookups)}, {cells}) AS (column_name, catalogo, raw_code)",
+        f"array({literals(lookups)})[lookup] AS column_name",
+        f"array({literals(catalogs)})[lookup] AS catalogo",
+        "raw_code",
+        "row_count",
     )

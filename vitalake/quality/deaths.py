@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.functions.ages import BAND_STARTS, MAX_AGE, YEARS_PREFIX, age_band
+from vitalake.functions.ages import AGE_BANDS, age_band, decode_legacy_age
 from vitalake.functions.codes import UNKNOWN_SENTINELS, first_that_applies
 from vitalake.functions.dates import completed_years
 from vitalake.functions.sqltext import literals
@@ -12,12 +12,6 @@ from vitalake.operators.reshape import profile_columns, summarize
 from vitalake.plans.mortality import DATE_FIELDS, clean_deaths, read_deaths
 from vitalake.sources.tables import read_table
 
-# The rule behind earlier figures took the first digit for the unit, however short the code.
-_LEGACY_AGE = f"""CASE
-    WHEN string(age_code) LIKE '4%' THEN age_code - {YEARS_PREFIX}
-    WHEN age_code <= {MAX_AGE} THEN 0
-END"""
-
 _AGE_PROBLEMS = {
     "impossible_date": "fecha_ocurr IS NULL OR fecha_nacim IS NULL",
     "born_after_death": "fecha_nacim > fecha_ocurr",
@@ -56,9 +50,10 @@ def age_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     certificates = read_table(spark, tables_dir, "deaths")
     deaths = clean_deaths(certificates.withColumn("age_code", F.col("edad")))
     compared = (
-        deaths.withColumn("legacy_age", F.expr(_LEGACY_AGE))
-        .withColumn("banded_as", F.expr(f"greatest(coalesce(legacy_age, {BAND_STARTS[-1]}), 0)"))
-        .withColumns({"legacy_band": age_band("banded_as"), "rango_edad": age_band("edad")})
+        deaths.withColumn("legacy_age", decode_legacy_age("age_code"))
+        .withColumn("banded_as", F.expr("if(legacy_age < 0, 0, legacy_age)"))
+        .withColumn("legacy_band", age_band("banded_as", unknown=AGE_BANDS[-1]))
+        .withColumn("rango_edad", age_band("edad"))
     )
     return summarize(
         compared,

@@ -9,17 +9,20 @@ from vitalake.functions.dates import (
     MONTH_FIRST_FORMATS,
     matching_format,
     read_date,
+    read_matched_date,
 )
+from vitalake.functions.fingerprints import FINGERPRINT, fingerprint
 from vitalake.functions.numbers import has_integer_shape, read_integer
 from vitalake.functions.sqltext import literals
 from vitalake.operators.columns import with_columns_once
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import prefilter
 from vitalake.operators.reshape import profile_columns, summarize, wide_to_long
 from vitalake.operators.sampling import stratified_sample
 from vitalake.plans.discharges import clean_stays, label_stays, read_stays
 from vitalake.sources.catalogs import load_catalogs
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
+from vitalake.storage.workspace import checkpointed
 
 # The columns of a hospital file that are meant to hold whole numbers.
 AUDITED_INTEGERS = ("id", "dias_esta", "cveedad", "edad", "entidad", "vez", "mes_estadistico")
@@ -35,7 +38,8 @@ def discharge_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the date formats of each source, and how many dates could also be read month-first."""
     records = read_table(spark, tables_dir, "discharges").select("source_name", "egreso", "ingre")
     texts = wide_to_long(records, ["source_name"], "column_name", "text")
-    dates = with_columns_once(texts, {"date": read_date("text"), "fit": matching_format("text")})
+    matched = with_columns_once(texts, {"fit": matching_format("text")})
+    dates = matched.withColumn("date", read_matched_date("text", "fit"))
     date_format = F.expr("coalesce(fit, if(text IS NULL, 'missing', 'unreadable'))")
     swappable = "day(date) <= 12 AND day(date) != month(date)"
     return summarize(
@@ -101,15 +105,16 @@ def stay_length_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discharge_repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the ids used more than once in a source; one version means plain copies.
 
-    Repeats are rare, so they are found from the ids alone, and only their contents are shuffled.
+    Repeats are rare, so they are found from the ids alone. Contents are compared by fingerprint
+    and counted within each task, so an id with millions of copies never fills one.
     """
     stay = ["source_name", "id"]
     records = read_table(spark, tables_dir, "discharges")
     keyed = with_columns_once(records, {"id": read_integer("id")}).where("id IS NOT NULL")
-    repeated = summarize(keyed, stay, uses="count(*)").where("uses > 1").drop("uses")
+    repeated = checkpointed(summarize(keyed, stay, uses="count(*)").where("uses > 1").drop("uses"))
     versions = summarize(
-        keyed.join(join_side(repeated), stay, "semi"),
-        [*stay, *STAY_CONTENT],
+        prefilter(keyed, repeated).withColumns(fingerprint(STAY_CONTENT)),
+        [*stay, *FINGERPRINT],
         copies="count(*)",
         first_line="min(line_no)",
         last_line="max(line_no)",
@@ -121,7 +126,7 @@ def discharge_repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         version_count="count(*)",
         first_line="min(first_line)",
         last_line="max(last_line)",
-    )
+    ).where("row_count > 1")
 
 
 def discharge_audit_sample(

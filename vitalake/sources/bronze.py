@@ -22,7 +22,8 @@ from vitalake.functions.delimited import (
 )
 from vitalake.functions.numbers import read_integer
 from vitalake.functions.sqltext import identifier, literals
-from vitalake.operators.columns import with_columns_once
+from vitalake.operators.columns import select_once, with_columns_once
+from vitalake.operators.reshape import summarize
 
 DISCHARGES = "discharges"
 MORTALITY = "mortality"
@@ -74,27 +75,36 @@ def with_snapshots(files: DataFrame) -> DataFrame:
 
 
 def detect_layouts(lines: DataFrame) -> DataFrame:
-    """Each file's `encoding`, `separator`, `header`, `header_line`, `columns` and `status`.
+    """Each file's `encoding`, `separator`, upper-case `header` and `columns`, and `status`.
 
     A file is UTF-8 only if every one of its lines is. Its status is 'ok', 'empty' or
-    'duplicate_column'.
+    'duplicate_column'. `header_line` and `raw_header` tell the header from the other lines.
     """
-    files = lines.groupBy("file_name").agg(
-        F.expr("min(line_no) AS header_line"),
-        F.expr("min_by(raw_line, line_no) AS header"),
-        F.expr(f"if(every(is_valid_utf8(string(raw_line))), '{UTF_8}', '{LATIN_1}') AS encoding"),
+    # Gathering the (at most two) verdicts in a set makes Spark aggregate by hash. With `every` it
+    # would sort all lines, because the header is of variable width.
+    has_invalid_line = "array_contains(collect_set(is_valid_utf8(string(raw_line))), false)"
+    files = summarize(
+        lines,
+        ["file_name"],
+        header_line="min(line_no)",
+        raw_header="min_by(raw_line, line_no)",
+        encoding=f"if({has_invalid_line}, '{LATIN_1}', '{UTF_8}')",
+    ).withColumn("header", without_byte_order_mark("raw_header"))
+    decoded = with_columns_once(
+        files,
+        {
+            "header": F.upper(decode_text("header", "encoding")),
+            "separator": F.expr("if(contains(raw_header, binary('|')), '|', ',')"),
+        },
     )
-    decoded = files.withColumn("header", without_byte_order_mark("header")).withColumn(
-        "header", decode_text("header", "encoding")
-    )
-    layouts = with_separator(decoded, F.expr("if(contains(header, '|'), '|', ',')"))
+    layouts = with_columns_once(decoded, {"columns": split_fields("header", "separator")})
     return layouts.withColumn("status", first_that_applies(_HEADER_FAULTS, "ok"))
 
 
-def with_separator(layouts: DataFrame, separator: Column) -> DataFrame:
-    """The layouts with the given separator, and the upper-case columns it makes of each header."""
-    separated = with_columns_once(layouts, {"separator": separator, "header": F.upper("header")})
-    return with_columns_once(separated, {"columns": split_fields("header", "separator")})
+def with_separator(layouts: DataFrame, separator: str) -> DataFrame:
+    """The layouts with a declared separator in place of the detected one."""
+    declared = layouts.withColumn("separator", F.lit(separator))
+    return declared.withColumn("columns", split_fields("header", "separator"))
 
 
 def missing_columns(required: Sequence[str]) -> Column:
@@ -106,36 +116,36 @@ def missing_columns(required: Sequence[str]) -> Column:
 def body_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines after the header of the files in `layouts`, with the layout and decoded `text`.
 
-    Pass layouts that went through `broadcast_if_small`: the lines then stay where they are.
+    Among lines that have no number, the header is recognised by its bytes. Pass layouts that went
+    through `broadcast_if_small`: the lines then stay where they are.
     """
-    below_header = lines.join(layouts, "file_name").where("line_no > header_line")
-    return with_columns_once(below_header, {"text": decode_text("raw_line", "encoding")})
+    body = lines.join(layouts, "file_name").where("line_no > header_line OR raw_line != raw_header")
+    return with_columns_once(body, {"text": decode_text("raw_line", "encoding")})
 
 
-def read_records(lines: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:
-    """One record per non-empty line: `file_name` and the schema's text and integer columns.
+def read_records(
+    lines: DataFrame, layouts: DataFrame, schema: StructType, origin: Sequence[str] = ("file_name",)
+) -> DataFrame:
+    """One record per non-empty line: its `origin` columns and the schema's text and integer ones.
 
     Fields are found by name in each file's own header. Empty fields, fields beyond the end of a
     short line, columns that a file lacks and unreadable integers are null.
     """
     wanted = literals(name.upper() for name in schema.names)
-    located = layouts.selectExpr(
-        "file_name",
-        "header_line",
-        "encoding",
-        "separator",
-        f"transform(array({wanted}), name -> nullif(int(array_position(columns, name)), 0)) "
-        "AS positions",
-    )
+    positions = f"transform(array({wanted}), name -> int(array_position(columns, name)) - 1)"
+    located = layouts.withColumn("positions", F.expr(positions))
     filled = body_lines(lines, located).where("text != ''")
     split = with_columns_once(filled, {"fields": split_fields("text", "separator")})
-    picks = [
-        f"nullif(try_element_at(fields, get(positions, {index})), '') AS {identifier(name)}"
-        for index, name in enumerate(schema.names)
-    ]
-    integers = {
-        field.name: read_integer(field.name, field.dataType.simpleString())
-        for field in schema
-        if field.dataType != StringType()
-    }
-    return split.selectExpr("file_name", *picks).withColumns(integers)
+
+    texts, integers = {name: F.col(name) for name in origin}, {}
+    for index, field in enumerate(schema):
+        value = f"get(fields, get(positions, {index}))"
+        if field.dataType == StringType():
+            texts[field.name] = F.expr(f"if({value} = '', NULL, {value})")
+        else:
+            texts[field.name] = F.expr(value)
+            integers[field.name] = read_integer(field.name, field.dataType.simpleString())
+    records = select_once(split, texts)
+    if not integers:
+        return records
+    return select_once(records, {name: F.expr(identifier(name)) for name in texts} | integers)

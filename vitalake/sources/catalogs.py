@@ -1,10 +1,12 @@
 """The code catalogs, validated and measured before any job looks codes up in them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.codes import look_up
 from vitalake.functions.sqltext import literal, literals
@@ -47,17 +49,33 @@ class CatalogError(ValueError):
     """A catalog is missing, or would multiply the records joined to it."""
 
 
+class _Entry(NamedTuple):
+    code: str | None
+    size: int
+    label: str | None
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """A code list whose `entries` have a unique `code` and a `label`.
+    """The code list called `name` within a `table` of entries.
 
-    Stored causes also have their chapter (`capitulo`) and group (`grupo`). A short list of integer
-    codes is at hand as `short_list` too, and then needs no join.
+    Its `size` in bytes decides how codes are looked up: in the `short_list` without any join, by
+    a broadcast join, or, if it is too large or wasn't measured, by an ordinary join.
     """
 
-    entries: DataFrame
+    name: str
+    table: DataFrame
+    size: int | None = None
     short_list: Mapping[int, str | None] | None = None
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Each unique `code` with its `label`; stored causes also have `capitulo` and `grupo`."""
+        code = "code" if self.name == CAUSES else "try_cast(code AS int) AS code"
+        own = self.table.where(f"catalogo = {literal(self.name)}")
+        entries = own.selectExpr(code, "* EXCEPT (catalogo, code)")
+        return entries if self.size is None else broadcast_if_small(entries, self.size)
+
     def label(self, rows: DataFrame, code: str, name: str) -> DataFrame:
         """Add, as column `name`, the label of each row's typed `code`; null if it has none."""
         if self.short_list is None:
@@ -117,31 +135,25 @@ def _validated(entries: DataFrame, tables: Mapping[str, DataFrame]) -> Catalogs:
     sized = entries.withColumn("size", row_bytes(entries)).selectExpr(
         "catalogo", "code", "size", f"if(size <= {SHORT_LIST_BYTES}, label, NULL) AS label"
     )
-    fetched = sized.take(MAX_FETCHED_ENTRIES + 1)
+    fetched = sized.coalesce(1).take(MAX_FETCHED_ENTRIES + 1)
     if len(fetched) > MAX_FETCHED_ENTRIES:
         require_unique_codes(entries)
-        return {name: Catalog(_typed(table, name)) for name, table in tables.items()}
+        return {name: Catalog(name, table) for name, table in tables.items()}
 
-    coded = [entry for entry in fetched if entry.code is not None]
-    uses = Counter((entry.catalogo, entry.code) for entry in coded)
-    _reject_repeats([key for key, count in uses.items() if count > 1])
-    return {
-        name: _small_catalog(table, name, [entry for entry in coded if entry.catalogo == name])
-        for name, table in tables.items()
-    }
+    by_catalog = defaultdict(list)
+    for catalog, code, size, label in fetched:
+        by_catalog[catalog].append(_Entry(code, size, label))
+    return {name: _measured(name, table, by_catalog[name]) for name, table in tables.items()}
 
 
-def _small_catalog(table: DataFrame, name: str, fetched: Sequence[Row]) -> Catalog:
-    size = sum(entry.size for entry in fetched)
-    entries = broadcast_if_small(_typed(table, name), size)
+def _measured(name: str, table: DataFrame, entries: Sequence[_Entry]) -> Catalog:
+    coded = [entry for entry in entries if entry.code is not None]
+    uses = Counter(entry.code for entry in coded)
+    _reject_repeats([(name, code) for code, count in uses.items() if count > 1])
+    size = sum(entry.size for entry in entries)
     if name == CAUSES or size > SHORT_LIST_BYTES:
-        return Catalog(entries)
-    return Catalog(entries, {int(entry.code): entry.label for entry in fetched})
-
-
-def _typed(table: DataFrame, name: str) -> DataFrame:
-    code = "code" if name == CAUSES else "try_cast(code AS int) AS code"
-    return table.where(f"catalogo = {literal(name)}").selectExpr(code, "* EXCEPT (catalogo, code)")
+        return Catalog(name, table, size)
+    return Catalog(name, table, size, {int(entry.code): entry.label for entry in coded})
 
 
 def _reject_repeats(repeats: Sequence[tuple[str, str]]) -> None:

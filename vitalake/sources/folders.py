@@ -16,44 +16,60 @@ from vitalake.storage.workspace import stored
 # What would lead out of the folder, hide a file from Spark, or trip up Hadoop paths.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
 
+_AFTER_ALL_LINES = 2**63 - 1
+
 
 def name_on_disk(file_name: str) -> str:
-    """The file name with unsafe characters percent-encoded; `read_lines` undoes this."""
+    """The file name with unsafe characters percent-encoded; the readers here undo this."""
     return _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", file_name)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of the folder as `file_name`, `line_no` (from 1) and `raw_line` bytes.
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files split at line feeds, as bronze lines whose `line_no` is null.
 
-    Files are split at line feeds; an empty file is one empty line. The folder is scanned once, in
-    blocks, and lines are numbered from the line counts of the blocks before their own.
+    Nothing is copied: large files are read in parallel, each line telling where its `block`
+    starts, and a filter on `file_name` keeps the other files from being opened.
     """
-    text = spark.read.text(folder, lineSep="\n")
-    scanned = stored(
-        text.selectExpr(
-            "_metadata.file_name AS uri_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "binary(value) AS raw_line",
-        ),
-        "bronze-lines",
-    )
-    blocks = summarize(scanned, ["uri_name", "block"], lines="count(*)", last="max(serial)")
-    numbering = blocks.select(
-        "uri_name",
-        "block",
-        _original_name("uri_name").alias("file_name"),
-        F.expr("sum(lines) OVER (PARTITION BY uri_name ORDER BY block) - last AS shift"),
-    )
-    numbering = join_side(numbering)
-    lines = scanned.join(numbering, ["uri_name", "block"]).selectExpr(
-        "file_name", "serial + shift AS line_no", "raw_line"
+    return spark.read.text(folder, lineSep="\n").select(
+        _original_name("_metadata.file_name").alias("file_name"),
+        F.expr("bigint(NULL) AS line_no"),
+        F.expr("binary(value) AS raw_line"),
+        F.expr("_metadata.file_block_start AS block"),
     )
 
-    # Files of no bytes give no rows, so they are taken from the listing Spark made for the scan.
-    names = pa.array([uri.rpartition("/")[2] for uri in text.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"uri_name": names})).join(numbering, "uri_name", "anti")
-    return lines.union(empty.select(_original_name("uri_name"), F.lit(1), F.lit(b"")))
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `file_name` of each file that `scan_lines` listed, even of those without any byte."""
+    names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri_name": names}))
+    return listed.select(_original_name("uri_name").alias("file_name"))
+
+
+def headers_first(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The scanned lines, numbered just well enough that each file's first has its lowest number.
+
+    Those of `files` that have no line get an empty one. The numbers hold for one pass only.
+    """
+    in_order = "if(block = 0, monotonically_increasing_id(), NULL) AS line_no"
+    closing = files.selectExpr("file_name", f"{_AFTER_ALL_LINES}", "binary('')")
+    return scan.selectExpr("file_name", in_order, "raw_line").union(closing)
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """The scanned lines with their true `line_no`, from 1; an empty file is one empty line.
+
+    The lines are stored once, and numbered from the line counts of the blocks before their own.
+    """
+    serial = F.monotonically_increasing_id()
+    scanned = stored(scan.drop("line_no").withColumn("serial", serial), "bronze-lines")
+    blocks = summarize(scanned, ["file_name", "block"], lines="count(*)", last="max(serial)")
+    shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift"
+    shifts = join_side(blocks.selectExpr("file_name", "block", shift))
+    lines = scanned.join(shifts, ["file_name", "block"])
+    empty = scanned_files(scan).join(shifts, "file_name", "anti")
+    return lines.selectExpr("file_name", "serial + shift AS line_no", "raw_line").union(
+        empty.selectExpr("file_name", "1", "binary('')")
+    )
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,4 +95,5 @@ def _original_name(uri_name: str) -> Column:
     """Undo the escapes of the file's URI and then, if it has any, those of `name_on_disk`."""
     plus = quote("+")
     on_disk = f"url_decode(replace({uri_name}, '+', '{plus}'))"
-    return F.expr(f"coalesce(try_url_decode(replace({on_disk}, '+', '{plus}')), {on_disk})")
+    original = f"coalesce(try_url_decode(replace({on_disk}, '+', '{plus}')), {on_disk})"
+    return F.expr(f"if(contains({uri_name}, '%'), {original}, {uri_name})")

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.storage.datasets import replace_dataset
+from vitalake.storage.files import staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,9 +32,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows computed once and cut from their lineage; meant for aggregates used repeatedly."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # A result small enough to have ended up in one partition is declared as such, which spares
+    # every later aggregation or sort of it a shuffle.
+    return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows written once as Parquet; meant for large tables that are scanned repeatedly."""
     return replace_dataset(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, but the copy is removed on leaving the block."""
+    spark = rows.sparkSession
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        yield replace_dataset(rows, f"{folder}/rows")

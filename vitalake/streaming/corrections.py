@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.domain import CIRCULATORY, STRATUM
 from vitalake.incremental.stays import PRECEDENCE, STAY, with_origin
-from vitalake.operators.lookup import fits_broadcast, restrict_to
+from vitalake.operators.lookup import prefilter, prune_scan
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import label_stays, type_stays
 from vitalake.sources.catalogs import Catalogs, load_catalogs
@@ -22,6 +22,7 @@ from vitalake.storage.versions import VersionedTables
 from vitalake.storage.workspace import new_folder
 from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import start
+from vitalake.streaming.totals import RunningTotals
 
 CURRENT_COUNTS = "current_discharge_counts"
 STAY_LOG = "stay_log"
@@ -37,19 +38,18 @@ def start_current_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the counts of circulatory stays current, counting each by its latest record."""
-    store = VersionedTables(records.sparkSession, output_dir)
+    counts = RunningTotals(records.sparkSession, output_dir, CURRENT_COUNTS, STRATUM)
     log = f"{output_dir}/{STAY_LOG}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = store.version()
-        if applied is not None and applied >= batch_id:
+        if counts.includes(batch_id):
             return
         arrived = replace_dataset(batch, f"{log}/batch={batch_id}")
         states = arrived.withColumn("is_earlier", F.lit(False))
-        if applied is not None:
+        if batch_id > 0:
             earlier = _logged_before(arrived, log, batch_id)
             states = states.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-        store.commit({CURRENT_COUNTS: _moved_counts(store.read(CURRENT_COUNTS), states)}, batch_id)
+        counts.add(_moves(states), batch_id)
 
     both = with_origin(records, first_load=True).unionByName(with_origin(reloads, first_load=False))
     return start(_states(both, catalogs).writeStream.foreachBatch(apply), output_dir, interval)
@@ -76,24 +76,17 @@ def _states(records: DataFrame, catalogs: Catalogs) -> DataFrame:
 def _logged_before(arrived: DataFrame, log: str, batch_id: int) -> DataFrame:
     """What earlier batches logged about these sources or, if few arrived, these very stays."""
     logged = arrived.sparkSession.read.schema(arrived.schema).parquet(log)
-    earlier = restrict_to(logged.where(f"batch < {batch_id}").drop("batch"), "source_name", arrived)
-    stays = arrived.select(*STAY)
-    if fits_broadcast(stays):
-        return earlier.join(F.broadcast(stays), list(STAY), "semi")
-    return earlier
+    earlier = prune_scan(logged.where(f"batch < {batch_id}").drop("batch"), "source_name", arrived)
+    return prefilter(earlier, arrived.select(*STAY))
 
 
-def _moved_counts(counts: DataFrame | None, states: DataFrame) -> DataFrame:
-    """The counts, with every stay taken from the group it was in and put into its current one."""
-    moves = summarize(
+def _moves(states: DataFrame) -> DataFrame:
+    """Minus one for the group that each stay has left, and plus one for the group it is now in."""
+    moved = summarize(
         states,
         STAY,
         now=f"max({_STATE}).stratum",
         before=f"(max({_STATE}) FILTER (WHERE is_earlier)).stratum",
     ).where("now IS DISTINCT FROM before")
-    steps = moves.selectExpr("stack(2, now, 1L, before, -1L) AS (stratum, step)")
-    changes = steps.where("stratum IS NOT NULL").selectExpr("stratum.*", "step AS total_egresos")
-    if counts is not None:
-        changes = changes.unionByName(counts)
-    totals = summarize(changes, STRATUM, total_egresos="sum(total_egresos)")
-    return totals.where("total_egresos > 0")
+    steps = moved.selectExpr("stack(2, now, 1L, before, -1L) AS (stratum, step)")
+    return steps.where("stratum IS NOT NULL").selectExpr("stratum.*", "step AS total_egresos")

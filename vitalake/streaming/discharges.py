@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.domain import DIED_IN_HOSPITAL
+from vitalake.functions.fingerprints import FINGERPRINT, fingerprint
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import DETAIL, DETAIL_COLUMNS, clean_stays, label_stays
 from vitalake.sources.catalogs import Catalogs, load_catalogs
@@ -14,7 +15,8 @@ from vitalake.sources.schemas import DISCHARGE_FILE
 from vitalake.storage.versions import VersionedTables
 from vitalake.storage.workspace import new_folder
 from vitalake.streaming.replay import replay
-from vitalake.streaming.runtime import keep_current, start, state_on_disk
+from vitalake.streaming.runtime import start, state_on_disk
+from vitalake.streaming.totals import RunningTotals
 
 WEEKLY_ADMISSIONS = "weekly_admissions"
 
@@ -33,24 +35,36 @@ def start_weekly_admissions(
 ) -> StreamingQuery:
     """Keep circulatory admissions and deaths per entity and week current, ignoring resent records.
 
-    A record may come again years later, so there is no watermark. The state holds a 32-byte
-    digest of every stay, on disk.
+    A record may come again years later, so there is no watermark, and the state holds the
+    fingerprint of every stay, on disk. Copies are merged by an aggregation, which unlike
+    `dropDuplicates` begins within each task, so a flood of one record never reaches a single one.
     """
-    stays = clean_stays(records.withColumn("raw", F.struct("source_name", *DISCHARGE_FILE.names)))
-    distinct_stays = stays.selectExpr(
-        "unhex(sha2(to_json(raw), 256)) AS digest",
+    week = ["entidad", "week_start"]
+    weeks = RunningTotals(records.sparkSession, output_dir, WEEKLY_ADMISSIONS, week)
+    marked = records.withColumns(fingerprint(["source_name", *DISCHARGE_FILE.names]))
+    sightings = clean_stays(marked).selectExpr(
+        *FINGERPRINT,
         "entidad",
         "date_sub(ingre, weekday(ingre)) AS week_start",
-        "motegre",
-    ).dropDuplicates(["digest"])
-    weeks = summarize(
-        distinct_stays,
-        ["entidad", "week_start"],
-        admissions="count(*)",
-        died=f"count_if(motegre = {DIED_IN_HOSPITAL})",
+        f"int(motegre <=> {DIED_IN_HOSPITAL}) AS died",
+        "current_timestamp() AS batch_time",
     )
+    # Each batch reports the stays that it has seen. Those seen in no other batch are new.
+    stays = summarize(
+        sightings, [*FINGERPRINT, *week, "died"], is_new="min(batch_time) = max(batch_time)"
+    )
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("is_new").selectExpr(*week, "1 AS admissions", "died")
+        if weeks.includes(batch_id):
+            # The state only takes in a batch that is read to its end.
+            new.write.format("noop").mode("overwrite").save()
+        else:
+            weeks.add(new, batch_id)
+
+    writer = stays.writeStream.outputMode("update").foreachBatch(count_new)
     with state_on_disk(records.sparkSession):
-        return keep_current(weeks, output_dir, WEEKLY_ADMISSIONS, interval)
+        return start(writer, output_dir, interval)
 
 
 def stream_discharge_detail(
