@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.domain import STRATUM
+from vitalake.domain import FIRST_YEAR, LAST_ENTITY, LAST_YEAR, MEN, STRATUM, UNKNOWN_SEX, WOMEN
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.functions.codes import recode
 from vitalake.functions.sqltext import literal
@@ -10,8 +10,9 @@ from vitalake.indicators.strata import DEATH_NAMES
 from vitalake.operators.reshape import summarize
 from vitalake.operators.suppression import protected_rollup
 from vitalake.plans.discharges import label_stays, read_stays
-from vitalake.plans.mortality import banded_in_period, read_deaths
+from vitalake.plans.mortality import banded_in_period, clean_deaths, read_deaths
 from vitalake.sources.catalogs import ENTITIES, load_catalog, load_catalogs
+from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import publish_to
 from vitalake.storage.workspace import checkpointed, new_folder
 
@@ -31,6 +32,7 @@ _PUBLIC_LEVELS = {
     "sexo": "municipality_sex",
     "rango_edad": "municipality_sex_age",
 }
+_PUBLIC_VALUES = {"sexo": (MEN, WOMEN, UNKNOWN_SEX), "rango_edad": (*AGE_BANDS, None)}
 
 
 def age_band_wide_export(
@@ -76,14 +78,17 @@ def protected_public_tables(
 ) -> DataFrame:
     """Publish municipal circulatory deaths with subtotals, with no small count shown or derivable.
 
-    Each year is broken down by entity, municipality, sex and age band in turn; `level` tells a
-    subtotal's nulls from unknown values. The protection holds for this table on its own: it
-    doesn't cover a reader who also has other breakdowns of the same deaths.
+    Each year is broken down by entity, municipality, sex and age band in turn, as far as the
+    totals can be shown; `level` tells a subtotal's nulls from unknown values. Every municipality
+    named on any certificate is listed, with or without such deaths. The protection holds for this
+    table on its own: it doesn't cover a reader who also has other breakdowns of the same deaths.
     """
     publish = publish_to(output_dir or new_folder(spark, "public-tables"))
     levels = list(_PUBLIC_LEVELS)
-    cells = summarize(banded_in_period(read_deaths(spark, tables_dir)), levels, deaths="count(*)")
-    table = protected_rollup(cells, levels, "deaths", threshold)
+    certificates = read_table(spark, tables_dir, "deaths")
+    cells = summarize(banded_in_period(clean_deaths(certificates)), levels, deaths="count(*)")
+    every_place = cells.unionByName(_empty_cells(certificates))
+    table = protected_rollup(every_place, levels, "deaths", threshold, _PUBLIC_VALUES)
     entities = load_catalog(spark, tables_dir, ENTITIES)
     public = entities.label(table, "ent_resid", "nombre_entidad").select(
         recode("depth", dict(enumerate(_PUBLIC_LEVELS.values(), 1))).alias("level"),
@@ -93,3 +98,14 @@ def protected_public_tables(
         "suppressed",
     )
     return publish(public, PROTECTED_DEATHS)
+
+
+def _empty_cells(certificates: DataFrame) -> DataFrame:
+    """One cell without deaths for each year and each place of residence."""
+    places = certificates.where(f"ent_resid <= {LAST_ENTITY}").select("ent_resid", "mun_resid")
+    return places.distinct().selectExpr(
+        "*",
+        f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS anio_ocur",
+        *(f"{literal(values[0])} AS {level}" for level, values in _PUBLIC_VALUES.items()),
+        "0L AS deaths",
+    )

@@ -28,20 +28,20 @@ def stratified_sample(
         "_slice", F.expr(f"least(floor(_draw * {_SLICES * one_in // 2}), {_SLICES})")
     )
     ends = (
-        summarize(sliced, [*strata, "_slice"], size="count(*)")
+        summarize(sliced, [*strata, "_slice"], _size="count(*)")
         .selectExpr(
             "*",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY _slice) - size AS before",
-            f"sum(size) OVER (PARTITION BY {group}) AS stratum_size",
+            f"sum(_size) OVER (PARTITION BY {group} ORDER BY _slice) - _size AS _before",
+            f"sum(_size) OVER (PARTITION BY {group}) AS stratum_size",
         )
-        .withColumn("wanted", F.expr(f"(stratum_size + {one_in - 1}) DIV {one_in}"))
-        .where("before < wanted AND wanted <= before + size")
+        .withColumn("_wanted", F.expr(f"(stratum_size + {one_in - 1}) DIV {one_in}"))
+        .where("_before < _wanted AND _wanted <= _before + _size")
         .selectExpr(
             *strata,
             "_slice AS _last_slice",
-            "wanted - before AS _from_last_slice",
+            "_wanted - _before AS _from_last_slice",
             "stratum_size",
-            "stratum_size / wanted AS weight",
+            "stratum_size / _wanted AS weight",
         )
     )
     rank = f"row_number() OVER (PARTITION BY _slice, {group} ORDER BY _draw, {row_key})"

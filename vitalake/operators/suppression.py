@@ -1,66 +1,88 @@
 """Cell suppression for a table of counts with nested subtotals.
 
-A reader knows that every listed cell is at least 1, so all there is to guess about a row is its
-slack: its count less the number of cells under it. Two rules keep that open.
+The rows directly under a published total are a family, and a reader can subtract the published
+ones from that total. So within each family:
 
-1. A row is hidden if its slack is too small for any cell under it to reach the threshold. For a
-   cell that just means being below the threshold. All rows under such a row are hidden as well.
-2. If the hidden rows under a published one still have too little slack between them, the smallest
-   of their siblings is hidden too, with everything under it.
+1. Counts below the threshold are hidden. That includes the zeros, so that being hidden doesn't
+   betray a case; they are shown only if the family has no other small count.
+2. If the small counts add up to less than the threshold, or all are just below it, their sum would
+   tell too much. The smallest of the other counts is then hidden too, wherever it occurs.
+3. Nothing is listed under a hidden row.
 
-Every hidden row then shares its nearest published total with another hidden branch, and with
-enough slack for any hidden cell to be anything from 1 to the threshold. So no hidden count can be
-worked out from the table. Both rules are aggregations; nothing is searched for or iterated.
+Swapping two hidden counts of a family then changes nothing in the table, so none can be worked
+out even by a reader who knows these rules. Each family is judged by an aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.lookup import add_label, join_side
-from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.functions.sqltext import literals
+from vitalake.operators.lookup import join_side
+from vitalake.operators.reshape import summarize, union_by_name
+from vitalake.storage.workspace import checkpointed
 
 
 def protected_rollup(
-    cells: DataFrame, levels: Sequence[str], count: str, threshold: int
+    cells: DataFrame,
+    levels: Sequence[str],
+    count: str,
+    threshold: int,
+    fixed_values: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
-    """Positive `cells` and their subtotals over `levels`, coarsest first, safe to publish.
+    """The `cells` and their subtotals over `levels`, coarsest first, safe to publish.
 
     `depth` is the number of levels that a row is broken down by, from 1. Where `suppressed` is
-    true the count is null; the table doesn't tell by which rule.
+    true the count is null. Empty groups must be listed as well: either name a level's values in
+    `fixed_values`, or pass a cell with a count of 0 for each.
     """
     rolled = cells.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-        F.expr(f"sum({count}) AS total"),
-        F.expr(f"sum({count} - 1) AS slack"),
+        F.expr(f"sum({count}) AS _total"),
     )
-    rows = stored(rolled.where("depth > 0"), "rollup")
+    totals = _with_zeros(checkpointed(rolled.where("depth > 0")), levels, threshold, fixed_values)
+    path = f"array({', '.join(f'string({level})' for level in levels)})"
+    rows = checkpointed(totals.withColumn("_parent", F.expr(f"slice({path}, 1, depth - 1)")))
 
-    def path(depth: str | int) -> str:
-        texts = ", ".join(f"string({level})" for level in levels)
-        return f"slice(array({texts}), 1, {depth})"
-
-    enough = threshold - 1
-    exposed = f"slack < {enough}"
-    families = summarize(
-        rows.where("depth > 1").withColumn("parent", F.expr(path("depth - 1"))),
-        ["parent"],
-        hidden_slack=f"sum(slack) FILTER (WHERE {exposed})",
-        cover=f"min(struct(total, {path('depth')} AS path)) FILTER (WHERE NOT {exposed})",
+    judged = rows.join(join_side(_family_limits(rows, threshold)), "_parent").withColumn(
+        "suppressed", F.expr("_total <= _hidden_up_to")
     )
-    covers = families.where(f"hidden_slack < {enough}")
-    covers = join_side(covers.selectExpr("cover.path AS code", "true AS label"))
-
-    judged = rows.withColumn("suppressed", F.expr(exposed))
-    for depth in range(2, len(levels) + 1):
-        above = f"if(NOT suppressed AND depth >= {depth}, {path(depth)}, NULL)"
-        judged = (
-            add_label(judged.withColumn("above", F.expr(above)), covers, "above", "covered")
-            .withColumn("suppressed", F.expr("suppressed OR covered IS NOT NULL"))
-            .drop("covered")
-        )
+    covers = judged.where(f"suppressed AND _total >= {threshold}")
+    covers = join_side(covers.selectExpr(f"slice({path}, 1, depth) AS _cover"))
+    for depth in range(2, len(levels)):
+        judged = judged.join(covers, F.expr(f"slice(_parent, 1, {depth}) = _cover"), "anti")
     return judged.selectExpr(
-        *levels, "depth", f"if(suppressed, NULL, total) AS {count}", "suppressed"
+        *levels, "depth", f"if(suppressed, NULL, _total) AS {count}", "suppressed"
+    )
+
+
+def _with_zeros(
+    totals: DataFrame,
+    levels: Sequence[str],
+    threshold: int,
+    fixed_values: Mapping[str, Sequence] | None,
+) -> DataFrame:
+    """Complete the families that may be listed with the fixed values that they lack."""
+    zeros = (
+        totals.where(f"depth = {levels.index(level)} AND _total >= {threshold}")
+        .withColumn(level, F.expr(f"explode(array({literals(values)}))"))
+        .selectExpr(*levels, "depth + 1 AS depth", "0L AS _total")
+        for level, values in (fixed_values or {}).items()
     )
+    return summarize(union_by_name([totals, *zeros]), [*levels, "depth"], _total="sum(_total)")
+
+
+def _family_limits(rows: DataFrame, threshold: int) -> DataFrame:
+    """The greatest count to hide, for each family whose own total isn't small."""
+    small = threshold - 1
+    small_sum = f"sum(if(_total <= {small}, _total, 0))"
+    limit = f"""CASE
+        WHEN size(_parent) = 0 THEN {small}
+        WHEN {small_sum} = 0 THEN -1
+        WHEN {small_sum} <= {small} OR min(nullif(_total, 0)) = {small}
+            THEN coalesce(min(_total) FILTER (WHERE _total > {small}), {small})
+        ELSE {small}
+    END"""
+    families = summarize(rows, ["_parent"], _hidden_up_to=limit, whole="sum(_total)")
+    return families.where(f"size(_parent) = 0 OR whole > {small}").drop("whole")
