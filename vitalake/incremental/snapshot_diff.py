@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.codes import first_that_applies
-from vitalake.incremental.stays import CONTENT, STAY, identified, with_origin
+from vitalake.incremental.stays import CONTENT, STAY, all_snapshots, identified
 from vitalake.operators.lookup import join_side, prune_scan
 from vitalake.operators.reshape import summarize
 from vitalake.sources.schemas import STAY_CONTENT
-from vitalake.sources.tables import read_table
 
 _CHANGES = {
     "added": "before IS NULL",
@@ -60,6 +59,4 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
 
 def discharge_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the stays that were added, withdrawn or corrected between snapshots of a source."""
-    first = with_origin(read_table(spark, tables_dir, "discharges"), first_load=True)
-    reloads = with_origin(read_table(spark, tables_dir, "discharge_reloads"), first_load=False)
-    return diff_snapshots(first.unionByName(reloads))
+    return diff_snapshots(all_snapshots(spark, tables_dir))

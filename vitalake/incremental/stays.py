@@ -1,11 +1,12 @@
 """What identifies a hospital stay across snapshots, and which of its records is the current one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.numbers import read_integer
 from vitalake.operators.columns import require_columns, with_columns_once
 from vitalake.sources.schemas import DISCHARGES, STAY_CONTENT
+from vitalake.sources.tables import read_table
 
 # The id comes first because sorting is fastest on a leading key that tells rows apart.
 STAY = ("id", "source_name")
@@ -22,6 +23,13 @@ def with_origin(records: DataFrame, first_load: bool) -> DataFrame:
     return records.withColumn("first_load", F.lit(first_load))
 
 
+def all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored first load and reloads together, each record marked with its origin."""
+    first = with_origin(read_table(spark, tables_dir, "discharges"), first_load=True)
+    reloads = with_origin(read_table(spark, tables_dir, "discharge_reloads"), first_load=False)
+    return first.unionByName(reloads)
+
+
 def identified(records: DataFrame) -> DataFrame:
     """The records that have a readable id, with that id as an integer."""
     return with_columns_once(records, {"id": read_integer("id")}).where("id IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.domain import LAST_YEAR, STRATUM
+from vitalake.domain import FIRST_YEAR, LAST_YEAR, STRATUM
 from vitalake.functions.numbers import RATE_BASE, rate_per_100k
 from vitalake.indicators.strata import (
     at_risk,
@@ -116,6 +116,42 @@ def mortality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mortality_change_decomposition(
+    spark: SparkSession, tables_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
+    """Split the change in deaths between two years into population growth, ageing and risk.
+
+    A band's deaths are the population's size, times the band's share of it, times its death rate.
+    The three effects (Das Gupta, 1993) add up to the change exactly. Only the bands that have
+    people in both years count.
+    """
+    years = {"first": first, "last": last}
+    measures = {
+        f"{amount}_{end}": f"sum({amount}) FILTER (WHERE anio = {year})"
+        for end, year in years.items()
+        for amount in ("people", "deaths")
+    }
+    strata = mortality_strata(spark, tables_dir).where(f"anio IN ({first}, {last})")
+    bands = summarize(strata, ["entidad", "sexo", "rango_edad"], **measures).dropna()
+    for end in years:
+        size = f"sum(people_{end}) OVER (PARTITION BY entidad, sexo)"
+        bands = bands.selectExpr(
+            "*",
+            f"{size} AS size_{end}",
+            f"people_{end} / {size} AS share_{end}",
+            f"deaths_{end} / people_{end} AS rate_{end}",
+        )
+    return summarize(
+        bands,
+        ["entidad", "sexo"],
+        first_deaths="sum(deaths_first)",
+        last_deaths="sum(deaths_last)",
+        growth_effect=_effect("size", "share", "rate"),
+        ageing_effect=_effect("share", "size", "rate"),
+        risk_effect=_effect("rate", "size", "share"),
+    )
+
+
 def standardized_discharge_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each entity's discharges with what national rates predict for its ages and sexes."""
     discharges = discharge_strata(spark, tables_dir, load_catalogs(spark, tables_dir, "sexo"))
@@ -130,3 +166,10 @@ def standardized_discharge_ratio(spark: SparkSession, tables_dir: str) -> DataFr
         expected="sum(people * national_rate)",
     )
     return entities.withColumn("ratio", F.try_divide("observed", "expected"))
+
+
+def _effect(factor: str, one: str, other: str) -> str:
+    """SQL for what one factor's change adds to a product of three, averaged over all orders."""
+    same_year = f"{one}_first * {other}_first + {one}_last * {other}_last"
+    mixed_years = f"{one}_first * {other}_last + {one}_last * {other}_first"
+    return f"sum(({factor}_last - {factor}_first) * (({same_year}) / 3 + ({mixed_years}) / 6))"

@@ -1,6 +1,7 @@
 """All jobs. Each takes a session and the folder of input tables, and returns its result."""
 
 from vitalake.incremental.catalog_editions import catalog_refresh
+from vitalake.incremental.history import discharge_history
 from vitalake.incremental.late_deaths import mortality_late_merge
 from vitalake.incremental.snapshot_diff import discharge_snapshot_diff
 from vitalake.incremental.source_refresh import discharge_source_refresh
@@ -29,6 +30,7 @@ from vitalake.indicators.rates import (
     age_standardized_mortality,
     burden_by_stratum,
     crude_rates_rollup,
+    mortality_change_decomposition,
     mortality_trend,
     standardized_discharge_ratio,
 )
@@ -65,7 +67,12 @@ from vitalake.quality.bronze import (
     bronze_snapshots,
 )
 from vitalake.quality.codes import unmatched_codes
-from vitalake.quality.deaths import age_rule_impact, death_age_mismatches, death_unknown_values
+from vitalake.quality.deaths import (
+    age_rule_impact,
+    death_age_heaping,
+    death_age_mismatches,
+    death_unknown_values,
+)
 from vitalake.quality.discharges import (
     discharge_audit_sample,
     discharge_date_formats,
@@ -75,6 +82,11 @@ from vitalake.quality.discharges import (
 )
 from vitalake.quality.population import population_checks
 from vitalake.quality.quarantine import discharge_quarantine, mortality_quarantine
+from vitalake.quality.reporting import (
+    discharge_source_drift,
+    hospital_reporting_gaps,
+    month_first_date_repair,
+)
 from vitalake.streaming.corrections import stream_current_discharge_counts
 from vitalake.streaming.deaths import stream_monthly_death_rates
 from vitalake.streaming.discharges import stream_discharge_detail, stream_weekly_admissions
@@ -108,9 +120,13 @@ JOB_GROUPS = {
         death_unknown_values,
         age_rule_impact,
         death_age_mismatches,
+        death_age_heaping,
         discharge_date_formats,
         discharge_integer_audit,
         stay_length_mismatches,
+        month_first_date_repair,
+        discharge_source_drift,
+        hospital_reporting_gaps,
         discharge_repeated_ids,
         discharge_audit_sample,
         unmatched_codes,
@@ -120,6 +136,7 @@ JOB_GROUPS = {
         discharge_source_refresh,
         discharge_upsert,
         discharge_snapshot_diff,
+        discharge_history,
         catalog_refresh,
         mortality_late_merge,
     ),
@@ -136,6 +153,7 @@ JOB_GROUPS = {
         age_standardized_mortality,
         standardized_discharge_ratio,
         mortality_trend,
+        mortality_change_decomposition,
         years_of_life_lost,
         premature_death_risk,
         life_expectancy_gain,

@@ -9,7 +9,8 @@ the hit-miss form (Copas and Hilton, 1990) of the Fellegi-Sunter model.
 Lookups return counts, never lists, so every certificate is weighed and no pairs are formed.
 """
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Iterator, Mapping
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -30,22 +31,31 @@ TOLERANCE = 1e-3
 
 
 class Slip(NamedTuple):
-    """A way in which the two records may differ.
+    """A way in which the two records may differ in a field.
 
-    The certificate has one of `values` (SQL on the stay) in `field`; without values, any at all.
+    The certificate has the stay's value after one of the `changes`; without changes, any value.
     """
 
     name: str
     field: str
-    values: tuple[str, ...] = ()
+    changes: tuple[Mapping[str, int], ...] = ()
 
 
-_SWAPPED = "make_date(year(egreso), if(day(egreso) <= 12, day(egreso), NULL), month(egreso))"
+class Probe(NamedTuple):
+    """One lookup that every stay makes, out of the `variants` that its pattern has."""
+
+    pattern: int
+    variants: int
+    given_up: str
+    days: int = 0
+    years: int = 0
+    swapped: bool = False
+
 
 SLIPS = (
-    Slip("date_adjacent", "egreso", ("egreso - 1", "egreso + 1")),
-    Slip("day_month_swapped", "egreso", (f"nullif({_SWAPPED}, egreso)",)),
-    Slip("age_adjacent", "edad", ("edad - 1L", "edad + 1L")),
+    Slip("date_adjacent", "egreso", ({"days": -1}, {"days": 1})),
+    Slip("day_month_swapped", "egreso", ({"swapped": True},)),
+    Slip("age_adjacent", "edad", ({"years": -1}, {"years": 1})),
     Slip("any_age", "edad"),
     Slip("any_sex", "sexo"),
     Slip("entity_only", "munic"),
@@ -56,14 +66,14 @@ PATTERNS = tuple(
     slips
     for count in range(MAX_SLIPS + 1)
     for slips in combinations(SLIPS, count)
-    if len({slip.field for slip in slips}) == count and sum(not slip.values for slip in slips) <= 1
+    if len({slip.field for slip in slips}) == count and sum(not slip.changes for slip in slips) <= 1
 )
 PATTERN_NAMES = tuple("+".join(slip.name for slip in slips) or "exact" for slips in PATTERNS)
 
-_COMPARED = ("egreso", "munic", "edad", "sexo")
+_KEY = ["egreso", "munic", "edad", "sexo", "given_up"]
 
 # What a key holds in place of a field that is given up on.
-_STAND_INS = {"munic": "string(entidad)", "edad": "0", "sexo": "''"}
+_STAND_INS = {"munic": "string(entidad)", "edad": "0L", "sexo": "''"}
 
 # Chance agreement on a date is judged from its month, as single days have few deaths.
 _DAYS_PER_MONTH = 365.25 / 12
@@ -137,29 +147,22 @@ def probabilistic_death_linkage(spark: SparkSession, tables_dir: str) -> DataFra
     return link_with_slips(fatal_stays(spark, tables_dir), dated_certificates(spark, tables_dir))
 
 
-def _key(given_up: str, replaced: Mapping[str, str]) -> str:
-    """SQL for the fields of a lookup key; `given_up` is a field's name, or empty."""
-    values = {field: _STAND_INS[field] if field == given_up else field for field in _COMPARED}
-    fields = (f"{value} AS {field}" for field, value in (values | dict(replaced)).items())
-    return ", ".join([*fields, f"'{given_up}' AS given_up"])
+def _probes() -> Iterator[Probe]:
+    for pattern, slips in enumerate(PATTERNS):
+        given_up = next((slip.field for slip in slips if not slip.changes), "")
+        variants = list(product(*(slip.changes for slip in slips if slip.changes)))
+        for changes in variants:
+            yield Probe(pattern, len(variants), given_up, **ChainMap(*changes))
 
 
-def _probes(certificate_count: int) -> list[str]:
-    """SQL for every key that a person looks up, with its pattern and the fits due to chance."""
-    probes = []
-    for number, slips in enumerate(PATTERNS):
-        given_up = next((slip.field for slip in slips if not slip.values), "")
-        agreeing = [field for field in _COMPARED if field != given_up]
-        agreeing += ["entidad"] if given_up == "munic" else []
-        chance = " * ".join(f"{field}_share" for field in agreeing)
-        changes = [[(slip.field, value) for value in slip.values] for slip in slips if slip.values]
-        variants = list(product(*changes))
-        expected = f"{len(variants) * certificate_count / _DAYS_PER_MONTH}D * {chance}"
-        probes += [
-            f"struct({_key(given_up, dict(variant))}, {number} AS pattern, {expected} AS expected)"
-            for variant in variants
-        ]
-    return probes
+def _with_stand_ins(rows: DataFrame) -> DataFrame:
+    """Blank the field that each row has `given_up` on, so that any value agrees with it."""
+    return rows.withColumns(
+        {
+            field: F.expr(f"if(given_up = '{field}', {stand_in}, {field})")
+            for field, stand_in in _STAND_INS.items()
+        }
+    )
 
 
 def _with_shares(persons: DataFrame, certificates: DataFrame, certificate_count: int) -> DataFrame:
@@ -179,21 +182,29 @@ def _with_shares(persons: DataFrame, certificates: DataFrame, certificate_count:
 
 def _hits(persons: DataFrame, certificates: DataFrame) -> DataFrame:
     """The keys under which a person finds certificates; a lone `certificate` is named."""
-    key = [*_COMPARED, "given_up"]
-    entries = ", ".join(f"struct({_key(given_up, {})})" for given_up in ("", *_STAND_INS))
+    entries = certificates.selectExpr("*", f"explode(array('', {literals(_STAND_INS)})) AS given_up")
     index = summarize(
-        certificates.withColumn("edad", F.expr("bigint(edad)")).selectExpr(
-            "certificate", f"inline(array({entries}))"
-        ),
-        key,
+        _with_stand_ins(entries),
+        _KEY,
         fits="count(*)",
         certificate="if(count(*) = 1, min(certificate), NULL)",
     )
+
     count = certificates.count()
-    probes = _with_shares(persons.select("*", "person.*"), certificates, count).selectExpr(
-        "person", "copies", f"inline(array({', '.join(_probes(count))}))"
+    probes = ", ".join(f"struct({literals(probe)})" for probe in _probes())
+    swapped = "make_date(year(egreso), if(day(egreso) <= 12, day(egreso), NULL), month(egreso))"
+    lookups = (
+        _with_shares(persons.select("*", "person.*"), certificates, count)
+        .selectExpr("*", f"inline(array({probes})) AS ({', '.join(Probe._fields)})")
+        .withColumn("egreso", F.expr(f"if(swapped, nullif({swapped}, egreso), egreso + days)"))
+        .withColumn("edad", F.expr("bigint(edad) + years"))
     )
-    return probes.join(index, key).selectExpr(
+    fits_by_chance = f"""variants * {count / _DAYS_PER_MONTH}D * egreso_share
+        * if(given_up = 'munic', entidad_share, munic_share)
+        * if(given_up = 'edad', 1, edad_share)
+        * if(given_up = 'sexo', 1, sexo_share)"""
+    found = _with_stand_ins(lookups).withColumn("expected", F.expr(fits_by_chance)).join(index, _KEY)
+    return found.selectExpr(
         "person", "copies", "pattern", "certificate", "fits / expected AS evidence"
     )
 

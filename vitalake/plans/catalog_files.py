@@ -1,5 +1,7 @@
 """Raw catalog files to validated lookup tables."""
 
+import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,16 @@ from vitalake.functions.delimited import (
     without_byte_order_mark,
 )
 from vitalake.functions.numbers import read_integer
-from vitalake.functions.sqltext import literals
+from vitalake.functions.sqltext import literal, literals
 from vitalake.operators.columns import with_columns_once
-from vitalake.sources.catalogs import CAUSES, ENTITIES
+from vitalake.sources.catalogs import CAUSES, ENTITIES, Catalogs, load_published_catalogs
+from vitalake.sources.folders import read_whole_files
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import replace_partitions
 from vitalake.storage.workspace import checkpointed, new_folder
 
+logger = logging.getLogger(__name__)
+
 CATALOGS = "catalogs"
 
 
@@ -54,16 +59,29 @@ _KEY_FAULTS = {
 }
 
 
-def parse_catalogs(files: DataFrame) -> DataFrame:
+def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog files of a folder, found by their names, as `catalogo` and `content` bytes."""
+    catalogs = {layout.file_name: name for name, layout in LAYOUTS.items()}
+    files = read_whole_files(spark, folder).where(f"file_name IN ({literals(catalogs)})")
+    return files.select(recode("file_name", catalogs).alias("catalogo"), "content")
+
+
+def parse_catalogs(files: DataFrame, more_columns: Sequence[str] = ()) -> DataFrame:
     """A row per line of the files (`catalogo`, `content`): its code, label and verdicts.
 
     `status` judges the line's key. `accepted` is false throughout a catalog that has a key twice,
-    since a lookup in it would multiply records.
+    since a lookup in it would multiply records. Any `more_columns` are null where a file lacks
+    them.
     """
-    entries = _key_and_label(_lines(files)).withColumn("number", read_integer("key"))
-    coded = entries.selectExpr(
-        "catalogo", f"if(catalogo = '{CAUSES}', key, string(number)) AS code", "label"
+    entries = _split_lines(files).selectExpr(
+        "catalogo",
+        f"{_field('key_column')} AS code",
+        f"{_field('label_column')} AS label",
+        *(f"{_field(literal(name))} AS {name}" for name in more_columns),
     )
+    is_text = F.col("catalogo") == CAUSES
+    plain_number = read_integer("code").cast("string")
+    coded = entries.withColumn("code", F.when(is_text, F.col("code")).otherwise(plain_number))
     return coded.withColumn("status", first_that_applies(_KEY_FAULTS, "ok")).withColumn(
         "accepted", F.expr("every(status != 'duplicate_key') OVER (PARTITION BY catalogo)")
     )
@@ -81,40 +99,42 @@ def publish_catalogs(files: DataFrame, output_dir: str) -> DataFrame:
     return parsed
 
 
+def load_catalog_folder(spark: SparkSession, folder: str, output_dir: str) -> Catalogs:
+    """Publish a folder of catalog files and load the result.
+
+    A catalog that is absent or rejected is served from its last published edition, if it has one.
+    """
+    parsed = publish_catalogs(read_catalog_folder(spark, folder), output_dir)
+    for (catalog,) in parsed.where("NOT accepted").select("catalogo").distinct().collect():
+        logger.warning("Catalog %s has a code twice, so its file is rejected", catalog)
+    return load_published_catalogs(spark, f"{output_dir}/{CATALOGS}")
+
+
 def catalog_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the raw code catalogs as lookup tables, and report on every line."""
     files = read_table(spark, tables_dir, "catalog_files")
     return publish_catalogs(files, output_dir or new_folder(spark, "catalogs"))
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines below each header, with the positions of key and label."""
+def _split_lines(files: DataFrame) -> DataFrame:
+    """The `fields` of each non-empty line below a header, with that header's `columns`."""
     declared = {
         setting: recode("catalogo", {name: getattr(one, setting) for name, one in LAYOUTS.items()})
         for setting in ("key_column", "label_column", "separator", "encoding")
     }
     known = files.where(f"catalogo IN ({literals(LAYOUTS)})")
     described = with_columns_once(known, declared | {"content": without_byte_order_mark("content")})
-    decoded = described.withColumn("text", decode_text("content", "encoding"))
-    split = with_columns_once(decoded, {"lines": F.split(F.make_valid_utf8("text"), r"\r?\n")})
-    return (
-        split.withColumn("header", F.expr("upper(lines[0])"))
+    text = F.make_valid_utf8(decode_text("content", "encoding"))
+    lines = (
+        with_columns_once(described, {"lines": F.split(text, r"\r?\n")})
+        .withColumn("header", F.expr("upper(lines[0])"))
         .withColumn("columns", split_fields("header", "separator"))
-        .withColumns(
-            {
-                "key_at": F.expr("int(array_position(columns, upper(key_column)))"),
-                "label_at": F.expr("int(array_position(columns, upper(label_column)))"),
-            }
-        )
         .withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
-        .where("line != ''")
-        .select("catalogo", "separator", "key_at", "label_at", "line")
     )
+    filled = lines.where("line != ''")
+    return with_columns_once(filled, {"fields": split_fields("line", "separator")})
 
 
-def _key_and_label(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields("line", "separator")).selectExpr(
-        "catalogo",
-        "nullif(get(fields, key_at - 1), '') AS key",
-        "nullif(get(fields, label_at - 1), '') AS label",
-    )
+def _field(name: str) -> str:
+    """SQL for the value in the column that the SQL `name` names, in any case; null if empty."""
+    return f"nullif(get(fields, int(array_position(columns, upper({name}))) - 1), '')"

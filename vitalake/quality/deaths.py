@@ -1,8 +1,9 @@
-"""Checks on death certificates: unknown dates, contradictory ages, and the effect of age rules."""
+"""Checks on death certificates: unknown dates, doubtful ages, and the effect of age rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.domain import ANY_CAUSE
 from vitalake.functions.ages import AGE_BANDS, age_band, decode_legacy_age
 from vitalake.functions.codes import UNKNOWN_SENTINELS, first_that_applies
 from vitalake.functions.dates import completed_years
@@ -12,6 +13,9 @@ from vitalake.operators.reshape import profile_columns, summarize
 from vitalake.plans.mortality import DATE_FIELDS, clean_deaths, read_deaths
 from vitalake.sources.tables import read_table
 
+# The ages on which Whipple's index is defined: forty, so that each last digit occurs alike.
+WHIPPLE_AGES = (23, 62)
+
 _AGE_PROBLEMS = {
     "impossible_date": "fecha_ocurr IS NULL OR fecha_nacim IS NULL",
     "born_after_death": "fecha_nacim > fecha_ocurr",
@@ -75,3 +79,20 @@ def death_age_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("problem", first_that_applies(_AGE_PROBLEMS))
         .where("problem IS NOT NULL")
     )
+
+
+def death_age_heaping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure per entity and year how often ages at death are guessed, by Whipple's index.
+
+    Guessed ages end in 0 or 5, which is also where the age bands begin. The index, taken on
+    deaths of all causes, is 100 without any such preference and 500 if all ages end so.
+    """
+    youngest, oldest = WHIPPLE_AGES
+    deaths = read_deaths(spark, tables_dir, ANY_CAUSE)
+    groups = summarize(
+        deaths.where(f"edad BETWEEN {youngest} AND {oldest}"),
+        ["ent_resid", "anio_ocur"],
+        deaths="count(*)",
+        heaped_deaths="count_if(edad % 5 = 0)",
+    )
+    return groups.withColumn("whipple_index", F.expr("500 * heaped_deaths / deaths"))

@@ -39,7 +39,7 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scanned_files(scan: DataFrame) -> DataFrame:
-    """The `file_name` of each file that `scan_lines` listed, even of those without any byte."""
+    """The `file_name` of each file that Spark listed for a scan, even of those without any byte."""
     names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
     listed = scan.sparkSession.createDataFrame(pa.table({"uri_name": names}))
     return listed.select(_original_name("uri_name").alias("file_name"))
@@ -72,23 +72,30 @@ def number_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of fetched files, each named `<source>.zip` or `<source>.csv`, as downloads."""
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of the folder that has any bytes: its `file_name`, `modified` time and `content`."""
     files = spark.read.format("binaryFile").load(folder)
-    return files.withColumn("url", F.expr("substring_index(path, '/', -1)")).selectExpr(
-        "xxhash64(path) AS download_id",
-        "regexp_replace(url, '[.][^.]*$', '') AS source_name",
-        "url",
-        "cast(modificationTime AS timestamp_ntz) AS fetched_at",
-        "content AS payload",
+    return files.select(
+        _original_name("_metadata.file_name").alias("file_name"),
+        F.expr("cast(modificationTime AS timestamp_ntz) AS modified"),
+        "content",
     )
 
 
-def read_catalog_files(spark: SparkSession, folder: str, catalogs: Mapping[str, str]) -> DataFrame:
-    """The files that `catalogs` maps to a catalog's name, as `catalogo` and `content` bytes."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"{{{','.join(catalogs)}}}")
-    named = files.selectExpr("_metadata.file_name", "content")
-    return named.select(recode("file_name", catalogs).alias("catalogo"), "content")
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of fetched files, each named `<source>.zip` or `<source>.csv`, as downloads.
+
+    A file was fetched when it was last modified. One without any byte is dated now.
+    """
+    files = read_whole_files(spark, folder)
+    empty = scanned_files(files).join(files, "file_name", "anti")
+    return files.union(empty.selectExpr("file_name", "localtimestamp()", "NULL")).selectExpr(
+        "xxhash64(file_name, modified) AS download_id",
+        "regexp_replace(file_name, '[.][^.]*$', '') AS source_name",
+        "file_name AS url",
+        "modified AS fetched_at",
+        "content AS payload",
+    )
 
 
 def _original_name(uri_name: str) -> Column:
