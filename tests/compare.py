@@ -4,6 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+
+from vitalake.definitions import sql_definitions
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -34,6 +37,17 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
+def records_of(tables_dir, table):
+    """The rows of an input table as dictionaries, read without Spark."""
+    return pq.read_table(Path(tables_dir) / f"{table}.parquet").to_pylist()
+
+
+def select(tables_dir, sql):
+    """The rows of DuckDB SQL that may name the library's definitions as `{name}`."""
+    named = {name: f"(\n{text})" for name, text in sql_definitions().items()}
+    return run_sql(tables_dir, sql.format_map(named))[1]
+
+
 def files_in(folder):
     """The time at which each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -4,24 +4,26 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import samples
 from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING
+from vitalake.session import start_session
+from vitalake.sources.catalogs import load_catalogs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     yield session
     session.stop()
@@ -42,6 +44,17 @@ def empty_tables(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["supplied", "odd"])
+def any_tables(request, data_dir, odd_tables):
+    """The smallest supplied tables, and then the odd ones."""
+    return str(data_dir / "sf0.001") if request.param == "supplied" else odd_tables
+
+
+@pytest.fixture(scope="session")
+def catalogs(spark, empty_tables):
+    return load_catalogs(spark, empty_tables)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as input tables, beside small catalogs, and returns their folder."""

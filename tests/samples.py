@@ -132,6 +132,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def write_files(folder, files):
+    """Write files, given by name and bytes, into a folder, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def write_odd_tables(folder, seed=1):
     """Write small tables in which a large part of all values is deliberately odd."""
     odd = _Oddities(seed)
@@ -219,7 +227,9 @@ class _Oddities:
         }
 
     def projection(self):
-        bands = {name: self.pick(range(1, 60), [None, 0, -70], 0.02) for name in POPULATION_BAND_COLUMNS}
+        bands = {
+            name: self.pick(range(1, 60), [None, 0, -70], 0.02) for name in POPULATION_BAND_COLUMNS
+        }
         bands = self.pick([bands], [dict.fromkeys(bands, 0), dict.fromkeys(bands)])
         return bands | {
             "pob_total": self.pick([sum(filter(None, bands.values()))], [None, 0, -5, 2**40], 0.2),
