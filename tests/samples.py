@@ -63,7 +63,7 @@ def death(**changes):
 
 
 def stay(**changes):
-    """The record of a man of 70 who left hospital on 5 March 2020, four days after an infarction."""
+    """The stay of a man of 70 who left on 5 March 2020, four days after an infarction."""
     values = ("1", "H1", "2020-03-05", "2020-03-01", "4", "3", "70", "2", "1", "1", "010001")
     values += ("2", "I219", "1", "3", None)
     record = dict(zip(schemas.DISCHARGE_FILE.names, values, strict=True))
@@ -172,14 +172,16 @@ _EXTREME_INTEGERS = [None, 0, -1, 13, 32, 99, 999, 9999, 10000, 2**31 - 1, -(2**
 _ODD_NUMBERS = [None, "", " ", " 2 ", "+1", "003", "-1", "-0", "1.0", "1e1", "1 2", "\t1", "N/A"]
 _ODD_NUMBERS += ["2147483647", "2147483648", "-2147483648", "99999999999999999999", "33", "+"]
 _ODD_DATES = [None, "", "NULL", "3/4/2020", "31/02/2020", "29/02/2019", "02/29/2020", "2020-05"]
-_ODD_DATES += ["2020-03-05 ", " 05/03/2020", "2020-03-05 24:00:00", "05/03/2020 10:60", "00/01/2020"]
+_ODD_DATES += ["2020-03-05 ", " 05/03/2020", "2020-03-05 24:00:00", "05/03/2020 10:60"]
 _ODD_DATES += ["2020-03-05T10:00:00", "2020-03-05 10:00", "1900-01-01", "0000-01-01", "13/13/2020"]
-_ODD_DATES += ["1582-10-10", "31/12/9999", "05/03/20"]
+_ODD_DATES += ["1582-10-10", "31/12/9999", "05/03/20", "00/01/2020"]
 _ODD_CAUSES = [None, "", "I", "i219", " I219", "I219 ", "IÑ", "I'\\", "I${x}", "I999", "R"]
 _CAUSES = ["I219", "I219", "I21", "I10", "I64", "J18", "R99"]
 
 _ODD_CATALOG_FILES = {
-    "entidades": 'descrip|X|edo\r\n" Ñ|ñ "|x| 01 \r\n\r\nNUEVA|x|+4\r\nMAL|x|1.0\r\nCORTA\r'.encode(),
+    "entidades": (
+        'descrip|X|edo\r\n" Ñ|ñ "|x| 01 \r\n\r\nNUEVA|x|+4\r\nMAL|x|1.0\r\nCORTA\r'
+    ).encode(),
     "causas": b'\xef\xbb\xbf"CLAVE"|NOMBRE\nI21|Infarto\ni21|""\n I21|a|b\n|vacia\n""|otra',
     "tipo_def": b'CVE,DESCRIP\n4,"Natural, ""o casi"""\n1,\n',
     "sino": b"Clave|Descrip\n1|SI\n",

@@ -11,7 +11,11 @@ from tests.compare import assert_same_rows, records_of, select
 from tests.samples import death, projection, stay
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.indicators.hospitals import approx_hospital_reach
-from vitalake.indicators.publication import WIDE_EXPORT, age_band_wide_export, protected_public_tables
+from vitalake.indicators.publication import (
+    WIDE_EXPORT,
+    age_band_wide_export,
+    protected_public_tables,
+)
 from vitalake.models.predictions import death_projection
 from vitalake.models.raking import population_raking
 from vitalake.models.redistribution import unknown_deaths_redistribution
@@ -33,7 +37,8 @@ OBSERVED_AND_EXPECTED = """
         FROM exposure LEFT JOIN died USING (clave, sexo, rango_edad)
         WINDOW alike AS (PARTITION BY sexo, rango_edad)
     )
-    SELECT clave, coalesce(sum(n), 0), sum(expected) FROM strata GROUP BY ALL HAVING sum(expected) > 0
+    SELECT clave, coalesce(sum(n), 0), sum(expected)
+    FROM strata GROUP BY ALL HAVING sum(expected) > 0
 """
 
 

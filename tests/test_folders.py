@@ -51,7 +51,7 @@ def catalog_folder(tmp_path):
 
 @pytest.fixture
 def in_small_blocks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1"})
 
 
 def test_lines_are_numbered_across_blocks(spark, tmp_path, in_small_blocks):
@@ -93,8 +93,9 @@ def test_both_layers_give_what_the_landed_files_give(spark, any_tables, tables,
 
 def test_the_commands_lead_from_downloads_to_an_indicator(spark, catalog_folder, tmp_path, capsys):
     stays = delimited([stay()] * 3, schemas.DISCHARGE_FILE.names, "|")
+    deaths = delimited([death()], schemas.DEATHS.names)
     fetched = {
-        "mortalidad_a.zip": archive({"defunciones.csv": delimited([death()], schemas.DEATHS.names)}),
+        "mortalidad_a.zip": archive({"defunciones.csv": deaths}),
         "poblacion_a.csv": delimited([projection()], schemas.POPULATION.names),
         "egresos_2020.zip": archive({"egresos.txt": stays}),
         "egresos_2021.zip": b"",

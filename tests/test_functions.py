@@ -51,7 +51,7 @@ def evaluate(request, spark, configure):
 def first_reading(text):
     for date_format in DATE_FORMATS:
         if text and re.fullmatch(re.sub("[a-zA-Z]", "[0-9]", date_format), text):
-            pattern = re.sub("|".join(_DIRECTIVES), lambda found: _DIRECTIVES[found[0]], date_format)
+            pattern = re.sub("|".join(_DIRECTIVES), lambda part: _DIRECTIVES[part[0]], date_format)
             with suppress(ValueError):
                 return datetime.strptime(text, pattern).date(), date_format
     return None, None
@@ -60,7 +60,7 @@ def first_reading(text):
 @pytest.mark.parametrize(("data_type", "bits"), [("int", 31), ("bigint", 63)])
 def test_integers_are_signed_digits_between_spaces(evaluate, data_type, bits):
     texts = ["".join(chars) for size in range(5) for chars in product("07 +-.\t", repeat=size)]
-    texts += [str(sign * 2**power + step) for sign in (1, -1) for power in (31, 63) for step in (-1, 0)]
+    texts += [str(edge + step) for edge in (2**31, -(2**31), 2**63, -(2**63)) for step in (-1, 0)]
     texts += [None, "N/A", "1e3", "١٢", "1\n", "0x1", "0" * 40 + "12"]
 
     def expected(text):

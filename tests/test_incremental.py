@@ -58,17 +58,17 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path, or
         upsert.merge_stays(frame(spark, "discharges", snapshots[number]), str(tmp_path))
 
     stays = upsert.current_stays(spark, str(tmp_path)).where("source_name != 'other'")
-    assert_same_rows(
-        stays.select("id", "change", "edad").collect(),
-        [(1, "updated", "71"), (2, "unchanged", "70"), (3, "unchanged", "70"), (4, "inserted", "74")],
-    )
+    expected = [(1, "updated", "71"), (2, "unchanged", "70")]
+    expected += [(3, "unchanged", "70"), (4, "inserted", "74")]
+    assert_same_rows(stays.select("id", "change", "edad").collect(), expected)
     quarantined = spark.read.parquet(str(tmp_path / upsert.UNIDENTIFIED))
     assert sorted(row.id for row in quarantined.collect()) == ["N/A", "x"]
     assert untouched and untouched.items() <= files_in(tmp_path).items()
 
 
 def test_a_batch_of_late_deaths_counts_once(spark, tmp_path):
-    late_deaths.load_counts(frame(spark, "deaths", [death()]), VersionedTables(spark, str(tmp_path)))
+    first = frame(spark, "deaths", [death()])
+    late_deaths.load_counts(first, VersionedTables(spark, str(tmp_path)))
     for years in ([2022, 2022], [None, 2022, 2022], [None], [2020]):
         batches = frame(spark, "deaths", [death(anio_regis=year) for year in years])
         store = VersionedTables(spark, str(tmp_path))
@@ -84,7 +84,8 @@ def test_the_history_gives_back_every_snapshot(spark, tables):
         for day, ages in enumerate(snapshots)
         for number, age in ages.items()
     ]
-    history = discharge_history(spark, tables(discharges=records[:2], discharge_reloads=records[2:]))
+    tables_dir = tables(discharges=records[:2], discharge_reloads=records[2:])
+    history = discharge_history(spark, tables_dir)
     assert history.count() == 6
     for day, ages in enumerate([{}, *snapshots, snapshots[-1]], -1):
         known = as_known_on(history, SNAPSHOT + timedelta(day))

@@ -86,7 +86,7 @@ def contents(folder):
 
 
 def assert_rejects_recorded(spark, folder, report):
-    recorded = spark.read.parquet(str(folder / REJECTS)).select("download_id", "file_name", "reason")
+    recorded = spark.read.parquet(str(folder / REJECTS)).drop("batch")
     assert_same_rows(recorded.collect(), [row[:3] for row in report if row[4] is None])
 
 

@@ -136,7 +136,7 @@ def test_each_of_a_few_different_profiles_gets_its_own_group(spark, tables, kind
 
 
 def made_up_people(chance):
-    """Certificates with a cause of their own each, and stays of which some have a slip or no match."""
+    """Certificates, each with a cause of its own, and stays; some have a slip or no match."""
     certificates, stays = [], []
     for number in range(6000):
         day = date(2020, 1, 1) + timedelta(chance.randrange(730))

@@ -1,6 +1,7 @@
 """The six clean datasets: hand-worked rows, their order, replacement, failure and recovery."""
 
 from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,7 +66,7 @@ def test_stays_are_stored_by_year_entity_name_and_calendar_month(
     spark, catalogs, tmp_path, as_if_large
 ):
     entities, months = {"2": 'ALTA, "LA"', "1": "ZONA ÁRIDA"}, {"3": "MARZO", "4": "ABRIL"}
-    keys = [(year, entity, month) for year in (2020, 2021) for entity in entities for month in months]
+    keys = list(product((2020, 2021), entities, months))
     rows = [stay(egreso=f"{y}-06-01", entidad=e, mes_estadistico=m) for y, e, m in reversed(keys)]
     records = frame(spark, "discharges", rows)
     discharges.write_discharge_detail(records, catalogs, publish_to(str(tmp_path)))

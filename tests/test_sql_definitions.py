@@ -23,3 +23,9 @@ def test_on_odd_rows(spark, odd_tables, name):
 @pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "discharges_from_files"])
 def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(JOBS[name](spark, empty_tables), empty_tables, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("name", ["silver_build", "discharges_from_files", "catalog_load"])
+def test_without_ansi_mode_and_in_another_time_zone(spark, odd_tables, configure, name):
+    configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"})
+    assert_matches_sql(JOBS[name](spark, odd_tables), odd_tables, DEFINITIONS[name])

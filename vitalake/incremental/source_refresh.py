@@ -18,7 +18,7 @@ SOURCES = "sources"
 _SNAPSHOT = ["source_name", "snapshot_date"]
 _SNAPSHOT_FIELDS = "source_name string, snapshot_date date"
 _SCHEMAS = {
-    DETAIL: ", ".join([_SNAPSHOT_FIELDS, *map(" ".join, DETAIL_COLUMNS.items())]),
+    DETAIL: ", ".join([_SNAPSHOT_FIELDS, "line_no bigint", *map(" ".join, DETAIL_COLUMNS.items())]),
     COUNTS: f"{_SNAPSHOT_FIELDS}, entidad int, anio int, sexo string, rango_edad string, "
     "total_egresos bigint",
 }
@@ -71,10 +71,11 @@ class DischargeSources:
 
     def _clean(self, records: DataFrame) -> DataFrame:
         stays = label_stays(clean_stays(records), self._catalogs)
-        return stays.select(*_SNAPSHOT, *DETAIL_COLUMNS)
+        return stays.select(*_SNAPSHOT, "line_no", *DETAIL_COLUMNS)
 
     def _write(self, dataset: str, rows: DataFrame, keep_others: bool = True) -> None:
-        replace_partitions(rows, f"{self._output_dir}/{dataset}", "source_name", keep_others)
+        path, split_by = f"{self._output_dir}/{dataset}", "line_no" if dataset == DETAIL else None
+        replace_partitions(rows, path, "source_name", keep_others, split_by)
 
     def _stored(self, dataset: str) -> DataFrame:
         path = f"{self._output_dir}/{dataset}"

@@ -39,11 +39,10 @@ def load_stays(records: DataFrame, output_dir: str) -> None:
     records = with_origin(records, first_load=True)
     current = latest_per_key(identified(records), STAY, PRECEDENCE)
     stays = current.withColumn("change", F.lit("unchanged"))
-    table, quarantine = f"{output_dir}/{STAYS}", f"{output_dir}/{UNIDENTIFIED}"
     side_by_side(
         records.sparkSession,
-        lambda: replace_partitions(stays, table, "source_name", keep_others=False),
-        lambda: replace_dataset(unidentified(records), quarantine),
+        lambda: _write_sources(stays, output_dir, keep_others=False),
+        lambda: replace_dataset(unidentified(records), f"{output_dir}/{UNIDENTIFIED}"),
     )
 
 
@@ -75,7 +74,7 @@ def merge_stays(reloads: DataFrame, output_dir: str) -> None:
     )
     side_by_side(
         reloads.sparkSession,
-        lambda: replace_partitions(merged, f"{output_dir}/{STAYS}", "source_name"),
+        lambda: _write_sources(merged, output_dir, keep_others=True),
         lambda: _add_to_quarantine(unidentified(reloads), f"{output_dir}/{UNIDENTIFIED}"),
     )
 
@@ -96,6 +95,11 @@ def discharge_upsert(
     return stays.select("source_name", "id", "snapshot_date", "change", *STAY_CONTENT)
 
 
+def _write_sources(stays: DataFrame, output_dir: str, keep_others: bool) -> None:
+    path = f"{output_dir}/{STAYS}"
+    replace_partitions(stays, path, "source_name", keep_others, split_by="line_no")
+
+
 def _add_to_quarantine(records: DataFrame, path: str) -> None:
     known = records.sparkSession.read.schema(records.schema).parquet(path).where("NOT first_load")
     unseen = records.join(known, ["line_no", "source_name", "snapshot_date"], "anti")

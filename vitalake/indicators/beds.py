@@ -60,8 +60,9 @@ def daily_bed_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     stays = read_stays(spark, tables_dir).where(f"dias_esta >= 0 AND {_LENGTH_FITS_DATES}")
     moves = stays.selectExpr("entidad", "stack(2, ingre, 1, egreso, -1) AS (day, beds)")
     # Moves before the period are booked on its first day, where they set the opening balance.
+    booked_on = F.expr(f"least(greatest(day, DATE'{first}'), DATE'{last}')")
     days = summarize(
-        moves.withColumn("census_date", F.expr(f"least(greatest(day, DATE'{first}'), DATE'{last}')")),
+        moves.withColumn("census_date", booked_on),
         ["entidad", "census_date"],
         admitted="count_if(day = census_date AND beds > 0)",
         discharged="count_if(day = census_date AND beds < 0)",

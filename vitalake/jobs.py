@@ -66,7 +66,7 @@ from vitalake.quality.bronze import (
     bronze_malformed_lines,
     bronze_snapshots,
 )
-from vitalake.quality.codes import unmatched_codes
+from vitalake.quality.codes import miswritten_circulatory_codes, unmatched_codes
 from vitalake.quality.deaths import (
     age_rule_impact,
     death_age_heaping,
@@ -85,6 +85,7 @@ from vitalake.quality.quarantine import discharge_quarantine, mortality_quaranti
 from vitalake.quality.reporting import (
     discharge_source_drift,
     hospital_reporting_gaps,
+    late_reported_stays,
     month_first_date_repair,
 )
 from vitalake.streaming.corrections import stream_current_discharge_counts
@@ -127,9 +128,11 @@ JOB_GROUPS = {
         month_first_date_repair,
         discharge_source_drift,
         hospital_reporting_gaps,
+        late_reported_stays,
         discharge_repeated_ids,
         discharge_audit_sample,
         unmatched_codes,
+        miswritten_circulatory_codes,
         population_checks,
     ),
     "Keeping results current": (

@@ -182,9 +182,9 @@ def _with_shares(persons: DataFrame, certificates: DataFrame, certificate_count:
 
 def _hits(persons: DataFrame, certificates: DataFrame) -> DataFrame:
     """The keys under which a person finds certificates; a lone `certificate` is named."""
-    entries = certificates.selectExpr("*", f"explode(array('', {literals(_STAND_INS)})) AS given_up")
+    given_up = F.expr(f"explode(array('', {literals(_STAND_INS)}))")
     index = summarize(
-        _with_stand_ins(entries),
+        _with_stand_ins(certificates.withColumn("given_up", given_up)),
         _KEY,
         fits="count(*)",
         certificate="if(count(*) = 1, min(certificate), NULL)",
@@ -203,8 +203,8 @@ def _hits(persons: DataFrame, certificates: DataFrame) -> DataFrame:
         * if(given_up = 'munic', entidad_share, munic_share)
         * if(given_up = 'edad', 1, edad_share)
         * if(given_up = 'sexo', 1, sexo_share)"""
-    found = _with_stand_ins(lookups).withColumn("expected", F.expr(fits_by_chance)).join(index, _KEY)
-    return found.selectExpr(
+    keyed = _with_stand_ins(lookups).withColumn("expected", F.expr(fits_by_chance))
+    return keyed.join(index, _KEY).selectExpr(
         "person", "copies", "pattern", "certificate", "fits / expected AS evidence"
     )
 

@@ -27,13 +27,14 @@ def rake(population: DataFrame, iterations: int = 10) -> DataFrame:
     totals.
     """
     counts = {name: f"double(sum(greatest({name}, 0)))" for name in ("pob_total", *BANDS)}
-    summed = summarize(residents(population).dropna(subset=_MUNICIPAL_ROW), _MUNICIPAL_ROW, **counts)
+    placed = residents(population).dropna(subset=_MUNICIPAL_ROW)
+    summed = summarize(placed, _MUNICIPAL_ROW, **counts)
     band_sum = " + ".join(BANDS)
     rows = stored(summed.where(f"pob_total > 0 AND {band_sum} > 0"), "municipal-population")
 
     # The first iteration scales all bands alike, which scaling the municipalities undoes.
     fitted = _scaled(rows.withColumn("factors", F.array_repeat(F.lit(1.0), len(BANDS))))
-    # A band's target is its sum times a constant of the group; the constant cancels in the same way.
+    # A band's target is its sum times a constant of the group, which cancels in the same way.
     factors = ", ".join(f"coalesce(try_divide(sum({b}), sum({b} * scale)), 0)" for b in BANDS)
     size = None
     for _ in range(iterations - 1):

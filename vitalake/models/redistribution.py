@@ -1,7 +1,8 @@
-"""Deaths of unknown entity, sex or age shared out over the known groups, by expectation maximization.
+"""Deaths of unknown entity, sex or age shared out over the known groups.
 
 Spark counts the certificates into a cube of at most 33 x 3 x 19 cells a year, where position 0 on
-an axis means unknown. The iterations then run on that cube, whatever the number of deaths.
+an axis means unknown. Expectation maximization then runs on that cube, whose size doesn't depend
+on the number of deaths.
 """
 
 from itertools import combinations
@@ -67,8 +68,8 @@ def _estimate(cube: np.ndarray) -> np.ndarray:
     for _ in range(ITERATIONS):
         added_per_death = np.zeros_like(known)
         for unknown in patterns:
-            deaths = cube[tuple(slice(0, 1) if axis in unknown else slice(1, None) for axis in axes)]
+            face = tuple(slice(0, 1) if axis in unknown else slice(1, None) for axis in axes)
             agreeing = estimates.sum(axis=unknown, keepdims=True)
-            added_per_death += deaths / np.where(agreeing > 0, agreeing, np.inf)
+            added_per_death += cube[face] / np.where(agreeing > 0, agreeing, np.inf)
         estimates = known + estimates * added_per_death
     return estimates

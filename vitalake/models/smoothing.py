@@ -65,10 +65,11 @@ def _observed_and_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
     exposure = wide_to_long(pooled, ["clave", "sexo"], "rango_edad", "person_years")
 
     stratum = ["clave", "sexo", "rango_edad"]
-    deaths = banded_in_period(read_deaths(spark, tables_dir)).withColumnRenamed("mun_resid", "clave")
+    deaths = banded_in_period(read_deaths(spark, tables_dir))
+    counts = summarize(deaths.withColumnRenamed("mun_resid", "clave"), stratum, deaths="count(*)")
     strata = stored(
         exposure.where("person_years > 0")
-        .join(summarize(deaths, stratum, deaths="count(*)"), stratum, "left")
+        .join(counts, stratum, "left")
         .fillna(0, ["deaths"]),
         "municipal-strata",
     )

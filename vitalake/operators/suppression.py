@@ -34,8 +34,8 @@ def protected_rollup(
     """The `cells` and their subtotals over `levels`, coarsest first, safe to publish.
 
     `depth` is the number of levels that a row is broken down by, from 1. Where `suppressed` is
-    true the count is null. Empty groups must be listed as well: either name a level's values in
-    `fixed_values`, or pass a cell with a count of 0 for each.
+    true the count is null. Empty groups must be listed as well: either name the values of a level
+    below the first in `fixed_values`, or pass a cell with a count of 0 for each.
     """
     rolled = cells.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),

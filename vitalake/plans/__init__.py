@@ -1 +1 @@
-"""The batch jobs that build the two layers: downloads to bronze files, and those to silver tables."""
+"""The batch jobs that build the two layers: downloads to bronze files, and those to silver."""

@@ -1,14 +1,16 @@
-"""Codes that the catalogs don't know."""
+"""Codes that the catalogs don't know, and causes that are passed over for their spelling."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitalake.domain import ANY_CAUSE, CIRCULATORY
 from vitalake.functions.numbers import read_integer
 from vitalake.functions.sqltext import literals
 from vitalake.operators.reshape import summarize, union_by_name
 from vitalake.plans import discharges, mortality, population
-from vitalake.sources.catalogs import CAUSES, read_catalog_entries
+from vitalake.sources.catalogs import CAUSES, load_catalog, read_catalog_entries
 from vitalake.sources.tables import read_table
 from vitalake.storage.workspace import checkpointed
 
@@ -38,6 +40,26 @@ def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched.select("table_name", "column_name", "raw_code", "row_count")
 
 
+def miswritten_circulatory_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the records that are lost only because their cause is in lower case or indented.
+
+    Cleaning takes them for other diseases, so they reach neither the datasets nor the quarantine.
+    Each spelling comes with the `code` that was meant and its name, null if that is unlisted.
+    """
+    parts = []
+    for table, cause in (("deaths", "causa_def"), ("discharges", "afecprin")):
+        records = read_table(spark, tables_dir, table).withColumns(
+            {"table_name": F.lit(table), "raw_code": F.col(cause), "code": F.upper(F.trim(cause))}
+        )
+        miswritten = f"code LIKE '{CIRCULATORY}%' AND raw_code NOT LIKE '{CIRCULATORY}%'"
+        keep, _ = _LOOKED_UP[table]
+        otherwise_kept = keep(records.where(miswritten), ANY_CAUSE)
+        parts.append(otherwise_kept.select("table_name", "raw_code", "code"))
+    lost = union_by_name(parts)
+    counts = summarize(lost, lost.columns, row_count="count(*)")
+    return load_catalog(spark, tables_dir, CAUSES).label(counts, "code", "nombre")
+
+
 def _codes_in_use(
     records: DataFrame,
     table: str,

@@ -69,8 +69,8 @@ def age_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def death_age_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the circulatory deaths whose dates are impossible or contradict the coded age."""
-    deaths = read_deaths(spark, tables_dir)
-    dated = with_columns_once(deaths, {name: F.col(name) for name in ("fecha_ocurr", "fecha_nacim")})
+    dates = {name: F.col(name) for name in ("fecha_ocurr", "fecha_nacim")}
+    dated = with_columns_once(read_deaths(spark, tables_dir), dates)
     return (
         dated.select(
             "ent_resid", "anio_ocur", "fecha_ocurr", "fecha_nacim", "sexo", "causa_def", "edad"

@@ -1,4 +1,4 @@
-"""Checks on those who report: sources with their own date order or codes, and silent hospitals."""
+"""Checks on those who report: their date order, their codes, their delays and their silences."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from vitalake.operators.cleaning import read_integers
 from vitalake.operators.columns import with_columns_once
 from vitalake.operators.lookup import restrict_to
 from vitalake.operators.reshape import summarize, wide_to_long
-from vitalake.plans.discharges import clean_stays
+from vitalake.plans.discharges import clean_stays, read_stays
 from vitalake.sources.tables import read_table
 from vitalake.storage.workspace import checkpointed
 
@@ -69,7 +69,8 @@ def discharge_source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     `excess_code` is the code that it has most too many of; null if that is no code at all.
     """
     records = read_table(spark, tables_dir, "discharges").select("source_name", *CODED_COLUMNS)
-    values = wide_to_long(read_integers(records, CODED_COLUMNS), ["source_name"], "column_name", "n")
+    typed = read_integers(records, CODED_COLUMNS)
+    values = wide_to_long(typed, ["source_name"], "column_name", "n")
     codes = values.withColumn("code", F.expr(f"if(n BETWEEN 0 AND {LAST_CODE}, n, {_NO_CODE})"))
     code = ["column_name", "code"]
     counts = checkpointed(summarize(codes, ["source_name", *code], uses="count(*)"))
@@ -94,6 +95,26 @@ def discharge_source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_reported_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show what share of each entity's and year's stays came only with a later year's source.
+
+    That is about how much the newest year's count will still grow. A source belongs to the year
+    in which most of its stays ended, whatever its name says.
+    """
+    group = ["entidad", "anio"]
+    stays = read_stays(spark, tables_dir)
+    counts = checkpointed(summarize(stays, ["source_name", *group], stays="count(*)"))
+    years = summarize(counts, ["source_name", "anio"], stays="sum(stays)")
+    sources = summarize(years, ["source_name"], source_year="max(struct(stays, anio)).anio")
+    totals = summarize(
+        counts.join(sources, "source_name"),
+        group,
+        stays="sum(stays)",
+        late_stays="sum(if(source_year > anio, stays, 0))",
+    )
+    return totals.withColumn("late_share", F.expr("late_stays / stays"))
+
+
 def hospital_reporting_gaps(
     spark: SparkSession, tables_dir: str, min_expected: int = 5
 ) -> DataFrame:
@@ -113,8 +134,9 @@ def hospital_reporting_gaps(
         f"sum(stays) {hospital} AS all_stays",
         f"months_between(max(month) {hospital}, min(month) {hospital}) + 1 AS all_months",
     )
+    silent_months = F.expr("int(months_between(last_month, first_month)) + 1")
     return (
-        months.withColumn("silent_months", F.expr("int(months_between(last_month, first_month)) + 1"))
+        months.withColumn("silent_months", silent_months)
         .withColumn("expected_stays", F.expr("silent_months * all_stays / all_months"))
         .where(f"silent_months > 0 AND expected_stays >= {min_expected}")
         .drop("all_stays", "all_months")

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build generates several hundred classes, and Spark keeps only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Coded records compress so well that Spark's smallest split, 4 MB, holds 200,000 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

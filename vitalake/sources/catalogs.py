@@ -127,6 +127,8 @@ def require_unique_codes(entries: DataFrame) -> None:
 
 def _entries(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     stored = spark.read.schema(_SCHEMAS[table]).parquet(table_path(tables_dir, table))
+    if table == _SHARED_TABLE:
+        stored = stored.where(f"catalogo NOT IN ({literals(_OWN_TABLES)})")
     return stored.selectExpr(*_ENTRY_COLUMNS[table])
 
 

@@ -1,14 +1,12 @@
 """Real folders of files, read into the shapes that the jobs take."""
 
 import re
-from collections.abc import Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.functions.codes import recode
 from vitalake.operators.lookup import join_side
 from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import stored
@@ -73,7 +71,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file of the folder that has any bytes: its `file_name`, `modified` time and `content`."""
+    """Each of the folder's non-empty files: its `file_name`, `modified` time and `content`."""
     files = spark.read.format("binaryFile").load(folder)
     return files.select(
         _original_name("_metadata.file_name").alias("file_name"),

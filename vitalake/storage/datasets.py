@@ -7,11 +7,14 @@ instead of repeating the cleaning, and is certain to agree with the first.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Writes rows as the dataset of the given name, and returns them as written.
 Publish = Callable[[DataFrame, str], DataFrame]
 
+_ROWS_PER_RUN = 100_000
+
 
 def publish_to(output_dir: str) -> Publish:
     """Publish each dataset as a Parquet folder of its name, in place of any earlier one."""
@@ -24,13 +27,19 @@ def replace_dataset(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, keep_others: bool = True) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, keep_others: bool = True, split_by: str | None = None
+) -> None:
     """Replace the partitions that have rows here, by default leaving all others untouched.
 
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    A small partition is gathered into one file. A large one is spread over many tasks, in runs of
+    `split_by`, a column that numbers its rows, and further by size if it must be.
     """
+    run = F.expr(f"{split_by} DIV {_ROWS_PER_RUN}" if split_by else "0")
     (
-        rows.hint("rebalance", column)
+        rows.withColumn("_run", run)
+        .hint("rebalance", column, "_run")
+        .drop("_run")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)

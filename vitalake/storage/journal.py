@@ -28,9 +28,8 @@ class Journal:
         """The jobs finished since the build was last started afresh, each with its run."""
         events = self._events()
         start = max((run for run, event in events if event == _STARTED), default=0)
-        return {
-            event: run for run, event in events if run >= start and event not in (_STARTED, _RESUMED)
-        }
+        jobs = ((run, event) for run, event in events if event not in (_STARTED, _RESUMED))
+        return {job: run for run, job in jobs if run >= start}
 
     def _events(self) -> list[tuple[int, str]]:
         markers = (name.partition(".") for name in list_names(self._spark, self._folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.domain import CIRCULATORY, STRATUM
+from vitalake.functions.sqltext import literal
 from vitalake.incremental.stays import PRECEDENCE, STAY, with_origin
 from vitalake.operators.lookup import prefilter, prune_scan
 from vitalake.operators.reshape import summarize
@@ -74,10 +75,16 @@ def _states(records: DataFrame, catalogs: Catalogs) -> DataFrame:
 
 
 def _logged_before(arrived: DataFrame, log: str, batch_id: int) -> DataFrame:
-    """What earlier batches logged about these sources or, if few arrived, these very stays."""
+    """At least what earlier batches logged about the stays that have arrived.
+
+    The log keeps the order of the files, so a filter on the batch's sources and on its range of
+    ids skips the row groups of all other parts of the history.
+    """
     logged = arrived.sparkSession.read.schema(arrived.schema).parquet(log)
-    earlier = prune_scan(logged.where(f"batch < {batch_id}").drop("batch"), "source_name", arrived)
-    return prefilter(earlier, arrived.select(*STAY))
+    lowest, highest = map(literal, arrived.selectExpr("min(id)", "max(id)").first())
+    earlier = logged.where(f"batch < {batch_id} AND id BETWEEN {lowest} AND {highest}")
+    of_sources = prune_scan(earlier.drop("batch"), "source_name", arrived)
+    return prefilter(of_sources, arrived.select(*STAY))
 
 
 def _moves(states: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ MIN_BATCHES = 3
 _MAX_ROWS_PER_FILE = 250_000
 _GLOB_SYNTAX = re.compile(r"[\\{}\[\],*?]")
 
+# An inbox is read only once, which doesn't repay the work of building dictionaries.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 class Feed(NamedTuple):
     """A folder of Parquet files with their schema and names."""
@@ -76,7 +79,8 @@ def _feed(spark: SparkSession, tables_dir: str, table: str, output_dir: str, is_
     files = sorted(unquote(uri.rpartition("/")[2]) for uri in rows.inputFiles())
     if is_new and len(files) < MIN_BATCHES:
         per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_FILE)
-        rows.to(schema).write.option("maxRecordsPerFile", per_file).parquet(inbox, "overwrite")
+        writer = rows.to(schema).write.options(maxRecordsPerFile=per_file, **_PLAIN_ENCODING)
+        writer.parquet(inbox, "overwrite")
     if exists(spark, inbox):
         parts = [name for name in list_names(spark, inbox) if name.endswith(".parquet")]
         return Feed(inbox, schema, parts)
