@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise, permutations, product
@@ -48,6 +49,15 @@ def test_a_lookup_adds_one_column_and_keeps_every_row(spark):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN int(id) END AS key"
+    rows = spark.range(4000).selectExpr(key, "id DIV 8 AS line")
+    side = spark.range(1000).selectExpr("nullif(id DIV 2, 0) AS key", "id AS entry")
+    salted = lookup.lookup_join(rows, side, ["key"], how)
+    assert_same_rows(salted.collect(), rows.join(side, "key", how).collect())
+
+
 @pytest.mark.parametrize("wanted", [0, 3, lookup.MAX_LISTED_VALUES + 1])
 def test_restricting_is_exact_however_many_values_are_wanted(spark, wanted):
     rows, values = (spark.range(size).selectExpr("string(id) AS key") for size in (2000, wanted))
@@ -81,7 +91,7 @@ def test_calendars_are_filled_with_zeros(spark):
     assert_same_rows(filled.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, as_if_large):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, as_if_large, capsys):
     chance = random.Random(3)
     edges = list(pairwise(chance.sample(range(600), 600)))
     edges += [(1999, leaf) for leaf in range(1000, 1400)]
@@ -97,6 +107,10 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, as_if_large)
     found = connected_components(spark.createDataFrame(edges, "a int, b int"))
     assert_same_rows(found.collect(), expected)
 
+    # A size estimate that grew with every step would soon stall the planning.
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
 
 def test_samples_have_the_exact_size_whatever_the_row_order(spark):
     sizes = [1, 49, 50, 51, 30_000]

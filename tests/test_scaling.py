@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from vitalake.definitions import sql_definitions
 from vitalake.jobs import JOBS
-from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING, join_side
+from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
 from vitalake.plans import discharges, from_files, mortality, population
 from vitalake.sources.bronze import KIND_RULES
 from vitalake.sources.tables import read_table
@@ -93,10 +93,10 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, explain, configure):
 
     def plan(width):
         side = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text")
-        return explain(spark.range(1000).join(join_side(side), "id"))
+        return explain(lookup_join(spark.range(1000), side, ["id"]))
 
-    assert "BroadcastHashJoin" in plan(10)
-    assert "BroadcastHashJoin" not in plan(2000)
+    assert "BroadcastHashJoin Inner" in plan(10)
+    assert "BroadcastHashJoin Inner" not in plan(2000)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)

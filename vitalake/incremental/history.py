@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.incremental.stays import CONTENT, PRECEDENCE, STAY, all_snapshots, identified
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import latest_per_key
 from vitalake.storage.datasets import publish_to
-from vitalake.storage.workspace import new_folder
+from vitalake.storage.workspace import checkpointed, new_folder
 
 HISTORY = "stay_history"
 
@@ -22,11 +22,9 @@ def stay_versions(records: DataFrame) -> DataFrame:
     snapshot = ["source_name", "snapshot_date"]
     following = "lead(snapshot_date) OVER (PARTITION BY source_name ORDER BY snapshot_date)"
     snapshots = records.select(*snapshot).distinct().selectExpr("*", f"{following} AS superseded")
-    winners = (
-        latest_per_key(identified(records), [*STAY, "snapshot_date"], PRECEDENCE)
-        .join(join_side(snapshots), snapshot)
-        .selectExpr(*STAY, "snapshot_date", "superseded", f"{CONTENT} AS content")
-    )
+    latest = latest_per_key(identified(records), [*STAY, "snapshot_date"], PRECEDENCE)
+    packed = latest.selectExpr(*STAY, "snapshot_date", f"{CONTENT} AS content")
+    winners = lookup_join(packed, checkpointed(snapshots), snapshot)
 
     stay = f"PARTITION BY {', '.join(STAY)} ORDER BY snapshot_date"
     in_context = winners.selectExpr(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.codes import first_that_applies
 from vitalake.incremental.stays import CONTENT, STAY, all_snapshots, identified
-from vitalake.operators.lookup import join_side, prune_scan
+from vitalake.operators.lookup import lookup_join, prune_scan
 from vitalake.operators.reshape import summarize
 from vitalake.sources.schemas import STAY_CONTENT
+from vitalake.storage.workspace import checkpointed
 
 _CHANGES = {
     "added": "before IS NULL",
@@ -24,14 +25,14 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
     """
     snapshot = ["source_name", "snapshot_date"]
     previous = "lag(snapshot_date) OVER (PARTITION BY source_name ORDER BY snapshot_date)"
-    comparisons = join_side(
+    comparisons = checkpointed(
         records.select(*snapshot)
         .distinct()
         .selectExpr("source_name", f"{previous} AS old_date", "snapshot_date AS new_date")
         .where("old_date IS NOT NULL")
         .withColumn("snapshot_date", F.explode(F.array("old_date", "new_date")))
     )
-    compared = prune_scan(records, "source_name", comparisons).join(comparisons, snapshot)
+    compared = lookup_join(prune_scan(records, "source_name", comparisons), comparisons, snapshot)
     winner = f"max(struct(first_load, line_no, {CONTENT} AS content))"
     paired = summarize(
         identified(compared),

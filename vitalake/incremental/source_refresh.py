@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.domain import STRATUM
-from vitalake.operators.lookup import broadcast_if_small, restrict_to
+from vitalake.operators.lookup import lookup_join, restrict_to
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import COUNTS, DETAIL, DETAIL_COLUMNS, clean_stays, label_stays
 from vitalake.sources.catalogs import Catalogs, load_catalogs
@@ -56,17 +56,16 @@ class DischargeSources:
         )
         if changes.isEmpty():
             return
-        chosen = broadcast_if_small(changes)
-        self._write(DETAIL, self._clean(reloads.join(chosen, _SNAPSHOT, "semi")))
+        self._write(DETAIL, self._clean(lookup_join(reloads, changes, _SNAPSHOT, "semi")))
         rewritten = restrict_to(self._stored(DETAIL), "source_name", changes)
         self._write(COUNTS, _count(rewritten))
-        unchanged = in_force.join(chosen, "source_name", "anti")
+        unchanged = in_force.join(changes, "source_name", "anti")
         self._ledger.commit({SOURCES: unchanged.unionByName(changes)})
 
     def read(self, dataset: str) -> DataFrame:
         """The rows in force of either dataset, with the `action` last taken on their source."""
         ledger = self._ledger.read(SOURCES).withColumnRenamed("snapshot_date", "in_force")
-        rows = self._stored(dataset).join(ledger, "source_name")
+        rows = lookup_join(self._stored(dataset), ledger, ["source_name"])
         return rows.where("action = 'kept' OR snapshot_date >= in_force").drop("in_force")
 
     def _clean(self, records: DataFrame) -> DataFrame:

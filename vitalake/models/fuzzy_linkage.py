@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.codes import first_that_applies
 from vitalake.functions.sqltext import literals
 from vitalake.models.linkage import PERSON, dated_certificates, fatal_stays, with_same_category
-from vitalake.operators.lookup import add_label, broadcast_if_small, join_side, row_bytes
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import latest_per_key, summarize
 from vitalake.storage.workspace import checkpointed, stored
 
@@ -110,7 +110,8 @@ def link_with_slips(
     shown = links.join(certificates, "certificate").selectExpr(
         "person", "egreso AS fecha_ocurr", "fecha_nacim", "munic AS mun_resid", "causa_def"
     )
-    judged = stays.join(join_side(best.join(shown, "person", "left")), "person", "left")
+    verdicts = checkpointed(best.join(shown, "person", "left"))
+    judged = lookup_join(stays, verdicts, ["person"], "left")
     return with_same_category(
         judged.withColumn("status", first_that_applies(_STATUS, "unlinked")).selectExpr(
             "source_name",
@@ -168,13 +169,11 @@ def _with_stand_ins(rows: DataFrame) -> DataFrame:
 def _with_shares(persons: DataFrame, certificates: DataFrame, certificate_count: int) -> DataFrame:
     """Add for each field the share of certificates with the person's value, as `<field>_share`."""
     tagged = ", ".join(f"'{field}', {value}" for field, value in _CHANCE_VALUES.items())
-    values = certificates.selectExpr(f"stack({len(_CHANCE_VALUES)}, {tagged}) AS (field, code)")
-    frequencies = checkpointed(summarize(values, values.columns, label="count(*)"))
-    # Each field is measured on its own: there may be too many municipalities to broadcast.
-    sizes = dict(frequencies.groupBy("field").agg(F.sum(row_bytes(frequencies))).collect())
+    values = certificates.selectExpr(f"stack({len(_CHANCE_VALUES)}, {tagged}) AS (field, value)")
+    frequencies = checkpointed(summarize(values, values.columns, seen="count(*)"))
     for field, value in _CHANCE_VALUES.items():
-        counts = broadcast_if_small(frequencies.where(f"field = '{field}'"), sizes.get(field, 0))
-        persons = add_label(persons.withColumn("value", F.expr(value)), counts, "value", "seen")
+        counts = frequencies.where(f"field = '{field}'").drop("field")
+        persons = lookup_join(persons.withColumn("value", F.expr(value)), counts, ["value"], "left")
         share = f"(coalesce(seen, 0) + 1) / {certificate_count + 1} AS {field}_share"
         persons = persons.selectExpr("* EXCEPT (value, seen)", share)
     return persons

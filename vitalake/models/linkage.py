@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.domain import ANY_CAUSE, DIED_IN_HOSPITAL
 from vitalake.functions.codes import cause_category, first_that_applies
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import label_stays, read_stays
 from vitalake.plans.mortality import read_deaths
 from vitalake.sources.catalogs import load_catalogs
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import checkpointed, stored
 
 # What both records tell about the person, under the names that stays use.
 PERSON = ["egreso", "munic", "entidad", "edad", "sexo"]
@@ -52,7 +52,7 @@ def death_discharge_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
         dated_certificates(spark, tables_dir), PERSON, candidates="count(*)", cause="min(causa_def)"
     )
     shared = summarize(stays, PERSON, rivals="count(*)").join(certificates, PERSON)
-    judged = stays.join(join_side(shared), PERSON, "left").withColumn(
+    judged = lookup_join(stays, checkpointed(shared), PERSON, "left").withColumn(
         "status", first_that_applies(_EXACT_STATUS, "ambiguous")
     )
     links = judged.selectExpr(

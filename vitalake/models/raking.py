@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.sqltext import identifier
-from vitalake.operators.lookup import broadcast_if_small, measure_bytes
+from vitalake.operators.lookup import lookup_join, measure_bytes
 from vitalake.operators.reshape import summarize, wide_to_long
 from vitalake.plans.population import COLUMN_OF_BAND, GROUP, residents
 from vitalake.sources.schemas import POPULATION_BAND_COLUMNS as BANDS
@@ -40,7 +40,7 @@ def rake(population: DataFrame, iterations: int = 10) -> DataFrame:
     for _ in range(iterations - 1):
         groups = checkpointed(summarize(fitted, GROUP, factors=f"array({factors})"))
         size = size or measure_bytes(groups)
-        fitted = _scaled(rows.join(broadcast_if_small(groups, size), list(GROUP)))
+        fitted = _scaled(lookup_join(rows, groups, GROUP, measured_bytes=size))
 
     cells = (
         f"{column} * factors[{index}] * scale AS {identifier(band)}"

@@ -12,9 +12,9 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import checkpointed
+from vitalake.storage.workspace import checkpointed, stored
 
 _BATCHES_AT_ONCE = 100
 
@@ -32,18 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return join_side(summarize(links, ["node"], least="min(root)"))
+    return checkpointed(summarize(links, ["node"], least="min(root)"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of it and its neighbours."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = lookup_join(links, onward, ["root"], "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    joined = links.join(_least_roots(links), "node")
+    joined = lookup_join(links, _least_roots(links), ["node"])
     return joined.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
@@ -54,7 +55,12 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _flattened(links: DataFrame) -> DataFrame:
-    return checkpointed(links.distinct().mapInArrow(_flatten_batches, links.schema))
+    """The links with shortcuts taken within each task, as a stored table.
+
+    A checkpoint would keep Spark's estimate of their size. Every step multiplies that estimate by
+    itself, and after a few the number has so many digits that planning stalls.
+    """
+    return stored(links.distinct().mapInArrow(_flatten_batches, links.schema), "links")
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Joins from a large table to a side that has one row per key, and the size checks behind them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -14,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Up to this many values are written into a filter; more are joined.
 MAX_LISTED_VALUES = 1000
 
+# A shuffled lookup cuts up any key that has more than one in this many of all rows.
+_HOT_ONE_IN = 10_000
+
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -61,13 +66,34 @@ def broadcast_if_small(side: DataFrame, measured_bytes: int | None = None) -> Da
     return F.broadcast(side) if fits_broadcast(side, measured_bytes) else side
 
 
-def join_side(side: DataFrame) -> DataFrame:
-    """Compute and measure a join side that grows with the data, and broadcast it only if small.
+def lookup_join(
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    measured_bytes: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a stored `side` of any size with few rows per key.
 
-    A side that is too large is shuffled. Having been computed beforehand, it then reaches the
-    join as a plain shuffle, which adaptive execution needs in order to split hot keys.
+    The side is broadcast if it `fits_broadcast`. Otherwise the keys of `rows` are counted, and each
+    frequent one is dealt out over several tasks that all get a copy of its side rows. Rows that
+    are equal in every column stay together, so number them or count them beforehand.
     """
-    return broadcast_if_small(checkpointed(side))
+    if fits_broadcast(side, measured_bytes):
+        return rows.join(F.broadcast(side), list(keys), how)
+
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    hot = _hot_keys(rows.select(key_hash.alias("_key")))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("_key", key_hash).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*map(identifier, rows.columns)), pieces))
+    copied = salted(side, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -93,10 +119,22 @@ def restrict_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Like `prune_scan`, but exactly those rows: a long list of values is joined."""
     is_listed = _listed_filter(column, wanted)
     if is_listed is None:
-        return rows.join(join_side(wanted.select(column).distinct()), column, "semi")
+        return lookup_join(rows, checkpointed(wanted.select(column).distinct()), [column], "semi")
     return rows.where(is_listed)
 
 
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """The frequent `_key` hashes, with the `_pieces` to cut each into, marked for broadcast.
+
+    There can't be more than `_HOT_ONE_IN` of them. Adaptive execution alone wouldn't do: it looks
+    at compressed sizes, in which a great many copies of one record seem few.
+    """
+    counts = checkpointed(hashes.groupBy("_key").count())
+    per_piece = (counts.agg(F.sum("count")).first()[0] or 0) // _HOT_ONE_IN + 1
+    hot = counts.where(f"count > {per_piece}")
+    return F.broadcast(hot.selectExpr("_key", f"ceil(count / {per_piece}) AS _pieces"))
+
+
 def _listed_filter(column: str, wanted: DataFrame) -> str | None:
     values = [row[0] for row in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
     if len(values) > MAX_LISTED_VALUES:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
+from vitalake.storage.workspace import checkpointed
 
 _SLICES = 1024
 
@@ -46,7 +47,7 @@ def stratified_sample(
     )
     rank = f"row_number() OVER (PARTITION BY _slice, {group} ORDER BY _draw, {row_key})"
     return (
-        sliced.join(join_side(ends), list(strata))
+        lookup_join(sliced, checkpointed(ends), strata)
         .where("_slice <= _last_slice")
         .withColumn("_rank", F.expr(rank))
         .where("_slice < _last_slice OR _rank <= _from_last_slice")

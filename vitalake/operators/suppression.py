@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.sqltext import literals
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize, union_by_name
 from vitalake.storage.workspace import checkpointed
 
@@ -45,13 +45,13 @@ def protected_rollup(
     path = f"array({', '.join(f'string({level})' for level in levels)})"
     rows = checkpointed(totals.withColumn("_parent", F.expr(f"slice({path}, 1, depth - 1)")))
 
-    judged = rows.join(join_side(_family_limits(rows, threshold)), "_parent").withColumn(
-        "suppressed", F.expr("_total <= _hidden_up_to")
-    )
+    limited = lookup_join(rows, checkpointed(_family_limits(rows, threshold)), ["_parent"])
+    judged = checkpointed(limited.withColumn("suppressed", F.expr("_total <= _hidden_up_to")))
     covers = judged.where(f"suppressed AND _total >= {threshold}")
-    covers = join_side(covers.selectExpr(f"slice({path}, 1, depth) AS _cover"))
     for depth in range(2, len(levels)):
-        judged = judged.join(covers, F.expr(f"slice(_parent, 1, {depth}) = _cover"), "anti")
+        hidden = covers.where(f"depth = {depth}").selectExpr(f"slice({path}, 1, depth) AS _above")
+        below = judged.withColumn("_above", F.slice("_parent", 1, depth))
+        judged = lookup_join(below, hidden, ["_above"], "anti")
     return judged.selectExpr(
         *levels, "depth", f"if(suppressed, NULL, _total) AS {count}", "suppressed"
     )

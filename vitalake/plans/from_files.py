@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from vitalake.domain import CIRCULATORY
 from vitalake.functions.codes import first_that_applies
 from vitalake.functions.sqltext import literals
-from vitalake.operators.lookup import broadcast_if_small, prune_scan
+from vitalake.operators.lookup import prune_scan
 from vitalake.operators.reshape import union_by_name
 from vitalake.plans import discharges, mortality, population
 from vitalake.plans.landing import BRONZE, land_downloads
@@ -74,11 +74,11 @@ def choose_files(
 
 
 def usable_layouts(files: DataFrame, kind: str) -> DataFrame:
-    """Those of the chosen `files` of one kind that can be read, ready to join to their lines.
+    """Those of the chosen `files` of one kind that can be read.
 
     Only hospital files vary in their separator; the others are always read as comma-separated.
     """
-    usable = broadcast_if_small(files.where(f"kind = '{kind}' AND status = 'ok'"))
+    usable = files.where(f"kind = '{kind}' AND status = 'ok'")
     return usable if kind == DISCHARGES else with_separator(usable, ",")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from vitalake.functions.codes import first_that_applies
 from vitalake.functions.delimited import count_fields, has_open_quote
 from vitalake.operators.columns import with_columns_once
-from vitalake.operators.lookup import join_side
 from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import REQUIRED_COLUMNS
 from vitalake.sources.archives import list_members
@@ -20,7 +19,7 @@ from vitalake.sources.bronze import (
 )
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import publish_to
-from vitalake.storage.workspace import new_folder
+from vitalake.storage.workspace import checkpointed, new_folder
 
 MALFORMED_LINES = "malformed_lines"
 
@@ -69,7 +68,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .drop("header", "columns", "status")
     )
     measured = with_columns_once(
-        body_lines(data_lines, join_side(layouts)),
+        body_lines(data_lines, checkpointed(layouts)),
         {
             "found_fields": count_fields("text", "separator"),
             "has_open_quote": has_open_quote("text"),

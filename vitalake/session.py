@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 # No result depends on these settings; the jobs run in any session.
 DEFAULT_SETTINGS = {
-    # Split a join's hot keys even where that costs the following step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build generates several hundred classes, and Spark keeps only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Coded records compress so well that Spark's smallest split, 4 MB, holds 200,000 of them.

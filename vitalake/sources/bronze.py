@@ -23,6 +23,7 @@ from vitalake.functions.delimited import (
 from vitalake.functions.numbers import read_integer
 from vitalake.functions.sqltext import identifier, literals
 from vitalake.operators.columns import select_once, with_columns_once
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
 
 DISCHARGES = "discharges"
@@ -114,12 +115,12 @@ def missing_columns(required: Sequence[str]) -> Column:
 
 
 def body_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The lines after the header of the files in `layouts`, with the layout and decoded `text`.
+    """The lines after the header of the files in the stored `layouts`, with their decoded `text`.
 
-    Among lines that have no number, the header is recognised by its bytes. Pass layouts that went
-    through `broadcast_if_small`: the lines then stay where they are.
+    Among lines that have no number, the header is recognised by its bytes.
     """
-    body = lines.join(layouts, "file_name").where("line_no > header_line OR raw_line != raw_header")
+    described = lookup_join(lines, layouts, ["file_name"])
+    body = described.where("line_no > header_line OR raw_line != raw_header")
     return with_columns_once(body, {"text": decode_text("raw_line", "encoding")})
 
 
@@ -133,7 +134,7 @@ def read_records(
     """
     wanted = literals(name.upper() for name in schema.names)
     positions = f"transform(array({wanted}), name -> int(array_position(columns, name)) - 1)"
-    located = layouts.withColumn("positions", F.expr(positions))
+    located = layouts.withColumn("positions", F.expr(positions)).drop("header", "columns")
     filled = body_lines(lines, located).where("text != ''")
     split = with_columns_once(filled, {"fields": split_fields("text", "separator")})
 

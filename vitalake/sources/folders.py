@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.operators.lookup import join_side
+from vitalake.operators.lookup import broadcast_if_small
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import checkpointed, stored
 
 # What would lead out of the folder, hide a file from Spark, or trip up Hadoop paths.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
@@ -62,7 +62,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
     scanned = stored(scan.drop("line_no").withColumn("serial", serial), "bronze-lines")
     blocks = summarize(scanned, ["file_name", "block"], lines="count(*)", last="max(serial)")
     shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift"
-    shifts = join_side(blocks.selectExpr("file_name", "block", shift))
+    shifts = broadcast_if_small(checkpointed(blocks.selectExpr("file_name", "block", shift)))
     lines = scanned.join(shifts, ["file_name", "block"])
     empty = scanned_files(scan).join(shifts, "file_name", "anti")
     return lines.selectExpr("file_name", "serial + shift AS line_no", "raw_line").union(
