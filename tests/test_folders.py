@@ -128,6 +128,13 @@ def test_a_build_without_a_catalog_names_it(spark, tmp_path):
         main(["build", "--bronze", only_one, "--catalogs", only_one, "--output", str(tmp_path)])
 
 
+def test_a_build_without_a_job_s_files_writes_nothing(spark, catalogs, tmp_path):
+    bronze = write_files(tmp_path / "bronze", {"poblacion_a.csv": b"A", "notas.txt": b"B"})
+    with pytest.raises(FileNotFoundError, match="these jobs: discharges, mortality"):
+        from_files.build_from_folder(spark, bronze, catalogs, str(tmp_path / "silver"))
+    assert not (tmp_path / "silver").exists()
+
+
 def test_an_option_that_the_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="doesn't take top .options: places"):
         main(["run", "leading_causes", "--tables", "anywhere", "--option", "top=3"])

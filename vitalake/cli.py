@@ -44,7 +44,8 @@ def build(arguments: argparse.Namespace) -> None:
     """Publish the six clean datasets from raw files, and show their control totals."""
     spark = _session(arguments)
     catalogs = load_catalog_folder(spark, arguments.catalogs, arguments.output)
-    built = build_from_folder(spark, arguments.bronze, catalogs, arguments.output, arguments.resume)
+    options = {"resume": arguments.resume, "allow_missing": arguments.allow_missing}
+    built = build_from_folder(spark, arguments.bronze, catalogs, arguments.output, **options)
     control_totals(built).orderBy("dataset", "anio").show(_REPORT_ROWS, truncate=False)
 
 
@@ -99,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     add("land", land, "downloads", "output")
     builder = add("build", build, "bronze", "catalogs", "output")
     builder.add_argument("--resume", action="store_true", help="keep jobs that finished before")
+    builder.add_argument(
+        "--allow-missing", action="store_true", help="let a job without files write empty datasets"
+    )
     add("import", import_tables, "bronze", "catalogs", "tables")
     runner = add("run", run, "tables")
     runner.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `vitalake list`")

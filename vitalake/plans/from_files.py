@@ -95,17 +95,28 @@ def job_records(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
 
 
 def build_from_folder(
-    spark: SparkSession, bronze_dir: str, catalogs: Catalogs, output_dir: str, resume: bool = False
+    spark: SparkSession,
+    bronze_dir: str,
+    catalogs: Catalogs,
+    output_dir: str,
+    *,
+    resume: bool = False,
+    allow_missing: bool = False,
 ) -> dict[str, Written]:
     """Write all six datasets from a folder of bronze files; see `build_silver`.
 
     The newest files are read where they lie, once for their layouts and once for their records.
+    If a job has no file at all no dataset is written, unless `allow_missing` accepts that its
+    own become empty.
     """
     scan = scan_lines(spark, bronze_dir)
     listed = with_snapshots(scanned_files(scan))
     newest = checkpointed(listed.where(f"is_newest AND kind != '{OTHER}'"))
-    for kind in JOBS.keys() - {row.kind for row in newest.select("kind").distinct().collect()}:
-        logger.warning("%s has no %s file, so those datasets will be empty", bronze_dir, kind)
+    if missing := JOBS.keys() - {row.kind for row in newest.select("kind").distinct().collect()}:
+        problem = f"{bronze_dir} has no file for these jobs: {', '.join(sorted(missing))}"
+        if not allow_missing:
+            raise FileNotFoundError(problem)
+        logger.warning(problem)
 
     lines = prune_scan(scan, "file_name", newest)
     files = choose_files(headers_first(lines, newest), list(JOBS), publish_to(output_dir))
@@ -170,7 +181,8 @@ def downloads_to_silver(
     output_dir = output_dir or new_folder(spark, "lake")
     catalogs = load_catalogs(spark, tables_dir)
     land_downloads(read_table(spark, tables_dir, "downloads"), output_dir)
-    built = build_from_folder(spark, f"{output_dir}/{BRONZE}", catalogs, f"{output_dir}/{SILVER}")
+    bronze_dir, silver_dir = f"{output_dir}/{BRONZE}", f"{output_dir}/{SILVER}"
+    built = build_from_folder(spark, bronze_dir, catalogs, silver_dir, allow_missing=True)
     return union_by_name(
         rows.selectExpr(
             f"'{name}' AS dataset",

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 # Writes rows as the dataset of the given name, and returns them as written.
 Publish = Callable[[DataFrame, str], DataFrame]
 
+# A large partition is dealt out in runs of this many rows, to this many tasks in turn.
 _ROWS_PER_RUN = 100_000
+_TASKS_PER_PARTITION = 16
 
 
 def publish_to(output_dir: str) -> Publish:
@@ -32,14 +34,14 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions that have rows here, by default leaving all others untouched.
 
-    A small partition is gathered into one file. A large one is spread over many tasks, in runs of
-    `split_by`, a column that numbers its rows, and further by size if it must be.
+    A small partition is gathered into one file. A large one is dealt out by `split_by`, a column
+    that numbers its rows, and rebalancing splits any share that is still too large.
     """
-    run = F.expr(f"{split_by} DIV {_ROWS_PER_RUN}" if split_by else "0")
+    share = f"{split_by} DIV {_ROWS_PER_RUN} % {_TASKS_PER_PARTITION}" if split_by else "0"
     (
-        rows.withColumn("_run", run)
-        .hint("rebalance", column, "_run")
-        .drop("_run")
+        rows.withColumn("_share", F.expr(share))
+        .hint("rebalance", column, "_share")
+        .drop("_share")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
