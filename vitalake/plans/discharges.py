@@ -86,6 +86,7 @@ DISCARD_RULES = {
 }
 
 _DETAIL_ORDER = ("anio", "nombre_entidad", "mes_estadistico")
+_MIN_RANGES = 8
 _UNCODED = ("id", "anio", "ingre", "egreso", "dias_esta", "edad", "rango_edad")
 _OPTIONAL_INTEGERS = (
     "id",
@@ -176,8 +177,11 @@ def write_discharge_detail(
         # A row's place in its stored file lets the ranges cut through a crowded month, even one of
         # identical rows. Unlike a random number it is the same when a lost task is run again.
         placed = stays.selectExpr("*", "_metadata.row_index AS _place")
-        ordered = label_stays(placed, catalogs, before_sort).orderBy(*_DETAIL_ORDER, "_place")
-        labelled = label_stays(ordered, catalogs, after_sort)
+        order = [*_DETAIL_ORDER, "_place"]
+        # Without a fixed number of ranges Spark would merge those that compress well again.
+        ranges = max(stays.rdd.getNumPartitions(), _MIN_RANGES)
+        ranged = label_stays(placed, catalogs, before_sort).repartitionByRange(ranges, *order)
+        labelled = label_stays(ranged.sortWithinPartitions(*order), catalogs, after_sort)
         return publish(labelled.select(*origin, *DETAIL_COLUMNS), DETAIL)
 
 
