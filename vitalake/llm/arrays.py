@@ -56,6 +56,16 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def count_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each list's sorted distinct values, how often each occurs in it, and the new bounds."""
     values = values.copy()
@@ -111,6 +121,41 @@ def map_batches(
     return rows.mapInArrow(run, spark_schema)
 
 
+class Tally:
+    """Counts 64-bit keys in bounded memory. Counts come in parts, which the caller must add up."""
+
+    _PENDING_KEYS = 1 << 21
+    _DISTINCT_KEYS = 1 << 20
+
+    def __init__(self):
+        self._pending: list[np.ndarray] = []
+        self._keys = self._counts = np.empty(0, np.int64)
+
+    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Count the keys, and yield a part if too many different ones have come together."""
+        self._pending.append(keys)
+        if sum(map(len, self._pending)) >= self._PENDING_KEYS:
+            self._merge()
+            if len(self._keys) >= self._DISTINCT_KEYS:
+                yield from self.close()
+
+    def close(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the distinct keys and counts that haven't been yielded yet."""
+        self._merge()
+        yield self._keys, self._counts
+        self._keys = self._counts = np.empty(0, np.int64)
+
+    def _merge(self) -> None:
+        fresh = np.sort(np.concatenate([self._keys[:0], *self._pending]))
+        self._pending = []
+        runs = run_bounds(fresh)
+        keys = np.append(self._keys, fresh[runs[:-1]])
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], np.append(self._counts, np.diff(runs))[order]
+        starts = run_bounds(keys)[:-1]
+        self._keys, self._counts = keys[starts], np.add.reduceat(counts, starts)
+
+
 class KeyTable:
     """Finds many 64-bit keys at once among fixed distinct ones, by open addressing."""
 

@@ -1,15 +1,38 @@
 """The corpus operators with their production settings, as reports on a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm.decontamination import find_contamination
 from vitalake.llm.exact_dedup import exact_duplicates
+from vitalake.llm.jaccard_join import jaccard_classes
+from vitalake.llm.language_model import score_texts
 from vitalake.llm.license_templates import BASE_NAMES, TEMPLATES
 from vitalake.llm.licenses import scan_licenses
 from vitalake.llm.mixing import mix_sources, weights_in_turn
+from vitalake.llm.paragraph_dedup import remove_repeats
+from vitalake.llm.quality import score_quality, train_quality
+from vitalake.llm.suffix_dedup import remove_repeated_strings
+from vitalake.llm.toxicity import score_toxicity
 from vitalake.sources.tables import read_table
 
+# A classifier predicts label 1 from this score on.
+THRESHOLD = 0.3
+
+# The documents that each model doesn't learn from, as a divisor of the id's CRC and a remainder.
+_TOXICITY_FOLD, _QUALITY_FOLD, _LANGUAGE_FOLD = (4, 2), (5, 0), (7, 2)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a row is in this one of so many folds; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def standard_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity as learnt from three quarters of the labels."""
+    training = labels.where(~held_out(*_TOXICITY_FOLD)).selectExpr("doc_id", "toxic AS label")
+    return score_toxicity(docs, training)
+
 
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Sources weigh 5, 2 and 1 in turn and share 150% of all words, in at most two copies."""
@@ -58,3 +81,62 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it apart from white space."""
     return exact_duplicates(read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return jaccard_classes(read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def paragraph_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text without the paragraphs and long passages that an earlier document has."""
+    return remove_repeats(read_table(spark, tables_dir, "documents")).selectExpr(
+        "doc_id",
+        "removed_bytes > 0 AS has_repeats",
+        "n_bytes",
+        "removed_bytes",
+        "removed_paragraphs",
+        "removed_passages",
+        "text",
+    )
+
+
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings of earlier documents are removed."""
+    return remove_repeated_strings(read_table(spark, tables_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(starts)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, with the labelled example that is nearest to it."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return standard_toxicity(docs, labels).select(
+        *_predictions(_TOXICITY_FOLD),
+        F.expr("get(evidence, 0).doc_id AS nearest_example"),
+        F.expr("coalesce(get(evidence, 0).similarity, 0D) AS nearest_similarity"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, as learnt from four fifths of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    training = labels.where(~held_out(*_QUALITY_FOLD)).selectExpr("doc_id", "quality AS label")
+    return score_quality(docs, train_quality(docs, training)).select(*_predictions(_QUALITY_FOLD))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under models of six sevenths of the documents."""
+    unseen = held_out(*_LANGUAGE_FOLD)
+    scores = score_texts(read_table(spark, tables_dir, "documents"), ~unseen)
+    measures = scores.drop("doc_id", "text_hash").columns
+    return scores.select("doc_id", unseen.alias("held_out"), *measures)
+
+
+def _predictions(fold: tuple[int, int]) -> list[Column | str]:
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return ["doc_id", held_out(*fold).alias("held_out"), "score", predicted.alias("predicted")]
