@@ -2,12 +2,14 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import SNAPSHOT, arrow_table, death, download, frame, projection, stay
+from vitalake.definitions import sql_definitions
 from vitalake.plans.discharges import DETAIL
 from vitalake.plans.landing import BRONZE, REJECTS
 from vitalake.sources.schemas import STREAMED_TABLES
@@ -99,8 +101,9 @@ def test_corrections_move_stays_between_groups(stream, catalogs):
     assert by_entity() == {2: 2, 3: 1}
 
 
-def test_a_late_certificate_revises_its_month(spark, stream):
-    people = deaths.yearly_people(frame(spark, "population", [projection(pob_total=50_000)]))
+def test_a_late_certificate_revises_its_month(spark, stream, tmp_path):
+    population = frame(spark, "population", [projection(pob_total=50_000)])
+    people = deaths.yearly_people(population, str(tmp_path))
     rates = stream(partial(deaths.start_monthly_death_rates, people=people), "deaths")
     rates.deliver(deaths=[death(), death(anio_ocur=2024, anio_regis=9999)])
     rates.deliver(deaths=[death(anio_regis=2025)])
@@ -139,3 +142,43 @@ def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path
     assert admissions_after(range(4)) == 4
     assert admissions_after([4]) == 5
     assert not (output / "inbox").exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "first_files"),
+    [
+        (discharges.stream_discharge_detail, "discharges", 1),
+        (discharges.stream_discharge_detail, "discharges", 2),
+        (discharges.stream_discharge_detail, "discharges", 3),
+        (discharges.stream_weekly_admissions, "discharges", 2),
+        (corrections.stream_current_discharge_counts, "discharge_reloads", 1),
+        (deaths.stream_monthly_death_rates, "deaths", 2),
+        (downloads.stream_archive_landing, "downloads", 1),
+    ],
+)
+def test_a_table_that_began_with_few_files_may_grow_too(spark, tables, tmp_path, job, table, first_files):
+    rows = {
+        "deaths": [death(mes_ocurr=1 + n % 2) for n in range(4)],
+        "downloads": [download(n, b"%d" % n, f"s{n % 3}", "a.csv", n) for n in range(4)],
+    }.get(table, [stay(id=str(n % 3), line_no=n, entidad=str(n + 1)) for n in range(4)])
+    folder = Path(tables()) / f"{table}.parquet"
+    folder.unlink()
+    folder.mkdir()
+    for numbers in (range(first_files), range(first_files, len(rows))):
+        for number in numbers:
+            pq.write_table(arrow_table(table, [rows[number]]), folder / f"part {number}.parquet")
+        result = job(spark, str(folder.parent), str(tmp_path))
+    assert_matches_sql(result, tables(**{table: rows}), sql_definitions()[job.__name__])
+
+
+def test_a_batch_of_corrections_touches_only_its_own_stays(spark, catalogs, tmp_path):
+    inboxes = [tmp_path / "discharges", tmp_path / "reloads"]
+    for inbox in inboxes:
+        inbox.mkdir()
+    for batch in range(4):
+        rows = [stay(source_name=f"{batch}-{n % 10}", id=str(n)) for n in range(200)]
+        pq.write_table(arrow_table("discharges", rows), inboxes[0] / f"{batch}.parquet")
+    streams = (read_inbox(spark, str(inbox), STREAMED_TABLES["discharges"], 1) for inbox in inboxes)
+    query = corrections.start_current_counts(*streams, catalogs, str(tmp_path / "output"))
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [10] * 4

@@ -37,15 +37,18 @@ REPORT_SCHEMA = (
     "member string, content_bytes bigint, content_sha256 string"
 )
 
+# What decides between two downloads of one file name, and so of one day: the time, then the id.
+_CLAIM = "concat_ws('_', date_format(fetched_at, 'HHmmssSSSSSS'), download_id)"
+
 
 @contextmanager
 def landing(
-    downloads: DataFrame, bronze_dir: str, landed_before: DataFrame | None = None
+    downloads: DataFrame, bronze_dir: str, claims_dir: str | None = None
 ) -> Iterator[DataFrame]:
     """Stage the downloads and yield their report. Write it in the block: that lands the files.
 
-    Of the usable downloads with one file name the one fetched last is 'landed', unless a row of
-    `landed_before`, taken from earlier reports, beats it. The others are 'replaced'. Unusable
+    Of the usable downloads with one file name the one fetched last is 'landed', unless a later fetch
+    has claimed the name in `claims_dir` during an earlier call. The others are 'replaced'. Unusable
     downloads are 'empty', 'corrupt' or 'no_member'.
     """
     require_columns(downloads, DOWNLOADS.names, "downloads")
@@ -61,18 +64,17 @@ def landing(
         stage = partial(_stage, *_open_folder(spark, staging))
         staged = checkpointed(flat_map_rows(named, stage, f"{REPORT_SCHEMA}, staged_path string"))
 
-        rivals = staged.where("staged_path IS NOT NULL")
-        if landed_before is not None:
-            rivals = rivals.unionByName(landed_before, allowMissingColumns=True)
-        winners = last_fetched(rivals).where("staged_path IS NOT NULL")
+        usable = staged.where("staged_path IS NOT NULL")
+        winners = last_fetched(usable).selectExpr("staged_path", "file_name", f"{_CLAIM} AS claim")
         # On an object store a rename is a copy, so as many tasks move the files as wrote them.
         tasks = max(staged.rdd.getNumPartitions(), 1)
-        moves = winners.select("staged_path", "file_name").repartition(tasks, "file_name")
-        promote = partial(_promote, *_open_folder(spark, bronze_dir))
+        claims = claims_dir and _open_folder(spark, claims_dir)
+        promote = partial(_promote, *_open_folder(spark, bronze_dir), claims=claims)
+        moves = winners.repartition(tasks, "file_name")
         moved = flat_map_rows(moves, promote, "staged_path string, outcome string")
 
-        usable = staged.where("staged_path IS NOT NULL").join(moved, "staged_path", "left")
-        settled = usable.withColumn("status", F.expr("coalesce(outcome, 'replaced')"))
+        judged = usable.join(moved, "staged_path", "left")
+        settled = judged.withColumn("status", F.expr("coalesce(outcome, 'replaced')"))
         rejected = staged.where("staged_path IS NULL")
         yield rejected.unionByName(settled.drop("outcome")).drop("staged_path")
 
@@ -128,10 +130,26 @@ def _stage(
         yield row | content | {"staged_path": path}
 
 
+def _wins_claim(file_system: fs.FileSystem, folder: str, file_name: str, claim: str) -> bool:
+    """Note a claim to a file name as an empty file, and tell whether there is no stronger one."""
+    claims = f"{folder}/{name_on_disk(file_name)}"
+    file_system.create_dir(claims)
+    file_system.open_output_stream(f"{claims}/{claim}").close()
+    known = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(claims)))
+    return claim == max(known, key=lambda name: [int(part) for part in name.split("_")])
+
+
 def _promote(
-    file_system: fs.FileSystem, folder: str, staged_path: str, file_name: str
+    file_system: fs.FileSystem,
+    folder: str,
+    staged_path: str,
+    file_name: str,
+    claim: str = "",
+    claims: tuple[fs.FileSystem, str] | None = None,
 ) -> Iterator[dict]:
-    """Rename one staged file into place, unless an earlier attempt of this task did."""
+    """Rename one staged file into place, unless it is outdated or an earlier attempt did so."""
+    if claims and not _wins_claim(*claims, file_name, claim):
+        return
     target = f"{folder}/{name_on_disk(file_name)}"
     try:
         file_system.move(staged_path, target)

@@ -1,34 +1,42 @@
 """Discharge counts that follow corrections, which may move a stay from one group to another.
 
-A streaming aggregate can only add, and a correction must also subtract. So every batch logs the
-precedence and group of its records, compares each stay with what earlier batches logged, and moves
-the counts accordingly. Committing the counts under the batch's number makes it count, once.
+A streaming aggregate can only add, and a correction must also subtract. So the precedence and group
+of each stay's current record are kept as keyed state, on disk, for blocks of neighbouring ids. A
+batch reads only the blocks that it touches, and moves the counts by what changes there. Committing
+the counts under the batch's number makes it count, once.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitalake.domain import CIRCULATORY, STRATUM
-from vitalake.functions.sqltext import literal
+from vitalake.domain import CIRCULATORY, MEN, STRATUM, UNKNOWN_SEX, WOMEN
+from vitalake.functions.ages import AGE_BANDS
+from vitalake.functions.sqltext import literals
 from vitalake.incremental.stays import PRECEDENCE, STAY, with_origin
-from vitalake.operators.lookup import prefilter, prune_scan
-from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import label_stays, type_stays
 from vitalake.sources.catalogs import Catalogs, load_catalogs
-from vitalake.storage.datasets import replace_dataset
 from vitalake.storage.versions import VersionedTables
 from vitalake.storage.workspace import new_folder
 from vitalake.streaming.replay import replay
-from vitalake.streaming.runtime import start
+from vitalake.streaming.runtime import start, state_on_disk
 from vitalake.streaming.totals import RunningTotals
 
 CURRENT_COUNTS = "current_discharge_counts"
-STAY_LOG = "stay_log"
 
-_STATE = f"struct({', '.join(PRECEDENCE)}, stratum)"
+_IDS_PER_BLOCK = 2048
+
+# The state is a matrix of integers with these columns. Labels are held as their places in these
+# lists, from 1, and a stay that isn't counted has the entity 0.
+_STATE = ["id", *PRECEDENCE, *STRATUM]
+_SEXES = f"array({literals([MEN, WOMEN, UNKNOWN_SEX])})"
+_BANDS = f"array({literals(AGE_BANDS)})"
+_STEPS = "entidad int, anio int, sexo int, rango_edad int, total_egresos long"
 
 
 def start_current_counts(
@@ -40,20 +48,24 @@ def start_current_counts(
 ) -> StreamingQuery:
     """Keep the counts of circulatory stays current, counting each by its latest record."""
     counts = RunningTotals(records.sparkSession, output_dir, CURRENT_COUNTS, STRATUM)
-    log = f"{output_dir}/{STAY_LOG}"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if counts.includes(batch_id):
-            return
-        arrived = replace_dataset(batch, f"{log}/batch={batch_id}")
-        states = arrived.withColumn("is_earlier", F.lit(False))
-        if batch_id > 0:
-            earlier = _logged_before(arrived, log, batch_id)
-            states = states.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-        counts.add(_moves(states), batch_id)
-
     both = with_origin(records, first_load=True).unionByName(with_origin(reloads, first_load=False))
-    return start(_states(both, catalogs).writeStream.foreachBatch(apply), output_dir, interval)
+    states = _states(both, catalogs)
+    steps = (
+        states.mapInPandas(_without_superseded, states.schema)
+        .groupBy("source_name", "block")
+        .applyInPandasWithState(_move, _STEPS, "stays binary", "update", GroupStateTimeout.NoTimeout)
+        .where("entidad > 0")
+        .selectExpr(
+            "entidad",
+            "anio",
+            f"get({_SEXES}, sexo - 1) AS sexo",
+            f"get({_BANDS}, rango_edad - 1) AS rango_edad",
+            "total_egresos",
+        )
+    )
+    writer = steps.writeStream.outputMode("update").foreachBatch(counts.add)
+    with state_on_disk(records.sparkSession):
+        return start(writer, output_dir, interval)
 
 
 def stream_current_discharge_counts(
@@ -67,33 +79,38 @@ def stream_current_discharge_counts(
 
 
 def _states(records: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Each identified record's precedence, and its `stratum` unless cleaning would drop it."""
+    """Each identified record's source, its block, and its row of the state."""
     stays = label_stays(type_stays(records), catalogs, ["sexo"]).where("id IS NOT NULL")
-    is_counted = f"is_usable AND startswith(afecprin, '{CIRCULATORY}')"
-    stratum = f"if({is_counted}, struct({', '.join(STRATUM)}), NULL) AS stratum"
-    return stays.selectExpr(*STAY, *PRECEDENCE, stratum)
-
-
-def _logged_before(arrived: DataFrame, log: str, batch_id: int) -> DataFrame:
-    """At least what earlier batches logged about the stays that have arrived.
-
-    The log keeps the order of the files, so a filter on the batch's sources and on its range of
-    ids skips the row groups of all other parts of the history.
-    """
-    logged = arrived.sparkSession.read.schema(arrived.schema).parquet(log)
-    lowest, highest = map(literal, arrived.selectExpr("min(id)", "max(id)").first())
-    earlier = logged.where(f"batch < {batch_id} AND id BETWEEN {lowest} AND {highest}")
-    of_sources = prune_scan(earlier.drop("batch"), "source_name", arrived)
-    return prefilter(of_sources, arrived.select(*STAY))
-
-
-def _moves(states: DataFrame) -> DataFrame:
-    """Minus one for the group that each stay has left, and plus one for the group it is now in."""
-    moved = summarize(
-        states,
-        STAY,
-        now=f"max({_STATE}).stratum",
-        before=f"(max({_STATE}) FILTER (WHERE is_earlier)).stratum",
-    ).where("now IS DISTINCT FROM before")
-    steps = moved.selectExpr("stack(2, now, 1L, before, -1L) AS (stratum, step)")
-    return steps.where("stratum IS NOT NULL").selectExpr("stratum.*", "step AS total_egresos")
+    return stays.selectExpr(
+        *STAY,
+        f"id DIV {_IDS_PER_BLOCK} AS block",
+        "unix_date(snapshot_date) AS snapshot_date",
+        "int(first_load) AS first_load",
+        "line_no",
+        f"if(is_usable AND startswith(afecprin, '{CIRCULATORY}'), entidad, 0) AS entidad",
+        "anio",
+        f"array_position({_SEXES}, sexo) AS sexo",
+        f"array_position({_BANDS}, rango_edad) AS rango_edad",
+    ).fillna(0)
+
+
+def _without_superseded(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One record per stay in each part, so that a flood of one stay never reaches a single task."""
+    for part in parts:
+        yield part.sort_values(list(PRECEDENCE)).drop_duplicates(list(STAY), keep="last")
+
+
+def _move(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Minus one for the group that each arriving stay was in, and plus one for its group now."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_STATE))
+    now, touched = before, np.empty(0, np.int64)
+    for part in arrivals:
+        records = np.vstack([now, part[_STATE].to_numpy(np.int64)])
+        records = records[np.lexsort(records.T[::-1])]
+        now = records[np.append(np.diff(records[:, 0]) != 0, True)]
+        touched = np.union1d(touched, part["id"])
+    state.update((now.tobytes(),))
+    for stays, step in ((before, -1), (now, 1)):
+        groups = stays[np.isin(stays[:, 0], touched), -len(STRATUM) :]
+        steps = np.column_stack([groups, np.full(len(groups), step)])
+        yield pd.DataFrame(steps, columns=[*STRATUM, "total_egresos"])

@@ -11,18 +11,21 @@ from vitalake.functions.numbers import rate_per_100k
 from vitalake.operators.reshape import summarize
 from vitalake.plans.mortality import clean_deaths
 from vitalake.sources.tables import read_table
+from vitalake.storage.datasets import replace_dataset
 from vitalake.storage.versions import VersionedTables
-from vitalake.storage.workspace import new_folder, stored
+from vitalake.storage.workspace import new_folder
 from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import keep_current
 
 MONTHLY_DEATH_RATES = "monthly_death_rates"
+YEARLY_PEOPLE = "yearly_people"
 
 
-def yearly_people(population: DataFrame) -> DataFrame:
-    """The `people` of each entity and year, stored so that no batch scans the projections again."""
+def yearly_people(population: DataFrame, output_dir: str) -> DataFrame:
+    """The `people` of each entity and year, stored with the stream's output for all its batches."""
     yearly = summarize(population, ["clave_ent", "ano"], people="sum(pob_total)")
-    return stored(yearly.toDF("ent_resid", "anio_ocur", "people"), "yearly-population")
+    named = yearly.toDF("ent_resid", "anio_ocur", "people")
+    return replace_dataset(named, f"{output_dir}/{YEARLY_PEOPLE}")
 
 
 def start_monthly_death_rates(
@@ -53,7 +56,7 @@ def stream_monthly_death_rates(
 ) -> DataFrame:
     """Stream the stored certificates into monthly death rates, revising past months."""
     output_dir = output_dir or new_folder(spark, "stream")
-    people = yearly_people(read_table(spark, tables_dir, "population"))
+    people = yearly_people(read_table(spark, tables_dir, "population"), output_dir)
     counting = partial(start_monthly_death_rates, people=people)
     replay(spark, tables_dir, ["deaths"], counting, output_dir)
     return VersionedTables(spark, output_dir).read(MONTHLY_DEATH_RATES)

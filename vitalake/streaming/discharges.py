@@ -52,16 +52,8 @@ def start_weekly_admissions(
     stays = summarize(
         sightings, [*FINGERPRINT, *week, "died"], is_new="min(batch_time) = max(batch_time)"
     )
-
-    def count_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new").selectExpr(*week, "1 AS admissions", "died")
-        if weeks.includes(batch_id):
-            # The state only takes in a batch that is read to its end.
-            new.write.format("noop").mode("overwrite").save()
-        else:
-            weeks.add(new, batch_id)
-
-    writer = stays.writeStream.outputMode("update").foreachBatch(count_new)
+    new = stays.where("is_new").selectExpr(*week, "1 AS admissions", "died")
+    writer = new.writeStream.outputMode("update").foreachBatch(weeks.add)
     with state_on_disk(records.sparkSession):
         return start(writer, output_dir, interval)
 

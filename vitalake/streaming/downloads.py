@@ -17,22 +17,20 @@ from vitalake.storage.workspace import new_folder
 from vitalake.streaming.replay import replay
 from vitalake.streaming.runtime import start
 
+CLAIMS = "file_claims"
+
 
 def start_landing(
     downloads: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Land downloads as they arrive; one that arrives late never displaces a later fetch.
 
-    Each batch has its own folder of the report and of the rejects, and competes only with earlier
-    batches. A batch that is run again after a stop therefore ends just as it would have.
+    Each batch has its own folder of the report and of the rejects, and looks up the earlier claims
+    to its own file names only. A batch that is run again after a stop ends just as it would have.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        before = None
-        if batch_id > 0:
-            landed = _ever_landed(batch.sparkSession, output_dir)
-            before = landed.where(f"batch < {batch_id}").drop("batch")
-        with landing(batch, f"{output_dir}/{BRONZE}", before) as pending:
+        with landing(batch, f"{output_dir}/{BRONZE}", f"{output_dir}/{CLAIMS}") as pending:
             report = replace_dataset(pending, f"{output_dir}/{REPORT}/batch={batch_id}")
         replace_dataset(rejected_downloads(report), f"{output_dir}/{REJECTS}/batch={batch_id}")
 
@@ -41,7 +39,8 @@ def start_landing(
 
 def landed_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each file of the bronze folder with its download, and the size and digest of its bytes."""
-    owners = last_fetched(_ever_landed(spark, output_dir))
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{output_dir}/{REPORT}")
+    owners = last_fetched(reports.where("status = 'landed'"))
     return owners.select("file_name", "download_id", "content_bytes", "content_sha256")
 
 
@@ -52,8 +51,3 @@ def stream_archive_landing(
     output_dir = output_dir or new_folder(spark, "stream")
     replay(spark, tables_dir, ["downloads"], start_landing, output_dir)
     return landed_files(spark, output_dir)
-
-
-def _ever_landed(spark: SparkSession, output_dir: str) -> DataFrame:
-    reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{output_dir}/{REPORT}")
-    return reports.where("status = 'landed'")

@@ -1,7 +1,8 @@
 """Stored tables played through a stream, which gives a new stream its history.
 
-A table of many files is read where it lies, and files added to it later are picked up by the next
-run. A table of only a file or two is first split into an inbox beside the stream's output.
+A table's files are read where they lie, and files added later are picked up by the next run. If a
+new stream finds too few files for several batches, it reads those first ones in pieces instead, from
+an inbox beside its output.
 """
 
 import math
@@ -11,18 +12,20 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitalake.operators.columns import require_columns
 from vitalake.sources.schemas import STREAMED_TABLES
 from vitalake.sources.tables import read_table, table_path
-from vitalake.storage.files import exists, list_names
+from vitalake.storage.files import create_marker, exists, list_names
 from vitalake.streaming.runtime import CHECKPOINT, DEFAULT_FILES_PER_BATCH, read_inbox
 
 INBOX = "inbox"
 MIN_BATCHES = 3
 
+_SPLIT_FILES = "_split_files"
 _MAX_ROWS_PER_FILE = 250_000
 _GLOB_SYNTAX = re.compile(r"[\\{}\[\],*?]")
 
@@ -31,22 +34,31 @@ _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 class Feed(NamedTuple):
-    """A folder of Parquet files with their schema and names."""
+    """A Parquet `table` whose `split` files are read from the `inbox`; `files` names all to read."""
 
-    folder: str
+    table: str
+    inbox: str
     schema: StructType
+    split: Sequence[str]
     files: Sequence[str]
 
     def first_batch(self, spark: SparkSession) -> DataFrame:
         """A stream that ends after the first of the files."""
         size = _batch_size(len(self.files) // MIN_BATCHES)
-        names = ",".join(_GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in self.files[:size])
-        return read_inbox(spark, self.folder, self.schema, size, pathGlobFilter=f"{{{names}}}")
+        return self._read(spark, size, pathGlobFilter=_any_of(self.files[:size]))
 
     def all_batches(self, spark: SparkSession) -> DataFrame:
         """A stream of all files; its checkpoint tells which of them are still to be read."""
-        size = _batch_size(math.ceil(len(self.files) / MIN_BATCHES))
-        return read_inbox(spark, self.folder, self.schema, size)
+        return self._read(spark, _batch_size(math.ceil(len(self.files) / MIN_BATCHES)))
+
+    def _read(self, spark: SparkSession, size: int, **options: str) -> DataFrame:
+        # A pattern can name a table that is a single file, where a plain path must be a folder.
+        parent, _, name = self.table.rpartition("/")
+        in_place = read_inbox(spark, f"{parent}/{_any_of([name])}", self.schema, size, **options)
+        if not self.split:
+            return in_place
+        later = in_place.where(~F.col("_metadata.file_name").isin(list(self.split)))
+        return later.union(read_inbox(spark, self.inbox, self.schema, size, **options))
 
 
 def replay(
@@ -71,17 +83,23 @@ def _batch_size(files: int) -> int:
     return min(max(files, 1), DEFAULT_FILES_PER_BATCH)
 
 
+def _any_of(names: Sequence[str]) -> str:
+    return "{" + ",".join(_GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in names) + "}"
+
+
 def _feed(spark: SparkSession, tables_dir: str, table: str, output_dir: str, is_new: bool) -> Feed:
-    """The table's own files or its inbox; a stream that has begun keeps to its first choice."""
     schema, inbox = STREAMED_TABLES[table], f"{output_dir}/{INBOX}/{table}"
     rows = read_table(spark, tables_dir, table)
     require_columns(rows, schema.names, table)
-    files = sorted(unquote(uri.rpartition("/")[2]) for uri in rows.inputFiles())
-    if is_new and len(files) < MIN_BATCHES:
+    names = sorted(uri.rpartition("/")[2] for uri in rows.inputFiles())
+    # An inbox without a checkpoint was left by a run that stopped early, and may be incomplete.
+    if is_new and (len(names) < MIN_BATCHES or exists(spark, inbox)):
         per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_FILE)
         writer = rows.to(schema).write.options(maxRecordsPerFile=per_file, **_PLAIN_ENCODING)
         writer.parquet(inbox, "overwrite")
-    if exists(spark, inbox):
-        parts = [name for name in list_names(spark, inbox) if name.endswith(".parquet")]
-        return Feed(inbox, schema, parts)
-    return Feed(table_path(tables_dir, table), schema, files)
+        for name in names:
+            create_marker(spark, f"{inbox}/{_SPLIT_FILES}/{name}")
+    split = list_names(spark, f"{inbox}/{_SPLIT_FILES}")
+    pieces = [name for name in list_names(spark, inbox) if name.endswith(".parquet")]
+    in_place = [unquote(name) for name in names if name not in split]
+    return Feed(table_path(tables_dir, table), inbox, schema, split, [*pieces, *in_place])

@@ -16,13 +16,16 @@ class RunningTotals:
         self._name = name
         self._keys = keys
 
-    def includes(self, batch_id: int) -> bool:
-        """Whether the batch was added already, as when a stream stopped just after adding it."""
-        last = self._store.version()
-        return last is not None and last >= batch_id
-
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the signed amounts in all columns but the keys; groups left at zero are removed."""
+        """Add the signed amounts in all columns but the keys; groups left at zero are removed.
+
+        A batch that was added just before its stream stopped comes again. It is then only read to
+        its end, without which the stream's state wouldn't take it in.
+        """
+        last = self._store.version()
+        if last is not None and last >= batch_id:
+            changes.write.format("noop").mode("overwrite").save()
+            return
         amounts = [name for name in changes.columns if name not in self._keys]
         before = self._store.read(self._name)
         rows = changes if before is None else changes.unionByName(before)
