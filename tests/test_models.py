@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, records_of, select
 from tests.samples import death, stay
+from vitalake.models import additive
 from vitalake.models.case_mix import hospital_case_mix_clusters
 from vitalake.models.fuzzy_linkage import probabilistic_death_linkage
 from vitalake.models.linkage import death_discharge_linkage
@@ -102,6 +103,20 @@ def test_neither_later_outcomes_nor_row_order_affect_predictions(spark, odd_tabl
     assert before.items() <= after.items()
 
 
+def test_the_rarest_of_thousands_of_levels_gets_its_own_effect(spark, tmp_path):
+    examples = spark.range(5000 * 40 + 39).selectExpr(
+        "id DIV 40 AS ward", "int(id % 20 = 0 OR id >= 200000) AS died"
+    )
+    model = additive.learn_and_save(examples, ["ward"], "died", "binomial", str(tmp_path))
+    wards = spark.range(4999, 5002).toDF("ward")
+    usual, deadly, unseen = (1 / (1 + np.exp(-row.score)) for row in sorted(model.score(wards).collect()))
+    assert deadly > 0.8 and [usual, unseen] == pytest.approx([0.05, 0.05], abs=0.01)
+
+    cells = examples.selectExpr("ward", "died AS label", "1 AS weight", "0D AS offset")
+    with pytest.raises(ValueError, match="4096 effects, not 5000"):
+        additive.fit_cells(cells, ["ward"], "poisson")
+
+
 def test_hospitals_are_grouped_tightly_and_each_with_its_nearest_centre(spark, large_tables):
     counts = select(
         large_tables,
