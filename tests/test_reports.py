@@ -7,6 +7,7 @@ from tests.samples import death, projection, stay
 from vitalake.indicators.rates import mortality_change_decomposition
 from vitalake.quality import reporting
 from vitalake.quality.codes import miswritten_circulatory_codes
+from vitalake.quality.deaths import death_age_heaping
 
 
 def test_repaired_dates_fit_the_reported_lengths(spark, data_dir):
@@ -26,6 +27,27 @@ def test_a_renumbered_code_and_a_blank_column_stand_out(spark, tables):
     )
 
 
+def test_a_code_of_any_size_differs_from_a_blank(spark, tables):
+    records = [stay(vez=None)] * 9 + [stay(source_name="renumbered", motegre="102", vez="-1")]
+    drift = reporting.discharge_source_drift(spark, tables(discharges=records))
+    assert_same_rows(
+        drift.where("source_name = 'renumbered' AND distance > 0").collect(),
+        [("renumbered", "motegre", 1, 0, 1.0, 102), ("renumbered", "vez", 1, 0, 1.0, -1)],
+    )
+
+
+def test_gaps_are_found_in_any_year(spark, tables):
+    records = [stay(egreso=day) for day in ("2024-10-05", "2025-01-05", "2025-04-05")] * 10
+    gaps = reporting.hospital_reporting_gaps(spark, tables(discharges=records)).collect()
+    assert sorted(str(gap.first_month) for gap in gaps) == ["2024-11-01", "2025-02-01"]
+
+
+def test_heaping_counts_the_deaths_without_a_date_of_birth(spark, tables):
+    deaths = [death(edad=4000 + age) for age in range(23, 63)]
+    deaths += [death(edad=4050, anio_nacim=9999, causa_def=None)] * 40
+    assert_same_rows(death_age_heaping(spark, tables(deaths=deaths)).collect(), [(1, 2020, 80, 48, 300.0)])
+
+
 def test_only_a_busy_hospital_s_silence_is_a_gap(spark, tables):
     days = ["2019-11-05", "2020-02-05"]
     records = [stay(unidad=name, egreso=day) for day in days for name in ["quiet"] + ["busy"] * 10]
@@ -69,3 +91,11 @@ def test_a_change_with_one_cause_is_put_down_to_it(spark, tables, later_people,
     )
     [split] = mortality_change_decomposition(spark, tables_dir).collect()
     assert split[2:] == pytest.approx((4, 8, *effects))
+
+
+def test_a_change_may_end_after_the_published_years(spark, tables):
+    tables_dir = tables(
+        deaths=[death(anio_ocur=2025)] * 3, population=[projection(ano=2015), projection(ano=2025)]
+    )
+    [split] = mortality_change_decomposition(spark, tables_dir, last=2025).collect()
+    assert split[2:] == pytest.approx((0, 3, 0, 0, 3))

@@ -131,7 +131,8 @@ def mortality_change_decomposition(
         for end, year in years.items()
         for amount in ("people", "deaths")
     }
-    strata = mortality_strata(spark, tables_dir).where(f"anio IN ({first}, {last})")
+    period = (min(first, last), max(first, last))
+    strata = mortality_strata(spark, tables_dir, period).where(f"anio IN ({first}, {last})")
     bands = summarize(strata, ["entidad", "sexo", "rango_edad"], **measures).dropna()
     for end in years:
         size = f"sum(people_{end}) OVER (PARTITION BY entidad, sexo)"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.domain import ANY_CAUSE
-from vitalake.functions.ages import AGE_BANDS, age_band, decode_legacy_age
+from vitalake.domain import LAST_ENTITY
+from vitalake.functions.ages import AGE_BANDS, age_band, decode_age, decode_legacy_age
 from vitalake.functions.codes import UNKNOWN_SENTINELS, first_that_applies
 from vitalake.functions.dates import completed_years
 from vitalake.functions.sqltext import literals
+from vitalake.operators.cleaning import null_sentinels
 from vitalake.operators.columns import with_columns_once
 from vitalake.operators.reshape import profile_columns, summarize
 from vitalake.plans.mortality import DATE_FIELDS, clean_deaths, read_deaths
@@ -85,10 +86,13 @@ def death_age_heaping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure per entity and year how often ages at death are guessed, by Whipple's index.
 
     Guessed ages end in 0 or 5, which is also where the age bands begin. The index, taken on
-    deaths of all causes, is 100 without any such preference and 500 if all ages end so.
+    deaths of all causes, is 100 without any such preference and 500 if all ages end so. Only
+    entity, year and age must be known: ages are guessed most where the date of birth isn't.
     """
     youngest, oldest = WHIPPLE_AGES
-    deaths = read_deaths(spark, tables_dir, ANY_CAUSE)
+    certificates = null_sentinels(read_table(spark, tables_dir, "deaths"), ["anio_ocur"])
+    placed = certificates.where(f"ent_resid <= {LAST_ENTITY} AND anio_ocur IS NOT NULL")
+    deaths = placed.withColumn("edad", decode_age("edad"))
     groups = summarize(
         deaths.where(f"edad BETWEEN {youngest} AND {oldest}"),
         ["ent_resid", "anio_ocur"],

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT source_name, column_name, if(n BETWEEN 0 AND 99, n, -1) AS code, count(*) AS uses
+    SELECT source_name, column_name, n AS code, count(*) AS uses
     FROM (
         SELECT source_name, column_name, READ_INT(text) AS n
         FROM discharges
@@ -19,8 +19,8 @@ shares AS (
 )
 SELECT
     source_name, column_name, row_count::BIGINT AS row_count,
-    coalesce(sum(uses) FILTER (code = -1), 0)::BIGINT AS uncoded_count,
+    coalesce(sum(uses) FILTER (code IS NULL), 0)::BIGINT AS uncoded_count,
     1 - sum(least(here, elsewhere)) FILTER (elsewhere IS NOT NULL) AS distance,
-    nullif(last(code ORDER BY here - elsewhere, code) FILTER (here > elsewhere), -1) AS excess_code
+    last(code ORDER BY here - elsewhere, code NULLS FIRST) FILTER (here > elsewhere) AS excess_code
 FROM shares
 GROUP BY ALL

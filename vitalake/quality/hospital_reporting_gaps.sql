@@ -1,7 +1,7 @@
 WITH reported AS (
     SELECT unidad, 12 * year(left_on) + month(left_on) - 1 AS month_no
     FROM (SELECT unidad, READ_DATE(egreso) AS left_on FROM discharges)
-    WHERE unidad IS NOT NULL AND year(left_on) BETWEEN 2015 AND 2024
+    WHERE unidad IS NOT NULL AND left_on IS NOT NULL
 ),
 calendar AS (
     SELECT

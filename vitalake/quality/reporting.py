@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.domain import FIRST_YEAR, LAST_YEAR
 from vitalake.functions.dates import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, read_date
 from vitalake.operators.cleaning import read_integers
 from vitalake.operators.columns import with_columns_once
-from vitalake.operators.lookup import restrict_to
+from vitalake.operators.lookup import lookup_join, restrict_to
 from vitalake.operators.reshape import summarize, wide_to_long
 from vitalake.plans.discharges import clean_stays, read_stays
 from vitalake.sources.tables import read_table
 from vitalake.storage.workspace import checkpointed
 
-# The columns whose codes should be spread alike in all sources. No code has more than two digits.
+# The columns whose codes should be spread alike in all sources.
 CODED_COLUMNS = ("cveedad", "nacioen", "sexo", "motegre", "vez", "mes_estadistico")
-LAST_CODE = 99
 
-_NO_CODE = -1
+_DRIFT_TOTALS = {
+    "row_count": ["source_name", "column_name"],
+    "all_uses": ["value"],
+    "all_rows": ["column_name"],
+}
 
 
 def month_first_sources(records: DataFrame) -> DataFrame:
@@ -70,28 +72,22 @@ def discharge_source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = read_table(spark, tables_dir, "discharges").select("source_name", *CODED_COLUMNS)
     typed = read_integers(records, CODED_COLUMNS)
-    values = wide_to_long(typed, ["source_name"], "column_name", "n")
-    codes = values.withColumn("code", F.expr(f"if(n BETWEEN 0 AND {LAST_CODE}, n, {_NO_CODE})"))
-    code = ["column_name", "code"]
-    counts = checkpointed(summarize(codes, ["source_name", *code], uses="count(*)"))
-
-    # At most 101 codes for each of the six columns.
-    overall = summarize(counts, code, all_uses="sum(uses)").withColumn(
-        "all_rows", F.expr("sum(all_uses) OVER (PARTITION BY column_name)")
-    )
+    values = wide_to_long(typed, ["source_name"], "column_name", "code")
+    counts = summarize(values, values.columns, uses="count(*)")
+    # Inside a struct, 'no code' joins like any other value.
+    counts = checkpointed(counts.withColumn("value", F.struct("column_name", "code")))
+
+    compared = counts
+    for name, keys in _DRIFT_TOTALS.items():
+        totals = checkpointed(summarize(counts, keys, **{name: "sum(uses)"}))
+        compared = lookup_join(compared, totals, keys)
     elsewhere = "try_divide(all_uses - uses, all_rows - row_count)"
-    compared = (
-        counts.join(F.broadcast(overall), code)
-        .withColumn("row_count", F.expr("sum(uses) OVER (PARTITION BY source_name, column_name)"))
-        .withColumn("excess", F.expr(f"uses / row_count - {elsewhere}"))
-    )
-    most_in_excess = "(max(struct(excess, code)) FILTER (WHERE excess > 0)).code"
     return summarize(
-        compared,
+        compared.withColumn("excess", F.expr(f"uses / row_count - {elsewhere}")),
         ["source_name", "column_name", "row_count"],
-        uncoded_count=f"sum(if(code = {_NO_CODE}, uses, 0))",
+        uncoded_count="sum(if(code IS NULL, uses, 0))",
         distance="sum(if(excess < 0, 0, excess))",
-        excess_code=f"nullif({most_in_excess}, {_NO_CODE})",
+        excess_code="(max(struct(excess, code)) FILTER (WHERE excess > 0)).code",
     )
 
 
@@ -125,9 +121,9 @@ def hospital_reporting_gaps(
     """
     records = read_table(spark, tables_dir, "discharges").where("unidad IS NOT NULL")
     dated = with_columns_once(records, {"month": F.trunc(read_date("egreso"), "month")})
-    in_period = dated.where(f"year(month) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
+    dated = dated.where("month IS NOT NULL")
     hospital = "OVER (PARTITION BY unidad)"
-    months = summarize(in_period, ["unidad", "month"], stays="count(*)").selectExpr(
+    months = summarize(dated, ["unidad", "month"], stays="count(*)").selectExpr(
         "unidad",
         "add_months(month, 1) AS first_month",
         "add_months(lead(month) OVER (PARTITION BY unidad ORDER BY month), -1) AS last_month",
