@@ -8,8 +8,9 @@ from tests.compare import assert_same_rows, files_in
 from tests.samples import SNAPSHOT, death, frame, stay
 from vitalake.incremental import late_deaths, upsert
 from vitalake.incremental.history import as_known_on, discharge_history
-from vitalake.incremental.source_refresh import DischargeSources
+from vitalake.incremental.source_refresh import DischargeSources, discharge_source_refresh
 from vitalake.plans import discharges, mortality
+from vitalake.storage import versions
 from vitalake.storage.versions import VersionedTables
 
 
@@ -38,6 +39,9 @@ def test_a_refresh_replaces_only_sources_with_a_later_snapshot(spark, catalogs,
     detail = sources.read(discharges.DETAIL).groupBy("source_name", "action").count()
     assert_same_rows(counts.collect(), expected)
     assert_same_rows(detail.collect(), expected)
+    for dataset in (discharges.DETAIL, discharges.COUNTS):
+        written = spark.read.parquet(str(tmp_path / dataset)).collect()
+        assert {row.source_name for row in written} == {name for name, *_ in expected}
     refreshed = files_in(tmp_path)
     assert kept and kept.items() <= refreshed.items()
 
@@ -53,7 +57,7 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path, or
         [fetched(2, id="2"), fetched(-1, id="3", edad="0"), fetched(2, id="4", edad="74")],
     ]
     upsert.load_stays(frame(spark, "discharges", first), str(tmp_path))
-    untouched = files_in(tmp_path / upsert.STAYS / "source_name=other")
+    untouched = files_in(tmp_path / upsert.STAYS / "version=0" / "source_name=other")
     for number in order:
         upsert.merge_stays(frame(spark, "discharges", snapshots[number]), str(tmp_path))
 
@@ -66,6 +70,38 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path, or
     assert untouched and untouched.items() <= files_in(tmp_path).items()
 
 
+def test_an_upsert_that_stops_at_its_commit_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    def ages():
+        return sorted(row.edad for row in upsert.current_stays(spark, str(tmp_path)).collect())
+
+    upsert.load_stays(frame(spark, "discharges", [stay(), stay(id="2")]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(versions, "create_marker", stop)
+        upsert.merge_stays(frame(spark, "discharges", [fetched(1, edad="71")]), str(tmp_path))
+    assert ages() == ["70", "70"]
+    other_source = [fetched(1, source_name="b", edad="72")]
+    upsert.merge_stays(frame(spark, "discharges", other_source), str(tmp_path))
+    assert ages() == ["70", "70", "72"]
+
+
+@pytest.mark.parametrize("job", [upsert.discharge_upsert, discharge_source_refresh])
+def test_a_second_run_keeps_the_stays_that_the_first_merged(spark, tables, tmp_path, job):
+    first = tables(discharges=[stay()], discharge_reloads=[stay(source_name="b")])
+    job(spark, first, str(tmp_path))
+    merged = job(spark, tables(discharge_reloads=[stay(source_name="c")]), str(tmp_path))
+    assert sorted(row.source_name for row in merged.collect()) == ["b", "c", "egresos_a"]
+
+
+def test_a_second_run_keeps_the_deaths_that_the_first_merged(spark, tables, tmp_path):
+    for years in ([2020, 2021], [2022]):
+        tables_dir = tables(deaths=[death(anio_regis=year) for year in years])
+        counts = late_deaths.mortality_late_merge(spark, tables_dir, str(tmp_path))
+    assert counts.first()[-4:] == (1, 2, 2, 3)
+
+
 def test_a_batch_of_late_deaths_counts_once(spark, tmp_path):
     first = frame(spark, "deaths", [death()])
     late_deaths.load_counts(first, VersionedTables(spark, str(tmp_path)))

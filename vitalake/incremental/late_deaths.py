@@ -60,10 +60,14 @@ def merge_batches(certificates: DataFrame, store: VersionedTables) -> None:
 def mortality_late_merge(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the counts of deaths registered by 2020, then merge in all later registrations."""
+    """Store the counts of deaths registered by 2020, then merge in all later registrations.
+
+    If `output_dir` has the counts already, only the batches that they lack are added.
+    """
     store = VersionedTables(spark, output_dir or new_folder(spark, "late-deaths"))
     certificates = read_table(spark, tables_dir, "deaths")
     in_first_load = f"anio_regis <= {FIRST_LOAD_THROUGH}"
-    load_counts(certificates.where(in_first_load), store)
+    if store.version() is None:
+        load_counts(certificates.where(in_first_load), store)
     merge_batches(certificates.where(f"anio_regis IS NULL OR NOT {in_first_load}"), store)
     return store.read(COUNTS)

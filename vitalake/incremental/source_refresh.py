@@ -9,7 +9,7 @@ from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import COUNTS, DETAIL, DETAIL_COLUMNS, clean_stays, label_stays
 from vitalake.sources.catalogs import Catalogs, load_catalogs
 from vitalake.sources.tables import read_table
-from vitalake.storage.datasets import read_partitions, replace_partitions
+from vitalake.storage.datasets import empty_partitions, read_partitions, replace_partitions
 from vitalake.storage.versions import VersionedTables
 from vitalake.storage.workspace import checkpointed, new_folder
 
@@ -27,9 +27,7 @@ _SCHEMAS = {
 class DischargeSources:
     """Per-person rows and counts partitioned by source, with a ledger of the snapshots in force.
 
-    The ledger is written last, so a refresh that stops midway is simply done again. Read through
-    `read`: a new snapshot without one usable stay has no partition to put in place of the old
-    one, and only the ledger shows that the old rows are withdrawn.
+    The ledger is written last, so a refresh that stops midway is simply done again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, catalogs: Catalogs):
@@ -38,6 +36,10 @@ class DischargeSources:
         self._catalogs = catalogs
         self._ledger = VersionedTables(spark, f"{output_dir}/ledger")
 
+    def is_loaded(self) -> bool:
+        """Whether a first load has been completed."""
+        return self._ledger.version() is not None
+
     def load(self, records: DataFrame) -> None:
         """Build both datasets afresh."""
         self._write(DETAIL, self._clean(records), keep_others=False)
@@ -56,7 +58,9 @@ class DischargeSources:
         )
         if changes.isEmpty():
             return
-        self._write(DETAIL, self._clean(lookup_join(reloads, changes, _SNAPSHOT, "semi")))
+        stays = self._clean(lookup_join(reloads, changes, _SNAPSHOT, "semi"))
+        self._write(DETAIL, stays)
+        self._empty_outdated(changes, stays)
         rewritten = restrict_to(self._stored(DETAIL), "source_name", changes)
         self._write(COUNTS, _count(rewritten))
         unchanged = in_force.join(changes, "source_name", "anti")
@@ -64,9 +68,17 @@ class DischargeSources:
 
     def read(self, dataset: str) -> DataFrame:
         """The rows in force of either dataset, with the `action` last taken on their source."""
-        ledger = self._ledger.read(SOURCES).withColumnRenamed("snapshot_date", "in_force")
-        rows = lookup_join(self._stored(dataset), ledger, ["source_name"])
-        return rows.where("action = 'kept' OR snapshot_date >= in_force").drop("in_force")
+        actions = self._ledger.read(SOURCES).drop("snapshot_date")
+        return lookup_join(self._stored(dataset), actions, ["source_name"])
+
+    def _empty_outdated(self, changes: DataFrame, stays: DataFrame) -> None:
+        """Empty the sources whose new snapshot had no usable stay to put in place of the old ones."""
+        written = _newest(restrict_to(self._stored(DETAIL), "source_name", changes))
+        # At most one name per partition, all of which Spark lists here anyway.
+        outdated = {row.source_name for row in changes.join(written, _SNAPSHOT, "anti").collect()}
+        if outdated:
+            for dataset, like in ((DETAIL, stays), (COUNTS, _count(stays))):
+                empty_partitions(like, f"{self._output_dir}/{dataset}", "source_name", outdated)
 
     def _clean(self, records: DataFrame) -> DataFrame:
         stays = label_stays(clean_stays(records), self._catalogs)
@@ -84,10 +96,14 @@ class DischargeSources:
 def discharge_source_refresh(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish stays and counts by source, then replace the sources that were fetched anew."""
+    """Publish stays and counts by source, then replace the sources that were fetched anew.
+
+    If `output_dir` has the datasets already, they are only refreshed.
+    """
     output_dir = output_dir or new_folder(spark, "discharge-sources")
     sources = DischargeSources(spark, output_dir, load_catalogs(spark, tables_dir))
-    sources.load(read_table(spark, tables_dir, "discharges"))
+    if not sources.is_loaded():
+        sources.load(read_table(spark, tables_dir, "discharges"))
     sources.refresh(read_table(spark, tables_dir, "discharge_reloads"))
     return sources.read(COUNTS).select(*_SNAPSHOT, "action", *STRATUM, "total_egresos")
 

@@ -17,7 +17,8 @@ from vitalake.operators.reshape import latest_per_key
 from vitalake.session import side_by_side
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
-from vitalake.storage.datasets import read_partitions, replace_dataset, replace_partitions
+from vitalake.storage.datasets import replace_dataset
+from vitalake.storage.versions import VersionedPartitions
 from vitalake.storage.workspace import new_folder
 
 STAYS = "current_stays"
@@ -35,21 +36,19 @@ _CHANGES = {"inserted": "original IS NULL", "unchanged": "current.content = orig
 
 
 def load_stays(records: DataFrame, output_dir: str) -> None:
-    """Start the table afresh from a first load, quarantining records without a readable id."""
+    """Start the table from a first load, quarantining records without a readable id."""
     records = with_origin(records, first_load=True)
     current = latest_per_key(identified(records), STAY, PRECEDENCE)
     stays = current.withColumn("change", F.lit("unchanged"))
-    side_by_side(
-        records.sparkSession,
-        lambda: _write_sources(stays, output_dir, keep_others=False),
-        lambda: replace_dataset(unidentified(records), f"{output_dir}/{UNIDENTIFIED}"),
-    )
+    replace_dataset(unidentified(records), f"{output_dir}/{UNIDENTIFIED}")
+    _table(records.sparkSession, output_dir).commit(stays, split_by="line_no")
 
 
 def merge_stays(reloads: DataFrame, output_dir: str) -> None:
     """Merge further snapshots, in any order and any number of times, into the table.
 
-    Only the sources that occur in the reloads are read and written again.
+    Only the sources that occur in the reloads are read and written again, as a new version that
+    takes effect at once or not at all.
     """
     reloads = with_origin(reloads, first_load=False)
     version = f"struct({', '.join(PRECEDENCE)}, {CONTENT} AS content)"
@@ -74,30 +73,33 @@ def merge_stays(reloads: DataFrame, output_dir: str) -> None:
     )
     side_by_side(
         reloads.sparkSession,
-        lambda: _write_sources(merged, output_dir, keep_others=True),
+        lambda: _table(reloads.sparkSession, output_dir).commit(merged, split_by="line_no"),
         lambda: _add_to_quarantine(unidentified(reloads), f"{output_dir}/{UNIDENTIFIED}"),
     )
 
 
 def current_stays(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored table; `change` compares each stay with the first load."""
-    return read_partitions(spark, f"{output_dir}/{STAYS}", _SCHEMA, "source_name")
+    return _table(spark, output_dir).read()
 
 
 def discharge_upsert(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per stay, then merge in the corrected and late records of the reloads."""
+    """Store one row per stay, then merge in the corrected and late records of the reloads.
+
+    If `output_dir` has the table already, the reloads are merged into it.
+    """
     output_dir = output_dir or new_folder(spark, "stays")
-    load_stays(read_table(spark, tables_dir, "discharges"), output_dir)
+    if not _table(spark, output_dir).exists():
+        load_stays(read_table(spark, tables_dir, "discharges"), output_dir)
     merge_stays(read_table(spark, tables_dir, "discharge_reloads"), output_dir)
     stays = current_stays(spark, output_dir)
     return stays.select("source_name", "id", "snapshot_date", "change", *STAY_CONTENT)
 
 
-def _write_sources(stays: DataFrame, output_dir: str, keep_others: bool) -> None:
-    path = f"{output_dir}/{STAYS}"
-    replace_partitions(stays, path, "source_name", keep_others, split_by="line_no")
+def _table(spark: SparkSession, output_dir: str) -> VersionedPartitions:
+    return VersionedPartitions(spark, f"{output_dir}/{STAYS}", _SCHEMA, "source_name")
 
 
 def _add_to_quarantine(records: DataFrame, path: str) -> None:

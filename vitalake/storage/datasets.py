@@ -4,12 +4,15 @@ Writers return the data as written. A second output derived from that reads a fe
 instead of repeating the cleaning, and is certain to agree with the first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitalake.storage.files import list_names
+
 # Writes rows as the dataset of the given name, and returns them as written.
 Publish = Callable[[DataFrame, str], DataFrame]
 
@@ -17,6 +20,9 @@ Publish = Callable[[DataFrame, str], DataFrame]
 _ROWS_PER_RUN = 100_000
 _TASKS_PER_PARTITION = 16
 
+# The name under which Spark files an empty text.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def publish_to(output_dir: str) -> Publish:
     """Publish each dataset as a Parquet folder of its name, in place of any earlier one."""
@@ -49,6 +55,20 @@ def replace_partitions(
     )
 
 
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """For each value of the text column that `replace_partitions` wrote by, its folder."""
+    names = (name for name in list_names(spark, path) if name.startswith(f"{column}="))
+    folders = {unquote(name.partition("=")[2]): f"{path}/{name}" for name in names}
+    return {"" if value == _BLANK_PARTITION else value: folder for value, folder in folders.items()}
+
+
+def empty_partitions(like: DataFrame, path: str, column: str, values: Container[str]) -> None:
+    """Replace the partitions of these values by ones without rows, which no row could do."""
+    for value, folder in partition_folders(like.sparkSession, path, column).items():
+        if value in values:
+            like.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType | str, column: str
 ) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Small tables that are revised again and again, and must never be seen half written."""
+"""Tables that are revised again and again, and must never be seen half written."""
 
 from collections import deque
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalake.storage.datasets import partition_folders, replace_partitions
 from vitalake.storage.files import create_marker, list_names, remove_own
 
 _VERSIONS_KEPT = 3
 
 
 class VersionedTables:
-    """Tables that change together. Each version has a folder and counts once its marker exists.
+    """Small tables that change together. Each version has a folder, and counts once it has a marker.
 
     A stop before the marker leaves the last version in force. Of the versions that it wrote
     itself, an instance keeps the last few, so a long-running stream doesn't fill the disk.
@@ -24,8 +25,7 @@ class VersionedTables:
 
     def version(self) -> int | None:
         """The version in force; None before the first commit."""
-        markers = list_names(self._spark, f"{self._folder}/_committed")
-        return max((int(name) for name in markers if name.isdigit()), default=None)
+        return max(_committed(self._spark, self._folder), default=None)
 
     def read(self, name: str) -> DataFrame | None:
         """The named table of the version in force; None before the first commit."""
@@ -50,3 +50,47 @@ class VersionedTables:
             outdated = self._own_versions.popleft()
             remove_own(self._spark, f"{self._folder}/_committed/{outdated}")
             remove_own(self._spark, f"{self._folder}/v{outdated}")
+
+
+class VersionedPartitions:
+    """A large table that is revised a few partitions at a time, by a text column that is never null.
+
+    A version holds only the partitions that it replaces, and counts once it has a marker. Nothing
+    that is in force is ever written to, so a stop at any moment leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, column: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._column = column
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return bool(_committed(self._spark, self._folder))
+
+    def folders(self) -> dict[str, str]:
+        """The folder in force for each partition. Any other may be expired."""
+        return {
+            value: folder
+            for version in _committed(self._spark, self._folder)
+            for value, folder in partition_folders(
+                self._spark, f"{self._folder}/version={version}", self._column
+            ).items()
+        }
+
+    def read(self) -> DataFrame:
+        """The rows in force; superseded files aren't even listed."""
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
+        return reader.parquet(*self.folders().values()).drop("version").fillna("", [self._column])
+
+    def commit(self, rows: DataFrame, split_by: str | None = None) -> None:
+        """Put the rows in place of their partitions, all at once; see `replace_partitions`."""
+        version = max(_committed(self._spark, self._folder), default=-1) + 1
+        path = f"{self._folder}/version={version}"
+        replace_partitions(rows, path, self._column, keep_others=False, split_by=split_by)
+        create_marker(self._spark, f"{self._folder}/_committed/{version}")
+
+
+def _committed(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name) for name in list_names(spark, f"{folder}/_committed") if name.isdigit())
