@@ -13,7 +13,7 @@ from vitalake.plans import from_files, silver
 from vitalake.plans.catalog_files import LAYOUTS
 from vitalake.sources import schemas
 from vitalake.sources.catalogs import CatalogError
-from vitalake.sources.folders import name_on_disk, number_lines, scan_lines
+from vitalake.sources.folders import name_on_disk, numbered_lines, scan_lines
 
 # Made-up catalogs of one entry each.
 ENTRIES = {
@@ -60,8 +60,8 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path, in_small_blocks):
         "with space+ñ.csv": b"a\n\nb",
         "empty.csv": b"",
     }
-    lines = number_lines(scan_lines(spark, write_files(tmp_path, files)))
-    assert_same_rows(lines.collect(), lines_of(files))
+    with numbered_lines(scan_lines(spark, write_files(tmp_path, files))) as lines:
+        assert_same_rows(lines.collect(), lines_of(files))
 
 
 def test_a_folder_read_in_blocks_gives_what_its_lines_give(

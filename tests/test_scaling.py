@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.samples import lines_of
 from vitalake.definitions import sql_definitions
 from vitalake.jobs import JOBS
 from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
@@ -88,6 +89,14 @@ def test_the_code_from_raw_line_to_clean_row_can_be_compiled(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
 
 
+def test_old_snapshots_are_filtered_in_the_scan_even_of_many_sources(spark, tables, explain):
+    names = [f"egresos{source}_2026040{day}.csv" for source in range(1200) for day in (1, 2)]
+    tables_dir = tables(bronze_lines=lines_of(dict.fromkeys(names, b"ID")))
+    lines = from_files.newest_lines(read_table(spark, tables_dir, "bronze_lines"), "discharges")
+    assert re.search(r"PushedFilters: .*In\(file_name", explain(lines))
+    assert {row.file_name for row in lines.collect()} == set(names[1::2])
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, explain, configure):
     configure({BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
@@ -124,6 +133,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(Path(shared).iterdir()) == before
 
 
+@pytest.mark.parametrize("name", ["death_discharge_linkage", "probabilistic_death_linkage"])
+def test_linkage_leaves_no_copy_of_the_records_behind(spark, empty_tables, name):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    JOBS[name](spark, empty_tables)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

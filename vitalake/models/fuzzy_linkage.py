@@ -23,7 +23,7 @@ from vitalake.functions.sqltext import literals
 from vitalake.models.linkage import PERSON, dated_certificates, fatal_stays, with_same_category
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import latest_per_key, summarize
-from vitalake.storage.workspace import checkpointed, stored
+from vitalake.storage.workspace import checkpointed, stored_meanwhile
 
 MAX_SLIPS = 2
 MAX_ITERATIONS = 100
@@ -94,7 +94,11 @@ def link_with_slips(
     """
     # Storing the serial numbers fixes them, whatever is recomputed later.
     numbered = certificates.withColumn("certificate", F.monotonically_increasing_id())
-    certificates = stored(numbered, "certificates")
+    with stored_meanwhile(stays) as fatal, stored_meanwhile(numbered) as fixed:
+        return checkpointed(_link(fatal, fixed, min_probability))
+
+
+def _link(stays: DataFrame, certificates: DataFrame, min_probability: float) -> DataFrame:
     stays = stays.withColumn("person", F.struct(*PERSON))
     persons = checkpointed(summarize(stays, ["person"], copies="count(*)"))
 

@@ -13,7 +13,7 @@ from vitalake.operators.reshape import summarize
 from vitalake.plans.discharges import label_stays, read_stays
 from vitalake.plans.mortality import read_deaths
 from vitalake.sources.catalogs import load_catalogs
-from vitalake.storage.workspace import checkpointed, stored
+from vitalake.storage.workspace import checkpointed, stored_meanwhile
 
 # What both records tell about the person, under the names that stays use.
 PERSON = ["egreso", "munic", "entidad", "edad", "sexo"]
@@ -22,10 +22,10 @@ _EXACT_STATUS = {"unlinked": "candidates IS NULL", "linked": "candidates = 1 AND
 
 
 def fatal_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The circulatory stays that ended in death, stored for repeated use."""
+    """The circulatory stays that ended in death."""
     fatal = read_stays(spark, tables_dir).where(f"motegre = {DIED_IN_HOSPITAL}")
     stays = label_stays(fatal, load_catalogs(spark, tables_dir, "sexo"), ["sexo"])
-    return stored(stays.select("source_name", "line_no", "afecprin", *PERSON), "fatal-stays")
+    return stays.select("source_name", "line_no", "afecprin", *PERSON)
 
 
 def dated_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,11 +47,13 @@ def death_discharge_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A stay is 'linked' only if it and its certificate have no other candidate.
     """
-    stays = fatal_stays(spark, tables_dir)
-    certificates = summarize(
-        dated_certificates(spark, tables_dir), PERSON, candidates="count(*)", cause="min(causa_def)"
-    )
-    shared = summarize(stays, PERSON, rivals="count(*)").join(certificates, PERSON)
+    with stored_meanwhile(fatal_stays(spark, tables_dir)) as stays:
+        return checkpointed(_link_exactly(stays, dated_certificates(spark, tables_dir)))
+
+
+def _link_exactly(stays: DataFrame, certificates: DataFrame) -> DataFrame:
+    certified = summarize(certificates, PERSON, candidates="count(*)", cause="min(causa_def)")
+    shared = summarize(stays, PERSON, rivals="count(*)").join(certified, PERSON)
     judged = lookup_join(stays, checkpointed(shared), PERSON, "left").withColumn(
         "status", first_that_applies(_EXACT_STATUS, "ambiguous")
     )

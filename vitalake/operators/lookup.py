@@ -14,7 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.vitalake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Up to this many values are written into a filter; more are joined.
-MAX_LISTED_VALUES = 1000
+MAX_LISTED_VALUES = 100_000
 
 # A shuffled lookup cuts up any key that has more than one in this many of all rows.
 _HOT_ONE_IN = 10_000

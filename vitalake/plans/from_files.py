@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from vitalake.domain import CIRCULATORY
 from vitalake.functions.codes import first_that_applies
 from vitalake.functions.sqltext import literals
-from vitalake.operators.lookup import prune_scan
+from vitalake.operators.lookup import restrict_to
 from vitalake.operators.reshape import union_by_name
 from vitalake.plans import discharges, mortality, population
 from vitalake.plans.landing import BRONZE, land_downloads
@@ -55,18 +55,21 @@ _BANDED_DATASETS = {
 }
 
 
-def choose_files(
-    lines: DataFrame, kinds: Sequence[str], publish: Publish, newest_only: bool = True
-) -> DataFrame:
-    """The layouts of the files of these kinds; those with unusable headers are also published.
+def newest_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """The lines of each source's newest file of one kind.
 
-    The newest snapshot is chosen by name alone, so an older one never stands in for a bad one.
+    The choice is made from the names alone. So an older snapshot never stands in for a bad one, and
+    the scan skips the row groups of the older ones.
     """
+    of_kind = lines.where(KIND_RULES[kind])
+    newest = with_snapshots(of_kind.select("file_name").distinct()).where("is_newest")
+    return restrict_to(of_kind, "file_name", newest)
+
+
+def choose_files(lines: DataFrame, kinds: Sequence[str], publish: Publish) -> DataFrame:
+    """The layouts of the files of these kinds; those with unusable headers are also published."""
     layouts = detect_layouts(lines.where(" OR ".join(KIND_RULES[kind] for kind in kinds)))
-    if newest_only:
-        layouts = with_snapshots(layouts).where("is_newest")
-    else:
-        layouts = layouts.withColumn("kind", first_that_applies(KIND_RULES))
+    layouts = layouts.withColumn("kind", first_that_applies(KIND_RULES))
     files = checkpointed(layouts.where(f"kind IN ({literals(kinds)})"))
     rejected = files.where("status != 'ok'").selectExpr("file_name", "kind", "status AS reason")
     publish(rejected, f"{REJECTED_FILES}_{kinds[0]}" if len(kinds) == 1 else REJECTED_FILES)
@@ -112,13 +115,15 @@ def build_from_folder(
     scan = scan_lines(spark, bronze_dir)
     listed = with_snapshots(scanned_files(scan))
     newest = checkpointed(listed.where(f"is_newest AND kind != '{OTHER}'"))
-    if missing := JOBS.keys() - {row.kind for row in newest.select("kind").distinct().collect()}:
+    # These are among the names that listing the folder has brought here already.
+    kinds = dict(newest.select("file_name", "kind").collect())
+    if missing := JOBS.keys() - kinds.values():
         problem = f"{bronze_dir} has no file for these jobs: {', '.join(sorted(missing))}"
         if not allow_missing:
             raise FileNotFoundError(problem)
         logger.warning(problem)
 
-    lines = prune_scan(scan, "file_name", newest)
+    lines = scan.where(f"file_name IN ({literals(kinds or [None])})")
     files = choose_files(headers_first(lines, newest), list(JOBS), publish_to(output_dir))
     return build_silver(
         spark, lambda kind: job_records(lines, files, kind), catalogs, output_dir, resume=resume
@@ -131,7 +136,7 @@ def mortality_from_files(
     """Publish circulatory deaths and their counts from each source's newest raw file."""
     publish = publish_to(output_dir or new_folder(spark, "mortality"))
     catalogs = load_catalogs(spark, tables_dir, *mortality.CATALOGS)
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = newest_lines(read_table(spark, tables_dir, "bronze_lines"), MORTALITY)
     records = job_records(lines, choose_files(lines, [MORTALITY], publish), MORTALITY)
     return mortality.write_mortality(records, catalogs, publish, ["file_name"])[mortality.DETAIL]
 
@@ -142,7 +147,7 @@ def population_from_files(
     """Publish population totals and age bands from each source's newest raw file."""
     publish = publish_to(output_dir or new_folder(spark, "population"))
     catalogs = load_catalogs(spark, tables_dir, *population.CATALOGS)
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = newest_lines(read_table(spark, tables_dir, "bronze_lines"), POPULATION)
     records = job_records(lines, choose_files(lines, [POPULATION], publish), POPULATION)
     return population.write_population(records, catalogs, publish)[population.BY_AGE_BAND]
 
@@ -156,7 +161,7 @@ def discharges_from_files(
     """
     publish = publish_to(output_dir or new_folder(spark, "discharges"))
     catalogs = load_catalogs(spark, tables_dir, *discharges.CATALOGS)
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = newest_lines(read_table(spark, tables_dir, "bronze_lines"), DISCHARGES)
     files = choose_files(lines, [DISCHARGES], publish)
     if files.isEmpty():
         raise FileNotFoundError(f"No bronze file in {tables_dir} has 'egreso' in its name")
@@ -170,7 +175,7 @@ def discharge_files_union(
     """Read all discharge files, old snapshots too, into one text table matched by column name."""
     publish = publish_to(output_dir or new_folder(spark, "discharge-files"))
     lines = read_table(spark, tables_dir, "bronze_lines").where(KIND_RULES[DISCHARGES])
-    files = choose_files(lines, [DISCHARGES], publish, newest_only=False)
+    files = choose_files(lines, [DISCHARGES], publish)
     return read_records(lines, usable_layouts(files, DISCHARGES), schemas.DISCHARGE_FILE)
 
 

@@ -16,7 +16,7 @@ from vitalake.sources.bronze import (
     with_snapshots,
 )
 from vitalake.sources.catalogs import CAUSES, ENTITIES, require_unique_codes
-from vitalake.sources.folders import number_lines, scan_lines
+from vitalake.sources.folders import numbered_lines, scan_lines
 from vitalake.sources.tables import table_path
 from vitalake.storage.datasets import replace_dataset
 from vitalake.storage.workspace import checkpointed
@@ -37,7 +37,8 @@ _RECORD_TABLES = {
 
 def import_bronze(spark: SparkSession, bronze_dir: str, tables_dir: str) -> None:
     """Write `bronze_lines` and the four tables of records, typed but not cleaned or filtered."""
-    lines = _write(number_lines(scan_lines(spark, bronze_dir)), tables_dir, "bronze_lines")
+    with numbered_lines(scan_lines(spark, bronze_dir)) as numbered:
+        lines = _write(numbered, tables_dir, "bronze_lines")
     dated = F.expr(f"coalesce(snapshot_date, DATE'{UNDATED}')")
     files = checkpointed(with_snapshots(detect_layouts(lines)).withColumn("snapshot_date", dated))
     for table, (kind, snapshots, schema, origin) in _RECORD_TABLES.items():

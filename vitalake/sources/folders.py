@@ -1,6 +1,8 @@
 """Real folders of files, read into the shapes that the jobs take."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.lookup import broadcast_if_small
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import checkpointed, stored
+from vitalake.storage.workspace import checkpointed, stored_meanwhile
 
 # What would lead out of the folder, hide a file from Spark, or trip up Hadoop paths.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[/\\:%\x00-\x1f]")
@@ -53,21 +55,23 @@ def headers_first(scan: DataFrame, files: DataFrame) -> DataFrame:
     return scan.selectExpr("file_name", in_order, "raw_line").union(closing)
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
+@contextmanager
+def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
     """The scanned lines with their true `line_no`, from 1; an empty file is one empty line.
 
-    The lines are stored once, and numbered from the line counts of the blocks before their own.
+    The lines are stored until the `with` statement ends, and numbered from the line counts of the
+    blocks before their own.
     """
     serial = F.monotonically_increasing_id()
-    scanned = stored(scan.drop("line_no").withColumn("serial", serial), "bronze-lines")
-    blocks = summarize(scanned, ["file_name", "block"], lines="count(*)", last="max(serial)")
-    shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift"
-    shifts = broadcast_if_small(checkpointed(blocks.selectExpr("file_name", "block", shift)))
-    lines = scanned.join(shifts, ["file_name", "block"])
-    empty = scanned_files(scan).join(shifts, "file_name", "anti")
-    return lines.selectExpr("file_name", "serial + shift AS line_no", "raw_line").union(
-        empty.selectExpr("file_name", "1", "binary('')")
-    )
+    with stored_meanwhile(scan.drop("line_no").withColumn("serial", serial)) as scanned:
+        blocks = summarize(scanned, ["file_name", "block"], lines="count(*)", last="max(serial)")
+        shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS shift"
+        shifts = broadcast_if_small(checkpointed(blocks.selectExpr("file_name", "block", shift)))
+        lines = scanned.join(shifts, ["file_name", "block"])
+        empty = scanned_files(scan).join(shifts, "file_name", "anti")
+        yield lines.selectExpr("file_name", "serial + shift AS line_no", "raw_line").union(
+            empty.selectExpr("file_name", "1", "binary('')")
+        )
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
