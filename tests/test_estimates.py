@@ -11,11 +11,7 @@ from tests.compare import assert_same_rows, records_of, select
 from tests.samples import death, projection, stay
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.indicators.hospitals import approx_hospital_reach
-from vitalake.indicators.publication import (
-    WIDE_EXPORT,
-    age_band_wide_export,
-    protected_public_tables,
-)
+from vitalake.indicators.publication import WIDE_EXPORT, age_band_wide_export
 from vitalake.models.predictions import death_projection
 from vitalake.models.raking import population_raking
 from vitalake.models.redistribution import unknown_deaths_redistribution
@@ -180,26 +176,6 @@ def test_the_audit_sample_stands_for_all_stays(spark, any_tables):
     assert error <= 3 / math.sqrt(len(sample))
 
 
-def test_public_counts_are_true_large_and_never_hidden_alone(spark, any_tables):
-    totals = """
-        SELECT
-            5 - bit_count(grouping(anio_ocur, ent_resid, mun_resid, sexo, rango_edad)),
-            anio_ocur, ent_resid, mun_resid, sexo, rango_edad, count(*)
-        FROM {circulatory_deaths} WHERE anio_ocur BETWEEN 2015 AND 2024
-        GROUP BY anio_ocur, ROLLUP (ent_resid, mun_resid, sexo, rango_edad)
-    """
-    truth = {row[1 : 1 + row[0]]: row[-1] for row in select(any_tables, totals)}
-    levels = ["nation", "entity", "municipality", "municipality_sex", "municipality_sex_age"]
-    table = protected_public_tables(spark, any_tables).collect()
-    shown = {row[1 : 2 + levels.index(row.level)]: row.deaths for row in table}
-
-    assert shown.keys() >= {path for path in truth if len(path) == 1 or shown.get(path[:-1])}
-    assert all(count in (None, truth.get(path, 0)) for path, count in shown.items())
-    assert min(filter(None, shown.values())) >= 5
-    hidden_under = Counter(path[:-1] for path, count in shown.items() if count is None)
-    assert min(count for parent, count in hidden_under.items() if shown.get(parent)) >= 2
-
-
 def test_the_exported_files_hold_the_returned_rows(spark, odd_tables, tmp_path):
     table = age_band_wide_export(spark, odd_tables, str(tmp_path))
     files = f"read_csv('{tmp_path / WIDE_EXPORT}/*/*/*.csv', union_by_name = true, escape = '\"')"

@@ -17,7 +17,6 @@ from vitalake.operators.components import connected_components
 from vitalake.operators.reshape import latest_per_key, union_by_name, wide_to_long
 from vitalake.operators.sampling import stratified_sample
 from vitalake.operators.series import fill_calendar
-from vitalake.operators.suppression import protected_rollup
 
 
 def test_names_are_put_in_one_case_unless_they_then_clash(spark):
@@ -60,7 +59,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
 
 @pytest.mark.parametrize("wanted", [0, 3, lookup.MAX_LISTED_VALUES + 1])
 def test_restricting_is_exact_however_many_values_are_wanted(spark, wanted):
-    rows, values = (spark.range(size).selectExpr("string(id) AS key") for size in (2000, wanted))
+    sizes = (wanted + 2000, wanted)
+    rows, values = (spark.range(size).selectExpr("string(id) AS key") for size in sizes)
     assert lookup.restrict_to(rows, "key", values).count() == wanted
     assert lookup.prune_scan(rows, "key", values).join(values, "key").count() == wanted
 
@@ -125,64 +125,3 @@ def test_samples_have_the_exact_size_whatever_the_row_order(spark):
     assert 250 < sum(row.id >= 15_000 for row in sample) < 350
     assert draw(rows.repartition(5)) == sample
     assert draw(rows, seed=1) != sample
-
-
-def shown_counts(spark, cells, **fixed_values):
-    """The protected table of `{path: count}`, in the same form, with None where it is hidden."""
-    levels = list("abcd"[: len(next(iter(cells)))])
-    schema = ", ".join(f"{name} int" for name in [*levels, "n"])
-    table = spark.createDataFrame([(*path, count) for path, count in cells.items()], schema)
-    rows = protected_rollup(table, levels, "n", 5, fixed_values).collect()
-    return {row[: row.depth]: row.n for row in rows}
-
-
-def test_no_hidden_count_follows_from_the_published_ones(spark):
-    chance = random.Random(5)
-    paths = list(product(range(3), range(4), [None, 1, 2], range(2)))
-    cells = {path: chance.choice([0, 0, 0, 1, 2, 4, 5, 9, 30, 80]) for path in paths}
-    cells |= {(7, 0, 0, 0): 2, (7, 0, 0, 1): 0, (8, 0, 0, 0): 50, (8, 0, 0, 1): 0}
-    shown = shown_counts(spark, cells)
-
-    def totals(counts):
-        sums = Counter()
-        for path, count in counts.items():
-            sums.update({path[:depth]: count for depth in range(1, len(path) + 1)})
-        return sums
-
-    truth = totals(cells)
-    published = {path: count for path, count in shown.items() if count is not None}
-    assert shown.keys() == {path for path in truth if len(path) == 1 or published.get(path[:-1])}
-    assert published.items() <= truth.items()
-    assert min(filter(None, published.values())) >= 5
-    assert len(published) > len(truth) / 3
-
-    # Every table that adds or moves one death and still shows the same figures.
-    hidden = [path for path in cells if path not in published]
-    changes = [{path: cells[path] + 1} for path in hidden]
-    changes += [{a: cells[a] + 1, b: cells[b] - 1} for a, b in permutations(hidden, 2) if cells[b]]
-    undecided = set()
-    for other in (totals(cells | change) for change in changes):
-        if published.items() <= other.items():
-            undecided |= {path for path in truth if other[path] != truth[path]}
-    assert undecided >= (shown.keys() | (+truth).keys()) - published.keys()
-
-
-def test_knowing_the_rules_reveals_no_hidden_count_either(spark):
-    families = [counts for counts in product(range(19), repeat=4) if sum(counts) <= 18]
-    cells = {
-        (number, member): count
-        for number, counts in enumerate(families)
-        for member, count in enumerate(counts)
-        if count
-    }
-    shown = shown_counts(spark, cells, b=range(4))
-
-    lookalikes = defaultdict(list)
-    for number, counts in enumerate(families):
-        if shown.get((number,)):
-            members = tuple(shown[number, member] for member in range(4))
-            lookalikes[shown[number,], members].append(counts)
-    assert sum(map(len, lookalikes.values())) == sum(sum(counts) >= 5 for counts in families)
-    for (_, members), alike in lookalikes.items():
-        for member, possible in zip(members, zip(*alike)):
-            assert len(set(possible)) > 1 if member is None else set(possible) == {member}

@@ -1,14 +1,16 @@
 """Tables for readers outside the data team."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalake.domain import FIRST_YEAR, LAST_ENTITY, LAST_YEAR, MEN, STRATUM, UNKNOWN_SEX, WOMEN
 from vitalake.functions.ages import AGE_BANDS
-from vitalake.functions.codes import recode
+from vitalake.functions.codes import cause_category
 from vitalake.functions.sqltext import literal
 from vitalake.indicators.strata import DEATH_NAMES
+from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.operators.suppression import protected_rollup
+from vitalake.operators.suppression import Layout, protected_tables
 from vitalake.plans.discharges import label_stays, read_stays
 from vitalake.plans.mortality import banded_in_period, clean_deaths, read_deaths
 from vitalake.sources.catalogs import ENTITIES, load_catalog, load_catalogs
@@ -18,21 +20,27 @@ from vitalake.storage.workspace import checkpointed, new_folder
 
 WIDE_EXPORT = "age_band_wide"
 PROTECTED_DEATHS = "protected_municipal_deaths"
+MICRODATA = "stay_microdata"
 
 # The export's column for each band, from age_0_4 to age_85_up, and for the null band.
 _BAND_COLUMNS = {
     band: "age_" + band.replace("-", "_").replace("+", "_up") for band in AGE_BANDS
 } | {None: "age_unknown"}
 
-# The breakdowns of the public table, coarsest first, each with the name of its level.
-_PUBLIC_LEVELS = {
-    "anio_ocur": "nation",
-    "ent_resid": "entity",
-    "mun_resid": "municipality",
-    "sexo": "municipality_sex",
-    "rango_edad": "municipality_sex_age",
+# The part that each column plays in the protected table, and the name of a row's level in it.
+_PUBLIC_ROLES = {
+    "anio_ocur": "edition",
+    "ent_resid": "region",
+    "mun_resid": "place",
+    "sexo": "group",
+    "rango_edad": "item",
 }
-_PUBLIC_VALUES = {"sexo": (MEN, WOMEN, UNKNOWN_SEX), "rango_edad": (*AGE_BANDS, None)}
+_PUBLIC_LAYOUT = Layout(groups=(MEN, WOMEN, UNKNOWN_SEX), items=(*AGE_BANDS, None))
+_PUBLIC_LEVEL = """array('nation', 'entity', 'municipality')[area_depth]
+    || array('', '_sex', '_sex_age')[cell_depth]"""
+
+# The fields that could identify a patient, each with the level of release from which it is hidden.
+_HIDDEN_FROM = {"sexo": 4, "rango_edad": 4, "anio": 3, "entidad": 2, "mes": 1}
 
 
 def age_band_wide_export(
@@ -78,34 +86,66 @@ def protected_public_tables(
 ) -> DataFrame:
     """Publish municipal circulatory deaths with subtotals, with no small count shown or derivable.
 
-    Each year is broken down by entity, municipality, sex and age band in turn, as far as the
-    totals can be shown; `level` tells a subtotal's nulls from unknown values. Every municipality
-    named on any certificate is listed, with or without such deaths. The protection holds for this
-    table on its own: it doesn't cover a reader who also has other breakdowns of the same deaths.
+    Each year has a total, and counts by sex and by sex and age band, for the nation, each entity and
+    each municipality named on any certificate. Every cell is listed, and `level` tells a subtotal's
+    nulls from unknown values. The protection holds for this table on its own: it doesn't cover a
+    reader who also has other breakdowns of the same deaths.
     """
     publish = publish_to(output_dir or new_folder(spark, "public-tables"))
-    levels = list(_PUBLIC_LEVELS)
     certificates = read_table(spark, tables_dir, "deaths")
-    cells = summarize(banded_in_period(clean_deaths(certificates)), levels, deaths="count(*)")
-    every_place = cells.unionByName(_empty_cells(certificates))
-    table = protected_rollup(every_place, levels, "deaths", threshold, _PUBLIC_VALUES)
-    entities = load_catalog(spark, tables_dir, ENTITIES)
-    public = entities.label(table, "ent_resid", "nombre_entidad").select(
-        recode("depth", dict(enumerate(_PUBLIC_LEVELS.values(), 1))).alias("level"),
-        *levels,
+    cells = summarize(banded_in_period(clean_deaths(certificates)), _PUBLIC_ROLES, n="count(*)")
+    every_place = cells.unionByName(_empty_cells(certificates)).withColumnsRenamed(_PUBLIC_ROLES)
+    table = protected_tables(every_place, _PUBLIC_LAYOUT, threshold)
+    named = load_catalog(spark, tables_dir, ENTITIES).label(table, "region", "nombre_entidad")
+    public = named.selectExpr(
+        f"{_PUBLIC_LEVEL} AS level",
+        *(f"{role} AS {name}" for name, role in _PUBLIC_ROLES.items()),
         "nombre_entidad",
-        "deaths",
+        "n AS deaths",
         "suppressed",
     )
     return publish(public, PROTECTED_DEATHS)
 
 
+def stay_microdata_release(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, threshold: int = 5
+) -> DataFrame:
+    """Publish circulatory stays for researchers, hiding fields until five or more look alike.
+
+    Rows that are too rare give up their month (level 1), then their entity (2), then their year (3),
+    and at last their sex and age band too (4). Levels are settled on the counts of the combinations.
+    """
+    publish = publish_to(output_dir or new_folder(spark, "microdata"))
+    catalogs = load_catalogs(spark, tables_dir, "sexo", "mot_egreso")
+    stays = label_stays(read_stays(spark, tables_dir), catalogs, ["sexo", "motegre"])
+    stays = stays.withColumn("mes", F.month("egreso"))
+    last_level = max(_HIDDEN_FROM.values())
+    counts = summarize(stays, _HIDDEN_FROM, stays="count(*)", level=str(last_level))
+    for level in range(last_level):
+        shown = ", ".join(name for name, hidden_from in _HIDDEN_FROM.items() if level < hidden_from)
+        alike = f"sum(if(level < {level}, 0, stays)) OVER (PARTITION BY {shown})"
+        settled = f"if({alike} >= {threshold}, least(level, {level}), level)"
+        counts = counts.withColumn("level", F.expr(settled))
+
+    profile = F.struct(*_HIDDEN_FROM).alias("profile")
+    levels = checkpointed(counts.select(profile, "level"))
+    released = lookup_join(stays.select("*", profile), levels, ["profile"]).select(
+        "level",
+        *(F.expr(f"if(level < {n}, {name}, NULL) AS {name}") for name, n in _HIDDEN_FROM.items()),
+        cause_category("afecprin").alias("category"),
+        "dias_esta",
+        "motivo_egreso",
+    )
+    return publish(released, MICRODATA)
+
+
 def _empty_cells(certificates: DataFrame) -> DataFrame:
     """One cell without deaths for each year and each place of residence."""
     places = certificates.where(f"ent_resid <= {LAST_ENTITY}").select("ent_resid", "mun_resid")
     return places.distinct().selectExpr(
         "*",
         f"explode(sequence({FIRST_YEAR}, {LAST_YEAR})) AS anio_ocur",
-        *(f"{literal(values[0])} AS {level}" for level, values in _PUBLIC_VALUES.items()),
-        "0L AS deaths",
+        f"{literal(MEN)} AS sexo",
+        "string(NULL) AS rango_edad",
+        "0L AS n",
     )

@@ -1,88 +1,205 @@
-"""Cell suppression for a table of counts with nested subtotals.
+"""Cell suppression for counts by area and by two nested breakdowns, with all their subtotals.
 
-The rows directly under a published total are a family, and a reader can subtract the published
-ones from that total. So within each family:
+Counts below the threshold are hidden, zeros too, so that being hidden doesn't betray a case. That
+isn't enough, because a reader can subtract along either direction. So each small count also gets an
+alibi, as in the hypercube method: a change of the finest cells that alters it and leaves no count
+negative. One of its cases swaps places with a partner case, or it only takes the partner's place or
+cell, or it disappears. Everything that an alibi alters is hidden as well.
 
-1. Counts below the threshold are hidden. That includes the zeros, so that being hidden doesn't
-   betray a case; they are shown only if the family has no other small count.
-2. If the small counts add up to less than the threshold, or all are just below it, their sum would
-   tell too much. The smallest of the other counts is then hidden too, wherever it occurs.
-3. Nothing is listed under a hidden row.
-
-Swapping two hidden counts of a family then changes nothing in the table, so none can be worked
-out even by a reader who knows these rules. Each family is judged by an aggregation.
+The changed table then agrees with every published figure, so no hidden count of one or more can be
+worked out from the sums. Of the alibis at hand, the one that hides the fewest large counts is taken.
+An area's cells and subtotals are the bits of one integer, which makes that a matter of counting bits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.functions.sqltext import literals
+from vitalake.functions.sqltext import literal, literals
 from vitalake.operators.lookup import lookup_join
-from vitalake.operators.reshape import summarize, union_by_name
+from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import checkpointed
 
+# So many of the smallest places with a case in a cell are tried as partners, in each region and
+# in the whole country.
+_PARTNERS_PER_CELL = 2
+
+# What it costs to hide a large count of a region or of the country, against one of a place.
+_REGION_COST, _COUNTRY_COST = 4, 16
+
+_PLACE = "region, place, place_large, region_large, country_large"
+
+
+class Layout(NamedTuple):
+    """The values of `group` and `item`. Bits stand for each pair, then each group, then the total."""
+
+    groups: Sequence
+    items: Sequence
+
+    @property
+    def cells(self) -> int:
+        """The number of finest cells in an area."""
+        return len(self.groups) * len(self.items)
+
+    @property
+    def total_bit(self) -> int:
+        """The last bit."""
+        return self.cells + len(self.groups)
+
+    def bits(self, cell: str) -> list[str]:
+        """SQL for the bits of a cell and of the two sums that include it."""
+        return [cell, f"{self.cells} + int({cell} DIV {len(self.items)})", str(self.total_bit)]
 
-def protected_rollup(
-    cells: DataFrame,
-    levels: Sequence[str],
-    count: str,
-    threshold: int,
-    fixed_values: Mapping[str, Sequence] | None = None,
-) -> DataFrame:
-    """The `cells` and their subtotals over `levels`, coarsest first, safe to publish.
+    def mask(self, cell: str) -> str:
+        """SQL for an integer with just those bits set."""
+        return "(" + " | ".join(f"shiftleft(1L, {bit})" for bit in self.bits(cell)) + ")"
 
-    `depth` is the number of levels that a row is broken down by, from 1. Where `suppressed` is
-    true the count is null. Empty groups must be listed as well: either name the values of a level
-    below the first in `fixed_values`, or pass a cell with a count of 0 for each.
+
+def protected_tables(cells: DataFrame, layout: Layout, threshold: int) -> DataFrame:
+    """Every cell and subtotal of each `edition`, with a null count `n` where it is `suppressed`.
+
+    `cells` has `edition`, `region`, `place`, `group`, `item` and `n`; give a place without cases one
+    cell of 0. `area_depth` and `cell_depth`, from 0 to 2, tell by how many of region and place, and
+    of group and item, a row is broken down.
     """
-    rolled = cells.rollup(*levels).agg(
-        F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-        F.expr(f"sum({count}) AS _total"),
+    if layout.total_bit > 62:
+        raise ValueError("An area can have at most 63 cells and subtotals")
+    counts = checkpointed(_all_counts(cells, layout))
+    areas = summarize(
+        counts,
+        ["area"],
+        large=f"bit_or(if(n >= {threshold}, shiftleft(1L, bit), 0))",
+        total="max(n)",
+        counts="map_from_entries(collect_list(struct(bit, n)))",
     )
-    totals = _with_zeros(checkpointed(rolled.where("depth > 0")), levels, threshold, fixed_values)
-    path = f"array({', '.join(f'string({level})' for level in levels)})"
-    rows = checkpointed(totals.withColumn("_parent", F.expr(f"slice({path}, 1, depth - 1)")))
-
-    limited = lookup_join(rows, checkpointed(_family_limits(rows, threshold)), ["_parent"])
-    judged = checkpointed(limited.withColumn("suppressed", F.expr("_total <= _hidden_up_to")))
-    covers = judged.where(f"suppressed AND _total >= {threshold}")
-    for depth in range(2, len(levels)):
-        hidden = covers.where(f"depth = {depth}").selectExpr(f"slice({path}, 1, depth) AS _above")
-        below = judged.withColumn("_above", F.slice("_parent", 1, depth))
-        judged = lookup_join(below, hidden, ["_above"], "anti")
-    return judged.selectExpr(
-        *levels, "depth", f"if(suppressed, NULL, _total) AS {count}", "suppressed"
+    areas = checkpointed(areas)
+    places = checkpointed(_places(areas))
+    small = counts.where(f"n > 0 AND n < {threshold}")
+    altered = _alibis(small, places, checkpointed(_partners(places, layout)), layout)
+    return _listed(areas.join(altered, "area", "left").fillna(0, ["altered"]), layout)
+
+
+def _position(column: str, values: Sequence) -> str:
+    cases = (f"WHEN {column} <=> {literal(value)} THEN {n}" for n, value in enumerate(values))
+    return f"CASE {' '.join(cases)} END"
+
+
+def _area(depth: int, of: str = "") -> str:
+    """SQL for the key of the country, a region or a place, whose fields start with `of`."""
+    return f"""named_struct('edition', edition, 'region', if({depth} > 0, {of}region, NULL),
+        'place', if({depth} > 1, {of}place, NULL), 'area_depth', {depth})"""
+
+
+def _lineage(of: str = "") -> str:
+    return f"array({', '.join(_area(depth, of) for depth in range(3))})"
+
+
+def _all_counts(cells: DataFrame, layout: Layout) -> DataFrame:
+    """The count of each `area` and `bit`, and as `witness` the place and cell of one of its cases."""
+    group, item = _position("group", layout.groups), _position("item", layout.items)
+    spread = (
+        cells.selectExpr("*", f"{group} * {len(layout.items)} + {item} AS cell")
+        .selectExpr("cell", "n", f"{_area(2)} AS home", f"explode({_lineage()}) AS area")
+        .withColumn("bit", F.expr(f"explode(array({', '.join(layout.bits('cell'))}))"))
     )
+    witness = "min(struct(cell, home)) FILTER (WHERE n > 0)"
+    return summarize(spread, ["area", "bit"], witness=witness, n="sum(n)")
 
 
-def _with_zeros(
-    totals: DataFrame,
-    levels: Sequence[str],
-    threshold: int,
-    fixed_values: Mapping[str, Sequence] | None,
-) -> DataFrame:
-    """Complete the families that may be listed with the fixed values that they lack."""
-    zeros = (
-        totals.where(f"depth = {levels.index(level)} AND _total >= {threshold}")
-        .withColumn(level, F.expr(f"explode(array({literals(values)}))"))
-        .selectExpr(*levels, "depth + 1 AS depth", "0L AS _total")
-        for level, values in (fixed_values or {}).items()
+def _places(areas: DataFrame) -> DataFrame:
+    """The places, each with the large counts of itself, its region and the country."""
+    rows = areas.where("area.area_depth = 2").selectExpr(
+        "area AS home", "area.*", "total", "counts", "large AS place_large"
     )
-    return summarize(union_by_name([totals, *zeros]), [*levels, "depth"], _total="sum(_total)")
-
-
-def _family_limits(rows: DataFrame, threshold: int) -> DataFrame:
-    """The greatest count to hide, for each family whose own total isn't small."""
-    small = threshold - 1
-    small_sum = f"sum(if(_total <= {small}, _total, 0))"
-    limit = f"""CASE
-        WHEN size(_parent) = 0 THEN {small}
-        WHEN {small_sum} = 0 THEN -1
-        WHEN {small_sum} <= {small} OR min(nullif(_total, 0)) = {small}
-            THEN coalesce(min(_total) FILTER (WHERE _total > {small}), {small})
-        ELSE {small}
+    for depth, name in enumerate(["country", "region"]):
+        above = areas.where(f"area.area_depth = {depth}")
+        above = above.selectExpr("area", f"large AS {name}_large", f"total AS {name}_total")
+        rows = lookup_join(rows.withColumn("area", F.expr(_area(depth))), above, ["area"])
+    return rows.withColumnRenamed("area", "home_region")
+
+
+def _partners(places: DataFrame, layout: Layout) -> DataFrame:
+    """For each region, a list of partners whose length the layout bounds.
+
+    A partner with the `mask` 0 offers only its place, and one that isn't `placed` only its cell.
+    """
+    held = f"filter(map_keys(counts), bit -> bit < {layout.cells} AND counts[bit] > 0)"
+    masks = f"array_append(transform({{}}, cell -> {layout.mask('cell')}), 0L)"
+    offers = places.selectExpr("*", "true AS placed", f"explode({masks.format(held)}) AS mask")
+
+    def smallest(rows: DataFrame, scope: str, order: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {scope}, mask ORDER BY {order})"
+        return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {_PARTNERS_PER_CELL}")
+
+    near = smallest(offers.drop("counts"), "home_region", "total, place")
+    far = smallest(near.where("rank = 1"), "edition", "region_total, region")
+    listed = f"sort_array(collect_list(struct(mask, placed, {_PLACE})))"
+    nowhere = ", ".join(f"NULL AS {field}" for field in _PLACE.split(", "))
+    every_mask = masks.format(f"sequence(0, {layout.cells - 1})")
+    unplaced = f"transform({every_mask}, mask -> struct(mask, false AS placed, {nowhere}))"
+    return (
+        summarize(near, ["edition", "home_region"], near=listed)
+        .join(summarize(far, ["edition"], far=listed), "edition")
+        .selectExpr("home_region", f"concat(near, far, {unplaced}) AS partners")
+    )
+
+
+def _alibis(small: DataFrame, places: DataFrame, partners: DataFrame, layout: Layout) -> DataFrame:
+    """For each `area`, the bits that are `altered` by the cheapest alibis of the small counts."""
+
+    def hides(*masks: str) -> str:
+        return "(" + " + ".join(f"bit_count((own ^ other.mask) & {mask})" for mask in masks) + ")"
+
+    both_places = hides("place_large", "other.place_large")
+    cost = f"""CASE
+        WHEN getbit(own ^ other.mask, bit) = 0 THEN NULL
+        WHEN NOT other.placed THEN {hides("place_large")}
+            + {_REGION_COST} * {hides("region_large")} + {_COUNTRY_COST} * {hides("country_large")}
+        WHEN depth > 0 AND NOT other.region <=> region
+            THEN {both_places} + {_REGION_COST} * {hides("region_large", "other.region_large")}
+        WHEN depth > 1 AND NOT other.place <=> place THEN {both_places}
     END"""
-    families = summarize(rows, ["_parent"], _hidden_up_to=limit, whole="sum(_total)")
-    return families.where(f"size(_parent) = 0 OR whole > {small}").drop("whole")
+    cases = small.selectExpr(
+        "area.area_depth AS depth", "bit", "witness.home", f"{layout.mask('witness.cell')} AS own"
+    )
+    mine, theirs = _lineage(), f"if(chosen.placed, {_lineage('chosen.')}, array())"
+    changes = (
+        lookup_join(cases.join(places.drop("counts"), "home"), partners, ["home_region"])
+        .withColumn("costs", F.expr(f"transform(partners, other -> {cost})"))
+        .withColumn("chosen", F.expr("partners[array_position(costs, array_min(costs)) - 1]"))
+        .selectExpr(
+            f"explode(array_except({mine}, {theirs}) || array_except({theirs}, {mine})) AS area",
+            "own ^ chosen.mask AS altered",
+        )
+    )
+    return summarize(changes, ["area"], altered="bit_or(altered)")
+
+
+def _listed(areas: DataFrame, layout: Layout) -> DataFrame:
+    """A row per area and bit. Zeros are shown where all else under a shown sum is shown."""
+    items, cells, total = len(layout.items), layout.cells, layout.total_bit
+    return (
+        areas.selectExpr("*", f"explode(sequence(0, {total})) AS bit")
+        .selectExpr("*", f"if(bit < {cells}, int(bit DIV {items}), bit - {cells}) AS group_no")
+        .selectExpr(
+            "*",
+            f"getbit(large, {cells} + group_no) = 1 OR altered >> {cells} = 0 AND getbit(large, "
+            f"{total}) = 1 AS sum_known",
+            f"altered & shiftleft({(1 << items) - 1}L, {items} * group_no) = 0 AS items_intact",
+        )
+        .selectExpr(
+            "*",
+            f"""getbit(altered, bit) = 0 AND (getbit(large, bit) = 1
+                OR sum_known AND items_intact AND getbit(altered, {cells} + group_no) = 0) AS shown""",
+        )
+        .selectExpr(
+            "area.*",
+            f"get(array({literals(layout.groups)}), group_no) AS group",
+            f"if(bit < {cells}, array({literals(layout.items)})[bit % {items}], NULL) AS item",
+            f"int(bit < {cells}) + int(bit < {total}) AS cell_depth",
+            "if(shown, coalesce(counts[bit], 0), NULL) AS n",
+            "NOT shown AS suppressed",
+        )
+    )
