@@ -19,6 +19,7 @@ SCHEMAS = {
     "population": to_arrow_schema(schemas.POPULATION),
     "discharges": to_arrow_schema(schemas.DISCHARGES),
     "discharge_reloads": to_arrow_schema(schemas.DISCHARGES),
+    "patient_stays": to_arrow_schema(schemas.DISCHARGES).append(pa.field("paciente", "int64")),
     "downloads": to_arrow_schema(schemas.DOWNLOADS),
     "bronze_lines": pa.schema({"file_name": "string", "line_no": "int64", "raw_line": "binary"}),
     "cat_entities": pa.schema({"edo": "int32", "descrip": "string", "abrev": "string"}),
@@ -158,6 +159,7 @@ def write_odd_tables(folder, seed=1):
         population=population,
         discharges=stays,
         discharge_reloads=reloads,
+        patient_stays=odd.with_repeats([odd.patient_stay() for _ in range(2500)]),
         bronze_lines=lines,
         downloads=[
             download(number, archive({"egresos.csv": content}), name.removesuffix(".csv"))
@@ -241,6 +243,12 @@ class _Oddities:
             "sexo": self.pick(["HOMBRES", "MUJERES"], [None, "Hombres", "MUJERES ", "DESCONOCIDO"]),
         }
 
+    def patient_stay(self):
+        return self.stay(_SOURCES, [0]) | {
+            "paciente": self.pick(range(300), [None, -1, 2**63 - 1]),
+            "motegre": self.pick(["2", "2", "4", "4", "5"], _ODD_NUMBERS),
+        }
+
     def stay(self, sources, snapshot_shifts):
         left, nights = self.day(), self.pick(range(6), [-2, 40, 800])
         styles = ["%Y-%m-%d", "%Y-%m-%d 23:59:59", "%d/%m/%Y", "%d/%m/%Y 00:00", "%m/%d/%Y"]

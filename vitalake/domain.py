@@ -20,7 +20,8 @@ UNKNOWN_SEX = "DESCONOCIDO"
 # The grid on which deaths, stays and people meet: entity, year, sex and age band.
 STRATUM = ("entidad", "anio", "sexo", "rango_edad")
 
-# Reasons for discharge: 1 to 6 are the known outcomes, and 5 is death.
+# Reasons for discharge: 1 to 6 are the known outcomes, 4 is a transfer and 5 is death.
+TRANSFERRED = 4
 DIED_IN_HOSPITAL = 5
 LAST_KNOWN_OUTCOME = 6
 

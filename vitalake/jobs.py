@@ -25,7 +25,11 @@ from vitalake.indicators.life_tables import (
     premature_death_risk,
     years_of_life_lost,
 )
-from vitalake.indicators.publication import age_band_wide_export, protected_public_tables
+from vitalake.indicators.publication import (
+    age_band_wide_export,
+    protected_public_tables,
+    stay_microdata_release,
+)
 from vitalake.indicators.rates import (
     age_standardized_mortality,
     burden_by_stratum,
@@ -47,6 +51,10 @@ from vitalake.models.predictions import (
 from vitalake.models.raking import population_raking
 from vitalake.models.redistribution import unknown_deaths_redistribution
 from vitalake.models.smoothing import municipal_smoothed_risk
+from vitalake.patients.comorbidity import comorbidity_patterns
+from vitalake.patients.episodes import care_episodes, recurrence_free_survival
+from vitalake.patients.readmissions import thirty_day_readmissions
+from vitalake.patients.transfers import hospital_transfer_hubs
 from vitalake.plans.catalog_files import catalog_load
 from vitalake.plans.discharges import discharge_counts, discharge_detail
 from vitalake.plans.from_files import (
@@ -175,6 +183,14 @@ JOB_GROUPS = {
         approx_stay_quantiles,
         age_band_wide_export,
         protected_public_tables,
+        stay_microdata_release,
+    ),
+    "Following patients": (
+        care_episodes,
+        thirty_day_readmissions,
+        recurrence_free_survival,
+        hospital_transfer_hubs,
+        comorbidity_patterns,
     ),
     "Models": (
         death_discharge_linkage,
