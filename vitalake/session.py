@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Otherwise every adaptive step renders its whole plan in detail, for a page that is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
