@@ -36,12 +36,15 @@ from vitalake.llm.words import LETTERS_AND_DIGITS, chunks, hash_spans, map_texts
 from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import stored, stored_meanwhile
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 9)
 _MIN_EXAMPLES_PER_TERM = 3
-_MIN_RATE_RATIO = 4
+
+# Among n independent terms, chance alone reaches a G of about 2 ln n. A word and its stems are far
+# from independent, so the bar is lower.
+_G_PER_LOG_TERMS = 1.4
 
 # A vote for 'clean' that every text gets, so that a few distant neighbours don't decide alone.
-_DOUBT = 0.25
+_DOUBT = 1.0
 
 _VECTORS = "terms array<int>, counts array<int>"
 _EVIDENCE = ["doc_id", "label", "similarity"]
@@ -55,20 +58,22 @@ def score_toxicity(
     neighbours: int = 15,
     max_examples: int = 50_000,
     max_terms: int = 20_000,
+    min_rate_ratio: float = 32,
 ) -> DataFrame:
     """Give each row a `score` from 0 to 1, the chance that `labels` would mark it with 1.
 
-    The index holds a `labelled_sample` of at most `max_examples`, over at most `max_terms`. Document
-    frequencies are counted over all of `docs`. The `neighbours` with the highest exact cosine are
-    the row's `evidence`; each casts its squared cosine into the `vote`, and a logistic curve fitted
-    on the examples' own leave-one-out votes turns that into the score.
+    The index holds a `labelled_sample` of at most `max_examples`, over at most `max_terms` that are
+    `min_rate_ratio` times as common in its toxic texts; weaker terms would drown the telling ones.
+    Document frequencies are counted over all of `docs`. The `neighbours` with the highest exact
+    cosine are the row's `evidence`. Each casts its squared cosine into the `vote`, and a logistic
+    curve fitted on the examples' own leave-one-out votes turns that into the score.
 
     Equal texts score alike, whatever their ids, null ones too; tied neighbours are taken in a fixed
     order. Null and empty texts have no evidence and the lowest vote. Without any labels all scores
     are 0. Other columns are ignored, and an empty table gives no rows.
     """
     with stored_meanwhile(labelled_sample(docs, labels, max_examples)) as sample:
-        vocabulary = _telling_terms(sample, max_terms)
+        vocabulary = _telling_terms(sample, max_terms, min_rate_ratio)
         count_terms = partial(_count_terms, vocabulary=KeyTable(vocabulary))
         examples = map_texts(sample, count_terms, _VECTORS).toArrow()
     vectors = stored(map_texts(texts(docs), count_terms, _VECTORS), "term-counts")
@@ -171,7 +176,7 @@ def _tally_examples(batches: Batches) -> Iterator[list]:
         yield from rows(label, tally.close())
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(sample: DataFrame, max_terms: int, min_rate_ratio: float) -> np.ndarray:
     """The terms that lean toxic more than the best of so many would by chance, by the G-test."""
     toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not toxic or not clean:
@@ -187,8 +192,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     with stored_meanwhile(counts.where(f"toxic + clean >= {_MIN_EXAMPLES_PER_TERM}")) as tested:
         chosen = (
             tested.withColumn("g", F.expr(f"2 * ({entropy(str(toxic), str(clean))} - ({apart}))"))
-            .where(F.col("g") >= 2 * math.log(tested.count() + 1))
-            .where(f"toxic / {toxic} >= {_MIN_RATE_RATIO} * clean / {clean}")
+            .where(F.col("g") >= _G_PER_LOG_TERMS * math.log(tested.count() + 1))
+            .where(f"toxic / {toxic} >= {min_rate_ratio}D * clean / {clean}")
             .orderBy(F.desc("g"), "term")
             .limit(max_terms)
         )
