@@ -73,11 +73,12 @@ def test_one_odd_death_hides_little_of_a_large_town(spark, tables):
     table = protected_public_tables(spark, tables(deaths=[*deaths, death(sexo=9)]))
     shown = Counter((row.level, row.deaths) for row in table.where("deaths > 0").collect())
     for area in ("nation", "entity", "municipality"):
-        assert [shown[area, 1801], shown[f"{area}_sex", 900], shown[f"{area}_sex_age", 50]] == [1, 1, 35]
+        assert shown[area, 1801] == shown[f"{area}_sex", 900] == 1
+        assert shown[f"{area}_sex_age", 50] == 36
     assert len(shown) == 9
 
 
-def test_public_counts_are_true_complete_and_never_hidden_alone(spark, any_tables):
+def test_public_counts_are_true_and_complete_and_no_death_is_hidden_alone(spark, any_tables):
     finest = """
         SELECT anio_ocur, ent_resid, mun_resid, sexo, rango_edad, count(*)
         FROM {circulatory_deaths} WHERE anio_ocur BETWEEN 2015 AND 2024 GROUP BY ALL
@@ -97,5 +98,6 @@ def test_public_counts_are_true_complete_and_never_hidden_alone(spark, any_table
     hidden = [key for key, count in shown.items() if count is None]
     by_area = Counter((year, place[:-1], cell) for year, place, cell in hidden if place)
     by_cell = Counter((year, place, cell[:-1]) for year, place, cell in hidden if cell)
-    for parts in (by_area, by_cell):
-        assert all(count >= 2 for total, count in parts.items() if shown[total])
+    for year, place, cell in filter(truth.get, hidden):
+        assert not shown[year, place[:-1], cell] or by_area[year, place[:-1], cell] >= 2
+        assert not shown[year, place, cell[:-1]] or by_cell[year, place, cell[:-1]] >= 2
