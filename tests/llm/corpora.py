@@ -85,9 +85,3 @@ def linked_classes(sets, percent=80):
             old, new = classes[other], classes[one]
             classes = {key: new if root == old else root for key, root in classes.items()}
     return classes
-
-
-def runs_python(result):
-    """Whether a DataFrame's plan has a step that runs Python in tasks."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search("Python|Pandas|Arrow|ExistingRDD", plan))

@@ -71,10 +71,11 @@ def test_empty_tables(spark, classify, score):
 
 
 def test_the_evidence_is_the_examples_with_the_same_insults(spark):
-    rows = EXAMPLES + [(1, f"{prose('new', 2000)} QUIMP!"), (2, "grawlixes"), (3, prose("clean"))]
+    rows = EXAMPLES + [(1, "You QUIMP!"), (2, "grawlixes"), (3, prose("clean"))]
+    rows += [(4, prose("long", 2000) + " jarn")]
     scores = score_toxicity(documents(spark, rows), labels_of(spark, LABELS), neighbours=3)
     found, texts = {row.doc_id: row for row in scores.collect()}, dict(rows)
-    assert min(found[1].score, found[2].score) > 0.9 and found[3].score < 0.05
+    assert min(found[doc_id].score for doc_id in (1, 2, 4)) > 0.9 and found[3].score < 0.05
     assert all(texts[one.doc_id].endswith("quimp quimp") for one in found[1].evidence)
     assert [one[1:] for one in found[1].evidence] == [(1, pytest.approx(1))] * 3
     assert found[3].evidence == []

@@ -4,8 +4,9 @@ import hashlib
 import re
 from collections import defaultdict
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
+from vitalake.definitions import sql_definitions
 from vitalake.llm import exact_dedup, queries
 from vitalake.llm.documents import texts
 from vitalake.llm.exact_dedup import exact_duplicates
@@ -28,8 +29,9 @@ def assert_deduplicated(spark, rows):
     assert_same_rows(found.collect(), by_dictionary(rows))
 
 
-def test_the_supplied_documents(spark, corpus_dir, corpus):
-    assert_same_rows(queries.exact_dedup(spark, corpus_dir).collect(), by_dictionary(corpus))
+def test_the_supplied_documents(spark, corpus_dir):
+    found = queries.exact_dedup(spark, corpus_dir)
+    assert_matches_sql(found, corpus_dir, sql_definitions()["exact_dedup"])
 
 
 def test_the_longest_original_stays_and_then_the_smallest_id(spark):

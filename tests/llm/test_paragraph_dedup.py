@@ -50,7 +50,7 @@ def test_passages_go_wherever_they_were_pasted(spark, as_if_large):
     passage, short = prose("passage", 50), prose("too short", 49)
     lines = "\n".join(prose(f"line {n}", 9) for n in range(6))
     rows = [(n, f"{prose(n, 30)} ä{n} {passage} ö{n} {short} ü{n}\nThank you.") for n in range(40)]
-    rows += [(50, f"one\n{lines}\ntwo"), (51, f"three\n{lines.upper()}\nfour")]
+    rows += [(50, f"one\n{lines}\ntwo"), (51, f"three\n{lines.replace('a', 'A')}\nfour")]
     rows += [(52, "five " + passage.replace(" ", "\n", 20))]
     found = cleaned(spark, rows)
     assert [found[n].removed_bytes for n in (0, 50)] == [0, 0]
