@@ -28,6 +28,7 @@ SIZE_DEPENDENT_JOBS = [
     "discharge_history",
     "discharge_repeated_ids",
     "discharge_snapshot_diff",
+    "discharge_source_drift",
     "discharge_source_refresh",
     "downloads_to_silver",
     "hospital_adjusted_fatality",
@@ -35,6 +36,7 @@ SIZE_DEPENDENT_JOBS = [
     "population_raking",
     "probabilistic_death_linkage",
     "protected_public_tables",
+    "stay_microdata_release",
     "stream_current_discharge_counts",
 ]
 

@@ -156,7 +156,7 @@ def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path
         (downloads.stream_archive_landing, "downloads", 1),
     ],
 )
-def test_a_table_that_began_with_few_files_may_grow_too(spark, tables, tmp_path, job, table, first_files):
+def test_a_table_of_few_files_may_grow_too(spark, tables, tmp_path, job, table, first_files):
     rows = {
         "deaths": [death(mes_ocurr=1 + n % 2) for n in range(4)],
         "downloads": [download(n, b"%d" % n, f"s{n % 3}", "a.csv", n) for n in range(4)],
@@ -168,7 +168,11 @@ def test_a_table_that_began_with_few_files_may_grow_too(spark, tables, tmp_path,
         for number in numbers:
             pq.write_table(arrow_table(table, [rows[number]]), folder / f"part {number}.parquet")
         result = job(spark, str(folder.parent), str(tmp_path))
-    assert_matches_sql(result, tables(**{table: rows}), sql_definitions()[job.__name__])
+    if job is downloads.stream_archive_landing:
+        files = {path.name[:2]: path.read_bytes() for path in (tmp_path / BRONZE).iterdir()}
+        assert files == {"s0": b"3", "s1": b"1", "s2": b"2"} and result.count() == 3
+    else:
+        assert_matches_sql(result, tables(**{table: rows}), sql_definitions()[job.__name__])
 
 
 def test_a_batch_of_corrections_touches_only_its_own_stays(spark, catalogs, tmp_path):
