@@ -91,7 +91,8 @@ def lookup_join(
         marked = table.withColumn("_key", key_hash).join(hot, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*map(identifier, rows.columns)), pieces))
+    hashable = (identifier(name) for name, kind in types.items() if "map<" not in kind)
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), pieces))
     copied = salted(side, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
