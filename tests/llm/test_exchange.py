@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import documents
 from vitalake.llm import exchange
 from vitalake.llm.documents import texts
+from vitalake.storage.workspace import stored
 
 
 @pytest.mark.parametrize("with_first", [True, False])
@@ -19,7 +20,11 @@ def test_shared_keys_over_several_hops(spark, configure, monkeypatch, with_first
         return np.concatenate([everyones, pairs, own, own]), np.tile(ids, 4)
 
     rows = texts(documents(spark, [(number, "") for number in range(100)]))
-    found = set(map(tuple, exchange.shared_keys(rows, keys_of, 400, with_first).collect()))
+    shared = stored(exchange.shared_keys(rows, keys_of, 400, with_first), "shared")
     everyones = {(-1, number) for number in range(100) if with_first or number}
     pairs = {(number // 2, number) for number in range(100) if with_first or number % 2}
-    assert found == everyones | pairs
+    assert {row[:2] for row in shared.collect()} == everyones | pairs
+    if with_first:
+        led = exchange.with_leaders(shared).collect()
+        assert {row[:3] for row in led} == {(k, n, max(2 * k, 0)) for k, n in everyones | pairs}
+        assert 2 < max(row.holders for row in led) < 30

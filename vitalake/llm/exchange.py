@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitalake.llm.arrays import Batches, map_batches, mix, ranges, run_bounds
 from vitalake.llm.documents import IDENTITY, shuffle_partitions
 from vitalake.llm.words import chunks
+from vitalake.operators.lookup import lookup_join
 
 _PACKETS = "bucket int, records int, packet binary"
 _BUFFER_BYTES = 24 * 1024 * 1024
@@ -26,6 +27,8 @@ FAN_OUT = 1024
 
 _KEYED = np.dtype([("key", "i8"), ("holder", "i8"), ("salt", "u4")])
 _KEYS_PER_BUCKET = 1_000_000
+_HOLDERS_SENT_HOME = 8
+_SHARED = "key long, holder long, leader long, holders long"
 
 
 def exchange(
@@ -36,20 +39,18 @@ def exchange(
     buckets: int,
     consume: Callable[[np.ndarray], Iterable[Sequence]],
     schema: str,
+    combine: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
     """Send the records that `produce` makes of the rows to the buckets that `route` gives them.
 
-    `consume` gets all records of one bucket, so the caller must choose enough even `buckets`. It
-    yields lists of columns in the order of `schema`.
+    Every send buffer first passes through `combine`. `consume` gets all records of one bucket, so
+    the caller must choose enough even `buckets`. It yields lists of columns in the order of `schema`.
     """
 
     def send(batches: Batches, read: Callable, stride: int) -> Iterator[list]:
-        for records in filter(len, read(batches)):
+        for records in map(combine, _gathered(read(batches))):
             yield _packets(records, route(records) // stride * stride)
 
-    def relayed(batches: Batches) -> Iterator[np.ndarray]:
-        return gathered(_unpacked(batches, record))
-
     def receive(batches: Batches) -> Iterable[Sequence]:
         records = np.concatenate([np.empty(0, record), *_unpacked(batches, record)])
         return consume(records) if len(records) else ()
@@ -61,24 +62,12 @@ def exchange(
     while stride > 1:
         lane = F.expr(f"bucket + pmod(hash(packet), least({stride}, {buckets} - bucket))")
         stride //= FAN_OUT
-        relay = partial(send, read=relayed, stride=stride)
-        packets = map_batches(packets.repartitionById(buckets, lane), relay, _PACKETS)
+        arrived = packets.repartitionById(buckets, lane).sortWithinPartitions(F.xxhash64("packet"))
+        relay = partial(send, read=partial(_unpacked, record=record), stride=stride)
+        packets = map_batches(arrived, relay, _PACKETS)
     return map_batches(packets.repartitionById(buckets, "bucket"), receive, schema)
 
 
-def gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Small arrays joined into ones that fill a send buffer."""
-    held, size = [], 0
-    for array in arrays:
-        held.append(array)
-        size += array.nbytes
-        if size >= _BUFFER_BYTES:
-            full, held, size = np.concatenate(held), [], 0
-            yield full
-    if size:
-        yield np.concatenate(held)
-
-
 def shared_keys(
     rows: DataFrame,
     keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
@@ -88,8 +77,9 @@ def shared_keys(
     """Each `key` that several holders have, with each `holder`; such a pair may come repeatedly.
 
     `keys_of` gives the keys of some texts and a holder for each key. Unless `with_first`, a key's
-    smallest holder is left out. A send buffer passes only a key's two smallest holders to the key's
+    smallest holder is left out. A send buffer passes only a key's few smallest holders to the key's
     bucket. The others are known to share it and are salted, so a frequent key crowds no bucket.
+    See `with_leaders` for the other two columns.
     """
     buckets = max(shuffle_partitions(rows.sparkSession), -(-expected_keys // _KEYS_PER_BUCKET))
 
@@ -100,24 +90,42 @@ def shared_keys(
         return records
 
     def produce(batches: Batches) -> Iterator[np.ndarray]:
-        for buffer in gathered(map(records_of, chunks(batches))):
-            alone, together, rank = _rank_holders(buffer)
-            together["salt"] = np.where(rank < 2, 0, mix(together["holder"]) >> 32 | 1)
-            yield np.concatenate([alone, together])
+        return map(records_of, chunks(batches))
 
     def route(records: np.ndarray) -> np.ndarray:
         return mix(records["key"] + records["salt"]) % buckets
 
     def consume(records: np.ndarray) -> Iterator[list]:
-        salted = records["salt"] != 0
-        _, together, rank = _rank_holders(records[~salted])
-        wanted = (rank > 0) | (np.roll(rank, -1) > 0) if with_first else rank > 0
-        for found in (records[salted], together[wanted]):
-            yield [found["key"].copy(), found["holder"].copy()]
+        salted = records[records["salt"] != 0]
+        unknown = np.zeros(len(salted), np.int64)
+        yield [salted["key"].copy(), salted["holder"].copy(), unknown, unknown]
+
+        _, together, rank = _rank_holders(records[records["salt"] == 0])
+        counts = np.diff(run_bounds(together["key"]))
+        holders, leaders = np.repeat(counts, counts), np.repeat(together["holder"][rank == 0], counts)
+        wanted = holders > 1 if with_first else rank > 0
+        yield [column[wanted] for column in (together["key"], together["holder"], leaders, holders)]
 
     # Which records are salted depends on the order of the rows, which a retried task must repeat.
     ordered = rows.sortWithinPartitions(*IDENTITY)
-    return exchange(ordered, produce, _KEYED, route, buckets, consume, "key long, holder long")
+    return exchange(ordered, produce, _KEYED, route, buckets, consume, _SHARED, _salt_crowds)
+
+
+def with_leaders(shared: DataFrame) -> DataFrame:
+    """Stored `shared_keys`, with each key's smallest holder as `leader` also on the salted rows.
+
+    `holders` is how many reached the key's bucket, which orders keys from rare to frequent.
+    """
+    crowded = shared.where(f"holder = leader AND holders >= {_HOLDERS_SENT_HOME}").drop("holder")
+    salted = shared.where("holders = 0").select("key", "holder")
+    return shared.where("holders > 0").unionByName(lookup_join(salted, crowded, ["key"]))
+
+
+def _salt_crowds(records: np.ndarray) -> np.ndarray:
+    salted = records["salt"] != 0
+    alone, together, rank = _rank_holders(records[~salted])
+    together["salt"] = np.where(rank < _HOLDERS_SENT_HOME, 0, mix(together["holder"]) >> 32 | 1)
+    return np.concatenate([alone, together, records[salted]])
 
 
 def _rank_holders(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +140,19 @@ def _rank_holders(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return records[~repeated], together, ranges(0, np.diff(run_bounds(together["key"])))
 
 
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small arrays joined into ones that fill a send buffer."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        size += array.nbytes
+        if size >= _BUFFER_BYTES:
+            full, held, size = np.concatenate(held), [], 0
+            yield full
+    if size:
+        yield np.concatenate(held)
+
+
 def _packets(records: np.ndarray, buckets: np.ndarray) -> list:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     bounds = run_bounds(buckets[order])

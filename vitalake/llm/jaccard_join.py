@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.arrays import ranges
 from vitalake.llm.documents import IDENTITY, attach, texts
-from vitalake.llm.exchange import shared_keys
+from vitalake.llm.exchange import shared_keys, with_leaders
 from vitalake.llm.tiles import similar_classes
 from vitalake.llm.words import digests, map_texts, shingle_sets
 from vitalake.operators.lookup import lookup_join
@@ -94,9 +94,8 @@ def _banded_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     A shingle's leader is the least set that has it. Sizes double from band to band, and a set also
     visits the lower bands of its possible partners, so a pair meets in the smaller one's band.
     """
-    keys = summarize(shared, ["key"], holders="count(*)", leader="min(holder)")
     ranked = summarize(
-        lookup_join(shared, stored(keys, "shingle-counts"), ["key"]).repartition("holder"),
+        with_leaders(shared).repartition("holder"),
         ["holder"],
         rare_first="sort_array(collect_set(struct(holders, key, leader))).leader",
     )

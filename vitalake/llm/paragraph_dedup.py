@@ -28,7 +28,7 @@ from vitalake.llm.arrays import (
     sliding_minimum,
 )
 from vitalake.llm.documents import IDENTITY, IDENTITY_SCHEMA, attach, merged_spans, texts, uncut
-from vitalake.llm.exchange import shared_keys
+from vitalake.llm.exchange import shared_keys, with_leaders
 from vitalake.llm.tiles import similar_classes
 from vitalake.llm.words import Words, chunks, digests, shingles, split_words
 from vitalake.operators.lookup import broadcast_if_small, lookup_join
@@ -153,8 +153,7 @@ def _verified_classes(
     rows: DataFrame, paragraphs: DataFrame, collisions: DataFrame, width: int, percent: int
 ) -> DataFrame:
     """Buckets with the same least paragraph are verified as one group, not once per band."""
-    leaders = stored(summarize(collisions, ["key"], group="min(holder)"), "band-leaders")
-    groups = lookup_join(collisions, leaders, ["key"]).selectExpr("group", "holder AS node")
+    groups = with_leaders(collisions).selectExpr("leader AS group", "holder AS node")
     groups = stored(groups.distinct(), "band-groups")
     places = summarize(
         lookup_join(paragraphs, groups.select("node"), ["node"], "semi"),

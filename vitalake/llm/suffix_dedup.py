@@ -30,7 +30,7 @@ from vitalake.llm.arrays import (
     sliding_minimum,
 )
 from vitalake.llm.documents import IDENTITY, merged_spans, shuffle_partitions, texts, uncut
-from vitalake.llm.exchange import exchange, gathered
+from vitalake.llm.exchange import exchange
 from vitalake.llm.multikey import digits_of, multikey_ranks
 from vitalake.llm.words import eight_bytes, text_bytes
 from vitalake.operators.lookup import broadcast_if_small, lookup_join
@@ -63,7 +63,7 @@ def remove_repeated_strings(
     splitters = _sample_splitters(ordered, min_bytes, bucket_suffixes)
     found = exchange(
         ordered,
-        lambda batches: gathered(_anchored_suffixes(batches, min_bytes)),
+        partial(_anchored_suffixes, length=min_bytes),
         _record(min_bytes),
         lambda suffixes: np.searchsorted(splitters, _routes(suffixes, min_bytes)),
         len(splitters) + 1,
