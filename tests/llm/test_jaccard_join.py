@@ -53,7 +53,7 @@ def test_a_chain_is_one_component_although_its_ends_share_nothing(spark):
 
 @pytest.mark.parametrize("settings", [{}, {"width": 2, "percent": 90}])
 def test_crowded_groups_are_cut_into_pieces_without_loss(spark, monkeypatch, as_if_large, settings):
-    monkeypatch.setattr(tiles, "PIECE_WEIGHT", 12_000)
+    monkeypatch.setattr(tiles, "PIECE_SHINGLES", 1_200)
     base, boilerplate = prose("base", 120), prose("boilerplate", 60)
     rows = [(n, edited(base, n, 1 + n % 5)) for n in range(150)]
     rows += [(1000 + n, edited(rows[n][1], -n - 1)) for n in range(60)]

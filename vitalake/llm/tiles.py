@@ -21,9 +21,10 @@ from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import stored
 
-# A group is cut into pieces of about this weight; a text weighs its shingles and a fixed share.
-PIECE_WEIGHT = 400_000
-_TEXT_WEIGHT = 1_000
+# A group is cut into pieces of at most about so many shingles, and so many texts: few in the first
+# search, which spreads the work, and many in the second, where each piece meets all the others.
+PIECE_SHINGLES = 2_000_000
+_FIRST_PIECE_TEXTS, _SECOND_PIECE_TEXTS = 64, 512
 
 # One text in this many also visits another piece, which ties the pieces of a class together.
 _VISITOR_ONE_IN = 8
@@ -39,8 +40,7 @@ def similar_classes(members: DataFrame, nodes: DataFrame, width: int, percent: i
     A large group is first searched piece by piece, which is enough to join a flood of near copies.
     Then only the texts that stayed outside its largest class are compared with all other pieces.
     """
-    weighed = members.withColumn("weight", F.col("size") + _TEXT_WEIGHT)
-    totals = summarize(weighed, ["group"], pieces=f"ceil(sum(weight) / {PIECE_WEIGHT})")
+    totals = summarize(members, ["group"], pieces=f"ceil({_pieces_filled(_FIRST_PIECE_TEXTS)})")
     large = stored(totals.where("pieces > 1"), "large-groups")
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def similar_classes(members: DataFrame, nodes: DataFrame, width: int, percent: i
         search = partial(_search_tiles, width=width, percent=percent)
         return map_batches(ordered, search, "node long, root long")
 
-    classes = connected_components(links(_own_tiles(weighed, large)))
-    crowded = lookup_join(weighed, large, ["group"], "semi").join(classes, "node", "left")
+    classes = connected_components(links(_own_tiles(members, large)))
+    crowded = lookup_join(members, large, ["group"], "semi").join(classes, "node", "left")
     crowded = crowded.withColumn("class", F.coalesce("root", "node"))
     divided = stored(_divided_groups(crowded), "divided-groups")
     if divided.isEmpty():
@@ -110,6 +110,10 @@ def _search_tiles(batches: Batches, width: int, percent: int) -> Iterator[list]:
         yield [nodes[side] for side in np.array(found, np.int64).reshape(-1, 2).T]
 
 
+def _pieces_filled(texts_per_piece: int) -> str:
+    return f"sum(size) / {PIECE_SHINGLES} + count(*) / {texts_per_piece}"
+
+
 def _own_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """A tile for each piece. Visitors go to a piece with a lower number, as if up a tree."""
     visits = f"piece > 0 AND pmod(hash(node, group), {_VISITOR_ONE_IN}) = 0"
@@ -125,11 +129,11 @@ def _own_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
 def _divided_groups(members: DataFrame) -> DataFrame:
     """The groups of several classes, with the pieces that the `main` one and the rest fill."""
     return summarize(
-        summarize(members, ["group", "class"], weight="sum(weight)"),
+        summarize(members, ["group", "class"], filled=_pieces_filled(_SECOND_PIECE_TEXTS)),
         ["group"],
-        main="max(struct(weight, class)).class",
-        main_pieces=f"ceil(max(weight) / {PIECE_WEIGHT})",
-        loose_pieces=f"ceil((sum(weight) - max(weight)) / {PIECE_WEIGHT})",
+        main="max(struct(filled, class)).class",
+        main_pieces="ceil(max(filled))",
+        loose_pieces="ceil(sum(filled) - max(filled))",
     ).where("loose_pieces > 0")
 
 
