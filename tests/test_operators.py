@@ -104,7 +104,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, as_if_large,
         groups |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
 
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_task=200)
     assert_same_rows(found.collect(), expected)
 
     # A size estimate that grew with every step would soon stall the planning.

@@ -14,20 +14,23 @@ from pyspark.sql import DataFrame
 
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import checkpointed, stored
+from vitalake.storage.workspace import checkpointed, stored, stored_meanwhile
 
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """For undirected edges given as two columns, each `node` with its component's least, `root`.
 
-    The least node of a component has no row of its own.
+    The least node of a component has no row of its own. The more `edges_per_task`, the fewer steps.
     """
     ends = edges.toDF("one", "other").where("one != other")
-    links = _flattened(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root"))
+    ordered = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    with stored_meanwhile(ordered) as given:
+        tasks = given.count() // edges_per_task + 1
+        links = _flattened(given, tasks)
     while not _are_stars(links):
-        links = _flattened(_small_star(_flattened(_large_star(links))))
+        links = _flattened(_small_star(_flattened(_large_star(links), tasks)), tasks)
     return links
 
 
@@ -54,13 +57,14 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("points_on AND links > 1").isEmpty()
 
 
-def _flattened(links: DataFrame) -> DataFrame:
+def _flattened(links: DataFrame, tasks: int) -> DataFrame:
     """The links with shortcuts taken within each task, as a stored table.
 
     A checkpoint would keep Spark's estimate of their size. Every step multiplies that estimate by
     itself, and after a few the number has so many digits that planning stalls.
     """
-    return stored(links.distinct().mapInArrow(_flatten_batches, links.schema), "links")
+    dealt = links.distinct().coalesce(tasks)
+    return stored(dealt.mapInArrow(_flatten_batches, links.schema), "links")
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
