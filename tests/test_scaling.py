@@ -14,7 +14,13 @@ from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
 from vitalake.plans import discharges, from_files, mortality, population
 from vitalake.sources.bronze import KIND_RULES
 from vitalake.sources.tables import read_table
-from vitalake.storage.workspace import checkpointed, shared_folder, stored, stored_meanwhile
+from vitalake.storage.workspace import (
+    checkpointed,
+    shared_folder,
+    stored,
+    stored_meanwhile,
+    stores_only_result,
+)
 
 # The JVM interprets any method of more bytecode than this, many times slower than it could run.
 LARGEST_COMPILED_METHOD = 8000
@@ -135,6 +141,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(Path(shared).iterdir()) == before
 
 
+def test_nested_steps_leave_only_the_outer_result(spark):
+    @stores_only_result
+    def doubled(rows, times):
+        twice = stored(rows.union(rows), "twice")
+        return doubled(twice, times - 1) if times > 1 else twice
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert doubled(spark.range(3), times=2).count() == 12
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 @pytest.mark.parametrize("name", ["death_discharge_linkage", "probabilistic_death_linkage"])
 def test_linkage_leaves_no_copy_of_the_records_behind(spark, empty_tables, name):
     shared = Path(shared_folder(spark))

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from vitalake.storage.files import staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; a local session may do without the setting."""
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -49,3 +53,21 @@ def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with staging_folder(spark, shared_folder(spark)) as folder:
         yield replace_dataset(rows, f"{folder}/rows")
+
+
+def stores_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step store its result, and then remove every table that it `stored` on the way."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        inputs = (value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        spark = next(inputs).sparkSession
+        result_folder = new_folder(spark, step.__name__.strip("_"))
+        with staging_folder(spark, shared_folder(spark)) as scratch:
+            outer = _scratch_folder.set(scratch)
+            try:
+                return replace_dataset(step(*args, **kwargs), result_folder)
+            finally:
+                _scratch_folder.reset(outer)
+
+    return run
