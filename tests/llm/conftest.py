@@ -1,6 +1,7 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from pyspark.sql.udf import UserDefinedFunction
 
 from tests.compare import records_of
 
@@ -19,3 +20,13 @@ def corpus_dir(data_dir):
 def corpus(corpus_dir):
     """The ids and texts of the supplied documents."""
     return [(row["doc_id"], row["text"]) for row in records_of(corpus_dir, "documents")]
+
+
+@pytest.fixture
+def built_in_functions_only(monkeypatch):
+    """Fails the test if any Python function is made ready to run in tasks."""
+
+    def refuse(*_, **__):
+        pytest.fail("This operator must not run Python in tasks")
+
+    monkeypatch.setattr(UserDefinedFunction, "__init__", refuse)

@@ -1,10 +1,14 @@
 """Benchmark items are found as they are and with other parameters; all items here are made up."""
 
+import pytest
+
 from tests.compare import records_of
 from tests.llm.corpora import documents, odd_rows, prose
 from vitalake.llm.decontamination import find_contamination
 from vitalake.llm.queries import decontamination
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 QUESTION = (
     "{0} walks {3} {5} to the market while {1} rides {4} {5} along the river, and later {2} asks "
     "how much farther the rider went than the walker on that morning?"

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from vitalake.definitions import sql_definitions
@@ -11,6 +13,8 @@ from vitalake.llm import exact_dedup, queries
 from vitalake.llm.documents import texts
 from vitalake.llm.exact_dedup import exact_duplicates
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 
 def by_dictionary(rows):
     groups = defaultdict(list)

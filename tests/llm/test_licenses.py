@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from vitalake.llm.license_templates import TEMPLATES, Template
 from vitalake.llm.licenses import scan_licenses
 from vitalake.llm.queries import license_scan
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 NAMES = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general public license"}
 MIT_NOTICE = next(one.text for one in TEMPLATES if one.label == "mit" and not one.exact)
 

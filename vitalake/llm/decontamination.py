@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.sqltext import literal
 from vitalake.llm.documents import IDENTITY, attach, texts
-from vitalake.operators.lookup import lookup_join
+from vitalake.operators.lookup import fits_broadcast, lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import stored, stores_only_result
 
 # Numbers written out, and units of money, length, mass, volume, time and speed.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve fifteen twenty
@@ -33,7 +33,12 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[$€£¥%°]"
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _IS_SLOT = f"BETWEEN {_NUMBER} AND {_NAME}"
 
+# A Bloom filter has at most this many blocks of 64 bits, and a hash sets four bits of one block.
+_FILTER_BLOCKS = 1 << 21
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int(window_hash >> {at} & 63))" for at in range(32, 64, 8))
 
+
+@stores_only_result
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -59,7 +64,7 @@ def find_contamination(
     windows = _windows(_canonical(texts(docs)), widths).selectExpr(
         *IDENTITY, "place", "window_hash", f"slice(words, place + 1, {window}) AS found"
     )
-    alignments = _alignments(lookup_join(windows, items, ["window_hash"]))
+    alignments = _alignments(_hits(windows, items))
     matches = summarize(
         alignments.where(F.col("consistency") >= min_consistency),
         [*IDENTITY, "item"],
@@ -144,6 +149,21 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> Dat
     )
 
 
+def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The corpus's windows joined to the stored ones of the items.
+
+    Items that are too many to broadcast are first stood in for by a Bloom filter, so that only the
+    windows that probably match are shuffled.
+    """
+    if fits_broadcast(items):
+        return windows.join(F.broadcast(items), "window_hash")
+    block = f"window_hash & {_FILTER_BLOCKS - 1}"
+    marks = items.selectExpr(f"{block} AS block", f"{_FILTER_BITS} AS bits")
+    bloom = F.broadcast(summarize(marks, ["block"], bits="bit_or(bits)"))
+    likely = windows.join(bloom, F.expr(f"{block} = block AND ({_FILTER_BITS}) & ~bits = 0"), "semi")
+    return lookup_join(stored(likely, "likely-windows"), items, ["window_hash"])
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's `covered` words and how its slots were filled."""
     filled = hits.selectExpr(
