@@ -1,9 +1,21 @@
 """Repeated paragraphs and passages go from all documents but the first."""
 
+import random
+import re
+from itertools import groupby
+
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, edited, odd_rows, prose, shingles_of, words_of
+from tests.llm.corpora import (
+    documents,
+    edited,
+    linked_classes,
+    odd_rows,
+    prose,
+    shingles_of,
+    words_of,
+)
 from vitalake.llm.paragraph_dedup import Banding, remove_repeats, tune_banding
 from vitalake.llm.queries import paragraph_dedup
 
@@ -12,6 +24,37 @@ def cleaned(spark, rows):
     return {row.doc_id: row for row in remove_repeats(documents(spark, rows)).collect()}
 
 
+def by_all_pairs(rows):
+    """What is left of texts in order of id, comparing all paragraphs and then all windows."""
+    classes = linked_classes([shingles_of(line) for _, text in rows for line in text.split("\n")])
+    first_holder = {}
+    for doc_id, text in rows:
+        lines, left = text.splitlines(keepends=True), ""
+        holders = [first_holder.setdefault(classes[shingles_of(line)], doc_id) for line in lines]
+        for repeats, run in groupby(zip(lines, holders), lambda pair: pair[1] < doc_id):
+            joined = "".join(line for line, _ in run)
+            left += "" if repeats and len(joined.split()) >= 50 else joined
+        words, cut = list(re.finditer(r"\S+", left)), set()
+        for first, last in zip(words, words[49:]):
+            window = tuple(left[first.start() : last.end()].split())
+            if first_holder.setdefault(window, doc_id) < doc_id:
+                cut.update(range(first.start(), last.end()))
+        yield doc_id, "".join(letter for place, letter in enumerate(left) if place not in cut)
+
+
+def test_a_patchwork_loses_what_comparing_everything_finds(spark):
+    draw = random.Random(4)
+    stock = [prose(f"stock {n}", draw.choice([4, 20, 55, 120])) for n in range(25)]
+
+    def line():
+        shared, own = draw.choice(stock), prose(draw.random(), draw.randrange(1, 60))
+        return draw.choice([own, shared, f"{own} {shared}", edited(shared, draw.random(), 2)])
+
+    rows = [(n, "\n".join(line() for _ in range(draw.randrange(1, 6)))) for n in range(150)]
+    found = {doc_id: row.text for doc_id, row in cleaned(spark, rows).items()}
+    assert found == dict(by_all_pairs(rows))
+
+
 def test_banding_is_tuned_for_the_recall():
     banding = tune_banding(0.8, 0.999, 64)
     assert banding == Banding(bands=14, rows=4)

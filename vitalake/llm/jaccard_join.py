@@ -24,13 +24,14 @@ from vitalake.llm.tiles import similar_classes
 from vitalake.llm.words import digests, map_texts, shingle_sets
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import stored, stores_only_result
 
 # A prefix is long enough for this many common shingles, or one in this many of a large set.
 _COMMON_AT_LEAST = 48
 _COMMON_ONE_IN = 16
 
 
+@stores_only_result
 def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Connect the documents whose sets of `width`-word shingles are at least `percent` alike.
 

@@ -19,7 +19,7 @@ from vitalake.llm.context_tree import gram_probabilities
 from vitalake.llm.documents import IDENTITY, IDENTITY_SCHEMA, texts
 from vitalake.llm.words import chunks, eight_bytes, split_words, text_bytes
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import stored, stores_only_result
 
 # This byte never occurs in UTF-8. It pads the start of a text and marks its end.
 _EDGE = b"\xff"
@@ -29,6 +29,7 @@ _WORD_BIT = np.uint64(1 << 63)
 _END_OF_WORDS = -1
 
 
+@stores_only_result
 def score_texts(
     docs: DataFrame, training: Column, depth: int = 3, broadcast_keys: int = 1 << 22
 ) -> DataFrame:

@@ -33,7 +33,10 @@ from vitalake.llm.tiles import similar_classes
 from vitalake.llm.words import Words, chunks, digests, shingles, split_words
 from vitalake.operators.lookup import broadcast_if_small, lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import stored, stores_only_result
+
+# On the low side, for choosing enough buckets.
+_BYTES_PER_WORD = 4
 
 
 class Banding(NamedTuple):
@@ -89,14 +92,9 @@ def remove_repeats(
     """
     rows = texts(docs).withColumn("n_bytes", F.expr("bigint(octet_length(text))"))
     banding = tune_banding(percent / 100, recall, max_hashes)
-    paragraphs = stored(_list_paragraphs(_ordered(rows), width), "paragraphs")
-    count, words = paragraphs.agg(F.count("*"), F.sum("words")).first()
-
-    bands = partial(_band_keys, width=width, banding=banding)
-    collisions = stored(shared_keys(_ordered(rows), bands, count * banding.bands), "collisions")
-    classes = _verified_classes(rows, paragraphs, collisions, width, percent)
-    rows = _cut(rows, _repeated_runs(paragraphs, classes, min_words), "removed_paragraphs")
-    rows = _cut(rows, _repeated_passages(_ordered(rows), min_words, words or 0), "removed_passages")
+    runs = _repeated_paragraphs(_ordered(rows), banding, width, percent, min_words)
+    rows = _cut(rows, runs, "removed_paragraphs")
+    rows = _cut(rows, _repeated_passages(_ordered(rows), min_words), "removed_passages")
     return rows.withColumn("removed_bytes", F.expr("n_bytes - octet_length(text)"))
 
 
@@ -105,12 +103,23 @@ def _ordered(rows: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, cuts: DataFrame, count_name: str) -> DataFrame:
-    remaining = uncut(attach(rows, stored(cuts, "cuts")))
+    remaining = uncut(attach(rows, cuts))
     return remaining.withColumn("text", F.col("kept").cast("string")).select(
         *rows.columns, F.coalesce("pieces", F.lit(0)).cast("long").alias(count_name)
     )
 
 
+@stores_only_result
+def _repeated_paragraphs(
+    rows: DataFrame, banding: Banding, width: int, percent: int, min_words: int
+) -> DataFrame:
+    paragraphs = stored(_list_paragraphs(rows, width), "paragraphs")
+    bands = partial(_band_keys, width=width, banding=banding)
+    collisions = stored(shared_keys(rows, bands, paragraphs.count() * banding.bands), "collisions")
+    classes = _verified_classes(rows, paragraphs, collisions, width, percent)
+    return _repeated_runs(paragraphs, classes, min_words)
+
+
 def _split_paragraphs(column: pa.Array, width: int) -> _Paragraphs:
     words = split_words(column)
     line_starts = np.union1d(np.flatnonzero(words.data == ord("\n")) + 1, words.text_bounds)
@@ -211,7 +220,8 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, ...]:
     return owners(bounds_of(counts)), firsts, whole.view(np.int64), least.view(np.int64)
 
 
-def _repeated_passages(rows: DataFrame, length: int, total_words: int) -> DataFrame:
+@stores_only_result
+def _repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     """Per document, the spans of the windows that an earlier one has, and how many there are."""
 
     def band_keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -234,6 +244,7 @@ def _repeated_passages(rows: DataFrame, length: int, total_words: int) -> DataFr
         return [*chunk.select(list(IDENTITY)).take(text).columns, starts, stops]
 
     windows_per_key = max(length // 4, 1)
+    total_words = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     collisions = _key_lists(shared_keys(rows, band_keys, total_words // windows_per_key))
     expected = (collisions.agg(F.sum(F.size("keys"))).first()[0] or 0) * windows_per_key
     suspects = rows.join(broadcast_if_small(collisions), "doc_id")

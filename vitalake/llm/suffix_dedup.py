@@ -35,7 +35,7 @@ from vitalake.llm.multikey import digits_of, multikey_ranks
 from vitalake.llm.words import eight_bytes, text_bytes
 from vitalake.operators.lookup import broadcast_if_small, lookup_join
 from vitalake.operators.reshape import summarize
-from vitalake.storage.workspace import stored
+from vitalake.storage.workspace import stored, stores_only_result
 
 _GRAM = 16
 _BLOCK_BYTES = 1 << 16
@@ -59,19 +59,7 @@ def remove_repeated_strings(
     if not _GRAM <= min_bytes <= 1024:
         raise ValueError(f"The minimum length must be between {_GRAM} and 1024 bytes")
     rows = _with_variants(texts(docs))
-    ordered = rows.where("doc_id IS NOT NULL")
-    splitters = _sample_splitters(ordered, min_bytes, bucket_suffixes)
-    found = exchange(
-        ordered,
-        partial(_anchored_suffixes, length=min_bytes),
-        _record(min_bytes),
-        lambda suffixes: np.searchsorted(splitters, _routes(suffixes, min_bytes)),
-        len(splitters) + 1,
-        partial(_search_bucket, length=min_bytes, cut_grams=splitters.astype(f"S{_GRAM}")),
-        _SPANS,
-    )
-    repeats = _across_boundaries(stored(found, "repeated-strings"))
-    spans = stored(merged_spans(repeats, ["doc_id", "variant"]), "removed-spans")
+    spans = _repeated_spans(rows.where("doc_id IS NOT NULL"), min_bytes, bucket_suffixes)
     return uncut(rows.join(broadcast_if_small(spans), ["doc_id", "variant"], "left")).selectExpr(
         *IDENTITY,
         "bigint(octet_length(text)) AS n_bytes",
@@ -81,6 +69,22 @@ def remove_repeated_strings(
     )
 
 
+@stores_only_result
+def _repeated_spans(rows: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
+    splitters = _sample_splitters(rows, length, bucket_suffixes)
+    found = exchange(
+        rows,
+        partial(_anchored_suffixes, length=length),
+        _record(length),
+        lambda suffixes: np.searchsorted(splitters, _routes(suffixes, length)),
+        len(splitters) + 1,
+        partial(_search_bucket, length=length, cut_grams=splitters.astype(f"S{_GRAM}")),
+        _SPANS,
+    )
+    repeats = _across_boundaries(stored(found, "repeated-strings"))
+    return merged_spans(repeats, ["doc_id", "variant"])
+
+
 def _with_variants(rows: DataFrame) -> DataFrame:
     """A `variant` tells apart different texts of one id. It is 0 elsewhere, and costs no space."""
     ids = summarize(rows, ["doc_id"], varies="min(text_hash) != max(text_hash)")
