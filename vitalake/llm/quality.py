@@ -83,19 +83,16 @@ def train_quality(
     Without usable labels all weights are 0.
     """
     state = np.zeros((2, (1 << hash_bits) + 1))
-    sample = labelled_sample(docs, labels, max_examples)
-    listed = partial(_feature_lists, hash_bits=hash_bits)
-    vectors = map_texts(sample, listed, "features array<int>, counts array<int>")
-    with stored_meanwhile(vectors) as examples:
-        shards = max(-(-examples.count() // _EXAMPLES_PER_SHARD), 1)
-        dealt = examples.repartitionById(shards, F.pmod(F.hash("text_hash"), F.lit(shards)))
-        for epoch in range(epochs):
-            shuffled = dealt.sortWithinPartitions(F.xxhash64("text_hash", "label", F.lit(epoch)))
-            learn = partial(_learn_shard, start=state.copy(), ftrl=ftrl)
-            changes = map_batches(shuffled, learn, "feature int, linear double, squares double")
-            sums = summarize(changes, ["feature"], linear="sum(linear)", squares="sum(squares)")
-            features, *totals = map(numbers, sums.toArrow().columns)
-            state[:, features] += np.array(totals) / shards
+    with stored_meanwhile(labelled_sample(docs, labels, max_examples)) as sample:
+        shards = max(-(-sample.count() // _EXAMPLES_PER_SHARD), 1)
+        dealt = sample.repartitionById(shards, F.pmod(F.hash("text_hash"), F.lit(shards)))
+        listed = partial(_feature_lists, hash_bits=hash_bits)
+        examples = map_texts(dealt, listed, "features array<int>, counts array<int>").persist()
+        try:
+            for epoch in range(epochs):
+                state = state + _summed_changes(examples, state, ftrl, epoch) / shards
+        finally:
+            examples.unpersist()
     return ftrl.weights(*state)
 
 
@@ -162,6 +159,18 @@ def _feature_lists(column: pa.Array, hash_bits: int) -> list[pa.Array]:
     return [to_lists(features, bounds), to_lists(counts, bounds)]
 
 
+def _summed_changes(examples: DataFrame, state: np.ndarray, ftrl: Ftrl, epoch: int) -> np.ndarray:
+    """What one pass of each partition over its examples adds to the state, summed."""
+    shuffled = examples.sortWithinPartitions(F.xxhash64("text_hash", "label", F.lit(epoch)))
+    learn = partial(_learn_shard, start=state, ftrl=ftrl)
+    changes = map_batches(shuffled, learn, "feature int, linear float, squares float")
+    sums = summarize(changes, ["feature"], linear="sum(linear)", squares="sum(squares)")
+    features, *totals = map(numbers, sums.toArrow().columns)
+    summed = np.zeros_like(state)
+    summed[:, features] = totals
+    return summed
+
+
 def _learn_shard(batches: Batches, start: np.ndarray, ftrl: Ftrl) -> Iterator[list]:
     state, intercept = start.copy(), start.shape[1] - 1
     for batch in batches:
