@@ -17,10 +17,12 @@ CLASHING = """text_hash row node size score label kept copies copy_no bucket run
 def prose(seed, words=80):
     """A line of made-up words that is the same for the same seed."""
     draw = random.Random(seed)
-    return " ".join(
-        draw.choice(_COMMON_WORDS) if draw.random() < 0.2 else "".join(draw.choices(_SYLLABLES, k=3))
-        for _ in range(words)
-    )
+
+    def word():
+        is_common = draw.random() < 0.2
+        return draw.choice(_COMMON_WORDS) if is_common else "".join(draw.choices(_SYLLABLES, k=3))
+
+    return " ".join(word() for _ in range(words))
 
 
 def edited(text, seed, changes=1):

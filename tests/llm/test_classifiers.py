@@ -32,7 +32,8 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, data_dir, report, la
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    unseen = [row for row in records_of(data_dir / "sf0.1", "labels") if found[row["doc_id"]].held_out]
+    labels = records_of(data_dir / "sf0.1", "labels")
+    unseen = [row for row in labels if found[row["doc_id"]].held_out]
     for value in (0, 1):
         right = [found[row["doc_id"]].predicted == value for row in unseen if row[label] == value]
         assert np.mean(right) > 0.9
@@ -40,7 +41,7 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, data_dir, report, la
 
 
 @pytest.mark.parametrize(("report", "label", "folds", "fold"), REPORTS)
-def test_held_out_labels_and_partitioning_change_nothing(spark, tmp_path, report, label, folds, fold):
+def test_held_out_labels_and_row_order_change_nothing(spark, tmp_path, report, label, folds, fold):
     results = []
     for flip in (0, 1):
         labels = [(n, y ^ flip * (zlib.crc32(b"%d" % n) % folds == fold)) for n, y in LABELS]
@@ -58,7 +59,8 @@ def test_odd_rows_and_odd_labels(spark, classify):
     labels = LABELS + [(None, 1), (1, 0), (2, None), (6, 0), (7, 0), (7, 0), (8, 5), (999, 1)]
     found = classify(documents(spark, rows), labels_of(spark, labels)).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
-    assert len({(row.text_hash, row.score) for row in found}) == len({row.text_hash for row in found})
+    by_text = {row.text_hash: row.score for row in found}
+    assert all(row.score == by_text[row.text_hash] for row in found)
     scores = {row.doc_id: row.score for row in found}
     assert scores[20] > 0.5 > scores[7]
 

@@ -28,7 +28,8 @@ def matches(spark, rows, benchmark):
 
 def test_exactly_the_supplied_documents_with_an_item_are_flagged(spark, corpus_dir, corpus):
     passages = [row["text"] for row in records_of(corpus_dir, "benchmark")]
-    flagged = {row.doc_id for row in decontamination(spark, corpus_dir).collect() if row.contaminated}
+    found = decontamination(spark, corpus_dir).collect()
+    flagged = {row.doc_id for row in found if row.contaminated}
     assert flagged == {doc_id for doc_id, text in corpus if any(one in text for one in passages)}
 
 

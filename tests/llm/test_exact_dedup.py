@@ -54,7 +54,8 @@ def test_an_empty_table(spark):
 
 def test_a_flood_of_copies_is_spread_over_buckets_and_joined_again(spark, as_if_large):
     start = "The same long beginning of every text: "
-    rows = [(n, start + ("copy" + " " * (n % 7) if n % 2 else prose(n % 300, 3))) for n in range(2000)]
+    ends = ("copy" + " " * (n % 7) if n % 2 else prose(n % 300, 3) for n in range(2000))
+    rows = [(n, start + end) for n, end in enumerate(ends)]
     assert_deduplicated(spark, rows)
 
     table = texts(documents(spark, rows))

@@ -23,7 +23,7 @@ def unigram_scores(rows, trains):
 
 
 def decisions(text, depth):
-    """For each bit: the bits before it in its byte, the preceding bytes from the latest, the bit."""
+    """For each bit: the bits before it in its byte, the bytes before that, and the bit."""
     data = b"\xff" * depth + text.encode().lower() + b"\xff"
     for place in range(depth, len(data)):
         bits = f"{data[place]:08b}"
@@ -47,7 +47,8 @@ def tree_score(training, text, depth):
     for known, context, bit in (event for one in training for event in decisions(one, depth)):
         trees[known].append((context, bit))
     return sum(
-        math.log10(weighted_probability([*trees[known], event]) / weighted_probability(trees[known]))
+        math.log10(weighted_probability([*trees[known], event]))
+        - math.log10(weighted_probability(trees[known]))
         for known, *event in decisions(text, depth)
     )
 
@@ -66,10 +67,12 @@ def test_the_supplied_documents(spark, corpus_dir, corpus):
 def test_scores_follow_the_definition(spark, depth, broadcast_keys):
     training = ["Abracadabra abracadabra", "a cab, a car", "", "barbarañ"]
     rows = list(enumerate([*training, "abracadabra", "zebra 😀"]))
-    found = score_texts(documents(spark, rows), F.col("doc_id") < 4, depth, broadcast_keys).collect()
+    docs = documents(spark, rows)
+    found = score_texts(docs, F.col("doc_id") < 4, depth, broadcast_keys).collect()
     expected = {doc_id: tree_score(training, text, depth) for doc_id, text in rows}
     assert {row.doc_id: row.score for row in found} == pytest.approx(expected, rel=1e-7)
-    assert_same_rows([(row.doc_id, *row[2:6]) for row in found], unigram_scores(rows, lambda n: n < 4))
+    unigrams = unigram_scores(rows, lambda doc_id: doc_id < 4)
+    assert_same_rows([(row.doc_id, *row[2:6]) for row in found], unigrams)
 
 
 def test_unseen_prose_costs_fewer_bits_than_the_same_letters_reversed(spark):

@@ -34,7 +34,8 @@ def by_searching(rows):
 def test_the_supplied_documents(spark, corpus_dir, corpus):
     found = license_scan(spark, corpus_dir).collect()
     assert_same_rows([row[:6] for row in found], by_searching(corpus))
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
+    for row in found:
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
     assert {"cc-by-nc", "all-rights-reserved"} <= {row.labels for row in found}
 
 

@@ -23,7 +23,8 @@ DROPPED = {
 @pytest.fixture(scope="module")
 def side_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    spark.createDataFrame(LABELS, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(LABELS, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     items = [(number, text[:200]) for number, (_, text) in enumerate(DROPPED["decontamination"])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
@@ -46,7 +47,8 @@ def test_the_mix_repeats_whole_rows(spark, side_tables, as_if_large):
     mixed = STAGES["source_mix"](spark, docs, side_tables)
     assert sorted(mixed.columns) == sorted(docs.columns)
     found = [row for row in mixed.collect() if row.source is None]
-    twice = [(n, text, copy) for n, text in rows if n != 6 and (text or "").strip() for copy in (1, 2)]
+    worded = [(doc_id, text) for doc_id, text in rows if doc_id != 6 and (text or "").strip()]
+    twice = [(*row, copy) for row in worded for copy in (1, 2)]
     assert_same_rows([(row.doc_id, row.text, row.copy_no) for row in found], twice)
 
     alone = STAGES["source_mix"](spark, documents(spark, rows[-20:]), side_tables)

@@ -12,7 +12,8 @@ class BlockMaxIndex:
 
     A cell is the part of one term's postings that lies in one block, and knows its greatest weight.
     These bound what any vector of a block can score, so blocks are opened best first until the next
-    can't beat the k-th score. Vectors are arranged by their heaviest term, which keeps bounds tight.
+    can't beat the k-th score. Vectors are arranged by their heaviest term, which keeps bounds
+    tight.
     """
 
     def __init__(

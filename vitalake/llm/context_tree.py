@@ -1,10 +1,10 @@
 """Context-tree weighting of byte contexts, computed from counts as a few joins and aggregations.
 
 A byte is decomposed into eight binary decisions, each with its own tree of preceding bytes. Every
-node gives its bits the Krichevsky-Trofimov probability, and mixes that half and half with the product
-of its children's (Willems, Shtarkov and Tjalkens, 1995). These probabilities don't depend on the
-order of the bits, so counts are all that training needs. A node has at most 256 children, so no
-aggregation or join here has a hot key.
+node gives its bits the Krichevsky-Trofimov probability, and mixes that half and half with the
+product of its children's (Willems, Shtarkov and Tjalkens, 1995). These probabilities don't depend
+on the order of the bits, so counts are all that training needs. A node has at most 256 children, so
+no aggregation or join here has a hot key.
 """
 
 import math
@@ -53,7 +53,8 @@ def _log_gamma(value: str) -> str:
     """Stirling's series, moved up by six steps so that it is exact to 1e-10 from 0.5 on."""
     x = f"({value} + 6)"
     steps = " * ".join(f"({value} + {step})" for step in range(6))
-    series = f"(1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / {x} / {x}) / {x} / {x}) / {x} / {x}) / {x}"
+    terms = {1: 12, 3: -360, 5: 1260, 7: -1680}
+    series = " + ".join(f"1 / ({divisor} * pow({x}, {power}))" for power, divisor in terms.items())
     return f"(({x} - 0.5D) * ln({x}) - {x} + ln(2 * pi()) / 2 + {series} - ln({steps}))"
 
 

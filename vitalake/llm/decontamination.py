@@ -1,8 +1,8 @@
 """Benchmark items in texts, even with other names and numbers. Only built-in functions are used.
 
 Texts and items are reduced to templates, in which every number, name and unit is a typed slot.
-Windows of the templates are joined by hash, and hits at the same offset form an alignment. It counts
-if it fills the slots consistently: where the item has one value twice the text must too, and
+Windows of the templates are joined by hash, and hits at the same offset form an alignment. It
+counts if it fills the slots consistently: where the item has one value twice the text must too, and
 different values must stay different. Windows of the plain lower-cased words are joined as well, for
 copies whose capitals, and with them the names, were lost.
 """
@@ -35,7 +35,9 @@ _IS_SLOT = f"BETWEEN {_NUMBER} AND {_NAME}"
 
 # A Bloom filter has at most this many blocks of 64 bits, and a hash sets four bits of one block.
 _FILTER_BLOCKS = 1 << 21
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(window_hash >> {at} & 63))" for at in range(32, 64, 8))
+_FILTER_BITS = " | ".join(
+    f"shiftleft(1L, int(window_hash >> {shift} & 63))" for shift in range(32, 64, 8)
+)
 
 
 @stores_only_result
@@ -71,10 +73,11 @@ def find_contamination(
         matched_words="size(array_distinct(flatten(collect_set(covered))))",
         reparameterised="any(exists(fillings, slot -> slot.wanted != slot.found))",
     ).where(f"matched_words >= least({min_words}, item.length)")
+    match = "struct(item_id, matched_words, coverage, reparameterised)"
     found = summarize(
         matches.selectExpr("*", "item.item_id", "matched_words / item.length AS coverage"),
         IDENTITY,
-        matches="sort_array(collect_set(struct(item_id, matched_words, coverage, reparameterised)))",
+        matches=f"sort_array(collect_set({match}))",
     )
     return attach(texts(docs).drop("text"), stored(found, "contamination")).selectExpr(
         *IDENTITY, "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches"
@@ -160,8 +163,9 @@ def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
     block = f"window_hash & {_FILTER_BLOCKS - 1}"
     marks = items.selectExpr(f"{block} AS block", f"{_FILTER_BITS} AS bits")
     bloom = F.broadcast(summarize(marks, ["block"], bits="bit_or(bits)"))
-    likely = windows.join(bloom, F.expr(f"{block} = block AND ({_FILTER_BITS}) & ~bits = 0"), "semi")
-    return lookup_join(stored(likely, "likely-windows"), items, ["window_hash"])
+    is_marked = F.expr(f"{block} = block AND ({_FILTER_BITS}) & ~bits = 0")
+    likely = stored(windows.join(bloom, is_marked, "semi"), "likely-windows")
+    return lookup_join(likely, items, ["window_hash"])
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -180,6 +184,6 @@ def _alignments(hits: DataFrame) -> DataFrame:
         covered="array_distinct(flatten(collect_set(covered)))",
         fillings="array_distinct(flatten(collect_set(fillings)))",
     )
-    values = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("wanted", "found")))
-    consistency = F.coalesce(F.try_divide(values, F.size("fillings")), F.lit(1.0))
+    values = [F.size(F.array_distinct(f"fillings.{side}")) for side in ("wanted", "found")]
+    consistency = F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0))
     return aligned.withColumn("consistency", consistency)

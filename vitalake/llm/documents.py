@@ -43,16 +43,15 @@ def repeat_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> D
 def merged_spans(spans: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Per key, the sorted `starts` and `stops` of the maximal runs that its byte spans cover."""
     ends = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}
-    return summarize(spans, keys, **ends, **measures).withColumns(
-        {
-            "starts": F.expr("filter(starts, (start, i) -> (start <= get(stops, i - 1)) IS NOT true)"),
-            "stops": F.expr("filter(stops, (stop, i) -> (stop >= get(starts, i + 1)) IS NOT true)"),
-        }
-    )
+    outermost = {
+        "starts": F.expr("filter(starts, (start, i) -> (start <= get(stops, i - 1)) IS NOT true)"),
+        "stops": F.expr("filter(stops, (stop, i) -> (stop >= get(starts, i + 1)) IS NOT true)"),
+    }
+    return summarize(spans, keys, **ends, **measures).withColumns(outermost)
 
 
 def uncut(rows: DataFrame) -> DataFrame:
-    """Add as `kept` the bytes of `text` that lie outside the row's `merged_spans`, if it has any."""
+    """Add as `kept` the bytes of `text` outside the row's `merged_spans`, if it has any."""
     pieces = """zip_with(array_prepend(stops, 0), array_append(starts, length(bytes)),
         (start, stop) -> string(substring(bytes, start + 1, stop - start)))"""
     kept = F.expr(f"if(starts IS NULL, bytes, binary(array_join({pieces}, '')))")

@@ -92,7 +92,8 @@ def _runs_of_equals(routed: DataFrame, splitters: list[str]) -> DataFrame:
     bucketed = routed.withColumns({"bucket": _bucket(splitters), "at_splitter": at_splitter})
 
     bucket = Window.partitionBy("bucket")
-    by_content = bucket.orderBy("content", F.desc("length"), F.asc_nulls_last("doc_id"), "text_hash")
+    best_first = [F.desc("length"), F.asc_nulls_last("doc_id"), "text_hash"]
+    by_content = bucket.orderBy("content", *best_first)
     differs = ~F.lag("content").over(by_content).eqNullSafe(F.col("content"))
     compared = bucketed.withColumns({"opens": differs, "place": F.row_number().over(by_content)})
     narrow = compared.select(

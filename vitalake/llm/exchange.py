@@ -44,7 +44,8 @@ def exchange(
     """Send the records that `produce` makes of the rows to the buckets that `route` gives them.
 
     Every send buffer first passes through `combine`. `consume` gets all records of one bucket, so
-    the caller must choose enough even `buckets`. It yields lists of columns in the order of `schema`.
+    the caller must choose enough even `buckets`. It yields lists of columns in the order of
+    `schema`.
     """
 
     def send(batches: Batches, read: Callable, stride: int) -> Iterator[list]:
@@ -102,7 +103,8 @@ def shared_keys(
 
         _, together, rank = _rank_holders(records[records["salt"] == 0])
         counts = np.diff(run_bounds(together["key"]))
-        holders, leaders = np.repeat(counts, counts), np.repeat(together["holder"][rank == 0], counts)
+        holders = np.repeat(counts, counts)
+        leaders = np.repeat(together["holder"][rank == 0], counts)
         wanted = holders > 1 if with_first else rank > 0
         yield [column[wanted] for column in (together["key"], together["holder"], leaders, holders)]
 

@@ -109,7 +109,8 @@ def _banded_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .withColumn("home", F.expr("length(bin(size))"))
         .withColumn("lowest", F.expr(f"length(bin((size * {percent} + 99) DIV 100))"))
         .withColumn("band", F.explode(F.sequence("lowest", "home")))
-        .selectExpr("xxhash64(leader, band) AS group", "node", "size", "first", "band = home AS own")
+        .withColumn("group", F.xxhash64("leader", "band"))
+        .selectExpr("group", "node", "size", "first", "band = home AS own")
     )
     visits = stored(visits, "band-visits")
     groups = summarize(visits, ["group"], useful="count(*) > 1 AND any(own)")

@@ -16,9 +16,9 @@ _SHINGLE_WORDS = 5
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most `max_examples` texts with their `label`, drawn by a hash of the id.
 
-    `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and an id that has both
-    counts as 1. Of the texts with the same label and MinHash only one is taken, so that a flood of
-    near copies doesn't pass for that much evidence.
+    `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and an id that has
+    both counts as 1. Of the texts with the same label and MinHash only one is taken, so that a
+    flood of near copies doesn't pass for that much evidence.
     """
     usable = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(label AS int) AS label")
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")

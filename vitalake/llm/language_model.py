@@ -36,9 +36,10 @@ def score_texts(
     """Learn from the rows for which `training` holds, and score all rows, with A-Z in lower case.
 
     `score` is the log10 probability of a text's bytes and its end, each given `depth` bytes before
-    it, and `bits_per_byte` is the code length. `base_score` is the add-one unigram log10 probability
-    of its `n_tokens`: its words and one end. `n_known` of them occur among the `train_tokens`. At
-    most `broadcast_keys` of each model are broadcast, which has no effect on the result.
+    it, and `bits_per_byte` is the code length. `base_score` is the add-one unigram log10
+    probability of its `n_tokens`: its words and one end. `n_known` of them occur among the
+    `train_tokens`. At most `broadcast_keys` of each model are broadcast, which has no effect on the
+    result.
 
     A null text is empty and has just its end. Null ids and repeated rows are scored, and train if
     `training` is true, like any others. Without training rows all bytes are equally likely. Other

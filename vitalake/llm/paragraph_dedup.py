@@ -1,7 +1,7 @@
 """Text that repeats across documents, found by MinHash banding and cut from all but the first.
 
-Paragraphs whose signatures agree in a band are compared by exact Jaccard similarity, and linked ones
-form classes. A passage that was pasted into the middle of unrelated paragraphs leaves them too
+Paragraphs whose signatures agree in a band are compared by exact Jaccard similarity, and linked
+ones form classes. A passage that was pasted into the middle of unrelated paragraphs leaves them too
 unlike for that. So the remaining text is banded once more, by the MinHash of every window of words,
 and colliding windows are compared as a whole.
 """

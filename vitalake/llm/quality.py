@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-The updates are those of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013).
-In each epoch every shard of the examples starts from the same state and learns on its own, and Spark
+The updates are those of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). In
+each epoch every shard of the examples starts from the same state and learns on its own, and Spark
 averages what they changed (iterative parameter mixing).
 """
 
@@ -59,7 +59,9 @@ class Ftrl:
         shrunk = np.clip(linear, -self.l1, self.l1) - linear
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update `state`, the linear terms and squared gradients, by one example."""
         linear, squares = state[0, features], state[1, features]
         weights = self.weights(linear, squares)
@@ -99,8 +101,8 @@ def train_quality(
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Give each row a `score` from 0 to 1, the chance of label 1, in one scan without a shuffle.
 
-    Equal texts score alike, whatever their ids, null ones too. Null and empty texts get the score of
-    the intercept alone. Other columns are ignored, and an empty table gives no rows.
+    Equal texts score alike, whatever their ids, null ones too. Null and empty texts get the score
+    of the intercept alone. Other columns are ignored, and an empty table gives no rows.
     """
     hash_bits = len(weights).bit_length() - 1
 
@@ -177,6 +179,7 @@ def _learn_shard(batches: Batches, start: np.ndarray, ftrl: Ftrl) -> Iterator[li
         (features, bounds), (counts, _) = from_lists(batch["features"]), from_lists(batch["counts"])
         for (first, stop), label in zip(pairwise(bounds), batch["label"].to_pylist()):
             values = _values(counts[first:stop], np.array([0, stop - first]))
-            ftrl.learn(state, np.append(features[first:stop], intercept), np.append(values, 1), label)
+            active = np.append(features[first:stop], intercept)
+            ftrl.learn(state, active, np.append(values, 1), label)
     changed = np.flatnonzero((state != start).any(axis=0))
     yield [changed, *(state - start)[:, changed].copy()]

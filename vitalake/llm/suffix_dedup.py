@@ -5,10 +5,10 @@ Equal windows have their anchor at the same offset, so sorting only the anchored
 in eighteen, misses nothing. Each carries the bytes of the windows that it anchors, and no match is
 decided by a hash.
 
-Splitters drawn from a sample cut the suffixes into ranges by their leading bytes, and each bucket is
-sorted by multikey quicksort. A splitter can fall among suffixes that begin alike, so a passage that
-occurs everywhere fills several buckets. The windows that survive next to a splitter are therefore
-compared once more, across buckets.
+Splitters drawn from a sample cut the suffixes into ranges by their leading bytes, and each bucket
+is sorted by multikey quicksort. A splitter can fall among suffixes that begin alike, so a passage
+that occurs everywhere fills several buckets. The windows that survive next to a splitter are
+therefore compared once more, across buckets.
 """
 
 from collections.abc import Iterator
@@ -53,8 +53,8 @@ def remove_repeated_strings(
     gets `n_bytes`, the `starts` and `stops` of its maximal removed spans, and the `kept` bytes, in
     which a character may be cut. A task sorts about `bucket_suffixes` of some 120 bytes each.
 
-    Null texts are empty. Rows with the same id take nothing from each other, and rows with a null id
-    stay whole. Other columns are ignored, and an empty table gives no rows.
+    Null texts are empty. Rows with the same id take nothing from each other, and rows with a null
+    id stay whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not _GRAM <= min_bytes <= 1024:
         raise ValueError(f"The minimum length must be between {_GRAM} and 1024 bytes")
@@ -94,7 +94,7 @@ def _with_variants(rows: DataFrame) -> DataFrame:
 
 
 def _record(length: int) -> np.dtype:
-    """A suffix at `place` that anchors the windows starting `nearest` to `farthest` bytes before it.
+    """A suffix at `place`, whose windows start from `nearest` to `farthest` bytes before it.
 
     `context` has the bytes of these windows and zeros around them, with the gram in its middle.
     """
@@ -123,7 +123,8 @@ def _anchored_suffixes(batches: Batches, length: int) -> Iterator[np.ndarray]:
             block = data[origin : origin + _BLOCK_BYTES + length - 1]
             anchors, first, last = (origin + places for places in _anchor_runs(block, side))
             text = np.searchsorted(bounds, anchors, "right") - 1
-            first, last = np.maximum(first, bounds[text]), np.minimum(last, bounds[text + 1] - length)
+            first = np.maximum(first, bounds[text])
+            last = np.minimum(last, bounds[text + 1] - length)
             inside = first <= last
             anchors, first, last, text = anchors[inside], first[inside], last[inside], text[inside]
 
@@ -194,7 +195,8 @@ def _search_bucket(suffixes: np.ndarray, length: int, cut_grams: np.ndarray) ->
     after = multikey_ranks(digits_of(context[rows, length : length + half]), by_gram[rows])
     rest = [context[rows, length + half :], context[rows, :side]]
     rest += [suffixes[name][rows, None].view(np.uint8) for name in ("nearest", "farthest")]
-    copies = _has_earlier(multikey_ranks(digits_of(np.hstack(rest)), after), suffixes["doc_id"][rows])
+    in_full = multikey_ranks(digits_of(np.hstack(rest)), after)
+    copies = _has_earlier(in_full, suffixes["doc_id"][rows])
     copied = suffixes[rows[copies]]
     yield _spans(copied, copied["farthest"], copied["nearest"], length)
 
@@ -245,7 +247,7 @@ def _spans(
 
 
 def _across_boundaries(found: DataFrame) -> DataFrame:
-    """The spans that buckets found, and the undecided windows that another has from an earlier id."""
+    """The spans that buckets found, and the undecided windows that an earlier id has elsewhere."""
     undecided = found.where("window IS NOT NULL")
     holders = summarize(undecided, ["window"], earliest="min(doc_id)", latest="max(doc_id)")
     contested = stored(holders.where("earliest < latest"), "contested-windows")

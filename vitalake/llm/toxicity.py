@@ -82,7 +82,7 @@ def score_toxicity(
 
 
 def fit_calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope and offset of Platt's logistic curve, which keeps clear of 0 and 1 on few labels."""
+    """The slope and offset of Platt's logistic curve, which stays cautious on few labels."""
     ones = labels.sum()
     if ones in (0, len(labels)):
         return np.array([0.0, math.inf if ones else -math.inf])
@@ -125,11 +125,11 @@ class _Jury:
         self, rows: pa.Table | pa.RecordBatch, leave_one_out: bool = False
     ) -> tuple[np.ndarray, ...]:
         terms, weights, bounds = self._unit_vectors(rows)
-        found, similarities, counts = [np.empty(0, np.intp)], [np.empty(0)], np.zeros(len(rows), int)
+        found, similarities = [np.empty(0, np.intp)], [np.empty(0)]
+        counts, k = np.zeros(len(rows), int), self._neighbours + leave_one_out
         for row, (start, stop) in enumerate(pairwise(bounds.tolist())):
             if start < stop:
-                wanted = self._neighbours + leave_one_out
-                nearest, cosines = self._index.search(terms[start:stop], weights[start:stop], wanted)
+                nearest, cosines = self._index.search(terms[start:stop], weights[start:stop], k)
                 others = np.flatnonzero(nearest != (row if leave_one_out else -1))
                 found.append(nearest[others[: self._neighbours]])
                 similarities.append(cosines[others[: self._neighbours]])
