@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: drop toxic, copied and leaked texts, then weigh the sources.
+"""From raw documents to a training mix: drop toxic, copied and leaked texts, then weigh sources.
 
 Every stage takes (spark, docs, sf_dir), judges only the documents that it is given, and returns
 them with all their columns, whatever those are called. `sf_dir` is the folder of the tables
@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`; each reads the last one's output from the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
