@@ -70,7 +70,7 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path, or
     assert untouched and untouched.items() <= files_in(tmp_path).items()
 
 
-def test_an_upsert_that_stops_at_its_commit_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_stops_at_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
 

@@ -108,8 +108,8 @@ def test_the_rarest_of_thousands_of_levels_gets_its_own_effect(spark, tmp_path):
         "id DIV 40 AS ward", "int(id % 20 = 0 OR id >= 200000) AS died"
     )
     model = additive.learn_and_save(examples, ["ward"], "died", "binomial", str(tmp_path))
-    wards = spark.range(4999, 5002).toDF("ward")
-    usual, deadly, unseen = (1 / (1 + np.exp(-row.score)) for row in sorted(model.score(wards).collect()))
+    wards = sorted(model.score(spark.range(4999, 5002).toDF("ward")).collect())
+    usual, deadly, unseen = (1 / (1 + np.exp(-row.score)) for row in wards)
     assert deadly > 0.8 and [usual, unseen] == pytest.approx([0.05, 0.05], abs=0.01)
 
     cells = examples.selectExpr("ward", "died AS label", "1 AS weight", "0D AS offset")

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_same_rows, records_of, select
 from tests.samples import stay
@@ -36,17 +35,19 @@ def test_readmissions_count_from_the_next_day_to_the_thirtieth(spark, tables):
 
 def test_nested_stays_and_transfers_are_one_episode(spark, tables, tmp_path):
     records = [visit(1, 0, 10, "B", afecprin="J18"), visit(1, 2, 3, afecprin="I10")]
-    records += [visit(1, 10, 12, motegre="04"), visit(1, 13, 15, "C", motegre="5"), visit(1, 16, 16)]
-    records += [visit(1, 5, 4), visit(1, 0, 30, ingre="1900-01-01"), visit(1, 0, 30, None)]
+    records += [visit(1, 10, 12, motegre="04"), visit(1, 13, 15, "C", motegre="5")]
+    records += [visit(1, 16, 16), visit(1, 5, 4)]
+    records += [visit(1, 0, 30, ingre="1900-01-01"), visit(1, 0, 30, None)]
     found = care_episodes(spark, tables(patient_stays=records), str(tmp_path)).collect()
     first = (1, 1, day(0), day(15), 4, 3, "B", "I10", True, None)
     assert_same_rows(found, [first, (1, 2, day(16), day(16), 1, 1, "A", "I219", False, 1)])
-    reasons = sorted(row.reason for row in spark.read.parquet(str(tmp_path / UNPLACEABLE)).collect())
+    set_aside = spark.read.parquet(str(tmp_path / UNPLACEABLE)).collect()
+    reasons = sorted(row.reason for row in set_aside)
     assert reasons == ["admission_unknown", "discharged_before_admission", "no_hospital"]
 
 
 def test_survival_allows_for_patients_who_are_followed_briefly(spark, tables):
-    # Four patients enter. One is back after 10 days, one is last seen after 15, two are back after 40.
+    # One patient is back after 10 days, one can be followed for 15, and two are back after 40.
     records = [visit(1, 0, 0), visit(1, 10, 11), visit(2, 24, 25), visit(5, 0, 1, motegre="5")]
     records += [visit(3, 0, 0), visit(3, 5, 6, afecprin="J18"), visit(3, 40, 40)]
     records += [visit(4, 0, 0), visit(4, 40, 40, afecprin="C50", motegre="5")]

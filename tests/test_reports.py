@@ -45,7 +45,8 @@ def test_gaps_are_found_in_any_year(spark, tables):
 def test_heaping_counts_the_deaths_without_a_date_of_birth(spark, tables):
     deaths = [death(edad=4000 + age) for age in range(23, 63)]
     deaths += [death(edad=4050, anio_nacim=9999, causa_def=None)] * 40
-    assert_same_rows(death_age_heaping(spark, tables(deaths=deaths)).collect(), [(1, 2020, 80, 48, 300.0)])
+    heaping = death_age_heaping(spark, tables(deaths=deaths))
+    assert_same_rows(heaping.collect(), [(1, 2020, 80, 48, 300.0)])
 
 
 def test_only_a_busy_hospital_s_silence_is_a_gap(spark, tables):

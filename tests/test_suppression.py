@@ -56,7 +56,7 @@ def test_no_hidden_case_follows_from_the_published_sums(spark):
     for edition, counts in enumerate(editions):
         truth = totals(counts)
         shown = {
-            ((row.region, row.place)[: row.area_depth], (row.group, row.item)[: row.cell_depth]): row.n
+            (row[1 : 1 + row.area_depth], (row.group, row.item)[: row.cell_depth]): row.n
             for row in table
             if row.edition == edition
         }

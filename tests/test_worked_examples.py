@@ -35,7 +35,8 @@ def test_a_trend_skips_years_without_deaths_and_needs_three(spark, tables):
 def test_life_expectancy_with_and_without_circulatory_deaths(spark, tables):
     # The rates are 0.1 at 70-74, all circulatory, and 0.5 from 85 on, half of it circulatory.
     deaths = [death()] * 10 + [death(edad=4090), death(edad=4090, causa_def="J18")] * 25
-    found = life_tables.life_expectancy_gain(spark, tables(deaths=deaths, population=[projection()]))
+    people = [projection()]
+    found = life_tables.life_expectancy_gain(spark, tables(deaths=deaths, population=people))
     alive = math.exp(-0.5)
     expectancy = 70 + (1 - alive) / 0.1 + alive * 10 + alive / 0.5
     assert_same_rows(found.collect(), [(1, "HOMBRES", 60, expectancy, 85 + 1 / 0.25)])
@@ -104,7 +105,10 @@ def test_a_stay_over_new_year_fills_beds_in_both_years(spark, tables):
 
 
 def test_a_new_edition_keeps_withdrawn_codes_and_a_rejected_one_changes_nothing(spark, tables):
-    files = {"meses": b"IDMES|MES\n01|ENERO\n2|FEBRERO\n3|Marzo\n", "vez": b"IDVEZ|DESCRIP\n1|A\n1|B"}
+    files = {
+        "meses": b"IDMES|MES\n01|ENERO\n2|FEBRERO\n3|Marzo\n",
+        "vez": b"IDVEZ|DESCRIP\n1|A\n1|B",
+    }
     found = catalog_refresh(spark, tables(catalog_files=files.items()))
     assert_same_rows(
         found.where("catalogo IN ('meses', 'vez')").collect(),
@@ -121,8 +125,8 @@ def test_a_new_edition_keeps_withdrawn_codes_and_a_rejected_one_changes_nothing(
 def test_each_population_row_gets_its_first_problem(spark, tables):
     people = [projection(), projection(ano=2021, pob_total=None), projection(ano=2021)]
     people += [projection(ano=2021, sexo="MUJERES", pob_00_04=None, pob_05_09=-1)]
-    people += [projection(ano=2022, pob_05_09=-1), projection(ano=2022, sexo="MUJERES", pob_total=1790)]
-    people += [projection(sexo="Mujeres")]
+    people += [projection(ano=2022, pob_05_09=-1), projection(sexo="Mujeres")]
+    people += [projection(ano=2022, sexo="MUJERES", pob_total=1790)]
     assert_same_rows(
         population_checks(spark, tables(population=people)).drop("clave").collect(),
         [

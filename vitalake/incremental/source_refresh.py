@@ -72,7 +72,7 @@ class DischargeSources:
         return lookup_join(self._stored(dataset), actions, ["source_name"])
 
     def _empty_outdated(self, changes: DataFrame, stays: DataFrame) -> None:
-        """Empty the sources whose new snapshot had no usable stay to put in place of the old ones."""
+        """Empty the sources whose new snapshot had no usable stay to replace the old ones."""
         written = _newest(restrict_to(self._stored(DETAIL), "source_name", changes))
         # At most one name per partition, all of which Spark lists here anyway.
         outdated = {row.source_name for row in changes.join(written, _SNAPSHOT, "anti").collect()}

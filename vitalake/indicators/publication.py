@@ -86,10 +86,10 @@ def protected_public_tables(
 ) -> DataFrame:
     """Publish municipal circulatory deaths with subtotals, with no small count shown or derivable.
 
-    Each year has a total, and counts by sex and by sex and age band, for the nation, each entity and
-    each municipality named on any certificate. Every cell is listed, and `level` tells a subtotal's
-    nulls from unknown values. The protection holds for this table on its own: it doesn't cover a
-    reader who also has other breakdowns of the same deaths.
+    Each year has a total, and counts by sex and by sex and age band, for the nation, each entity
+    and each municipality named on any certificate. Every cell is listed, and `level` tells a
+    subtotal's nulls from unknown values. The protection holds for this table on its own: it doesn't
+    cover a reader who also has other breakdowns of the same deaths.
     """
     publish = publish_to(output_dir or new_folder(spark, "public-tables"))
     certificates = read_table(spark, tables_dir, "deaths")
@@ -112,8 +112,9 @@ def stay_microdata_release(
 ) -> DataFrame:
     """Publish circulatory stays for researchers, hiding fields until five or more look alike.
 
-    Rows that are too rare give up their month (level 1), then their entity (2), then their year (3),
-    and at last their sex and age band too (4). Levels are settled on the counts of the combinations.
+    Rows that are too rare give up their month (level 1), then their entity (2), then their year
+    (3), and at last their sex and age band too (4). Levels are settled on the counts of the
+    combinations.
     """
     publish = publish_to(output_dir or new_folder(spark, "microdata"))
     catalogs = load_catalogs(spark, tables_dir, "sexo", "mot_egreso")

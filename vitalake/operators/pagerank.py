@@ -36,7 +36,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
 
 def _shares(edges: DataFrame, damping: float) -> DataFrame:
-    """What each edge passes on of a unit, and a loop of share 0 that keeps every node in the state."""
+    """What each edge passes on of a unit, and loops of share 0 that keep all nodes in the state."""
     edges = edges.where("weight > 0")
     totals = checkpointed(summarize(edges, ["sender"], total="sum(weight)"))
     passed = lookup_join(edges, totals, ["sender"]).selectExpr(

@@ -7,8 +7,9 @@ negative. One of its cases swaps places with a partner case, or it only takes th
 cell, or it disappears. Everything that an alibi alters is hidden as well.
 
 The changed table then agrees with every published figure, so no hidden count of one or more can be
-worked out from the sums. Of the alibis at hand, the one that hides the fewest large counts is taken.
-An area's cells and subtotals are the bits of one integer, which makes that a matter of counting bits.
+worked out from the sums. Of the alibis at hand, the one that hides the fewest large counts is
+taken. An area's cells and subtotals are the bits of one integer, which makes that a matter of
+counting bits.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,7 @@ _PLACE = "region, place, place_large, region_large, country_large"
 
 
 class Layout(NamedTuple):
-    """The values of `group` and `item`. Bits stand for each pair, then each group, then the total."""
+    """The values of `group` and `item`. Bits stand for the pairs, the groups and the total."""
 
     groups: Sequence
     items: Sequence
@@ -60,9 +61,9 @@ class Layout(NamedTuple):
 def protected_tables(cells: DataFrame, layout: Layout, threshold: int) -> DataFrame:
     """Every cell and subtotal of each `edition`, with a null count `n` where it is `suppressed`.
 
-    `cells` has `edition`, `region`, `place`, `group`, `item` and `n`; give a place without cases one
-    cell of 0. `area_depth` and `cell_depth`, from 0 to 2, tell by how many of region and place, and
-    of group and item, a row is broken down.
+    `cells` has `edition`, `region`, `place`, `group`, `item` and `n`; give a place without cases
+    one cell of 0. `area_depth` and `cell_depth`, from 0 to 2, tell by how many of region and place,
+    and of group and item, a row is broken down.
     """
     if layout.total_bit > 62:
         raise ValueError("An area can have at most 63 cells and subtotals")
@@ -97,7 +98,7 @@ def _lineage(of: str = "") -> str:
 
 
 def _all_counts(cells: DataFrame, layout: Layout) -> DataFrame:
-    """The count of each `area` and `bit`, and as `witness` the place and cell of one of its cases."""
+    """The count of each `area` and `bit`, and as `witness` the place and cell of one case."""
     group, item = _position("group", layout.groups), _position("item", layout.items)
     spread = (
         cells.selectExpr("*", f"{group} * {len(layout.items)} + {item} AS cell")
@@ -191,8 +192,8 @@ def _listed(areas: DataFrame, layout: Layout) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"""getbit(altered, bit) = 0 AND (getbit(large, bit) = 1
-                OR sum_known AND items_intact AND getbit(altered, {cells} + group_no) = 0) AS shown""",
+            f"""getbit(altered, bit) = 0 AND (getbit(large, bit) = 1 OR sum_known AND items_intact
+                AND getbit(altered, {cells} + group_no) = 0) AS shown""",
         )
         .selectExpr(
             "area.*",

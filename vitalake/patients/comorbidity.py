@@ -18,8 +18,9 @@ def comorbidity_patterns(
 ) -> DataFrame:
     """Find the sets of diagnoses that patients often have together with a circulatory one.
 
-    A set of categories is listed if `min_patients`, and one in `one_in` of all, have had each of them
-    at any time. Its `lift` is how many times more patients that is than if they were independent.
+    A set of categories is listed if `min_patients`, and one in `one_in` of all, have had each of
+    them at any time. Its `lift` is how many times more patients that is than if they were
+    independent.
     """
     records = read_table(spark, tables_dir, "patient_stays")
     coded = records.where("paciente IS NOT NULL AND afecprin RLIKE '^[A-Z][0-9]{2}'")

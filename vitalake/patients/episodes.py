@@ -15,7 +15,7 @@ UNPLACEABLE = "unplaceable_records"
 
 
 def join_episodes(stays: DataFrame) -> DataFrame:
-    """One row per chain of a patient's stays that share a date; a transfer also covers the next day.
+    """One row per chain of a patient's stays that share a date; a transfer covers one day more.
 
     Stays are merged per day of admission first, so the calendar bounds what one patient's key can
     bring to a task, even a key that was given to a great many people.
@@ -77,8 +77,9 @@ def recurrence_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
             "event_date",
         )
         grouped = load_catalog(spark, tables_dir, CAUSES).classify(entered, "afecprin", "grupo")
-        times = summarize(grouped, ["grupo", "days"], leaving="count(*)", events="count(event_date)")
-        times = checkpointed(times)
+        times = checkpointed(
+            summarize(grouped, ["grupo", "days"], leaving="count(*)", events="count(event_date)")
+        )
     at_risk = "sum(leaving) OVER (PARTITION BY grupo ORDER BY days DESC) AS at_risk"
     product = "exp(sum(log1p(-events / at_risk)) OVER (PARTITION BY grupo ORDER BY days))"
     return (
@@ -89,7 +90,7 @@ def recurrence_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _courses(episodes: DataFrame) -> DataFrame:
-    """Each patient's first circulatory episode as `entry`, and the start of the next that counts."""
+    """Each patient's first circulatory episode as `entry`, and when the next such one began."""
     entry_no = "min(if(afecprin IS NULL, NULL, episode_no)) OVER (PARTITION BY paciente)"
     is_event = "episode_no > entry_no AND (afecprin IS NOT NULL OR died)"
     return summarize(

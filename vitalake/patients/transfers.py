@@ -35,9 +35,9 @@ def hospital_transfer_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each hospital by how strongly chains of transfers lead to it, as its PageRank."""
     with stored_meanwhile(read_patient_stays(spark, tables_dir)) as stays:
         transfers = checkpointed(count_transfers(stays))
-    ends = "stack(2, sender, transfers, 0L, receiver, 0L, transfers) AS (unidad, outgoing, incoming)"
+    ends = "stack(2, sender, transfers, 0L, receiver, 0L, transfers)"
     hospitals = summarize(
-        transfers.selectExpr(ends),
+        transfers.selectExpr(f"{ends} AS (unidad, outgoing, incoming)"),
         ["unidad"],
         sent="sum(outgoing)",
         received="sum(incoming)",

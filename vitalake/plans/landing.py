@@ -47,9 +47,9 @@ def landing(
 ) -> Iterator[DataFrame]:
     """Stage the downloads and yield their report. Write it in the block: that lands the files.
 
-    Of the usable downloads with one file name the one fetched last is 'landed', unless a later fetch
-    has claimed the name in `claims_dir` during an earlier call. The others are 'replaced'. Unusable
-    downloads are 'empty', 'corrupt' or 'no_member'.
+    Of the usable downloads with one file name the one fetched last is 'landed', unless a later
+    fetch has claimed the name in `claims_dir` during an earlier call. The others are 'replaced'.
+    Unusable downloads are 'empty', 'corrupt' or 'no_member'.
     """
     require_columns(downloads, DOWNLOADS.names, "downloads")
     spark = downloads.sparkSession

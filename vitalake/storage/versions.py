@@ -12,7 +12,7 @@ _VERSIONS_KEPT = 3
 
 
 class VersionedTables:
-    """Small tables that change together. Each version has a folder, and counts once it has a marker.
+    """Small tables that change together. A version has a folder and counts once it has a marker.
 
     A stop before the marker leaves the last version in force. Of the versions that it wrote
     itself, an instance keeps the last few, so a long-running stream doesn't fill the disk.
@@ -53,7 +53,7 @@ class VersionedTables:
 
 
 class VersionedPartitions:
-    """A large table that is revised a few partitions at a time, by a text column that is never null.
+    """A large table that is revised a few partitions at a time, by a text column without nulls.
 
     A version holds only the partitions that it replaces, and counts once it has a marker. Nothing
     that is in force is ever written to, so a stop at any moment leaves the table as it was.

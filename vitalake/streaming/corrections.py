@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from vitalake.domain import CIRCULATORY, MEN, STRATUM, UNKNOWN_SEX, WOMEN
 from vitalake.functions.ages import AGE_BANDS
@@ -53,7 +53,7 @@ def start_current_counts(
     steps = (
         states.mapInPandas(_without_superseded, states.schema)
         .groupBy("source_name", "block")
-        .applyInPandasWithState(_move, _STEPS, "stays binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_move, _STEPS, "stays binary", "update", "NoTimeout")
         .where("entidad > 0")
         .selectExpr(
             "entidad",

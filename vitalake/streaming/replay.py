@@ -1,8 +1,8 @@
 """Stored tables played through a stream, which gives a new stream its history.
 
 A table's files are read where they lie, and files added later are picked up by the next run. If a
-new stream finds too few files for several batches, it reads those first ones in pieces instead, from
-an inbox beside its output.
+new stream finds too few files for several batches, it reads those first ones in pieces instead,
+from an inbox beside its output.
 """
 
 import math
@@ -34,7 +34,7 @@ _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 class Feed(NamedTuple):
-    """A Parquet `table` whose `split` files are read from the `inbox`; `files` names all to read."""
+    """A Parquet `table` whose `split` files are read from the `inbox`, and all `files` to read."""
 
     table: str
     inbox: str
