@@ -1,13 +1,14 @@
 """The join finds the components that comparing all pairs finds."""
 
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, linked_classes, odd_rows, prose, shingles_of
 from vitalake.llm import tiles
-from vitalake.llm.jaccard_join import jaccard_classes
+from vitalake.llm.jaccard_join import jaccard_classes, jaccard_pairs
 from vitalake.llm.queries import jaccard_join
 
 
@@ -61,6 +62,15 @@ def test_crowded_groups_are_cut_into_pieces_without_loss(spark, monkeypatch, as_
     assert_joined(spark, rows, **settings)
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_per_copy(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PIECE_SHINGLES", 1_200)
+    family = [(100 + n, edited(prose("base", 120), n, 1 + n % 3)) for n in range(60)]
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in family]
+    compared = [(m, n, len(a & b) / len(a | b)) for (m, a), (n, b) in combinations(sets, 2)]
+    expected = [pair for pair in compared if pair[2] >= 0.8] + [(4, 5, 1.0), (7, 8, 1.0)]
+    assert_same_rows(jaccard_pairs(documents(spark, family + odd_rows())).collect(), expected)
+
+
 def test_odd_rows(spark):
     assert_joined(spark, odd_rows() + [(30, edited(prose("long", 60_000), 1, 900))])
 

@@ -12,7 +12,7 @@ from tests.llm.corpora import linked_classes, shingles_of, words_of
 from vitalake.llm.arrays import KeyTable, Tally, bounds_of, mix, sliding_minimum
 from vitalake.llm.block_max import BlockMaxIndex
 from vitalake.llm.multikey import digits_of, multikey_ranks
-from vitalake.llm.tiles import spanning_links
+from vitalake.llm.tiles import linked_sets
 from vitalake.llm.words import shingle_sets, split_words
 
 examples = settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -79,9 +79,9 @@ def test_multikey_quicksort_ranks_strings_in_byte_order(pieces):
 @given(st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=1, unique=True))
 def test_bitmaps_rule_out_no_link(sets):
     arrays = [np.sort(mix(np.array(list(one)))) for one in sets]
-    links = list(spanning_links(arrays, np.arange(len(sets)), 60))
+    links = list(linked_sets(arrays, np.arange(len(sets)), 60, spanning=True))
     classes = linked_classes(sets, 60)
-    assert all(classes[sets[one]] == classes[sets[other]] for one, other in links)
+    assert all(classes[sets[one]] == classes[sets[other]] for one, other, _ in links)
     assert len(links) == len(sets) - len(set(classes.values()))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitalake.llm.arrays import ranges
 from vitalake.llm.documents import IDENTITY, attach, texts
 from vitalake.llm.exchange import shared_keys, with_leaders
-from vitalake.llm.tiles import similar_classes
+from vitalake.llm.tiles import similar_classes, similar_pairs
 from vitalake.llm.words import digests, map_texts, shingle_sets
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
@@ -44,6 +44,33 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component; repeated rows are linked copies. Other columns are ignored, and an empty table gives
     no rows.
     """
+    sets, members, nodes = _candidates(docs, width, percent)
+    return _name_components(sets, similar_classes(members, nodes, width, percent))
+
+
+@stores_only_result
+def jaccard_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The links behind `jaccard_classes`: `doc_id`, a greater `other_id`, and their `similarity`.
+
+    Of documents with the same set the smallest id stands for all, and the others are paired only
+    with it. No link between different sets is left out, so the result grows with the square of a
+    family of near copies. Rows with a null id, and null or empty texts, are in no pair.
+    """
+    sets, members, nodes = _candidates(docs.where("doc_id IS NOT NULL"), width, percent)
+    named = stored(summarize(sets.where("size > 0"), ["node"], one="min(doc_id)"), "set-names")
+    copies = lookup_join(sets, named, ["node"]).selectExpr("one", "doc_id", "1D")
+    links = similar_pairs(members, nodes, width, percent).join(named, "node")
+    links = links.join(named.toDF("other", "two"), "other").select("one", "two", "similarity")
+    return (
+        links.union(copies)
+        .where("one != two")
+        .selectExpr("least(one, two) AS doc_id", "greatest(one, two) AS other_id", "similarity")
+        .distinct()
+    )
+
+
+def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, ...]:
+    """Each row's set, the groups in which linked sets meet, and a text for each set in a group."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
     rows = texts(docs)
@@ -57,8 +84,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = stored(_banded_groups(shared, sets, percent), "candidates")
     wanted = stored(members.select("node", "first.*").distinct(), "candidate-ids")
     nodes = attach(rows, wanted, "inner").select("node", "text").dropDuplicates(["node"])
-    classes = similar_classes(members, stored(nodes, "candidate-texts"), width, percent)
-    return _name_components(sets, classes)
+    return sets, members, stored(nodes, "candidate-texts")
 
 
 def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:

@@ -1,9 +1,9 @@
-"""Classes of texts that are linked by exact Jaccard similarity, given groups of candidates.
+"""Pairs and classes of texts that are linked by exact Jaccard similarity, among candidates.
 
 Candidates meet in tiles of bounded size. There each shingle set is hashed into a bitmap by flipping
 one bit per shingle; two bitmaps can't differ in more bits than their sets differ in shingles, so a
 bit count bounds the overlap from above (Sandes et al., "Bitmap Filter", 2020). Only pairs that pass
-and aren't connected yet are intersected, and only the links of a spanning forest leave the task.
+are intersected. For classes they must also be unconnected so far, and a spanning forest is enough.
 """
 
 from collections.abc import Iterator
@@ -44,10 +44,7 @@ def similar_classes(members: DataFrame, nodes: DataFrame, width: int, percent: i
     large = stored(totals.where("pieces > 1"), "large-groups")
 
     def links(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "node", "class").join(nodes.select("node", "text"), "node")
-        ordered = filled.repartition("tile").sortWithinPartitions("tile", "node")
-        search = partial(_search_tiles, width=width, percent=percent)
-        return map_batches(ordered, search, "node long, root long")
+        return _links(tiles, nodes, width, percent, spanning=True).drop("similarity")
 
     classes = connected_components(links(_own_tiles(members, large)))
     crowded = lookup_join(members, large, ["group"], "semi").join(classes, "node", "left")
@@ -58,12 +55,21 @@ def similar_classes(members: DataFrame, nodes: DataFrame, width: int, percent: i
     return connected_components(classes.union(links(_cross_tiles(crowded, divided))))
 
 
-def spanning_links(
-    sets: list[np.ndarray], classes: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of positions of similar sorted sets, enough to connect all that are linked.
+def similar_pairs(members: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every linked `node` and `other`, once, with their `similarity`; see `similar_classes`."""
+    pieces = f"ceil({_pieces_filled(_SECOND_PIECE_TEXTS)})"
+    cut = summarize(members, ["group"], main="bigint(NULL)", main_pieces="0", loose_pieces=pieces)
+    tiles = _cross_tiles(members.withColumn("class", F.col("node")), stored(cut, "groups"))
+    return _links(tiles, nodes, width, percent, spanning=False).distinct()
 
-    Sets with the same number in `classes` are known to be connected.
+
+def linked_sets(
+    sets: list[np.ndarray], classes: np.ndarray, percent: int, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The positions and similarity of each two similar sorted sets that differ in `classes`.
+
+    If `spanning`, a link joins its classes, so there are only enough to connect all that are
+    linked.
     """
     order = np.argsort([len(one) for one in sets], kind="stable")
     sets, classes = [sets[place] for place in order], classes[order]
@@ -78,10 +84,12 @@ def spanning_links(
         needed = -(-percent * together // (100 + percent))
         differing = np.bitwise_count(bitmaps[others] ^ bitmaps[first]).sum(axis=1, dtype=np.int64)
         possible = (together - differing) // 2 >= needed
-        for second, overlap in zip(others[possible].tolist(), needed[possible].tolist()):
-            if classes[second] != classes[first] and _overlap(own, sets[second]) >= overlap:
+        for second, least in zip(others[possible].tolist(), needed[possible].tolist()):
+            if classes[second] == classes[first] or (shared := _overlap(own, sets[second])) < least:
+                continue
+            if spanning:
                 classes[classes == classes[second]] = classes[first]
-                yield order[first], order[second]
+            yield order[first], order[second], shared / (sizes[first] + sizes[second] - shared)
 
 
 def _bitmap(shingles: np.ndarray, largest: int) -> np.ndarray:
@@ -94,7 +102,16 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
 
 
-def _search_tiles(batches: Batches, width: int, percent: int) -> Iterator[list]:
+def _links(
+    tiles: DataFrame, nodes: DataFrame, width: int, percent: int, spanning: bool
+) -> DataFrame:
+    filled = tiles.select("tile", "node", "class").join(nodes.select("node", "text"), "node")
+    ordered = filled.repartition("tile").sortWithinPartitions("tile", "node")
+    search = partial(_search_tiles, width=width, percent=percent, spanning=spanning)
+    return map_batches(ordered, search, "node long, other long, similarity double")
+
+
+def _search_tiles(batches: Batches, width: int, percent: int, spanning: bool) -> Iterator[list]:
     for batch in whole_groups(batches, "tile"):
         sets = (
             values[start:stop]
@@ -105,9 +122,10 @@ def _search_tiles(batches: Batches, width: int, percent: int) -> Iterator[list]:
         found = []
         for start, stop in pairwise(run_bounds(numbers(batch["tile"]))):
             tile = [next(sets) for _ in range(start, stop)]
-            pairs = spanning_links(tile, classes[start:stop], percent)
-            found.extend((start + one, start + other) for one, other in pairs)
-        yield [nodes[side] for side in np.array(found, np.int64).reshape(-1, 2).T]
+            pairs = linked_sets(tile, classes[start:stop], percent, spanning)
+            found += [(nodes[start + one], nodes[start + other], by) for one, other, by in pairs]
+        if found:
+            yield list(map(np.array, zip(*found)))
 
 
 def _pieces_filled(texts_per_piece: int) -> str:
