@@ -59,7 +59,9 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path, or
     upsert.load_stays(frame(spark, "discharges", first), str(tmp_path))
     untouched = files_in(tmp_path / upsert.STAYS / "version=0" / "source_name=other")
     for number in order:
+        before_repeat = files_in(tmp_path)
         upsert.merge_stays(frame(spark, "discharges", snapshots[number]), str(tmp_path))
+    assert files_in(tmp_path) == before_repeat
 
     stays = upsert.current_stays(spark, str(tmp_path)).where("source_name != 'other'")
     expected = [(1, "updated", "71"), (2, "unchanged", "70")]

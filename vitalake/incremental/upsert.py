@@ -13,13 +13,13 @@ from vitalake.incremental.stays import (
     with_origin,
 )
 from vitalake.operators.lookup import restrict_to
-from vitalake.operators.reshape import latest_per_key
+from vitalake.operators.reshape import latest_per_key, summarize
 from vitalake.session import side_by_side
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import replace_dataset
 from vitalake.storage.versions import VersionedPartitions
-from vitalake.storage.workspace import new_folder
+from vitalake.storage.workspace import checkpointed, new_folder
 
 STAYS = "current_stays"
 UNIDENTIFIED = "unidentified_records"
@@ -47,33 +47,13 @@ def load_stays(records: DataFrame, output_dir: str) -> None:
 def merge_stays(reloads: DataFrame, output_dir: str) -> None:
     """Merge further snapshots, in any order and any number of times, into the table.
 
-    Only the sources that occur in the reloads are read and written again, as a new version that
-    takes effect at once or not at all.
+    Only the sources that get a newer record are written again, as a new version that takes effect
+    at once or not at all.
     """
     reloads = with_origin(reloads, first_load=False)
-    version = f"struct({', '.join(PRECEDENCE)}, {CONTENT} AS content)"
-    offered = latest_per_key(identified(reloads), STAY, PRECEDENCE).selectExpr(
-        *STAY, f"{version} AS offered"
-    )
-    touched = restrict_to(current_stays(reloads.sparkSession, output_dir), "source_name", reloads)
-    held = touched.selectExpr(
-        *STAY, f"{version} AS held", f"if(change = 'unchanged', {CONTENT}, original) AS original"
-    )
-    merged = (
-        held.join(offered, list(STAY), "full")
-        .withColumn("current", F.greatest("held", "offered"))
-        .withColumn("change", first_that_applies(_CHANGES, "updated"))
-        .selectExpr(
-            *STAY,
-            *(f"current.{name}" for name in PRECEDENCE),
-            "current.content.*",
-            "change",
-            "if(change = 'updated', original, NULL) AS original",
-        )
-    )
     side_by_side(
         reloads.sparkSession,
-        lambda: _table(reloads.sparkSession, output_dir).commit(merged, split_by="line_no"),
+        lambda: _merge(identified(reloads), _table(reloads.sparkSession, output_dir)),
         lambda: _add_to_quarantine(unidentified(reloads), f"{output_dir}/{UNIDENTIFIED}"),
     )
 
@@ -102,7 +82,42 @@ def _table(spark: SparkSession, output_dir: str) -> VersionedPartitions:
     return VersionedPartitions(spark, f"{output_dir}/{STAYS}", _SCHEMA, "source_name")
 
 
+def _sources_with_news(records: DataFrame, stays: DataFrame) -> DataFrame:
+    precedence = f"struct({', '.join(PRECEDENCE)})"
+    offered = summarize(records, STAY, offered=f"max({precedence})")
+    held = restrict_to(stays, "source_name", records).selectExpr(*STAY, f"{precedence} AS held")
+    newer = offered.join(held, list(STAY), "left").where("held IS NULL OR offered > held")
+    return newer.select("source_name").distinct()
+
+
+def _merge(records: DataFrame, table: VersionedPartitions) -> None:
+    stays = table.read()
+    sources = checkpointed(_sources_with_news(records, stays))
+    if sources.isEmpty():
+        return
+    version = f"struct({', '.join(PRECEDENCE)}, {CONTENT} AS content)"
+    latest = latest_per_key(restrict_to(records, "source_name", sources), STAY, PRECEDENCE)
+    offered = latest.selectExpr(*STAY, f"{version} AS offered")
+    held = restrict_to(stays, "source_name", sources).selectExpr(
+        *STAY, f"{version} AS held", f"if(change = 'unchanged', {CONTENT}, original) AS original"
+    )
+    merged = (
+        held.join(offered, list(STAY), "full")
+        .withColumn("current", F.greatest("held", "offered"))
+        .withColumn("change", first_that_applies(_CHANGES, "updated"))
+        .selectExpr(
+            *STAY,
+            *(f"current.{name}" for name in PRECEDENCE),
+            "current.content.*",
+            "change",
+            "if(change = 'updated', original, NULL) AS original",
+        )
+    )
+    table.commit(merged, split_by="line_no")
+
+
 def _add_to_quarantine(records: DataFrame, path: str) -> None:
     known = records.sparkSession.read.schema(records.schema).parquet(path).where("NOT first_load")
     unseen = records.join(known, ["line_no", "source_name", "snapshot_date"], "anti")
-    unseen.write.mode("append").parquet(path)
+    if not unseen.isEmpty():
+        unseen.write.mode("append").parquet(path)
