@@ -30,6 +30,9 @@ _PARTNERS_PER_CELL = 2
 # What it costs to hide a large count of a region or of the country, against one of a place.
 _REGION_COST, _COUNTRY_COST = 4, 16
 
+# An alibi without a second cell alters the totals of its areas, which readers would miss most.
+_TOTAL_COST = 3
+
 _PLACE = "region, place, place_large, region_large, country_large"
 
 
@@ -151,7 +154,8 @@ def _alibis(small: DataFrame, places: DataFrame, partners: DataFrame, layout: La
     """For each `area`, the bits that are `altered` by the cheapest alibis of the small counts."""
 
     def hides(*masks: str) -> str:
-        return "(" + " + ".join(f"bit_count((own ^ other.mask) & {mask})" for mask in masks) + ")"
+        counts = " + ".join(f"bit_count((own ^ other.mask) & {mask})" for mask in masks)
+        return f"({counts}) * if(other.mask = 0, {_TOTAL_COST}, 1)"
 
     both_places = hides("place_large", "other.place_large")
     cost = f"""CASE
