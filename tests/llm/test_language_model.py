@@ -16,10 +16,11 @@ from vitalake.llm.queries import language_model_scores
 
 def unigram_scores(rows, trains):
     counts = Counter(word for n, text in rows if trains(n) for word in [*words_of(text), None])
+    total = counts.total()
     for doc_id, text in rows:
         seen = [counts[word] for word in [*words_of(text), None]]
-        score = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-        yield doc_id, len(seen), sum(count > 0 for count in seen), counts.total(), score
+        score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
+        yield doc_id, len(seen), sum(count > 0 for count in seen), total, score
 
 
 def decisions(text, depth):
