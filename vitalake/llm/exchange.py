@@ -118,9 +118,14 @@ def with_leaders(shared: DataFrame) -> DataFrame:
 
     `holders` is how many reached the key's bucket, which orders keys from rare to frequent.
     """
-    crowded = shared.where(f"holder = leader AND holders >= {_HOLDERS_SENT_HOME}").drop("holder")
-    salted = shared.where("holders = 0").select("key", "holder")
-    return shared.where("holders > 0").unionByName(lookup_join(salted, crowded, ["key"]))
+    crowded = shared.where(f"holder = leader AND holders >= {_HOLDERS_SENT_HOME}")
+    at_home = crowded.selectExpr("key", "leader AS home_leader", "holders AS home_holders")
+    return lookup_join(shared, at_home, ["key"], "left").selectExpr(
+        "key",
+        "holder",
+        "coalesce(home_leader, leader) AS leader",
+        "coalesce(home_holders, holders) AS holders",
+    )
 
 
 def _salt_crowds(records: np.ndarray) -> np.ndarray:
