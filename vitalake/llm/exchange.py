@@ -20,7 +20,11 @@ from vitalake.llm.words import chunks
 from vitalake.operators.lookup import lookup_join
 
 _PACKETS = "bucket int, records int, packet binary"
+
+# A send buffer is full at either limit. Sorting it takes several index arrays, however narrow the
+# records are.
 _BUFFER_BYTES = 24 * 1024 * 1024
+_BUFFER_RECORDS = 400_000
 
 # With more buckets than this, records travel in several hops, so that packets stay large.
 FAN_OUT = 1024
@@ -153,7 +157,7 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     for array in arrays:
         held.append(array)
         size += array.nbytes
-        if size >= _BUFFER_BYTES:
+        if size >= min(_BUFFER_BYTES, _BUFFER_RECORDS * array.itemsize):
             full, held, size = np.concatenate(held), [], 0
             yield full
     if size:
