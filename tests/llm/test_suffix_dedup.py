@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from vitalake.llm.queries import suffix_dedup
-from vitalake.llm.suffix_dedup import remove_repeated_strings
+from vitalake.llm.suffix_dedup import remove_repeated_strings, sample_splitters
 
 
 def by_all_strings(rows, length=50):
@@ -67,6 +67,15 @@ def test_frequent_and_periodic_strings_that_fill_many_buckets(spark, length):
     assert_removed(spark, rows, length, bucket_suffixes=8_000 // (length - 14))
 
 
+def test_a_limit_on_buckets_bounds_the_splitters_and_loses_no_match(spark, as_if_large):
+    rows = [(n, f"{prose(n)} {prose('passage', 30)}") for n in range(60)]
+    table = documents(spark, rows).selectExpr("doc_id", "text", "0L AS variant")
+    many, few = (sample_splitters(table, 50, 64, limit).tolist() for limit in (1000, 5))
+    assert len(many) > 20 and len(few) == 4
+    assert many == sorted(set(many)) and few == sorted(set(few))
+    assert_removed(spark, rows, bucket_suffixes=64, max_buckets=5)
+
+
 def test_odd_rows(spark, as_if_large):
     assert_removed(spark, odd_rows() + [(30, edited(prose("long", 60_000), 1, 900))])
 

@@ -1,6 +1,7 @@
 """The columns that every operator reads, and the way its decisions get back to the documents."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,18 @@ def uncut(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bytes", F.expr("binary(text)")).withColumn("kept", kept).drop("bytes")
 
 
+def numbered(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows with their `rank` in that order, from 0. Unlike a window, it uses many tasks."""
+    ordered = rows.orderBy(order).withColumns(
+        {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33)}
+    )
+    ordered = stored(ordered, "ordered")
+    counts = dict(ordered.groupBy("part").count().collect())
+    sizes = (counts.get(part, 0) for part in range(max(counts, default=0)))
+    rank = F.lit(list(accumulate(sizes, initial=0)))[F.col("part")] + F.col("place")
+    return ordered.select(*rows.columns, rank.alias("rank"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,6 @@ settles a few dozen documents that way and passes the one that is left to its pa
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.arrays import Batches, map_batches, mix, numbers, ranges, run_bounds, whole_groups
-from vitalake.llm.documents import IDENTITY, texts
+from vitalake.llm.documents import IDENTITY, numbered, texts
 from vitalake.llm.words import map_texts, split_words
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize, union_by_name
@@ -33,14 +32,8 @@ def weights_in_turn(pattern: Sequence[float]) -> Weigh:
     """Give the sources, in code point order with null last, these weights over and over."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ordered = sources.orderBy(F.asc_nulls_last("source")).withColumns(
-            {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33)}
-        )
-        ordered = stored(ordered, "ordered-sources")
-        counts = dict(ordered.groupBy("part").count().collect())
-        sizes = (counts.get(part, 0) for part in range(max(counts, default=0)))
-        rank = F.lit(list(accumulate(sizes, initial=0)))[F.col("part")] + F.col("place")
-        weight = F.lit([float(one) for one in pattern])[(rank % len(pattern)).cast("int")]
+        ordered = numbered(sources, F.asc_nulls_last("source"))
+        weight = F.lit([float(one) for one in pattern])[F.expr(f"int(rank % {len(pattern)})")]
         return ordered.select(*sources.columns, weight.alias("weight"))
 
     return weigh

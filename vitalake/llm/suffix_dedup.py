@@ -13,6 +13,7 @@ therefore compared once more, across buckets.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,14 @@ from vitalake.llm.arrays import (
     run_bounds,
     sliding_minimum,
 )
-from vitalake.llm.documents import IDENTITY, merged_spans, shuffle_partitions, texts, uncut
+from vitalake.llm.documents import (
+    IDENTITY,
+    merged_spans,
+    numbered,
+    shuffle_partitions,
+    texts,
+    uncut,
+)
 from vitalake.llm.exchange import exchange
 from vitalake.llm.multikey import digits_of, multikey_ranks
 from vitalake.llm.words import eight_bytes, text_bytes
@@ -38,6 +46,7 @@ from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import stored, stores_only_result
 
 _GRAM = 16
+_ROUTE = np.dtype(f"S{_GRAM + 8}")
 _BLOCK_BYTES = 1 << 16
 _SAMPLES_PER_BUCKET = 64
 _MIN_SAMPLES_PER_BUCKET = 8
@@ -45,13 +54,14 @@ _SPANS = "doc_id long, variant long, start int, stop int, window binary"
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 250_000
+    docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 250_000, max_buckets: int = 1 << 21
 ) -> DataFrame:
     """Remove each byte in a string of `min_bytes` that a document with a smaller id also has.
 
     Texts are UTF-8 bytes, matches never cross documents, and all are judged on the input. Each row
     gets `n_bytes`, the `starts` and `stops` of its maximal removed spans, and the `kept` bytes, in
-    which a character may be cut. A task sorts about `bucket_suffixes` of some 120 bytes each.
+    which a character may be cut. A task sorts about `bucket_suffixes` of some 120 bytes each, or
+    more where that would take over `max_buckets`. Neither setting changes the result.
 
     Null texts are empty. Rows with the same id take nothing from each other, and rows with a null
     id stay whole. Other columns are ignored, and an empty table gives no rows.
@@ -59,7 +69,8 @@ def remove_repeated_strings(
     if not _GRAM <= min_bytes <= 1024:
         raise ValueError(f"The minimum length must be between {_GRAM} and 1024 bytes")
     rows = _with_variants(texts(docs))
-    spans = _repeated_spans(rows.where("doc_id IS NOT NULL"), min_bytes, bucket_suffixes)
+    ordered = rows.where("doc_id IS NOT NULL")
+    spans = _repeated_spans(ordered, min_bytes, bucket_suffixes, max_buckets)
     return uncut(rows.join(broadcast_if_small(spans), ["doc_id", "variant"], "left")).selectExpr(
         *IDENTITY,
         "bigint(octet_length(text)) AS n_bytes",
@@ -70,8 +81,10 @@ def remove_repeated_strings(
 
 
 @stores_only_result
-def _repeated_spans(rows: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
-    splitters = _sample_splitters(rows, length, bucket_suffixes)
+def _repeated_spans(
+    rows: DataFrame, length: int, bucket_suffixes: int, max_buckets: int
+) -> DataFrame:
+    splitters = sample_splitters(rows, length, bucket_suffixes, max_buckets)
     found = exchange(
         rows,
         partial(_anchored_suffixes, length=length),
@@ -160,24 +173,32 @@ def _salts(suffixes: np.ndarray) -> np.ndarray:
 def _routes(suffixes: np.ndarray, length: int) -> np.ndarray:
     """The leading bytes of each suffix and a salt, as one sortable string."""
     salts = _salts(suffixes).view(np.uint8).reshape(-1, 8)
-    return np.hstack([_grams(suffixes, length), salts]).view(f"S{_GRAM + 8}").ravel()
+    return np.hstack([_grams(suffixes, length), salts]).view(_ROUTE).ravel()
 
 
-def _sample_splitters(rows: DataFrame, length: int, bucket_suffixes: int) -> np.ndarray:
+def sample_splitters(
+    rows: DataFrame, length: int, bucket_suffixes: int, max_buckets: int
+) -> np.ndarray:
+    """Fewer than `max_buckets` sorted routes that cut the suffixes into even ranges.
+
+    The sample grows with the corpus, so Spark sorts and thins it. Only the splitters are gathered.
+    """
     one_in = max(bucket_suffixes // _SAMPLES_PER_BUCKET, 1)
 
     def sample(batches: Batches) -> Iterator[list]:
         drawn = (
-            _routes(suffixes[mix(_salts(suffixes)) % one_in == 0], length).tobytes()
+            _routes(suffixes[mix(_salts(suffixes)) % one_in == 0], length).tolist()
             for suffixes in _anchored_suffixes(batches, length)
         )
-        yield [[b"".join(drawn)]]
+        yield [pa.array(chain.from_iterable(drawn), pa.binary())]
 
-    drawn = b"".join(row.routes for row in map_batches(rows, sample, "routes binary").collect())
-    routes = np.sort(np.frombuffer(drawn, f"S{_GRAM + 8}"))
-    even_share = len(routes) // shuffle_partitions(rows.sparkSession)
+    routes = stored(map_batches(rows, sample, "route binary"), "sampled-suffixes")
+    sampled = routes.count()
+    even_share = sampled // shuffle_partitions(rows.sparkSession)
     step = min(max(even_share, _MIN_SAMPLES_PER_BUCKET), _SAMPLES_PER_BUCKET)
-    return routes[step::step].copy()
+    step = max(step, -(-sampled // max_buckets))
+    chosen = numbered(routes, F.col("route")).where(f"rank > 0 AND rank % {step} = 0")
+    return np.sort(np.array(chosen.select("route").toArrow()["route"].to_pylist(), _ROUTE))
 
 
 def _search_bucket(suffixes: np.ndarray, length: int, cut_grams: np.ndarray) -> Iterator[list]:
@@ -186,7 +207,8 @@ def _search_bucket(suffixes: np.ndarray, length: int, cut_grams: np.ndarray) ->
     grams = np.ascontiguousarray(_grams(suffixes, length))
     by_gram = multikey_ranks(digits_of(grams))
     ends = [by_gram.argmin(), by_gram.argmax()]
-    is_cut = np.isin(grams[ends].view(f"S{_GRAM}").ravel(), cut_grams)
+    outermost = grams[ends].view(f"S{_GRAM}").ravel()
+    is_cut = np.searchsorted(cut_grams, outermost) < np.searchsorted(cut_grams, outermost, "right")
     at_splitter = np.isin(by_gram, by_gram[ends][is_cut])
     rows = np.flatnonzero(_is_tied(by_gram) | at_splitter)
 
