@@ -8,6 +8,7 @@ them with all their columns, whatever those are called. `sf_dir` is the folder o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.llm.cli import run_as_command
 from vitalake.llm.decontamination import find_contamination
 from vitalake.llm.documents import keep_documents, repeat_documents
 from vitalake.llm.exact_dedup import exact_duplicates
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_as_command(run)
