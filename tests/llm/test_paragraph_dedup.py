@@ -103,6 +103,15 @@ def test_passages_go_wherever_they_were_pasted(spark, as_if_large):
     assert found[52].text == "five "
 
 
+def test_texts_that_must_be_shuffled_lose_their_paragraphs_only_once(spark, as_if_large, tmp_path):
+    path = str(tmp_path / "documents")
+    documents(spark, [(n, f"top {n}\n{prose('shared')}") for n in range(3)]).write.parquet(path)
+    docs = spark.read.parquet(path)
+    found = remove_repeats(docs)
+    assert not set(found.inputFiles()) & set(docs.inputFiles())
+    assert sorted(row.removed_paragraphs for row in found.collect()) == [0, 1, 1]
+
+
 def test_one_of_a_flood_of_near_copies_stays(spark):
     rows = [(n, edited(prose("flood", 150), n)) for n in range(900)]
     assert [doc_id for doc_id, row in cleaned(spark, rows).items() if row.text] == [0]

@@ -31,7 +31,7 @@ from vitalake.llm.documents import IDENTITY, IDENTITY_SCHEMA, attach, merged_spa
 from vitalake.llm.exchange import shared_keys, with_leaders
 from vitalake.llm.tiles import similar_classes
 from vitalake.llm.words import Words, chunks, digests, shingles, split_words
-from vitalake.operators.lookup import broadcast_if_small, lookup_join
+from vitalake.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
 from vitalake.operators.reshape import summarize
 from vitalake.storage.workspace import stored, stores_only_result
 
@@ -94,6 +94,9 @@ def remove_repeats(
     banding = tune_banding(percent / 100, recall, max_hashes)
     runs = _repeated_paragraphs(_ordered(rows), banding, width, percent, min_words)
     rows = _cut(rows, runs, "removed_paragraphs")
+    if not fits_broadcast(runs):
+        # Cutting then shuffles all texts, which each of the four passes below would repeat.
+        rows = stored(rows, "cut-texts")
     rows = _cut(rows, _repeated_passages(_ordered(rows), min_words), "removed_passages")
     return rows.withColumn("removed_bytes", F.expr("n_bytes - octet_length(text)"))
 
