@@ -7,7 +7,9 @@ from itertools import product
 from tests.compare import select
 from tests.samples import death
 from vitalake.indicators.publication import protected_public_tables
+from vitalake.operators import suppression
 from vitalake.operators.suppression import Layout, protected_tables
+from vitalake.storage.workspace import checkpointed
 
 LAYOUT = Layout(groups=(0, 1), items=(None, 1, 2))
 PLACES = [(0, 0), (0, 1), (0, None), (1, 0), (1, 1), (2, 0)]
@@ -68,6 +70,25 @@ def test_no_hidden_case_follows_from_the_published_sums(spark):
     assert large[True] > 0.85 * large.total()
 
 
+def test_places_that_are_alike_share_their_choice_of_alibi(spark, monkeypatch):
+    def rows_worked_out(places):
+        saved = []
+
+        def save(rows):
+            saved.append(checkpointed(rows))
+            return saved[-1]
+
+        monkeypatch.setattr(suppression, "checkpointed", save)
+        cells = spark.range(places).selectExpr(
+            "0 AS edition", "0 AS region", "id AS place", "id % 2 AS group", "1 AS item", "1L AS n"
+        )
+        protected_tables(cells, LAYOUT, 5)
+        return sum(rows.count() for rows in saved)
+
+    # A further place adds its own row of counts, and no choice.
+    assert rows_worked_out(220) - rows_worked_out(20) == 200
+
+
 def test_one_odd_death_hides_little_of_a_large_town(spark, tables):
     deaths = [death(sexo=sex, edad=4000 + age) for sex in (1, 2) for age in range(0, 90, 5)] * 50
     table = protected_public_tables(spark, tables(deaths=[*deaths, death(sexo=9)]))

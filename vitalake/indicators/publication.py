@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.domain import FIRST_YEAR, LAST_ENTITY, LAST_YEAR, MEN, STRATUM, UNKNOWN_SEX, WOMEN
 from vitalake.functions.ages import AGE_BANDS
 from vitalake.functions.codes import cause_category
-from vitalake.functions.sqltext import literal
+from vitalake.functions.sqltext import literal, literals
 from vitalake.indicators.strata import DEATH_NAMES
 from vitalake.operators.lookup import lookup_join
 from vitalake.operators.reshape import summarize
@@ -27,7 +27,7 @@ _BAND_COLUMNS = {
     band: "age_" + band.replace("-", "_").replace("+", "_up") for band in AGE_BANDS
 } | {None: "age_unknown"}
 
-# The part that each column plays in the protected table, and the name of a row's level in it.
+# The part that each column plays in the protected table, and the names of the levels in it.
 _PUBLIC_ROLES = {
     "anio_ocur": "edition",
     "ent_resid": "region",
@@ -36,8 +36,11 @@ _PUBLIC_ROLES = {
     "rango_edad": "item",
 }
 _PUBLIC_LAYOUT = Layout(groups=(MEN, WOMEN, UNKNOWN_SEX), items=(*AGE_BANDS, None))
-_PUBLIC_LEVEL = """array('nation', 'entity', 'municipality')[area_depth]
-    || array('', '_sex', '_sex_age')[cell_depth]"""
+_PUBLIC_LEVELS = [
+    area + breakdown
+    for area in ("nation", "entity", "municipality")
+    for breakdown in ("", "_sex", "_sex_age")
+]
 
 # The fields that could identify a patient, each with the level of release from which it is hidden.
 _HIDDEN_FROM = {"sexo": 4, "rango_edad": 4, "anio": 3, "entidad": 2, "mes": 1}
@@ -98,7 +101,7 @@ def protected_public_tables(
     table = protected_tables(every_place, _PUBLIC_LAYOUT, threshold)
     named = load_catalog(spark, tables_dir, ENTITIES).label(table, "region", "nombre_entidad")
     public = named.selectExpr(
-        f"{_PUBLIC_LEVEL} AS level",
+        f"array({literals(_PUBLIC_LEVELS)})[3 * area_depth + cell_depth] AS level",
         *(f"{role} AS {name}" for name, role in _PUBLIC_ROLES.items()),
         "nombre_entidad",
         "n AS deaths",

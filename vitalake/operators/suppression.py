@@ -9,7 +9,8 @@ cell, or it disappears. Everything that an alibi alters is hidden as well.
 The changed table then agrees with every published figure, so no hidden count of one or more can be
 worked out from the sums. Of the alibis at hand, the one that hides the fewest large counts is
 taken. An area's cells and subtotals are the bits of one integer, which makes that a matter of
-counting bits.
+counting bits. Most small counts face the same choice as many others in their region, so each
+different choice is made only once.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,12 @@ _REGION_COST, _COUNTRY_COST = 4, 16
 # An alibi without a second cell alters the totals of its areas, which readers would miss most.
 _TOTAL_COST = 3
 
-_PLACE = "region, place, place_large, region_large, country_large"
+# More than the partners that any layout gives a region, so a cost and a position fit in one number.
+_SEATS = 1024
+
+_HOME = ("edition", "region", "place")
+_LARGE = "place_large, region_large, country_large"
+_PLACE = f"region, place, {_LARGE}"
 
 
 class Layout(NamedTuple):
@@ -70,18 +76,16 @@ def protected_tables(cells: DataFrame, layout: Layout, threshold: int) -> DataFr
     """
     if layout.total_bit > 62:
         raise ValueError("An area can have at most 63 cells and subtotals")
-    counts = checkpointed(_all_counts(cells, layout))
-    areas = summarize(
-        counts,
-        ["area"],
-        large=f"bit_or(if(n >= {threshold}, shiftleft(1L, bit), 0))",
-        total="max(n)",
-        counts="map_from_entries(collect_list(struct(bit, n)))",
+    local = _areas(_place_counts(cells, layout), _HOME, threshold)
+    local = checkpointed(local.withColumn("area", F.expr(_area(2))).drop(*_HOME))
+    wider_counts = checkpointed(_wider_counts(local, layout))
+    wider = checkpointed(_areas(wider_counts, ["area"], threshold))
+    places = _places(local, wider)
+    partners = checkpointed(_partners(places, layout))
+    altered = _alibis(_cases(places, wider_counts, partners, threshold), partners, layout)
+    areas = local.unionByName(wider).selectExpr(
+        "area", "large", "map_from_arrays(held.bit, held.n) AS counts"
     )
-    areas = checkpointed(areas)
-    places = checkpointed(_places(areas))
-    small = counts.where(f"n > 0 AND n < {threshold}")
-    altered = _alibis(small, places, checkpointed(_partners(places, layout)), layout)
     return _listed(areas.join(altered, "area", "left").fillna(0, ["altered"]), layout)
 
 
@@ -90,35 +94,58 @@ def _position(column: str, values: Sequence) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _area(depth: int, of: str = "") -> str:
+def _area(depth: int | str, of: str = "") -> str:
     """SQL for the key of the country, a region or a place, whose fields start with `of`."""
     return f"""named_struct('edition', edition, 'region', if({depth} > 0, {of}region, NULL),
         'place', if({depth} > 1, {of}place, NULL), 'area_depth', {depth})"""
 
 
-def _lineage(of: str = "") -> str:
-    return f"array({', '.join(_area(depth, of) for depth in range(3))})"
+def _spread(cells: DataFrame, layout: Layout) -> DataFrame:
+    """Each row once for every `bit` that its `cell` counts in."""
+    return cells.withColumn("bit", F.expr(f"explode(array({', '.join(layout.bits('cell'))}))"))
 
 
-def _all_counts(cells: DataFrame, layout: Layout) -> DataFrame:
-    """The count of each `area` and `bit`, and as `witness` the place and cell of one case."""
+def _place_counts(cells: DataFrame, layout: Layout) -> DataFrame:
+    """The count of each place and `bit`, and the `cell` of one case."""
     group, item = _position("group", layout.groups), _position("item", layout.items)
-    spread = (
-        cells.selectExpr("*", f"{group} * {len(layout.items)} + {item} AS cell")
-        .selectExpr("cell", "n", f"{_area(2)} AS home", f"explode({_lineage()}) AS area")
-        .withColumn("bit", F.expr(f"explode(array({', '.join(layout.bits('cell'))}))"))
+    numbered = cells.selectExpr(*_HOME, "n", f"{group} * {len(layout.items)} + {item} AS cell")
+    spread = _spread(numbered.repartition(*_HOME), layout)
+    return summarize(spread, [*_HOME, "bit"], cell="min(cell) FILTER (WHERE n > 0)", n="sum(n)")
+
+
+def _wider_counts(local: DataFrame, layout: Layout) -> DataFrame:
+    """The count of each `bit` of a region or country, and the `cell` and `home` of one case."""
+    finest = local.selectExpr("area.*", "inline_outer(held)").where("bit <=> cell")
+    regional = summarize(
+        finest.fillna(0, ["cell", "n"]),
+        ["edition", "region", "cell"],
+        least="min(struct(place)) FILTER (WHERE n > 0)",
+        n="sum(n)",
+    )
+    placed = regional.select("*", "least.place").selectExpr(
+        "cell", "n", f"{_area(2)} AS home", f"explode(array({_area(0)}, {_area(1)})) AS area"
     )
     witness = "min(struct(cell, home)) FILTER (WHERE n > 0)"
-    return summarize(spread, ["area", "bit"], witness=witness, n="sum(n)")
+    counts = summarize(_spread(placed, layout), ["area", "bit"], witness=witness, n="sum(n)")
+    return counts.select("area", "bit", "n", "witness.*")
 
 
-def _places(areas: DataFrame) -> DataFrame:
-    """The places, each with the large counts of itself, its region and the country."""
-    rows = areas.where("area.area_depth = 2").selectExpr(
-        "area AS home", "area.*", "total", "counts", "large AS place_large"
+def _areas(counts: DataFrame, key: Sequence[str], threshold: int) -> DataFrame:
+    """A row per area, with the bits that are `large` and as `held` all its counts above zero."""
+    return summarize(
+        counts,
+        key,
+        large=f"bit_or(if(n >= {threshold}, shiftleft(1L, bit), 0))",
+        total="max(n)",
+        held="collect_list(struct(bit, n, cell)) FILTER (WHERE n > 0)",
     )
+
+
+def _places(local: DataFrame, wider: DataFrame) -> DataFrame:
+    """The places, each with the large counts of itself, its region and the country."""
+    rows = local.selectExpr("area AS home", "area.*", "total", "held", "large AS place_large")
     for depth, name in enumerate(["country", "region"]):
-        above = areas.where(f"area.area_depth = {depth}")
+        above = wider.where(f"area.area_depth = {depth}")
         above = above.selectExpr("area", f"large AS {name}_large", f"total AS {name}_total")
         rows = lookup_join(rows.withColumn("area", F.expr(_area(depth))), above, ["area"])
     return rows.withColumnRenamed("area", "home_region")
@@ -128,8 +155,9 @@ def _partners(places: DataFrame, layout: Layout) -> DataFrame:
     """For each region, a list of partners whose length the layout bounds.
 
     A partner with the `mask` 0 offers only its place, and one that isn't `placed` only its cell.
+    `offering` lists the region's own places among them.
     """
-    held = f"filter(map_keys(counts), bit -> bit < {layout.cells} AND counts[bit] > 0)"
+    held = f"filter(held.bit, bit -> bit < {layout.cells})"
     masks = f"array_append(transform({{}}, cell -> {layout.mask('cell')}), 0L)"
     offers = places.selectExpr("*", "true AS placed", f"explode({masks.format(held)}) AS mask")
 
@@ -137,21 +165,46 @@ def _partners(places: DataFrame, layout: Layout) -> DataFrame:
         rank = f"row_number() OVER (PARTITION BY {scope}, mask ORDER BY {order})"
         return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {_PARTNERS_PER_CELL}")
 
-    near = smallest(offers.drop("counts"), "home_region", "total, place")
+    near = smallest(offers.drop("held"), "home_region", "total, place")
     far = smallest(near.where("rank = 1"), "edition", "region_total, region")
     listed = f"sort_array(collect_list(struct(mask, placed, {_PLACE})))"
     nowhere = ", ".join(f"NULL AS {field}" for field in _PLACE.split(", "))
     every_mask = masks.format(f"sequence(0, {layout.cells - 1})")
     unplaced = f"transform({every_mask}, mask -> struct(mask, false AS placed, {nowhere}))"
+    offering = "collect_set(struct(place))"
     return (
-        summarize(near, ["edition", "home_region"], near=listed)
+        summarize(near, ["edition", "home_region"], near=listed, offering=offering)
         .join(summarize(far, ["edition"], far=listed), "edition")
-        .selectExpr("home_region", f"concat(near, far, {unplaced}) AS partners")
+        .selectExpr("home_region", "offering", f"concat(near, far, {unplaced}) AS partners")
+    )
+
+
+def _cases(
+    places: DataFrame, wider_counts: DataFrame, partners: DataFrame, threshold: int
+) -> DataFrame:
+    """One case of each small count: its place, and as `situation` all that its alibi depends on.
+
+    Which place it is matters only to a partner, which can't be its own alibi.
+    """
+    is_small = f"n > 0 AND n < {threshold}"
+    places = lookup_join(places.where("total > 0"), partners.drop("partners"), ["home_region"])
+    places = places.withColumn("is_partner", F.expr("array_contains(offering, struct(place))"))
+    small = wider_counts.where(is_small)
+    witnesses = small.selectExpr("home", "area.area_depth AS depth", "bit", "n", "cell")
+    return (
+        places.selectExpr("*", "2 AS depth", "inline(held)")
+        .where(is_small)
+        .unionByName(lookup_join(places, witnesses, ["home"]))
+        .selectExpr(
+            "place",
+            f"""struct(edition, region, depth, bit, cell, {_LARGE}, is_partner,
+                if(is_partner, place, NULL) AS place) AS situation""",
+        )
     )
 
 
-def _alibis(small: DataFrame, places: DataFrame, partners: DataFrame, layout: Layout) -> DataFrame:
-    """For each `area`, the bits that are `altered` by the cheapest alibis of the small counts."""
+def _choices(cases: DataFrame, partners: DataFrame, layout: Layout) -> DataFrame:
+    """For each `situation`, the `seat` of the first cheapest partner in its region's list."""
 
     def hides(*masks: str) -> str:
         counts = " + ".join(f"bit_count((own ^ other.mask) & {mask})" for mask in masks)
@@ -164,19 +217,39 @@ def _alibis(small: DataFrame, places: DataFrame, partners: DataFrame, layout: La
             + {_REGION_COST} * {hides("region_large")} + {_COUNTRY_COST} * {hides("country_large")}
         WHEN depth > 0 AND NOT other.region <=> region
             THEN {both_places} + {_REGION_COST} * {hides("region_large", "other.region_large")}
-        WHEN depth > 1 AND NOT other.place <=> place THEN {both_places}
+        WHEN depth > 1 AND NOT (is_partner AND other.place <=> place) THEN {both_places}
     END"""
-    cases = small.selectExpr(
-        "area.area_depth AS depth", "bit", "witness.home", f"{layout.mask('witness.cell')} AS own"
+    situations = cases.select("situation").distinct()
+    situations = checkpointed(situations.withColumn("number", F.monotonically_increasing_id()))
+    asking = situations.select("number", "situation.*").selectExpr(
+        "*", f"{_area(1)} AS home_region", f"{layout.mask('cell')} AS own"
+    )
+    offers = lookup_join(asking, partners.drop("offering"), ["home_region"]).selectExpr(
+        "*", "posexplode(partners) AS (seat, other)"
+    )
+    cheapest = summarize(offers, ["number"], seat=f"min({cost} * {_SEATS} + seat) % {_SEATS}")
+    return situations.join(cheapest, "number").drop("number")
+
+
+def _alibis(cases: DataFrame, partners: DataFrame, layout: Layout) -> DataFrame:
+    """For each `area`, the bits that are `altered` by the cheapest alibis of the cases.
+
+    An alibi alters the areas that hold one of its two places and not the other.
+    """
+    seated = lookup_join(cases, checkpointed(_choices(cases, partners, layout)), ["situation"])
+    seated = seated.select(
+        "situation.edition", "situation.region", "place", "situation.cell", "seat"
     )
-    mine, theirs = _lineage(), f"if(chosen.placed, {_lineage('chosen.')}, array())"
+    seated = seated.withColumn("home_region", F.expr(_area(1)))
+    apart = "CASE WHEN NOT chosen.placed THEN 0 WHEN chosen.region <=> region THEN 2 ELSE 1 END"
+    mine, theirs = _area("depth"), _area("depth", "chosen.")
     changes = (
-        lookup_join(cases.join(places.drop("counts"), "home"), partners, ["home_region"])
-        .withColumn("costs", F.expr(f"transform(partners, other -> {cost})"))
-        .withColumn("chosen", F.expr("partners[array_position(costs, array_min(costs)) - 1]"))
+        lookup_join(seated, partners.drop("offering"), ["home_region"])
+        .selectExpr(*_HOME, "cell", "partners[seat] AS chosen")
+        .selectExpr("*", f"explode(sequence({apart}, 2)) AS depth")
         .selectExpr(
-            f"explode(array_except({mine}, {theirs}) || array_except({theirs}, {mine})) AS area",
-            "own ^ chosen.mask AS altered",
+            f"explode(if(chosen.placed, array({mine}, {theirs}), array({mine}))) AS area",
+            f"{layout.mask('cell')} ^ chosen.mask AS altered",
         )
     )
     return summarize(changes, ["area"], altered="bit_or(altered)")
