@@ -10,10 +10,12 @@ import numpy as np
 from tests.compare import assert_same_rows, records_of, select
 from tests.samples import stay
 from vitalake.indicators.publication import stay_microdata_release
+from vitalake.operators import pagerank
 from vitalake.patients.comorbidity import comorbidity_patterns
 from vitalake.patients.episodes import UNPLACEABLE, care_episodes, recurrence_free_survival
 from vitalake.patients.readmissions import thirty_day_readmissions
 from vitalake.patients.transfers import hospital_transfer_hubs
+from vitalake.storage.workspace import checkpointed
 
 
 def day(number):
@@ -73,6 +75,20 @@ def test_hub_scores_solve_their_equations(spark, any_tables):
     assert_same_rows(hospital_transfer_hubs(spark, any_tables).collect(), expected, tolerance=1e-3)
 
 
+def test_no_step_of_the_ranking_passes_the_graph_through_a_broadcast(spark, monkeypatch, capsys):
+    def explained(rows):
+        saved = checkpointed(rows)
+        rows.explain()
+        return saved
+
+    monkeypatch.setattr(pagerank, "checkpointed", explained)
+    ring = spark.range(4).selectExpr("id", "(id + 1) % 4", "1")
+    scores = pagerank.page_rank(ring, damping=0.3).collect()
+    assert_same_rows(scores, [(node, 0.25) for node in range(4)])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_patterns_are_those_found_by_counting_every_subset(spark, any_tables):
     histories = defaultdict(set)
     for record in records_of(any_tables, "patient_stays"):

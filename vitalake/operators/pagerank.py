@@ -19,13 +19,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     What is still to come is at most the largest amount `moving` times the final result, because one
     unit at every node produces that result. So each score ends within `tolerance` of itself.
+
+    The steps join by shuffling. Left to itself, Spark would broadcast whichever side is small, and
+    so pass the edges or the scores through the driver again and again.
     """
     with stored_meanwhile(_shares(edges.toDF("sender", "node", "weight"), damping)) as shares:
         state = shares.where("share = 0").selectExpr("node", "1D AS moving", "0D AS settled")
         while not state.where(f"moving > {tolerance}D").isEmpty():
             for _ in range(_STEPS_PER_CHECKPOINT):
+                senders = state.withColumnRenamed("node", "sender").hint("shuffle_hash")
                 state = summarize(
-                    shares.join(state.withColumnRenamed("node", "sender"), "sender"),
+                    shares.join(senders, "sender"),
                     ["node"],
                     settled="sum(if(share = 0, settled + moving, 0))",
                     moving="sum(moving * share)",
