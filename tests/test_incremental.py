@@ -7,8 +7,9 @@ import pytest
 from tests.compare import assert_same_rows, files_in
 from tests.samples import SNAPSHOT, death, frame, stay
 from vitalake.incremental import late_deaths, upsert
-from vitalake.incremental.history import as_known_on, discharge_history
+from vitalake.incremental.history import as_known_on, discharge_history, stay_versions
 from vitalake.incremental.source_refresh import DischargeSources, discharge_source_refresh
+from vitalake.incremental.stays import all_snapshots
 from vitalake.plans import discharges, mortality
 from vitalake.storage import versions
 from vitalake.storage.versions import VersionedTables
@@ -131,6 +132,12 @@ def test_the_history_gives_back_every_snapshot(spark, tables):
     assert discharges.clean_stays(known).count() == 2
 
 
+def test_the_history_shuffles_its_records_once(spark, tables, capsys):
+    tables_dir = tables(discharges=[stay()], discharge_reloads=[fetched(1, edad="71")])
+    stay_versions(all_snapshots(spark, tables_dir)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_a_commit_that_fails_midway_leaves_the_last_version_in_force(spark, tmp_path):
     store = VersionedTables(spark, str(tmp_path))
     store.commit({"a": spark.range(1), "b": spark.range(1)})

@@ -14,7 +14,7 @@ from vitalake.operators import lookup
 from vitalake.operators.cleaning import null_sentinels
 from vitalake.operators.columns import SchemaError, normalize_names, require_columns
 from vitalake.operators.components import connected_components
-from vitalake.operators.reshape import latest_per_key, union_by_name, wide_to_long
+from vitalake.operators.reshape import latest_per_key, latest_records, union_by_name, wide_to_long
 from vitalake.operators.sampling import stratified_sample
 from vitalake.operators.series import fill_calendar
 
@@ -78,6 +78,14 @@ def test_unpivoting_keeps_null_cells(spark):
     assert_same_rows(long.collect(), [(1, "0-4", 5), (1, "85+", None)])
 
 
+def test_crowded_and_rare_keys_both_keep_their_latest_record_per_day(spark):
+    keys = "CASE WHEN id < 2000 THEN NULL WHEN id < 4000 THEN 1 ELSE 2 END AS k"
+    records = spark.range(4003).selectExpr(keys, "id % 2 AS day", "id AS line")
+    latest = latest_records(records.union(records), ["k"], ["line"], per=["day"])
+    expected = [(None, 0, 1998), (None, 1, 1999), (1, 0, 3998), (1, 1, 3999)]
+    assert_same_rows(latest.collect(), [*expected, (2, 0, 4002), (2, 1, 4001)])
+
+
 def test_the_latest_row_wins_and_null_is_oldest(spark):
     rows = [(1, 1, 9), (1, 2, 1), (1, 2, 2), (1, None, 9), (2, None, 1)]
     latest = latest_per_key(spark.createDataFrame(rows, "k int, a int, b int"), ["k"], ["a", "b"])

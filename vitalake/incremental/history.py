@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.incremental.stays import CONTENT, PRECEDENCE, STAY, all_snapshots, identified
 from vitalake.operators.lookup import lookup_join
-from vitalake.operators.reshape import latest_per_key
+from vitalake.operators.reshape import latest_records
 from vitalake.storage.datasets import publish_to
 from vitalake.storage.workspace import checkpointed, new_folder
 
@@ -17,12 +17,13 @@ def stay_versions(records: DataFrame) -> DataFrame:
     """One row for each run of successive snapshots that say the same about a stay.
 
     A version holds from `valid_from` until the snapshot of `valid_to` corrects or withdraws it; the
-    current one has no end. A stay is reduced to one row per snapshot before its rows are compared.
+    current one has no end. A stay is reduced to one row per snapshot before its rows are compared,
+    and one shuffle by stay serves both steps.
     """
     snapshot = ["source_name", "snapshot_date"]
     following = "lead(snapshot_date) OVER (PARTITION BY source_name ORDER BY snapshot_date)"
     snapshots = records.select(*snapshot).distinct().selectExpr("*", f"{following} AS superseded")
-    latest = latest_per_key(identified(records), [*STAY, "snapshot_date"], PRECEDENCE)
+    latest = latest_records(identified(records), STAY, PRECEDENCE, per=["snapshot_date"])
     packed = latest.selectExpr(*STAY, "snapshot_date", f"{CONTENT} AS content")
     winners = lookup_join(packed, checkpointed(snapshots), snapshot)
 
