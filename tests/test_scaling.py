@@ -7,13 +7,16 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import lines_of
+from tests.samples import lines_of, stay
 from vitalake.definitions import sql_definitions
+from vitalake.incremental.upsert import load_stays
 from vitalake.jobs import JOBS
 from vitalake.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
+from vitalake.patients.stays import read_patient_stays
 from vitalake.plans import discharges, from_files, mortality, population
 from vitalake.sources.bronze import KIND_RULES
 from vitalake.sources.tables import read_table
+from vitalake.storage.versions import VersionedPartitions
 from vitalake.storage.workspace import (
     checkpointed,
     shared_folder,
@@ -105,6 +108,18 @@ def test_old_snapshots_are_filtered_in_the_scan_even_of_many_sources(spark, tabl
     assert {row.file_name for row in lines.collect()} == set(names[1::2])
 
 
+def test_stays_are_not_sorted_by_the_tasks_that_scan_them(
+    spark, tables, explain, monkeypatch, tmp_path
+):
+    tables_dir = tables(discharges=[stay()], patient_stays=[stay(paciente=1)])
+    loaded = []
+    monkeypatch.setattr(VersionedPartitions, "commit", lambda _, rows, **__: loaded.append(rows))
+    load_stays(read_table(spark, tables_dir, "discharges"), str(tmp_path))
+    for stays in (loaded[0], read_patient_stays(spark, tables_dir)):
+        scanning = explain(stays, "simple").rpartition("Exchange")[2]
+        assert "FileScan" in scanning and "Sort" not in scanning
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, explain, configure):
     configure({BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 

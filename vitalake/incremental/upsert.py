@@ -13,7 +13,7 @@ from vitalake.incremental.stays import (
     with_origin,
 )
 from vitalake.operators.lookup import restrict_to
-from vitalake.operators.reshape import latest_per_key, summarize
+from vitalake.operators.reshape import latest_records, summarize
 from vitalake.session import side_by_side
 from vitalake.sources.schemas import STAY_CONTENT
 from vitalake.sources.tables import read_table
@@ -38,7 +38,7 @@ _CHANGES = {"inserted": "original IS NULL", "unchanged": "current.content = orig
 def load_stays(records: DataFrame, output_dir: str) -> None:
     """Start the table from a first load, quarantining records without a readable id."""
     records = with_origin(records, first_load=True)
-    current = latest_per_key(identified(records), STAY, PRECEDENCE)
+    current = latest_records(identified(records), STAY, PRECEDENCE)
     stays = current.withColumn("change", F.lit("unchanged"))
     replace_dataset(unidentified(records), f"{output_dir}/{UNIDENTIFIED}")
     _table(records.sparkSession, output_dir).commit(stays, split_by="line_no")
@@ -96,7 +96,7 @@ def _merge(records: DataFrame, table: VersionedPartitions) -> None:
     if sources.isEmpty():
         return
     version = f"struct({', '.join(PRECEDENCE)}, {CONTENT} AS content)"
-    latest = latest_per_key(restrict_to(records, "source_name", sources), STAY, PRECEDENCE)
+    latest = latest_records(restrict_to(records, "source_name", sources), STAY, PRECEDENCE)
     offered = latest.selectExpr(*STAY, f"{version} AS offered")
     held = restrict_to(stays, "source_name", sources).selectExpr(
         *STAY, f"{version} AS held", f"if(change = 'unchanged', {CONTENT}, original) AS original"

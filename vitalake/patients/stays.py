@@ -7,7 +7,7 @@ from vitalake.functions.codes import first_that_applies
 from vitalake.functions.dates import read_date
 from vitalake.operators.cleaning import read_integers
 from vitalake.operators.columns import with_columns_once
-from vitalake.operators.reshape import latest_per_key
+from vitalake.operators.reshape import latest_records
 from vitalake.sources.tables import read_table
 
 # Why a record can't be placed, in order of precedence. Hospitals write 1 January 1900 for a date
@@ -41,7 +41,7 @@ def distinct_stays(records: DataFrame) -> DataFrame:
         "line_no",
     )
     sent = ["source_name", "line_no"]
-    return latest_per_key(usable, ["paciente", "unidad", "ingre", "egreso"], sent).drop(*sent)
+    return latest_records(usable, ["paciente", "unidad", "ingre", "egreso"], sent).drop(*sent)
 
 
 def read_patient_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
