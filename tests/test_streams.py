@@ -4,12 +4,14 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import SNAPSHOT, arrow_table, death, download, frame, projection, stay
 from vitalake.definitions import sql_definitions
+from vitalake.incremental.stays import with_origin
 from vitalake.plans.discharges import DETAIL
 from vitalake.plans.landing import BRONZE, REJECTS
 from vitalake.sources.schemas import STREAMED_TABLES
@@ -51,6 +53,23 @@ class CrashingStream:
         self._start(*streams, output_dir=str(self.output)).awaitTermination()
 
 
+class HeldState:
+    """Stands in for the state that Spark keeps for one key."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@pytest.fixture
+def states_of(spark, catalogs):
+    """Turns records into the rows that the correcting stream keeps of them."""
+    return lambda records: corrections._states(
+        with_origin(frame(spark, "discharges", records), first_load=True), catalogs
+    )
+
+
 @pytest.fixture
 def stream(spark, tmp_path):
     return partial(CrashingStream, spark, tmp_path)
@@ -101,6 +120,53 @@ def test_corrections_move_stays_between_groups(stream, catalogs):
     assert by_entity() == {2: 2, 3: 1}
 
 
+def test_odd_and_repeated_records_count_once_or_not_at_all(stream, catalogs):
+    start = partial(corrections.start_current_counts, catalogs=catalogs)
+    counts = stream(start, "discharges", "discharge_reloads")
+    later = partial(stay, snapshot_date=SNAPSHOT + timedelta(1))
+
+    # The unreadable values are made up for the test.
+    records = [stay(id="1", line_no=1)] * 2 + [stay(id=" 01 ", entidad="2"), stay(id=None)]
+    records += [stay(id="-1", edad="-1", sexo=None), stay(id="", entidad="3"), stay(id="0")]
+    records += [stay(id="5000", afecprin=None), stay(id="9000", ingre="x"), stay(source_name=None)]
+    counts.deliver(discharges=records, discharge_reloads=[])
+    unknown = (1, 2020, "DESCONOCIDO", None, 1)
+    assert_same_rows(
+        counts.table(corrections.CURRENT_COUNTS),
+        [unknown, (1, 2020, "HOMBRES", "70-74", 2), (2, 2020, "HOMBRES", "70-74", 1)],
+    )
+
+    reloads = [later(id="0", afecprin="J18"), later(afecprin=None)]
+    counts.deliver(discharge_reloads=[*reloads, later(source_name=None, afecprin="")])
+    assert_same_rows(counts.table(corrections.CURRENT_COUNTS), [unknown])
+
+
+def test_only_circulatory_records_are_parsed_for_a_group(states_of):
+    states = states_of([stay(id="1"), stay(id="2", afecprin="J18"), stay(id="3", afecprin=None)])
+    assert_same_rows(states.select("id", "anio").collect(), [(1, 2020), (2, 0), (3, 0)])
+
+
+def test_a_block_returns_one_step_for_each_group_whose_count_moves(states_of):
+    state = HeldState()
+
+    def steps(records):
+        returned = pd.concat(corrections._move((), [states_of(records).toPandas()], state))
+        return [(row.entidad, row.total_egresos) for row in returned.itertuples() if row.entidad]
+
+    records = [stay(id=str(n), afecprin="I219" if n < 30 else "J18") for n in range(100)]
+    assert steps(records[30:]) == []
+    assert steps(records) == [(1, 30)]
+    assert steps(records) == []
+    assert steps([stay(id="7", line_no=1000, entidad="2")]) == [(1, -1), (2, 1)]
+
+
+def test_an_unchanged_block_returns_enough_rows_for_its_state_to_be_sent_on(states_of):
+    state, arrivals = HeldState(), [states_of([stay(id=str(n)) for n in range(1600)]).toPandas()]
+    list(corrections._move((), arrivals, state))
+    again = pd.concat(corrections._move((), arrivals, state))
+    assert 100 <= len(again) < 200 and not again["total_egresos"].any()
+
+
 def test_a_late_certificate_revises_its_month(spark, stream, tmp_path):
     population = frame(spark, "population", [projection(pob_total=50_000)])
     people = deaths.yearly_people(population, str(tmp_path))

stream_current_discharge_counts: work only on stays that are counted

Symptom: The stream took 998 CPU seconds per GB of input, half of them in Python.
Evidence: Only 39% of the records are circulatory, yet all had their dates, age, entity and sex parsed, and every touched stay came back from Python as a row or two, to be dropped or summed afterwards.
Fix: Parse the group of circulatory records only, and let a block return one net step per group whose count moves. A quiet block adds some rows of zeros, so that its state doesn't pile up in the Python worker. The counts and the layout of the stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 983 s, shuffle 0.71 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3555 -> 2596 s, shuffle 3.94 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 993 -> 932 s, shuffle 0.74 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
@@ -31,6 +32,10 @@ CURRENT_COUNTS = "current_discharge_counts"
 
 _IDS_PER_BLOCK = 2048
 
+# A Python worker holds its new states back until a whole Arrow batch of rows has been returned. So
+# a block returns at least one row for this many stays, if need be rows of zeros.
+_STAYS_PER_ROW = 16
+
 # The state is a matrix of integers with these columns. Labels are held as their places in these
 # lists, from 1, and a stay that isn't counted has the entity 0.
 _STATE = ["id", *PRECEDENCE, *STRATUM]
@@ -38,6 +43,9 @@ _SEXES = f"array({literals([MEN, WOMEN, UNKNOWN_SEX])})"
 _BANDS = f"array({literals(AGE_BANDS)})"
 _STEPS = "entidad int, anio int, sexo int, rango_edad int, total_egresos long"
 
+# The text that decides whether a circulatory stay is counted, and in which group.
+_GROUP_TEXT = ("egreso", "ingre", "edad", "cveedad", "entidad", "sexo")
+
 
 def start_current_counts(
     records: DataFrame,
@@ -79,8 +87,13 @@ def stream_current_discharge_counts(
 
 
 def _states(records: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Each identified record's source, its block, and its row of the state."""
-    stays = label_stays(type_stays(records), catalogs, ["sexo"]).where("id IS NOT NULL")
+    """Each identified record's source, its block, and its row of the state.
+
+    A record of another diagnosis can displace a circulatory one, but has no group to parse.
+    """
+    in_scope = F.col("afecprin").startswith(CIRCULATORY)
+    needed = records.withColumns({name: F.when(in_scope, F.col(name)) for name in _GROUP_TEXT})
+    stays = label_stays(type_stays(needed), catalogs, ["sexo"]).where("id IS NOT NULL")
     return stays.selectExpr(
         *STAY,
         f"id DIV {_IDS_PER_BLOCK} AS block",
@@ -101,16 +114,28 @@ def _without_superseded(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _move(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Minus one for the group that each arriving stay was in, and plus one for its group now."""
+    """Take the arriving stays into their block, and tell by how much each group's count moves."""
     before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_STATE))
-    now, touched = before, np.empty(0, np.int64)
+    now = before
     for part in arrivals:
         records = np.vstack([now, part[_STATE].to_numpy(np.int64)])
         records = records[np.lexsort(records.T[::-1])]
         now = records[np.append(np.diff(records[:, 0]) != 0, True)]
-        touched = np.union1d(touched, part["id"])
     state.update((now.tobytes(),))
-    for stays, step in ((before, -1), (now, 1)):
-        groups = stays[np.isin(stays[:, 0], touched), -len(STRATUM) :]
-        steps = np.column_stack([groups, np.full(len(groups), step)])
-        yield pd.DataFrame(steps, columns=[*STRATUM, "total_egresos"])
+    steps = _net_steps(before, now)
+    missing = max(len(now) // _STAYS_PER_ROW + 1 - len(steps), 0)
+    yield pd.DataFrame(np.pad(steps, [(0, missing), (0, 0)]), columns=[*STRATUM, "total_egresos"])
+
+
+def _net_steps(before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """Each group whose number of counted stays differs between two states, with the difference.
+
+    The steps are summed here because Spark spends far more on returning a row from Python.
+    """
+    groups = np.vstack([before, now])[:, -len(STRATUM) :]
+    steps = np.column_stack([groups, np.repeat([-1, 1], [len(before), len(now)])])
+    steps = steps[groups[:, 0] > 0]
+    steps = steps[np.lexsort(steps.T[:-1])]
+    starts = np.flatnonzero(np.diff(steps[:, :-1], axis=0, prepend=0).any(axis=1))
+    sums = np.add.reduceat(steps[:, -1], starts)
+    return np.column_stack([steps[starts, :-1], sums])[sums != 0]
