@@ -1,21 +1,26 @@
 """Jobs on patients' histories, against cases worked by hand and against comparing all stays."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from tests.compare import assert_same_rows, records_of, select
+from tests.compare import assert_matches_sql, assert_same_rows, records_of, select
 from tests.samples import stay
+from vitalake.definitions import sql_definitions
 from vitalake.indicators.publication import stay_microdata_release
 from vitalake.operators import pagerank
+from vitalake.patients import episodes
 from vitalake.patients.comorbidity import comorbidity_patterns
 from vitalake.patients.episodes import UNPLACEABLE, care_episodes, recurrence_free_survival
 from vitalake.patients.readmissions import thirty_day_readmissions
+from vitalake.patients.stays import read_patient_stays
 from vitalake.patients.transfers import hospital_transfer_hubs
-from vitalake.storage.workspace import checkpointed
+from vitalake.storage.workspace import checkpointed, stored_meanwhile
 
 
 def day(number):
@@ -57,6 +62,50 @@ def test_survival_allows_for_patients_who_are_followed_briefly(spark, tables):
     assert_same_rows(found, [("Isquemias", 10, 4, 1, 0.75), ("Isquemias", 40, 2, 2, 0.0)])
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """Gives the plans by which the patients' courses have been stored."""
+
+    def explained(rows):
+        rows.explain()
+        return stored_meanwhile(rows)
+
+    monkeypatch.setattr(episodes, "stored_meanwhile", explained)
+    return lambda: capsys.readouterr().out
+
+
+@pytest.fixture
+def crowded_tables(tables):
+    """A key shared by many people, beside odd histories. All are made up for the test."""
+    records = [visit(0, n % 40 * 3, n % 40 * 3 + n % 2, f"H{n // 40}") for n in range(1200)]
+    records += [visit(0, 0, 0, "H0", afecprin="J18", line_no=5000)] * 1100
+    records += [visit(1, 0, 2, line_no=6000)] * 2 + [visit(1, 0, 1, "B", afecprin=None)]
+    records += [visit(1, 9, 9), visit(1, 9, 9, afecprin="J18", source_name="egresos_b")]
+    records += [visit(1, 20, 30, afecprin="", motegre=None), visit(1, 21, 22), visit(1, 35, 35)]
+    records += [visit(2, 0, 0, "", afecprin="I?"), visit(2, 4, 4), visit(2, 2, 2, None)]
+    return tables(patient_stays=[*records, visit(None, 0, 500), visit(3, 0, 0, egreso=None)])
+
+
+def test_a_patients_course_takes_one_shuffle_and_two_sorts(spark, tables, stored_plans):
+    recurrence_free_survival(spark, tables(patient_stays=[visit(1, 0, 0), visit(1, 5, 6)]))
+    plan = stored_plans()
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+
+
+def test_only_a_crowded_key_takes_further_shuffles(spark, crowded_tables, stored_plans):
+    marks = read_patient_stays(spark, crowded_tables).select("paciente", "crowded").distinct()
+    assert_same_rows(marks.collect(), [(0, True), (1, False), (2, False)])
+    recurrence_free_survival(spark, crowded_tables)
+    ordinary, _, crowded = stored_plans().partition("FileScan")
+    assert ordinary.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(paciente#\w+, ingre#\w+, \d+\)", crowded)
+
+
+@pytest.mark.parametrize("job", [care_episodes, recurrence_free_survival, thirty_day_readmissions])
+def test_crowded_and_odd_histories_follow_the_definition(spark, crowded_tables, job):
+    assert_matches_sql(job(spark, crowded_tables), crowded_tables, sql_definitions()[job.__name__])
+
+
 def test_hub_scores_solve_their_equations(spark, any_tables):
     moves = """
         SELECT sent.unidad, first(next.unidad ORDER BY next.ingre, next.unidad)

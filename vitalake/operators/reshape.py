recurrence_free_survival: shuffle the stays once, by patient

Symptom: The job shuffled 130 MB for 0.03 GB of input.
Evidence: The same 1.4 million stays crossed three exchanges and hardly shrank: by stay (51 MB), by patient and day (38 MB) and by patient (37 MB).
Fix: One shuffle by patient now serves deduplication, days, episodes and courses. A key shared by very many people still takes the old route, apart from the others, so it never lands in one task. The shared tasks sort less and aren't merged, so they need no more memory. care_episodes has the same route; no result changes.
Effect: at 1 GB of input CPU 380 -> 429 s, shuffle 1.34 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 71 MB; at 6 GB of input CPU 1339 -> 1234 s, shuffle 8.02 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.40 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 134 MB; with hot keys, at 1 GB of input CPU 441 -> 430 s, shuffle 1.21 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 71 MB.

@@ -50,20 +50,44 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def latest_records(
-    records: DataFrame, keys: Sequence[str], version: Sequence[str], per: Sequence[str] = ()
+    records: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    per: Sequence[str] = (),
+    mark_crowded: str | None = None,
 ) -> DataFrame:
     """`latest_per_key` for a large stored table, by `keys` and within those by the columns `per`.
 
     One split of a compressed file can hold gigabytes of records, so they are sorted only after the
     shuffle. The result stays partitioned by `keys`. A first pass over the keys finds the crowded
     ones, and only their records are also reduced before the shuffle.
+
+    If one key may have too many values of `per` for a task, name a new column in `mark_crowded`.
+    It is true for the crowded keys, which then stay spread out; only the others are partitioned.
     """
     bucket = f"pmod(xxhash64({', '.join(map(identifier, keys))}), {_KEY_BUCKETS})"
+    columns, finest, crowd = [identifier(key) for key in keys], [*keys, *per], None
     if crowded := _crowded_buckets(records, bucket):
         is_crowded = F.expr(f"{bucket} IN ({literals(crowded)})")
-        reduced = latest_per_key(records.where(is_crowded), [*keys, *per], version)
-        records = records.where(~is_crowded).union(reduced)
-    return latest_per_key(records.repartition(*map(identifier, keys)), [*keys, *per], version)
+        crowd, records = records.where(is_crowded), records.where(~is_crowded)
+    if mark_crowded is None:
+        if crowd is not None:
+            records = records.union(latest_per_key(crowd, finest, version))
+        return latest_per_key(records.repartition(*columns), finest, version)
+
+    # The caller's next steps share these tasks. A given number keeps Spark from making them larger.
+    together = records.repartition(_shuffle_partitions(records), *columns)
+    latest = latest_per_key(together, finest, version).withColumn(mark_crowded, F.lit(False))
+    if crowd is None:
+        return latest
+    spread = latest_records(crowd, finest, version)
+    return latest.union(spread.withColumn(mark_crowded, F.lit(True)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def _crowded_buckets(records: DataFrame, bucket: str) -> list[int]:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators.reshape import summarize
-from vitalake.patients.stays import distinct_stays, read_patient_stays, unplaceable_records
+from vitalake.patients.stays import (
+    distinct_stays,
+    per_patient,
+    read_patient_stays,
+    unplaceable_records,
+)
 from vitalake.sources.catalogs import CAUSES, load_catalog
 from vitalake.sources.tables import read_table
 from vitalake.storage.datasets import publish_to
@@ -27,28 +32,29 @@ def join_episodes(stays: DataFrame) -> DataFrame:
         end_date="max(egreso)",
         stays="count(*)",
         hospitals="collect_set(unidad)",
-        first_stay="min(struct(ingre, egreso, unidad))",
-        first_circulatory="min(struct(ingre, egreso, unidad, afecprin)) FILTER (WHERE circulatory)",
+        first_unidad="min(struct(egreso, unidad)).unidad",
+        afecprin="min(if(circulatory, struct(egreso, unidad, afecprin), NULL)).afecprin",
         died="any(died)",
     )
     in_order = "PARTITION BY paciente ORDER BY ingre"
-    covered = f"max(covered_to) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = days.selectExpr("*", f"if(ingre <= {covered}, 0, 1) AS opens").selectExpr(
-        "*", f"int(sum(opens) OVER ({in_order})) AS episode_no"
-    )
-    episodes = summarize(
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = days.selectExpr(
+        "*",
+        f"if(ingre <= max(covered_to) {earlier}, 0, 1) AS opens",
+        f"datediff(ingre, max(end_date) {earlier}) AS days_since_previous",
+    ).selectExpr("*", f"int(sum(opens) OVER ({in_order})) AS episode_no")
+    return summarize(
         numbered,
         ["paciente", "episode_no"],
         start_date="min(ingre)",
         end_date="max(end_date)",
         stays="sum(stays)",
         hospitals="bigint(size(array_distinct(flatten(collect_list(hospitals)))))",
-        first_unidad="min(first_stay).unidad",
-        afecprin="min(first_circulatory).afecprin",
+        first_unidad="min_by(first_unidad, ingre)",
+        afecprin="min_by(afecprin, ingre) FILTER (WHERE afecprin IS NOT NULL)",
         died="any(died)",
+        days_since_previous="min_by(days_since_previous, ingre)",
     )
-    previous_end = "lag(end_date) OVER (PARTITION BY paciente ORDER BY episode_no)"
-    return episodes.selectExpr("*", f"datediff(start_date, {previous_end}) AS days_since_previous")
 
 
 def care_episodes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +65,7 @@ def care_episodes(spark: SparkSession, tables_dir: str, output_dir: str | None =
     publish = publish_to(output_dir or new_folder(spark, "episodes"))
     records = read_table(spark, tables_dir, "patient_stays")
     publish(unplaceable_records(records), UNPLACEABLE)
-    return publish(join_episodes(distinct_stays(records)), EPISODES)
+    return publish(per_patient(distinct_stays(records), join_episodes), EPISODES)
 
 
 def recurrence_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +74,8 @@ def recurrence_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     These are Kaplan-Meier curves. The clock starts when a patient leaves their first circulatory
     episode alive, and those without a further one are followed to the last day in the data.
     """
-    episodes = join_episodes(read_patient_stays(spark, tables_dir))
-    with stored_meanwhile(_courses(episodes)) as courses:
+    stays = read_patient_stays(spark, tables_dir)
+    with stored_meanwhile(per_patient(stays, lambda own: _courses(join_episodes(own)))) as courses:
         last_day = courses.agg(F.max("last_seen")).scalar()
         entered = courses.where("NOT entry.died").select(
             "entry.afecprin",

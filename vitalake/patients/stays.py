@@ -1,5 +1,7 @@
 """The stays that can be placed in a patient's history, each once however often it was sent."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.domain import CIRCULATORY, DIED_IN_HOSPITAL, TRANSFERRED
@@ -27,7 +29,11 @@ def unplaceable_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_stays(records: DataFrame) -> DataFrame:
-    """One row per patient, hospital and pair of dates, as the last source and line tell it."""
+    """One row per patient, hospital and pair of dates, as the last source and line tell it.
+
+    The rows come partitioned by patient and in order of admission, except the `crowded` ones: a key
+    that was given to a great many people stays spread out. See `per_patient`.
+    """
     usable = read_integers(_judged(records).where("reason IS NULL"), ["motegre"]).selectExpr(
         "paciente",
         "unidad",
@@ -40,8 +46,16 @@ def distinct_stays(records: DataFrame) -> DataFrame:
         "source_name",
         "line_no",
     )
-    sent = ["source_name", "line_no"]
-    return latest_records(usable, ["paciente", "unidad", "ingre", "egreso"], sent).drop(*sent)
+    sent, stay = ["source_name", "line_no"], ["ingre", "egreso", "unidad"]
+    return latest_records(usable, ["paciente"], sent, per=stay, mark_crowded="crowded").drop(*sent)
+
+
+def per_patient(stays: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply to `distinct_stays` a step that looks at each patient alone.
+
+    The crowded keys take it apart from the others, which then need no further shuffle.
+    """
+    return step(stays.where("NOT crowded")).union(step(stays.where("crowded")))
 
 
 def read_patient_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
