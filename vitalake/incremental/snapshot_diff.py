discharge_snapshot_diff: shuffle a record's content as one line

Symptom: The job shuffled 67 MB for 0.06 GB of input, of which it compares only a quarter.
Evidence: Nearly all of it is one exchange of 769,994 rows. Each held fifteen short texts, and Spark spends 16 bytes or more on every one.
Fix: Join the texts into one escaped line before they are sorted and shuffled, and split it only for stays that differ. The comparison stays exact, with null apart from empty text; there is no hash, second scan or new broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 247 s, shuffle 0.74 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 769 -> 675 s, shuffle 4.47 -> 3.10 GB, spill 0.41 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 276 -> 278 s, shuffle 0.73 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -1,10 +1,13 @@
 """What a publisher changed from one snapshot of a source to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.codes import first_that_applies
-from vitalake.incremental.stays import CONTENT, STAY, all_snapshots, identified
+from vitalake.functions.delimited import LATIN_1
+from vitalake.incremental.stays import STAY, all_snapshots, identified
 from vitalake.operators.lookup import lookup_join, prune_scan
 from vitalake.operators.reshape import summarize
 from vitalake.sources.schemas import STAY_CONTENT
@@ -16,12 +19,16 @@ _CHANGES = {
     "corrected": "before.content != after.content",
 }
 
+# The two lowest characters, so that lines sort as their columns would one after the other.
+_SEPARATOR, _ESCAPE = r"\u0000", r"\u0001"
+
 
 def diff_snapshots(records: DataFrame) -> DataFrame:
     """The stays that differ between successive snapshots of a source, and in which columns.
 
     Each record is sent to the one or two comparisons that its snapshot takes part in, so sources
-    with a single snapshot are skipped in the scan, and the others are shuffled once.
+    with a single snapshot are skipped in the scan, and the others are shuffled once. Their content
+    travels as one line of text, because a row spends 16 bytes or more on each separate value.
     """
     snapshot = ["source_name", "snapshot_date"]
     previous = "lag(snapshot_date) OVER (PARTITION BY source_name ORDER BY snapshot_date)"
@@ -33,20 +40,22 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
         .withColumn("snapshot_date", F.explode(F.array("old_date", "new_date")))
     )
     compared = lookup_join(prune_scan(records, "source_name", comparisons), comparisons, snapshot)
-    winner = f"max(struct(first_load, line_no, {CONTENT} AS content))"
+    winner = "max(struct(first_load, line_no, content))"
     paired = summarize(
-        identified(compared),
+        identified(compared).withColumn("content", _as_line(STAY_CONTENT)),
         [*STAY, "old_date", "new_date"],
         before=f"{winner} FILTER (WHERE snapshot_date = old_date)",
         after=f"{winner} FILTER (WHERE snapshot_date = new_date)",
     )
     differing = ", ".join(
-        f"if(before.content.{name} <=> after.content.{name}, NULL, '{name}')"
-        for name in STAY_CONTENT
+        f"if(old_fields[{place}] = new_fields[{place}], NULL, '{name}')"
+        for place, name in enumerate(STAY_CONTENT)
     )
     return (
         paired.withColumn("change", first_that_applies(_CHANGES))
         .where("change IS NOT NULL")
+        .withColumn("old_fields", _fields("before.content"))
+        .withColumn("new_fields", _fields("after.content"))
         .selectExpr(
             "source_name",
             "old_date",
@@ -61,3 +70,21 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
 def discharge_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the stays that were added, withdrawn or corrected between snapshots of a source."""
     return diff_snapshots(all_snapshots(spark, tables_dir))
+
+
+def _as_line(columns: Sequence[str]) -> Column:
+    """Text columns joined without loss: null is an empty field, and empty text a lone escape."""
+    fields = (
+        f"""CASE
+            WHEN {name} IS NULL THEN ''
+            WHEN {name} = '' THEN '{_ESCAPE}'
+            ELSE replace(replace({name}, '{_ESCAPE}', '{_ESCAPE}1'), '{_SEPARATOR}', '{_ESCAPE}0')
+        END"""
+        for name in columns
+    )
+    return F.expr(f"concat_ws('{_SEPARATOR}', {', '.join(fields)})")
+
+
+def _fields(line: str) -> Column:
+    """A line's fields, only for comparing. Read byte by byte, broken UTF-8 is told apart too."""
+    return F.expr(f"split(decode(binary({line}), '{LATIN_1}'), '{_SEPARATOR}')")
